@@ -80,7 +80,7 @@ def top_words(spark: SparkSession, tables_dir: str, top: int = 100) -> DataFrame
 
 
 # Two frequent words of the corpus vocabulary, used as the default search.
-DEFAULT_SEARCH_TERMS = ("the", "of")
+DEFAULT_SEARCH_TERMS = ("tho", "fi")
 
 
 def conjunctive_word_search(
@@ -107,3 +107,90 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count-min estimates per token: never below the truth, bounded above."""
     return sketches.count_min_counts(text.tokenize(_lines(spark, tables_dir)), "word")
+
+
+# ------------------------------------------------------------------------
+# DuckDB SQL stating the same results over the landing tables, used by the
+# tests as an independent check of the Spark plans.
+
+_TOKENS_SQL = r"""
+  SELECT file, "offset", regexp_extract_all(value, '[^ \t\n\r\f]+') AS toks
+  FROM doc_lines WHERE value IS NOT NULL
+"""
+
+WORD_COUNT_SQL = rf"""
+SELECT w AS word, count(*)::BIGINT AS n
+FROM (SELECT unnest(toks) AS w FROM ({_TOKENS_SQL}))
+GROUP BY w
+"""
+
+TERM_FREQUENCY_SQL = rf"""
+SELECT w AS word, regexp_replace(file, '^.*/', '') AS doc, count(*)::BIGINT AS tf
+FROM (SELECT file, unnest(toks) AS w FROM ({_TOKENS_SQL}))
+GROUP BY 1, 2
+"""
+
+INVERTED_INDEX_SQL = f"""
+SELECT word, list({{'doc': doc, 'tf': tf}} ORDER BY doc) AS postings
+FROM ({TERM_FREQUENCY_SQL}) GROUP BY word
+"""
+
+INVERTED_INDEX_FULL_PATH_SQL = rf"""
+SELECT word, list({{'doc': doc, 'tf': tf}} ORDER BY doc) AS postings FROM (
+  SELECT w AS word, file AS doc, count(*)::BIGINT AS tf
+  FROM (SELECT file, unnest(toks) AS w FROM ({_TOKENS_SQL})) GROUP BY 1, 2)
+GROUP BY word
+"""
+
+DOCUMENT_FREQUENCY_SQL = f"""
+SELECT word, count(*)::BIGINT AS df, sum(tf)::BIGINT AS n FROM ({TERM_FREQUENCY_SQL}) GROUP BY word
+"""
+
+DISTINCT_WORD_COUNT_SQL = rf"""
+WITH t AS ({_TOKENS_SQL}), l AS (SELECT * FROM t WHERE len(toks) > 0)
+SELECT (SELECT coalesce(sum(len(toks)), 0) FROM l)::BIGINT AS tokens,
+       (SELECT count(DISTINCT w) FROM (SELECT unnest(toks) AS w FROM l))::BIGINT AS distinct_words,
+       (SELECT count(*) FROM l)::BIGINT AS lines,
+       (SELECT count(DISTINCT regexp_replace(file, '^.*/', '')) FROM l)::BIGINT AS docs
+"""
+
+VOCABULARY_PER_FILE_SQL = rf"""
+WITH w AS (SELECT file, unnest(toks) AS w FROM ({_TOKENS_SQL})),
+     s AS (SELECT file, count(*) AS tokens, count(DISTINCT w) AS distinct_words FROM w GROUP BY file),
+     m AS (SELECT file, coalesce(max(length(value)), 0) AS max_line_chars FROM doc_lines GROUP BY file)
+SELECT m.file, coalesce(s.tokens, 0)::BIGINT AS tokens, coalesce(s.distinct_words, 0)::BIGINT AS distinct_words,
+       m.max_line_chars::BIGINT AS max_line_chars
+FROM m LEFT JOIN s USING (file)
+"""
+
+LINE_COUNT_PER_FILE_SQL = r"""
+SELECT file, regexp_replace(file, '^.*/', '') AS base_name, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE value IS NULL OR regexp_matches(value, '^[ \t\r\f]*$'))::BIGINT AS blank,
+       sum(coalesce(octet_length(encode(value)), 0) + 1)::BIGINT AS bytes
+FROM doc_lines GROUP BY file
+"""
+
+TOKENIZE_LINES_SQL = rf"""
+SELECT file, "offset", CAST(generate_subscripts(toks, 1) AS INTEGER) AS pos, unnest(toks) AS word
+FROM ({_TOKENS_SQL})
+"""
+
+TOP_WORDS_SQL = f"""
+SELECT * FROM (SELECT rank() OVER (ORDER BY n DESC)::BIGINT AS rnk, word, n FROM ({WORD_COUNT_SQL}))
+WHERE rnk <= 100
+"""
+
+CONJUNCTIVE_WORD_SEARCH_SQL = f"""
+SELECT doc, sum(tf)::BIGINT AS score FROM ({TERM_FREQUENCY_SQL})
+WHERE word IN ('tho', 'fi') GROUP BY doc HAVING count(*) = 2
+"""
+
+DUPLICATE_FILES_SQL = r"""
+WITH c AS (
+  SELECT file, string_agg(CASE WHEN value IS NULL THEN 'N' ELSE 'S' || value END, chr(10) ORDER BY "offset") AS body,
+         list("offset" ORDER BY "offset") AS offs
+  FROM doc_lines GROUP BY file),
+g AS (SELECT file, min(file) OVER (PARTITION BY body, offs) AS group_file,
+             count(*) OVER (PARTITION BY body, offs) AS k FROM c)
+SELECT file, group_file FROM g WHERE k > 1
+"""

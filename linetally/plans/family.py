@@ -59,3 +59,30 @@ def generation_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def family_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.connected_components(good_edges(spark, tables_dir))
+
+
+# ------------------------------------------------------------------------
+# DuckDB SQL stating the same results over the landing tables, used by the
+# tests as an independent check of the Spark plans.
+
+_EDGES_SQL = r"""
+SELECT f[1] AS child, f[2] AS parent FROM (
+  SELECT *, CASE WHEN regexp_replace(value, '\t+$', '') = '' AND value <> '' THEN []::VARCHAR[]
+                 ELSE string_split(regexp_replace(value, '\t+$', ''), chr(9)) END AS f
+  FROM family_lines WHERE value IS NOT NULL AND NOT regexp_matches(value, '^[\x00-\x20]*$'))
+WHERE len(f) >= 2
+"""
+
+GRANDPARENT_SQL = f"""
+SELECT a.child AS grandchild, b.parent AS grandparent FROM ({_EDGES_SQL}) a JOIN ({_EDGES_SQL}) b ON a.parent = b.child
+"""
+
+GREAT_GRANDPARENT_SQL = f"""
+SELECT a.child AS descendant, c.parent AS ancestor
+FROM ({_EDGES_SQL}) a JOIN ({_EDGES_SQL}) b ON a.parent = b.child JOIN ({_EDGES_SQL}) c ON b.parent = c.child
+"""
+
+GRANDCHILDREN_PER_GRANDPARENT_SQL = f"""
+SELECT grandparent, count(*)::BIGINT AS paths, count(DISTINCT grandchild)::BIGINT AS grandchildren
+FROM ({GRANDPARENT_SQL}) GROUP BY grandparent
+"""

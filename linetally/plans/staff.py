@@ -124,3 +124,91 @@ def dedup_worker_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_lines(spark, tables_dir, "worker_lines").select("file", "offset", "value")
     wellformed = lines.filter(F.col("value").isNotNull() & (F.size(java_split("value", "\t")) >= 8))
     return dedup.first_occurrences(wellformed, "value", ["file", "offset"]).select("file", "offset", "value", "copies")
+
+
+# ------------------------------------------------------------------------
+# DuckDB SQL stating the same results over the landing tables, used by the
+# tests as an independent check of the Spark plans.
+
+_INT = r"'^[+-]?[0-9]+$'"
+_SPLIT = (
+    r"CASE WHEN regexp_replace(value, '\t+$', '') = '' AND value <> '' THEN []::VARCHAR[] "
+    r"ELSE string_split(regexp_replace(value, '\t+$', ''), chr(9)) END"
+)
+_BLANK = r"regexp_matches(value, '^[\x00-\x20]*$')"
+
+
+def _num(field: str) -> str:
+    return f"CASE WHEN regexp_matches({field}, {_INT}) THEN TRY_CAST({field} AS BIGINT) END"
+
+
+_STAFF_SQL = rf"""
+SELECT file, "offset", value, len(f)::INTEGER AS fields, f[1] AS f0, coalesce(f[2], '') AS f1,
+  CASE WHEN len(f) BETWEEN 1 AND 3 THEN {_num('f[1]')} WHEN len(f) >= 8 THEN {_num('f[8]')} END AS ref,
+  CASE WHEN len(f) BETWEEN 1 AND 3 THEN 'dept' WHEN len(f) >= 8 THEN 'worker' ELSE 'bad' END AS k0
+FROM (SELECT *, {_SPLIT} AS f FROM (SELECT * FROM dept_lines UNION ALL SELECT * FROM worker_lines))
+WHERE value IS NOT NULL AND NOT {_BLANK}
+"""
+
+ROUTE_STAFF_LINES_SQL = f"""
+SELECT file, "offset", fields, CASE WHEN k0 <> 'bad' AND ref IS NULL THEN 'bad' ELSE k0 END AS kind,
+       CASE WHEN k0 <> 'bad' THEN ref END AS ref_no
+FROM ({_STAFF_SQL})
+"""
+
+_DEPTS_SQL = f"""SELECT file, "offset", ref AS dept_no, f1 AS dept_name FROM ({_STAFF_SQL}) WHERE k0 = 'dept' AND ref IS NOT NULL"""
+_WORKERS_SQL = f"""SELECT file, "offset", f0 AS worker_no, f1 AS worker_name, ref AS dept_no FROM ({_STAFF_SQL}) WHERE k0 = 'worker' AND ref IS NOT NULL"""
+
+WORKER_DEPARTMENT_JOIN_SQL = f"""
+SELECT w.worker_no, w.worker_name, w.dept_no, d.dept_name FROM ({_WORKERS_SQL}) w JOIN ({_DEPTS_SQL}) d USING (dept_no)
+"""
+
+DEPARTMENT_HEADCOUNT_SQL = f"""
+SELECT dept_no, count(*)::BIGINT AS workers, count(DISTINCT dept_name)::BIGINT AS names
+FROM ({WORKER_DEPARTMENT_JOIN_SQL}) GROUP BY dept_no
+"""
+
+WORKERS_WITHOUT_DEPARTMENT_SQL = f"""
+SELECT * FROM ({_WORKERS_SQL}) w WHERE NOT EXISTS (SELECT 1 FROM ({_DEPTS_SQL}) d WHERE d.dept_no = w.dept_no)
+"""
+
+DEPARTMENTS_WITHOUT_WORKERS_SQL = f"""
+SELECT * FROM ({_DEPTS_SQL}) d WHERE NOT EXISTS (SELECT 1 FROM ({_WORKERS_SQL}) w WHERE d.dept_no = w.dept_no)
+"""
+
+_ADDRESSING_SQL = rf"""
+SELECT file, "offset", value, len(f) AS n, f[1] AS f0, f[2] AS f1,
+  CASE WHEN len(f) = 2 THEN {_num('f[1]')} WHEN len(f) >= 3 THEN {_num('f[3]')} END AS num
+FROM (SELECT *, {_SPLIT} AS f FROM (SELECT * FROM address_lines UNION ALL SELECT * FROM member_lines))
+WHERE value IS NOT NULL AND NOT {_BLANK}
+"""
+
+_ADDRESSES_SQL = f"""SELECT file, "offset", num AS address_no, f1 AS address_name FROM ({_ADDRESSING_SQL}) WHERE n = 2 AND num IS NOT NULL"""
+_MEMBERS_SQL = f"""SELECT file, "offset", f0 AS member_no, f1 AS member_name, num AS address_no FROM ({_ADDRESSING_SQL}) WHERE n >= 3 AND num IS NOT NULL"""
+
+MEMBER_ADDRESS_JOIN_SQL = f"""
+SELECT m.member_no, m.member_name, a.address_name FROM ({_MEMBERS_SQL}) m LEFT JOIN ({_ADDRESSES_SQL}) a USING (address_no)
+"""
+
+MEMBERS_PER_ADDRESS_SQL = f"""
+SELECT address_no, count(*)::BIGINT AS members,
+       address_no IN (SELECT address_no FROM ({_ADDRESSES_SQL})) AS known
+FROM ({_MEMBERS_SQL}) GROUP BY address_no
+"""
+
+MEMBERS_WITHOUT_ADDRESS_SQL = f"""
+SELECT * FROM ({_MEMBERS_SQL}) m WHERE NOT EXISTS (SELECT 1 FROM ({_ADDRESSES_SQL}) a WHERE a.address_no = m.address_no)
+"""
+
+REPEATED_DIMENSION_KEYS_SQL = f"""
+SELECT dimension, number, count(*)::BIGINT AS lines, count(DISTINCT name)::BIGINT AS names FROM (
+  SELECT 'dept' AS dimension, dept_no AS number, dept_name AS name FROM ({_DEPTS_SQL})
+  UNION ALL SELECT 'address', address_no, address_name FROM ({_ADDRESSES_SQL}))
+GROUP BY dimension, number HAVING count(*) > 1
+"""
+
+DEDUP_WORKER_LINES_SQL = rf"""
+SELECT arg_min(file, (file, "offset")) AS file, arg_min("offset", (file, "offset")) AS "offset", value,
+       count(*)::BIGINT AS copies
+FROM (SELECT *, {_SPLIT} AS f FROM worker_lines) WHERE value IS NOT NULL AND len(f) >= 8 GROUP BY value
+"""

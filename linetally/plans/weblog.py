@@ -94,3 +94,40 @@ def approx_distinct_clients_per_url(spark: SparkSession, tables_dir: str) -> Dat
 def approx_top_urls(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     req = logs.extract_requests(_log(spark, tables_dir))
     return sketches.heavy_hitters(req, ["method", "url"], share)
+
+
+# ------------------------------------------------------------------------
+# DuckDB SQL stating the same results over the landing tables, used by the
+# tests as an independent check of the Spark plans.
+
+_REQ = r"""'(?:^|[\s"])(GET|POST)\s+(\S+)\s+HTTP/\d'"""
+
+EXTRACT_REQUESTS_SQL = rf"""
+SELECT file, "offset", regexp_extract(value, {_REQ}, 1) AS method, regexp_extract(value, {_REQ}, 2) AS url
+FROM access_log WHERE regexp_matches(value, {_REQ})
+"""
+
+URL_HIT_COUNT_SQL = f"""
+SELECT method, url, count(*)::BIGINT AS hits FROM ({EXTRACT_REQUESTS_SQL}) GROUP BY method, url
+"""
+
+TOP_URLS_SQL = f"""
+SELECT * FROM (SELECT rank() OVER (ORDER BY hits DESC)::BIGINT AS rnk, method, url, hits FROM ({URL_HIT_COUNT_SQL}))
+WHERE rnk <= 10
+"""
+
+HITS_PER_CLIENT_SQL = rf"""
+SELECT split_part(value, ' ', 1) AS client, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE regexp_matches(value, {_REQ}))::BIGINT AS requests
+FROM access_log WHERE value IS NOT NULL AND split_part(value, ' ', 1) <> '' GROUP BY 1
+"""
+
+URL_HIT_COUNT_DEDUP_SQL = rf"""
+WITH c AS (
+  SELECT file, string_agg(CASE WHEN value IS NULL THEN 'N' ELSE 'S' || value END, chr(10) ORDER BY "offset") AS body,
+         list("offset" ORDER BY "offset") AS offs
+  FROM access_log GROUP BY file),
+keep AS (SELECT file FROM (SELECT file, min(file) OVER (PARTITION BY body, offs) AS g FROM c) WHERE file = g)
+SELECT regexp_extract(value, {_REQ}, 1) AS method, regexp_extract(value, {_REQ}, 2) AS url, count(*)::BIGINT AS hits
+FROM access_log WHERE file IN (SELECT file FROM keep) AND regexp_matches(value, {_REQ}) GROUP BY 1, 2
+"""
