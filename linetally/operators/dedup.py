@@ -65,6 +65,6 @@ def first_occurrences(df: DataFrame, key: str, order: Sequence[str], copies: str
 
 def latest_by_key(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str], versions: str) -> DataFrame:
     """One row per ``key``: ``cols`` from the row with the largest ``order``."""
-    last = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols]))
+    last = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols if c not in order]))
     out = df.groupBy(key).agg(last.alias("_last"), F.count(F.lit(1)).alias(versions))
     return out.select(key, *[F.col(f"_last.{c}").alias(c) for c in cols], versions)

@@ -131,3 +131,29 @@ keep AS (SELECT file FROM (SELECT file, min(file) OVER (PARTITION BY body, offs)
 SELECT regexp_extract(value, {_REQ}, 1) AS method, regexp_extract(value, {_REQ}, 2) AS url, count(*)::BIGINT AS hits
 FROM access_log WHERE file IN (SELECT file FROM keep) AND regexp_matches(value, {_REQ}) GROUP BY 1, 2
 """
+
+_LINE = r"""'^(\S+) (\S+) (\S+) \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "([A-Za-z]+) (\S+) (HTTP/[0-9]\.[0-9])" ([0-9]{3}) ([0-9]+|-)(?: ("[^"]*"))?(?: ("[^"]*"))?$'"""
+
+PARSE_ACCESS_LOG_SQL = rf"""
+WITH v AS (SELECT file, "offset", landed_at, regexp_replace(value, '\r$', '') AS s FROM access_log),
+p AS (SELECT *, regexp_extract(s, {_LINE}, ['client', 'ident', 'usr', 'ts', 'method', 'url', 'protocol', 'status', 'bytes', 'referer', 'agent']) AS g
+      FROM v WHERE regexp_matches(s, {_LINE}))
+SELECT file, "offset", g.client, CASE WHEN g.usr <> '-' THEN g.usr END AS "user",
+       (try_strptime(g.ts, '%d/%b/%Y:%H:%M:%S %z') AT TIME ZONE 'UTC') AS event_time,
+       g.method, g.url, g.protocol, g.status::INTEGER AS status,
+       TRY_CAST(CASE WHEN g.bytes <> '-' THEN g.bytes END AS BIGINT) AS bytes,
+       CASE WHEN g.referer NOT IN ('', '"-"') THEN g.referer[2:-2] END AS referer,
+       CASE WHEN g.agent NOT IN ('', '"-"') THEN g.agent[2:-2] END AS agent,
+       landed_at AT TIME ZONE 'UTC' AS landed_at
+FROM p WHERE try_strptime(g.ts, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL
+"""
+
+URL_HITS_PER_DAY_SQL = f"""
+SELECT CAST(event_time AS DATE) AS event_date, method, url, count(*)::BIGINT AS hits
+FROM ({PARSE_ACCESS_LOG_SQL}) WHERE method IN ('GET', 'POST') GROUP BY 1, 2, 3
+"""
+
+LATE_LOG_LINES_SQL = f"""
+SELECT file, "offset", event_time, landed_at, (epoch_us(landed_at) - epoch_us(event_time)) // 1000000 AS delay_seconds
+FROM ({PARSE_ACCESS_LOG_SQL}) WHERE epoch_us(landed_at) - epoch_us(event_time) > 3600000000
+"""

@@ -4,9 +4,10 @@ from linetally.sources.tables import LINE_SCHEMA, ACCESS_SCHEMA, read_lines, tab
 from linetally.sources.text import text_scan, text_scan_with_file
 from linetally.sources.sinks import clustered_sink, text_sink, write_quarantine, save_result
 from linetally.sources.workspace import work_dir
-from linetally.sources.store import SnapshotStore
+from linetally.sources.store import KeyedTable, SnapshotStore
 
 __all__ = [
+    "KeyedTable",
     "LINE_SCHEMA",
     "ACCESS_SCHEMA",
     "read_lines",
