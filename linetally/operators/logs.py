@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.operators.records import seal
 from linetally.functions.logs import (
     ACCESS_LINE_PATTERN,
     ACCESS_TIME_FORMAT,
@@ -32,33 +33,47 @@ def url_hit_count(df: DataFrame, line: str = "value") -> DataFrame:
     return extract_requests(df, line).groupBy("method", "url").agg(F.count(F.lit(1)).alias("hits"))
 
 
+_SEP = "\u0001"
+_GROUPS = 11
+
+
 def parse_access_log(df: DataFrame, line: str = "value") -> DataFrame:
     """Parse combined-format lines; adds ``ok`` and the typed fields.
 
     One trailing CR is removed first.  A line is good when the whole line
     matches the layout and its time stamp is a real date and time; the stamp
-    is converted to UTC through its own offset.
+    is converted to UTC through its own offset.  The pattern runs twice per
+    line: once to test it and once to rewrite the line into its groups joined
+    by U+0001, which are then split apart.  The rare line that itself holds
+    U+0001 takes one extraction per group instead.
     """
-    v = F.regexp_replace(F.col(line), r"\r\z", "")
-    g = lambda i: F.regexp_extract(v, ACCESS_LINE_PATTERN, i)
-    matched = v.rlike(ACCESS_LINE_PATTERN)
-    event_time = F.try_to_timestamp(g(4), F.lit(ACCESS_TIME_FORMAT))
-    dash_null = lambda c: F.when(c != "-", c)
-    optional = lambda i: F.when((g(i) != "") & (g(i) != '"-"'), F.regexp_extract(g(i), r'^"(.*)"\z', 1))
-    parsed = df.select(
+    a = df.select("*", F.regexp_replace(F.col(line), r"\r\z", "").alias("_v"))
+    b = a.select("*", F.col("_v").rlike(ACCESS_LINE_PATTERN).alias("_m"))
+    joined = F.regexp_replace("_v", ACCESS_LINE_PATTERN, _SEP.join(f"${i}" for i in range(1, _GROUPS + 1)))
+    one_pass = F.split(joined, _SEP, -1)
+    per_group = F.array(*[F.regexp_extract("_v", ACCESS_LINE_PATTERN, i) for i in range(1, _GROUPS + 1)])
+    c = b.select(
         "*",
-        F.when(matched, g(1)).alias("client"),
-        F.when(matched, dash_null(g(3))).alias("user"),
-        F.when(matched, event_time).alias("event_time"),
-        F.when(matched, g(5)).alias("method"),
-        F.when(matched, g(6)).alias("url"),
-        F.when(matched, g(7)).alias("protocol"),
-        F.when(matched, g(8).cast("int")).alias("status"),
-        F.when(matched, dash_null(g(9)).try_cast("bigint")).alias("bytes"),
-        F.when(matched, optional(10)).alias("referer"),
-        F.when(matched, optional(11)).alias("agent"),
+        F.when(F.col("_m") & ~F.col("_v").contains(_SEP), one_pass)
+        .when(F.col("_m"), per_group).alias("_g"),
+    )
+    g = lambda i: F.get(F.col("_g"), i - 1)
+    dash_null = lambda c: F.when(c != "-", c)
+    quoted = lambda c: F.when((c != "") & (c != '"-"'), F.regexp_extract(c, r'^"(.*)"\z', 1))
+    d = c.select(
+        *df.columns,
+        g(1).alias("client"),
+        dash_null(g(3)).alias("user"),
+        F.try_to_timestamp(g(4), F.lit(ACCESS_TIME_FORMAT)).alias("event_time"),
+        g(5).alias("method"),
+        g(6).alias("url"),
+        g(7).alias("protocol"),
+        g(8).cast("int").alias("status"),
+        dash_null(g(9)).try_cast("bigint").alias("bytes"),
+        quoted(g(10)).alias("referer"),
+        quoted(g(11)).alias("agent"),
     )
-    return parsed.withColumn("ok", F.col("event_time").isNotNull())
+    return seal(d.withColumn("ok", F.col("event_time").isNotNull()))
 
 
 def hits_per_client(df: DataFrame, line: str = "value") -> DataFrame:

@@ -105,55 +105,63 @@ def route_by_arity(
 
 
 # ------------------------------------------------------------ feed rules ---
+#
+# The classifiers compute in stages: the split fields first, then the parsed
+# numbers, then the reason.  Each stage is its own projection, so the
+# optimizer keeps one evaluation of the split per line instead of inlining
+# it into every expression that uses it.
+
+def seal(df: DataFrame) -> DataFrame:
+    """End a chain of derived columns so later filters use the computed values.
+
+    Spark pushes a filter below the projections it depends on by substituting
+    their expressions, which would re-expand one split or regex into every
+    place a derived column is used.  Filters cannot move below a generator,
+    so passing the row through a one-element ``inline`` keeps each derived
+    value computed once per line, inside the same code-generated stage.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def _staged_reason(df: DataFrame, checks: Sequence[tuple[Column, str]]) -> DataFrame:
+    return df.withColumn("reason", _reason(F.col("value"), checks))
+
 
 def classify_scores(lines: DataFrame) -> DataFrame:
     """``name score`` on whitespace; score a finite decimal; extra fields ignored."""
-    f = whitespace_fields("value")
-    score = parse_decimal(F.get(f, 1))
-    return lines.select(
-        "file", "offset", "value",
-        F.get(f, 0).alias("name"),
-        score.alias("score"),
-        _reason(F.col("value"), [(F.size(f) < 2, FIELDS), (score.isNull(), NUMBER)]).alias("reason"),
-    )
+    a = lines.select("file", "offset", "value", whitespace_fields("value").alias("_f"))
+    b = a.select("*", F.get("_f", 0).alias("name"), parse_decimal(F.get("_f", 1)).alias("score"))
+    c = _staged_reason(b, [(F.size("_f") < 2, FIELDS), (F.col("score").isNull(), NUMBER)])
+    return seal(c.drop("_f"))
 
 
 def classify_numbers(lines: DataFrame) -> DataFrame:
     """One 64-bit integer per line, padding allowed."""
-    v = parse_long(strip_control("value"))
-    return lines.select(
-        "file", "offset", "value", v.alias("v"),
-        _reason(F.col("value"), [(v.isNull(), NUMBER)]).alias("reason"),
-    )
+    a = lines.select("file", "offset", "value", parse_long(strip_control("value")).alias("v"))
+    return seal(_staged_reason(a, [(F.col("v").isNull(), NUMBER)]))
 
 
 def classify_costs(lines: DataFrame) -> DataFrame:
     """Exactly four comma fields; field 2 an integer cost, padding allowed."""
-    f = java_split("value", ",")
-    cost = parse_long(strip_control(F.get(f, 2)))
-    return lines.select(
-        "file", "offset", "value", cost.alias("cost"),
-        _reason(F.col("value"), [(F.size(f) != 4, FIELDS), (cost.isNull(), NUMBER)]).alias("reason"),
-    )
+    a = lines.select("file", "offset", "value", java_split("value", ",").alias("_f"))
+    b = a.select("*", parse_long(strip_control(F.get("_f", 2))).alias("cost"))
+    c = _staged_reason(b, [(F.size("_f") != 4, FIELDS), (F.col("cost").isNull(), NUMBER)])
+    return seal(c.drop("_f"))
 
 
 def classify_keyed_ints(lines: DataFrame, key: str = "k", value: str = "v") -> DataFrame:
     """Trimmed ``key<TAB>integer`` lines (pairs and prices); extra fields ignored."""
-    f = java_split(strip_control("value"), "\t")
-    v = parse_long(F.get(f, 1))
-    return lines.select(
-        "file", "offset", "value", F.get(f, 0).alias(key), v.alias(value),
-        _reason(F.col("value"), [(F.size(f) < 2, FIELDS), (v.isNull(), NUMBER)]).alias("reason"),
-    )
+    a = lines.select("file", "offset", "value", java_split(strip_control("value"), "\t").alias("_f"))
+    b = a.select("*", F.get("_f", 0).alias(key), parse_long(F.get("_f", 1)).alias(value))
+    c = _staged_reason(b, [(F.size("_f") < 2, FIELDS), (F.col(value).isNull(), NUMBER)])
+    return seal(c.drop("_f"))
 
 
 def classify_edges(lines: DataFrame) -> DataFrame:
     """``child<TAB>parent`` edges; names whole and exact; one field is bad."""
-    f = java_split("value", "\t")
-    return lines.select(
-        "file", "offset", "value", F.get(f, 0).alias("child"), F.get(f, 1).alias("parent"),
-        _reason(F.col("value"), [(F.size(f) < 2, FIELDS)]).alias("reason"),
-    )
+    a = lines.select("file", "offset", "value", java_split("value", "\t").alias("_f"))
+    b = a.select("*", F.get("_f", 0).alias("child"), F.get("_f", 1).alias("parent"))
+    return seal(_staged_reason(b, [(F.size("_f") < 2, FIELDS)]).drop("_f"))
 
 
 def classify_staff(lines: DataFrame) -> DataFrame:
@@ -162,21 +170,24 @@ def classify_staff(lines: DataFrame) -> DataFrame:
     ``kind`` is ``dept``, ``worker`` or ``bad``; ``ref_no`` is the department
     number (field 0 of a department, field 7 of a worker) parsed strictly.
     """
-    f = java_split("value", "\t")
-    n = F.size(f)
-    is_dept, is_worker = n.between(1, 3), n >= 8
-    ref = F.when(is_dept, parse_long(F.get(f, 0))).when(is_worker, parse_long(F.get(f, 7)))
-    reason = _reason(F.col("value"), [(~(is_dept | is_worker), FIELDS), (ref.isNull(), NUMBER)])
-    return lines.select(
-        "file", "offset", "value",
-        n.cast("int").alias("fields"),
-        F.when(reason == OK, F.when(is_dept, F.lit("dept")).otherwise(F.lit("worker")))
-        .when(reason.isin(FIELDS, NUMBER), F.lit("bad")).alias("kind"),
-        F.when(reason == OK, ref).alias("ref_no"),
-        F.get(f, 0).alias("f0"),
-        F.coalesce(F.get(f, 1), F.lit("")).alias("f1"),
-        reason.alias("reason"),
+    a = lines.select("file", "offset", "value", java_split("value", "\t").alias("_f"))
+    b = a.select("*", F.size("_f").alias("_n"))
+    is_dept, is_worker = F.col("_n").between(1, 3), F.col("_n") >= 8
+    c = b.select(
+        "*", F.when(is_dept, parse_long(F.get("_f", 0))).when(is_worker, parse_long(F.get("_f", 7))).alias("_ref")
     )
+    d = _staged_reason(c, [(~(is_dept | is_worker), FIELDS), (F.col("_ref").isNull(), NUMBER)])
+    ok = F.col("reason") == OK
+    return seal(d.select(
+        "file", "offset", "value",
+        F.col("_n").cast("int").alias("fields"),
+        F.when(ok, F.when(is_dept, F.lit("dept")).otherwise(F.lit("worker")))
+        .when(F.col("reason").isin(FIELDS, NUMBER), F.lit("bad")).alias("kind"),
+        F.when(ok, F.col("_ref")).alias("ref_no"),
+        F.get("_f", 0).alias("f0"),
+        F.coalesce(F.get("_f", 1), F.lit("")).alias("f1"),
+        "reason",
+    ))
 
 
 def classify_addressing(lines: DataFrame) -> DataFrame:
@@ -185,21 +196,24 @@ def classify_addressing(lines: DataFrame) -> DataFrame:
     For an address ``number`` is field 0; for a member it is field 2 (the
     address it points at).  Numbers are strict integers compared by value.
     """
-    f = java_split("value", "\t")
-    n = F.size(f)
-    is_addr, is_member = n == 2, n >= 3
-    num = F.when(is_addr, parse_long(F.get(f, 0))).when(is_member, parse_long(F.get(f, 2)))
-    reason = _reason(F.col("value"), [(~(is_addr | is_member), FIELDS), (num.isNull(), NUMBER)])
-    return lines.select(
-        "file", "offset", "value",
-        n.cast("int").alias("fields"),
-        F.when(reason == OK, F.when(is_addr, F.lit("address")).otherwise(F.lit("member")))
-        .when(reason.isin(FIELDS, NUMBER), F.lit("bad")).alias("kind"),
-        F.when(reason == OK, num).alias("number"),
-        F.get(f, 0).alias("f0"),
-        F.get(f, 1).alias("f1"),
-        reason.alias("reason"),
+    a = lines.select("file", "offset", "value", java_split("value", "\t").alias("_f"))
+    b = a.select("*", F.size("_f").alias("_n"))
+    is_addr, is_member = F.col("_n") == 2, F.col("_n") >= 3
+    c = b.select(
+        "*", F.when(is_addr, parse_long(F.get("_f", 0))).when(is_member, parse_long(F.get("_f", 2))).alias("_num")
     )
+    d = _staged_reason(c, [(~(is_addr | is_member), FIELDS), (F.col("_num").isNull(), NUMBER)])
+    ok = F.col("reason") == OK
+    return seal(d.select(
+        "file", "offset", "value",
+        F.col("_n").cast("int").alias("fields"),
+        F.when(ok, F.when(is_addr, F.lit("address")).otherwise(F.lit("member")))
+        .when(F.col("reason").isin(FIELDS, NUMBER), F.lit("bad")).alias("kind"),
+        F.when(ok, F.col("_num")).alias("number"),
+        F.get("_f", 0).alias("f0"),
+        F.get("_f", 1).alias("f1"),
+        "reason",
+    ))
 
 
 def good(df: DataFrame) -> DataFrame:
