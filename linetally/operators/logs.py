@@ -17,14 +17,16 @@ from linetally.functions.logs import (
 
 
 def extract_requests(df: DataFrame, line: str = "value", keep: Sequence[str] = ()) -> DataFrame:
-    """``(*keep, method, url)`` for lines holding a GET or POST request."""
-    return (
-        df.select(
-            *keep,
-            F.regexp_extract(line, REQUEST_PATTERN, 1).alias("method"),
-            F.regexp_extract(line, REQUEST_PATTERN, 2).alias("url"),
-        )
-        .filter(F.col("method") != "")
+    """``(*keep, method, url)`` for lines holding a GET or POST request.
+
+    The pattern runs over the whole line once to find the first request; the
+    method and URL are then taken from that short match.
+    """
+    found = seal(df.select(*keep, F.regexp_extract(line, REQUEST_PATTERN, 0).alias("_req")))
+    return found.filter(F.col("_req") != "").select(
+        *keep,
+        F.regexp_extract("_req", REQUEST_PATTERN, 1).alias("method"),
+        F.regexp_extract("_req", REQUEST_PATTERN, 2).alias("url"),
     )
 
 

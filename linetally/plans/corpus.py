@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from linetally.operators import dedup, ordering, sketches, text
 from linetally.plans._common import output_dirs, publish
-from linetally.sources.tables import read_lines
+from linetally.sources.tables import read_lines, spread
 
 TABLE = "doc_lines"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_lines(spark, tables_dir, TABLE).select("file", "offset", "value")
+    return spread(read_lines(spark, tables_dir, TABLE).select("file", "offset", "value"))
 
 
 def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from linetally.functions.logs import client_of
 from linetally.operators import dedup, logs, ordering, sketches
 from linetally.plans._common import output_dirs, publish, quarantine
-from linetally.sources.tables import read_lines
+from linetally.sources.tables import read_lines, spread
 
 TABLE = "access_log"
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_lines(spark, tables_dir, TABLE)
+    return spread(read_lines(spark, tables_dir, TABLE))
 
 
 def url_hit_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,3 +19,17 @@ def table_path(root: str, name: str) -> str:
 def read_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a landing table; columns are pruned later by the optimizer."""
     return spark.read.parquet(table_path(root, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it arrives in fewer splits than cores.
+
+    A landing table stored as one or two large row groups is read by one or
+    two tasks; for CPU-heavy parsing a round-robin repartition to the
+    session's default parallelism pays for its shuffle.  A scan that already
+    has at least that many splits (any large input) is returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
