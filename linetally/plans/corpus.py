@@ -47,6 +47,11 @@ def inverted_index_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return publish(index, out, ["word", text.render_postings("postings")])
 
 
+def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(word, postings)`` with base names as documents, without writing files."""
+    return text.inverted_index(term_frequency(spark, tables_dir))
+
+
 def inverted_index_full_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inverted index where every full path is its own document."""
     tf = text.term_frequency(text.with_document(_lines(spark, tables_dir), full_path=True))

@@ -58,6 +58,11 @@ def score_average_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return publish(means, out, ["name", "mean"])
 
 
+def score_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(name, mean)`` without writing files."""
+    return aggregates.group_average(records.good(scores(spark, tables_dir)), ["name"], "score")
+
+
 def parse_score_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed ``(file, offset, name, score, ok)`` for every non-blank line."""
     lines = scores(spark, tables_dir).filter(~F.col("reason").isin(records.NULL, records.BLANK))
@@ -85,6 +90,11 @@ def max_min_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return publish(result.orderBy(F.col("stat").desc()), out, [label, "v"])
 
 
+def max_min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(stat, v)`` global extremes without writing files."""
+    return aggregates.global_max_min(records.good(numbers(spark, tables_dir)), "v")
+
+
 def max_min_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.max_min_per_group(records.good(numbers(spark, tables_dir)), ["file"], "v").select(
         "file", "hi", "lo", "n"
@@ -109,6 +119,11 @@ def top_costs_job(spark: SparkSession, tables_dir: str, n: int = 3, out_dir: str
     return publish(ordering.top_n(records.good(lines), "cost", n, distinct=True), out, ["rnk", "v"])
 
 
+def top_costs(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """``(rnk, v)``: the n largest distinct costs, without writing files."""
+    return ordering.top_n(records.good(costs(spark, tables_dir)), "cost", n, distinct=True)
+
+
 def top_costs_with_repeats(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     return ordering.top_n(records.good(costs(spark, tables_dir)), "cost", n, distinct=False)
 
@@ -134,6 +149,18 @@ def sorted_values_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return publish(result.orderBy("key"), out, ["key", ordering.render_list("vs")])
 
 
+def sorted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(key, vs)`` without writing files."""
+    good = records.good(pairs(spark, tables_dir))
+    return ordering.sorted_group_values(good, ["k"], "v").withColumnRenamed("k", "key")
+
+
+def parsed_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(k, v)`` from pair lines with the generic positional parser, bad lines dropped."""
+    lines = read_lines(spark, tables_dir, "pair_lines").select("value")
+    return records.parse_delimited(lines, [("k", 0, "string"), ("v", 1, "bigint")], "\t", trim=True, on_error="drop")
+
+
 def multi_key_sort_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ordering.multi_key_sort(records.good(pairs(spark, tables_dir)).select("k", "v"), ["k", "v"])
 
@@ -184,6 +211,11 @@ def price_sum_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_totals(spark, tables_dir, total_gt=None)
 
 
+def items_over_total(spark: SparkSession, tables_dir: str, total_gt: int = 5000) -> DataFrame:
+    """Items whose sum of all valid prices is strictly above ``total_gt``."""
+    return aggregates.having_filter(group_sum_prices(spark, tables_dir), "total", total_gt)
+
+
 def range_filter_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = records.good(prices(spark, tables_dir)).select("file", "offset", "item", "price")
     return aggregates.range_filter(good, "price", 100, 10000)
@@ -355,3 +387,5 @@ TOP_ITEMS_BY_TOTAL_SQL = f"""
 SELECT * FROM (SELECT rank() OVER (ORDER BY total DESC)::BIGINT AS rnk, item, total FROM ({PRICE_FILTER_SUM_SQL}))
 WHERE rnk <= 20
 """
+
+ITEMS_OVER_TOTAL_SQL = f"SELECT * FROM ({GROUP_SUM_PRICES_SQL}) WHERE total > 5000"

@@ -14,7 +14,7 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
 
 def text_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read files or folders as one bag of lines; several paths act as UNION ALL."""
-    return spark.read.text(_as_list(paths))
+    return spark.read.text(_as_list(paths)).select("value")
 
 
 def text_scan_with_file(

@@ -61,6 +61,17 @@ CASES = {
     "top_urls": (weblog.top_urls, weblog.TOP_URLS_SQL),
     "hits_per_client": (weblog.hits_per_client, weblog.HITS_PER_CLIENT_SQL),
     "url_hit_count_dedup": (weblog.url_hit_count_dedup, weblog.URL_HIT_COUNT_DEDUP_SQL),
+    "parsed_pairs": (records.parsed_pairs, records.MULTI_KEY_SORT_PAIRS_SQL),
+    "items_over_total": (records.items_over_total, records.ITEMS_OVER_TOTAL_SQL),
+    "top_costs": (records.top_costs, records.TOP_COSTS_SQL),
+    "sorted_values": (records.sorted_values, records.SORTED_VALUES_SQL),
+    "inverted_index": (corpus.inverted_index, corpus.INVERTED_INDEX_SQL),
+    "max_min": (records.max_min, records.MAX_MIN_SQL),
+    "score_average": (records.score_average, records.SCORE_AVERAGE_SQL),
+    "equi_join": (staff.worker_department_join, staff.WORKER_DEPARTMENT_JOIN_SQL),
+    "lookup_join": (staff.member_address_join, staff.MEMBER_ADDRESS_JOIN_SQL),
+    "two_hop_join": (family.grandparent_pairs, family.GRANDPARENT_SQL),
+    "filter_sum_filter": (records.price_totals, records.PRICE_FILTER_SUM_SQL),
 }
 
 
