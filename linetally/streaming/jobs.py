@@ -24,8 +24,9 @@ def line_stream(
     spark: SparkSession, folder: str, pattern: str = "*.parquet", schema: str = LINE_SCHEMA,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Landing files arriving in ``folder`` (matching ``pattern``) as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Landing files arriving in ``folder`` or its sub-folders (names matching
+    ``pattern``) as a stream; ``files_per_batch`` bounds each micro-batch."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
