@@ -94,15 +94,18 @@ def exact_median(df: DataFrame, key: str, value: str, accuracy: int = 10000) ->
         F.when(F.col("n") <= accuracy, F.col("hi")).otherwise(F.col("q")[1]).alias("b"),
     )
     v = F.col(value)
-    joined = df.filter(v.isNotNull()).join(stats.select(key, "a", "b"), key)
+    joined = df.filter(v.isNotNull()).join(stats, key)
+    lo_rank = ((F.col("n") + 1) / 2).cast("bigint")  # 1-based rank of the lower middle
+    hi_rank = (F.col("n") / 2).cast("bigint") + 1    # 1-based rank of the upper middle
     bracket = joined.groupBy(key).agg(
+        F.first("n").alias("n"),
+        F.first("lo").alias("lo"),
+        F.first("hi").alias("hi"),
         F.count(F.when(v < F.col("a"), 1)).alias("below"),
         F.sort_array(F.collect_list(F.when((v >= F.col("a")) & (v <= F.col("b")), v))).alias("vals"),
     )
-    lo_rank = ((F.col("n") + 1) / 2).cast("bigint")  # 1-based rank of the lower middle
-    hi_rank = (F.col("n") / 2).cast("bigint") + 1    # 1-based rank of the upper middle
     pick = lambda r: F.get(F.col("vals"), (r - F.col("below") - 1).cast("int"))
-    return stats.join(bracket, key).select(
+    return bracket.select(
         key, "n", "lo", "hi",
         ((pick(lo_rank).cast("double") + pick(hi_rank).cast("double")) / 2).alias("median"),
     )

@@ -1,7 +1,9 @@
 """Parsing, validation and routing of delimited record lines.
 
-Every classifier keeps the line's ``file``, ``offset`` and ``value`` and adds
-the parsed fields plus a ``reason``:
+Every classifier keeps the columns of its input (which must include
+``value``; pass only the columns you need, since the classified rows are
+sealed and later projections no longer prune the scan) and adds the parsed
+fields plus a ``reason``:
 
 * ``null``   - the value is null (the bytes were not valid text)
 * ``blank``  - only characters up to U+0020
@@ -129,7 +131,7 @@ def _staged_reason(df: DataFrame, checks: Sequence[tuple[Column, str]]) -> DataF
 
 def classify_scores(lines: DataFrame) -> DataFrame:
     """``name score`` on whitespace; score a finite decimal; extra fields ignored."""
-    a = lines.select("file", "offset", "value", whitespace_fields("value").alias("_f"))
+    a = lines.select(*lines.columns, whitespace_fields("value").alias("_f"))
     b = a.select("*", F.get("_f", 0).alias("name"), parse_decimal(F.get("_f", 1)).alias("score"))
     c = _staged_reason(b, [(F.size("_f") < 2, FIELDS), (F.col("score").isNull(), NUMBER)])
     return seal(c.drop("_f"))
@@ -137,13 +139,13 @@ def classify_scores(lines: DataFrame) -> DataFrame:
 
 def classify_numbers(lines: DataFrame) -> DataFrame:
     """One 64-bit integer per line, padding allowed."""
-    a = lines.select("file", "offset", "value", parse_long(strip_control("value")).alias("v"))
+    a = lines.select(*lines.columns, parse_long(strip_control("value")).alias("v"))
     return seal(_staged_reason(a, [(F.col("v").isNull(), NUMBER)]))
 
 
 def classify_costs(lines: DataFrame) -> DataFrame:
     """Exactly four comma fields; field 2 an integer cost, padding allowed."""
-    a = lines.select("file", "offset", "value", java_split("value", ",").alias("_f"))
+    a = lines.select(*lines.columns, java_split("value", ",").alias("_f"))
     b = a.select("*", parse_long(strip_control(F.get("_f", 2))).alias("cost"))
     c = _staged_reason(b, [(F.size("_f") != 4, FIELDS), (F.col("cost").isNull(), NUMBER)])
     return seal(c.drop("_f"))
@@ -151,7 +153,7 @@ def classify_costs(lines: DataFrame) -> DataFrame:
 
 def classify_keyed_ints(lines: DataFrame, key: str = "k", value: str = "v") -> DataFrame:
     """Trimmed ``key<TAB>integer`` lines (pairs and prices); extra fields ignored."""
-    a = lines.select("file", "offset", "value", java_split(strip_control("value"), "\t").alias("_f"))
+    a = lines.select(*lines.columns, java_split(strip_control("value"), "\t").alias("_f"))
     b = a.select("*", F.get("_f", 0).alias(key), parse_long(F.get("_f", 1)).alias(value))
     c = _staged_reason(b, [(F.size("_f") < 2, FIELDS), (F.col(value).isNull(), NUMBER)])
     return seal(c.drop("_f"))
@@ -159,7 +161,7 @@ def classify_keyed_ints(lines: DataFrame, key: str = "k", value: str = "v") -> D
 
 def classify_edges(lines: DataFrame) -> DataFrame:
     """``child<TAB>parent`` edges; names whole and exact; one field is bad."""
-    a = lines.select("file", "offset", "value", java_split("value", "\t").alias("_f"))
+    a = lines.select(*lines.columns, java_split("value", "\t").alias("_f"))
     b = a.select("*", F.get("_f", 0).alias("child"), F.get("_f", 1).alias("parent"))
     return seal(_staged_reason(b, [(F.size("_f") < 2, FIELDS)]).drop("_f"))
 
@@ -170,7 +172,7 @@ def classify_staff(lines: DataFrame) -> DataFrame:
     ``kind`` is ``dept``, ``worker`` or ``bad``; ``ref_no`` is the department
     number (field 0 of a department, field 7 of a worker) parsed strictly.
     """
-    a = lines.select("file", "offset", "value", java_split("value", "\t").alias("_f"))
+    a = lines.select(*lines.columns, java_split("value", "\t").alias("_f"))
     b = a.select("*", F.size("_f").alias("_n"))
     is_dept, is_worker = F.col("_n").between(1, 3), F.col("_n") >= 8
     c = b.select(
@@ -179,7 +181,7 @@ def classify_staff(lines: DataFrame) -> DataFrame:
     d = _staged_reason(c, [(~(is_dept | is_worker), FIELDS), (F.col("_ref").isNull(), NUMBER)])
     ok = F.col("reason") == OK
     return seal(d.select(
-        "file", "offset", "value",
+        *lines.columns,
         F.col("_n").cast("int").alias("fields"),
         F.when(ok, F.when(is_dept, F.lit("dept")).otherwise(F.lit("worker")))
         .when(F.col("reason").isin(FIELDS, NUMBER), F.lit("bad")).alias("kind"),
@@ -196,7 +198,7 @@ def classify_addressing(lines: DataFrame) -> DataFrame:
     For an address ``number`` is field 0; for a member it is field 2 (the
     address it points at).  Numbers are strict integers compared by value.
     """
-    a = lines.select("file", "offset", "value", java_split("value", "\t").alias("_f"))
+    a = lines.select(*lines.columns, java_split("value", "\t").alias("_f"))
     b = a.select("*", F.size("_f").alias("_n"))
     is_addr, is_member = F.col("_n") == 2, F.col("_n") >= 3
     c = b.select(
@@ -205,7 +207,7 @@ def classify_addressing(lines: DataFrame) -> DataFrame:
     d = _staged_reason(c, [(~(is_addr | is_member), FIELDS), (F.col("_num").isNull(), NUMBER)])
     ok = F.col("reason") == OK
     return seal(d.select(
-        "file", "offset", "value",
+        *lines.columns,
         F.col("_n").cast("int").alias("fields"),
         F.when(ok, F.when(is_addr, F.lit("address")).otherwise(F.lit("member")))
         .when(F.col("reason").isin(FIELDS, NUMBER), F.lit("bad")).alias("kind"),
@@ -225,27 +227,32 @@ def rejected(df: DataFrame) -> DataFrame:
     return df.filter(F.col("reason").isin(FIELDS, NUMBER)).select("file", "offset", "value", "reason")
 
 
+def _position(df: DataFrame) -> list[str]:
+    """``file`` and ``offset`` when the rows still carry them."""
+    return [c for c in ("file", "offset") if c in df.columns]
+
+
 def departments(staff: DataFrame) -> DataFrame:
     return staff.filter(F.col("kind") == "dept").select(
-        "file", "offset", F.col("ref_no").alias("dept_no"), F.col("f1").alias("dept_name")
+        *_position(staff), F.col("ref_no").alias("dept_no"), F.col("f1").alias("dept_name")
     )
 
 
 def workers(staff: DataFrame) -> DataFrame:
     return staff.filter(F.col("kind") == "worker").select(
-        "file", "offset", F.col("f0").alias("worker_no"), F.col("f1").alias("worker_name"),
+        *_position(staff), F.col("f0").alias("worker_no"), F.col("f1").alias("worker_name"),
         F.col("ref_no").alias("dept_no"),
     )
 
 
 def addresses(addressing: DataFrame) -> DataFrame:
     return addressing.filter(F.col("kind") == "address").select(
-        "file", "offset", F.col("number").alias("address_no"), F.col("f1").alias("address_name")
+        *_position(addressing), F.col("number").alias("address_no"), F.col("f1").alias("address_name")
     )
 
 
 def members(addressing: DataFrame) -> DataFrame:
     return addressing.filter(F.col("kind") == "member").select(
-        "file", "offset", F.col("f0").alias("member_no"), F.col("f1").alias("member_name"),
+        *_position(addressing), F.col("f0").alias("member_no"), F.col("f1").alias("member_name"),
         F.col("number").alias("address_no"),
     )

@@ -15,13 +15,13 @@ from linetally.plans._common import output_dirs, publish, quarantine
 from linetally.sources.tables import read_lines
 
 
-def edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+def edges(spark: SparkSession, tables_dir: str, cols=("file", "offset", "value")) -> DataFrame:
     """Classified edge lines (``child``, ``parent``, ``reason``)."""
-    return records.classify_edges(read_lines(spark, tables_dir, "family_lines").select("file", "offset", "value"))
+    return records.classify_edges(read_lines(spark, tables_dir, "family_lines").select(*cols))
 
 
 def good_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records.good(edges(spark, tables_dir)).select("child", "parent")
+    return records.good(edges(spark, tables_dir, ("value",))).select("child", "parent")
 
 
 def grandparent_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -17,29 +17,33 @@ from linetally.sources.tables import read_lines
 from linetally.sources.workspace import work_dir
 
 
-def _classified(spark: SparkSession, tables_dir: str, table: str, classify) -> DataFrame:
-    return classify(read_lines(spark, tables_dir, table).select("file", "offset", "value"))
+ALL = ("file", "offset", "value")
+VALUE = ("value",)
 
 
-def scores(spark, tables_dir):
-    return _classified(spark, tables_dir, "score_lines", records.classify_scores)
+def _classified(spark: SparkSession, tables_dir: str, table: str, classify, cols) -> DataFrame:
+    return classify(read_lines(spark, tables_dir, table).select(*cols))
 
 
-def numbers(spark, tables_dir):
-    return _classified(spark, tables_dir, "number_lines", records.classify_numbers)
+def scores(spark, tables_dir, cols=ALL):
+    return _classified(spark, tables_dir, "score_lines", records.classify_scores, cols)
 
 
-def costs(spark, tables_dir):
-    return _classified(spark, tables_dir, "cost_lines", records.classify_costs)
+def numbers(spark, tables_dir, cols=ALL):
+    return _classified(spark, tables_dir, "number_lines", records.classify_numbers, cols)
 
 
-def pairs(spark, tables_dir):
-    return _classified(spark, tables_dir, "pair_lines", records.classify_keyed_ints)
+def costs(spark, tables_dir, cols=ALL):
+    return _classified(spark, tables_dir, "cost_lines", records.classify_costs, cols)
 
 
-def prices(spark, tables_dir):
+def pairs(spark, tables_dir, cols=ALL):
+    return _classified(spark, tables_dir, "pair_lines", records.classify_keyed_ints, cols)
+
+
+def prices(spark, tables_dir, cols=ALL):
     return _classified(
-        spark, tables_dir, "price_lines", lambda d: records.classify_keyed_ints(d, "item", "price")
+        spark, tables_dir, "price_lines", lambda d: records.classify_keyed_ints(d, "item", "price"), cols
     )
 
 
@@ -60,7 +64,7 @@ def score_average_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def score_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(name, mean)`` without writing files."""
-    return aggregates.group_average(records.good(scores(spark, tables_dir)), ["name"], "score")
+    return aggregates.group_average(records.good(scores(spark, tables_dir, VALUE)), ["name"], "score")
 
 
 def parse_score_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,11 +75,11 @@ def parse_score_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return aggregates.summary_stats(records.good(scores(spark, tables_dir)), ["name"], "score")
+    return aggregates.summary_stats(records.good(scores(spark, tables_dir, VALUE)), ["name"], "score")
 
 
 def approx_median_score_per_name(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_median_by(records.good(scores(spark, tables_dir)), "name", "score")
+    return sketches.approx_median_by(records.good(scores(spark, tables_dir, VALUE)), "name", "score")
 
 
 # ---------------------------------------------------------------- numbers ---
@@ -92,11 +96,11 @@ def max_min_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 def max_min(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(stat, v)`` global extremes without writing files."""
-    return aggregates.global_max_min(records.good(numbers(spark, tables_dir)), "v")
+    return aggregates.global_max_min(records.good(numbers(spark, tables_dir, VALUE)), "v")
 
 
 def max_min_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return aggregates.max_min_per_group(records.good(numbers(spark, tables_dir)), ["file"], "v").select(
+    return aggregates.max_min_per_group(records.good(numbers(spark, tables_dir, ("file", "value"))), ["file"], "v").select(
         "file", "hi", "lo", "n"
     )
 
@@ -121,11 +125,11 @@ def top_costs_job(spark: SparkSession, tables_dir: str, n: int = 3, out_dir: str
 
 def top_costs(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """``(rnk, v)``: the n largest distinct costs, without writing files."""
-    return ordering.top_n(records.good(costs(spark, tables_dir)), "cost", n, distinct=True)
+    return ordering.top_n(records.good(costs(spark, tables_dir, VALUE)), "cost", n, distinct=True)
 
 
 def top_costs_with_repeats(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    return ordering.top_n(records.good(costs(spark, tables_dir)), "cost", n, distinct=False)
+    return ordering.top_n(records.good(costs(spark, tables_dir, VALUE)), "cost", n, distinct=False)
 
 
 def wellformed_cost_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +139,7 @@ def wellformed_cost_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_cost_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_quantiles(records.good(costs(spark, tables_dir)), "cost", [0.5, 0.9, 0.99, 0.999])
+    return sketches.approx_quantiles(records.good(costs(spark, tables_dir, VALUE)), "cost", [0.5, 0.9, 0.99, 0.999])
 
 
 # ------------------------------------------------------------------ pairs ---
@@ -151,7 +155,7 @@ def sorted_values_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def sorted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(key, vs)`` without writing files."""
-    good = records.good(pairs(spark, tables_dir))
+    good = records.good(pairs(spark, tables_dir, VALUE))
     return ordering.sorted_group_values(good, ["k"], "v").withColumnRenamed("k", "key")
 
 
@@ -162,15 +166,15 @@ def parsed_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def multi_key_sort_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ordering.multi_key_sort(records.good(pairs(spark, tables_dir)).select("k", "v"), ["k", "v"])
+    return ordering.multi_key_sort(records.good(pairs(spark, tables_dir, VALUE)).select("k", "v"), ["k", "v"])
 
 
 def median_value_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return aggregates.exact_median(records.good(pairs(spark, tables_dir)), "k", "v")
+    return aggregates.exact_median(records.good(pairs(spark, tables_dir, VALUE)).select("k", "v"), "k", "v")
 
 
 def top_values_per_key(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
-    return ordering.top_n_per_key(records.good(pairs(spark, tables_dir)), "k", "v", n)
+    return ordering.top_n_per_key(records.good(pairs(spark, tables_dir, VALUE)), "k", "v", n)
 
 
 def clustered_pairs_write(
@@ -178,7 +182,7 @@ def clustered_pairs_write(
 ) -> DataFrame:
     """Write ``k<TAB>v`` so each key is in one file, files sorted; read back."""
     out = out_dir or work_dir(spark, "clustered_pairs")
-    good = records.good(pairs(spark, tables_dir)).select("k", "v")
+    good = records.good(pairs(spark, tables_dir, VALUE)).select("k", "v")
     clustered_sink(good, out, ["k"], ["v"], num_files)
     back = spark.read.text(out)
     parts = F.split(F.col("value"), "\t", 2)
@@ -200,11 +204,11 @@ def price_filter_sum_job(
 
 
 def price_totals(spark: SparkSession, tables_dir: str, gt=100, lt=10000, total_gt=5000) -> DataFrame:
-    return aggregates.filter_sum_filter(records.good(prices(spark, tables_dir)), ["item"], "price", gt, lt, total_gt)
+    return aggregates.filter_sum_filter(records.good(prices(spark, tables_dir, VALUE)), ["item"], "price", gt, lt, total_gt)
 
 
 def group_sum_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return aggregates.group_sum(records.good(prices(spark, tables_dir)), ["item"], "price", "total", "n")
+    return aggregates.group_sum(records.good(prices(spark, tables_dir, VALUE)), ["item"], "price", "total", "n")
 
 
 def price_sum_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,7 +244,7 @@ def bad_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "family_lines": family.edges,
     }
     parts = [
-        fn(spark, tables_dir).groupBy("reason").agg(F.count(F.lit(1)).alias("lines")).select(
+        fn(spark, tables_dir, VALUE).groupBy("reason").agg(F.count(F.lit(1)).alias("lines")).select(
             F.lit(name).alias("table_name"), "reason", "lines"
         )
         for name, fn in feeds.items()

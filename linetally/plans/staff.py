@@ -16,24 +16,28 @@ from linetally.plans._common import output_dirs, publish, quarantine
 from linetally.sources.tables import read_lines
 
 
-def staff_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+ALL = ("file", "offset", "value")
+VALUE = ("value",)
+
+
+def staff_lines(spark: SparkSession, tables_dir: str, cols=ALL) -> DataFrame:
     """Department and worker lines together, routed by field count."""
-    both = read_lines(spark, tables_dir, "dept_lines").select("file", "offset", "value").unionByName(
-        read_lines(spark, tables_dir, "worker_lines").select("file", "offset", "value")
+    both = read_lines(spark, tables_dir, "dept_lines").select(*cols).unionByName(
+        read_lines(spark, tables_dir, "worker_lines").select(*cols)
     )
     return records.classify_staff(both)
 
 
-def addressing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def addressing_lines(spark: SparkSession, tables_dir: str, cols=ALL) -> DataFrame:
     """Address and member lines together, routed by field count."""
-    both = read_lines(spark, tables_dir, "address_lines").select("file", "offset", "value").unionByName(
-        read_lines(spark, tables_dir, "member_lines").select("file", "offset", "value")
+    both = read_lines(spark, tables_dir, "address_lines").select(*cols).unionByName(
+        read_lines(spark, tables_dir, "member_lines").select(*cols)
     )
     return records.classify_addressing(both)
 
 
 def worker_department_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    staff = staff_lines(spark, tables_dir)
+    staff = staff_lines(spark, tables_dir, VALUE)
     w = records.workers(staff).select("worker_no", "worker_name", "dept_no")
     d = records.departments(staff).select("dept_no", "dept_name")
     return joins.equi_join(w, d, "dept_no").select("worker_no", "worker_name", "dept_no", "dept_name")
@@ -47,7 +51,7 @@ def worker_department_join_job(spark: SparkSession, tables_dir: str, out_dir: st
 
 
 def member_address_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = addressing_lines(spark, tables_dir)
+    lines = addressing_lines(spark, tables_dir, VALUE)
     m = records.members(lines)
     a = records.addresses(lines)
     return joins.lookup_join(m, a, "address_no", "address_no", ["address_name"]).select(
@@ -74,7 +78,7 @@ def department_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def members_per_address(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = addressing_lines(spark, tables_dir)
+    lines = addressing_lines(spark, tables_dir, VALUE)
     per = records.members(lines).groupBy("address_no").agg(F.count(F.lit(1)).alias("members"))
     known = records.addresses(lines).select("address_no").distinct().withColumn("known", F.lit(True))
     return per.join(known, "address_no", "left").select(
@@ -105,10 +109,10 @@ def departments_without_workers(spark: SparkSession, tables_dir: str) -> DataFra
 
 def repeated_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department and address numbers carried by two or more lines."""
-    d = records.departments(staff_lines(spark, tables_dir)).select(
+    d = records.departments(staff_lines(spark, tables_dir, VALUE)).select(
         F.lit("dept").alias("dimension"), F.col("dept_no").alias("number"), F.col("dept_name").alias("name")
     )
-    a = records.addresses(addressing_lines(spark, tables_dir)).select(
+    a = records.addresses(addressing_lines(spark, tables_dir, VALUE)).select(
         F.lit("address").alias("dimension"), F.col("address_no").alias("number"), F.col("address_name").alias("name")
     )
     return (
