@@ -23,6 +23,13 @@ def distinct_edges(edges: DataFrame, child: str = "child", parent: str = "parent
     return edges.select(F.col(child).alias("child"), F.col(parent).alias("parent")).distinct()
 
 
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def ancestor_closure(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``(person, ancestor, steps)`` for every pair joined by a parent path.
 
@@ -30,22 +37,24 @@ def ancestor_closure(edges: DataFrame, max_rounds: int | None = None) -> DataFra
     the previous round by one edge and keeps those not seen before, so the
     first time a pair appears is its shortest path.  Cycles end the loop
     because no new pair can be found once every reachable pair is known.
+    Each round's new pairs are stored once; the result is their union.
     """
     e = _persist(distinct_edges(edges))
     frontier = _persist(e.select(F.col("child").alias("person"), F.col("parent").alias("ancestor"), F.lit(1).alias("steps")))
-    reached = frontier
+    rounds = [frontier]
     step = 1
-    while frontier.take(1) and (max_rounds is None or step < max_rounds):
+    while not frontier.isEmpty() and (max_rounds is None or step < max_rounds):
         step += 1
         grown = (
             frontier.join(e, frontier["ancestor"] == e["child"])
             .select(frontier["person"], e["parent"].alias("ancestor"))
             .distinct()
         )
-        new = grown.join(reached.select("person", "ancestor"), ["person", "ancestor"], "left_anti")
+        seen = _union_all([r.select("person", "ancestor") for r in rounds])
+        new = grown.join(seen, ["person", "ancestor"], "left_anti")
         frontier = _persist(new.withColumn("steps", F.lit(step)))
-        reached = _persist(reached.unionByName(frontier))
-    return reached.select("person", "ancestor", F.col("steps").cast("int").alias("steps"))
+        rounds.append(frontier)
+    return _union_all(rounds).select("person", "ancestor", F.col("steps").cast("int").alias("steps"))
 
 
 def descendant_counts(closure: DataFrame) -> DataFrame:
@@ -66,18 +75,19 @@ def generation_depth(edges: DataFrame) -> DataFrame:
     names = _persist(e.select(F.col("child").alias("name")).union(e.select(F.col("parent").alias("name"))).distinct())
     roots = names.join(e.select(F.col("child").alias("name")), "name", "left_anti")
     frontier = _persist(roots.withColumn("depth", F.lit(0)))
-    assigned = frontier
+    rounds = [frontier]
     depth = 0
-    while frontier.take(1):
+    while not frontier.isEmpty():
         depth += 1
         kids = (
             frontier.join(e, frontier["name"] == e["parent"])
             .select(e["child"].alias("name"))
             .distinct()
-            .join(assigned.select("name"), "name", "left_anti")
+            .join(_union_all([r.select("name") for r in rounds]), "name", "left_anti")
         )
         frontier = _persist(kids.withColumn("depth", F.lit(depth)))
-        assigned = _persist(assigned.unionByName(frontier))
+        rounds.append(frontier)
+    assigned = _union_all(rounds)
     return names.join(assigned, "name", "left").select("name", F.col("depth").cast("int").alias("depth"))
 
 
@@ -106,7 +116,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.col("x.name").alias("name"), F.least(F.col("x.label"), F.col("y.label")).alias("label")
         )
         nxt = _persist(hop)
-        changed = nxt.join(labels, "name").filter(nxt["label"] != labels["label"]).take(1)
+        changed = not nxt.join(labels, "name").filter(nxt["label"] != labels["label"]).isEmpty()
         labels = nxt
         if not changed:
             break

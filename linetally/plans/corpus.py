@@ -43,7 +43,7 @@ def term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inverted_index_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Index tokens by document; write ``word<TAB>doc:tf;doc:tf`` lines."""
     out, _ = output_dirs(spark, "inverted_index", out_dir)
-    index = text.inverted_index(term_frequency(spark, tables_dir)).orderBy("word")
+    index = text.inverted_index(term_frequency(spark, tables_dir))
     return publish(index, out, ["word", text.render_postings("postings")])
 
 

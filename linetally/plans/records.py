@@ -58,7 +58,7 @@ def score_average_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     quarantine(bad, bad_dir)
     report = bad.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
     text_sink(report, out.rstrip("/") + "-report", ["reason", "lines"])
-    means = aggregates.group_average(records.good(lines), ["name"], "score").orderBy("name")
+    means = aggregates.group_average(records.good(lines), ["name"], "score")
     return publish(means, out, ["name", "mean"])
 
 
@@ -200,7 +200,7 @@ def price_filter_sum_job(
     lines = prices(spark, tables_dir)
     quarantine(records.rejected(lines), bad_dir)
     result = aggregates.filter_sum_filter(records.good(lines), ["item"], "price", gt, lt, total_gt)
-    return publish(result.orderBy("item"), out, ["item", "total"])
+    return publish(result, out, ["item", "total"])
 
 
 def price_totals(spark: SparkSession, tables_dir: str, gt=100, lt=10000, total_gt=5000) -> DataFrame:
