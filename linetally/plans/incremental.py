@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linetally.operators import dedup, joins, logs, records, text
 from linetally.operators.ordering import sorted_group_values
 from linetally.plans.weblog import utc_date
+from linetally.sources.sinks import save_result
 from linetally.sources.store import KeyedTable
 from linetally.sources.tables import read_lines
 from linetally.sources.workspace import work_dir
@@ -136,30 +137,43 @@ def inverted_index_upsert(spark: SparkSession, tables_dir: str, store_dir: str |
 DAILY_HITS = {"hits": "method string, url string, day date, hits bigint, last_landed timestamp", "days": "day date"}
 
 
-def merge_url_hits_day(table: KeyedTable, log: DataFrame, day) -> None:
-    """Replace the counts of one landing date; a rerun of a date is a no-op."""
-    rows = log.filter(utc_date("landed_at") == F.lit(day))
-    req = logs.extract_requests(rows, keep=["landed_at"])
-    counts = req.groupBy("method", "url").agg(
+def daily_counts(log: DataFrame) -> DataFrame:
+    """``(day, method, url, hits, last_landed)`` per UTC landing date, in one pass."""
+    req = logs.extract_requests(log, keep=["landed_at"])
+    return req.groupBy(utc_date("landed_at").alias("day"), "method", "url").agg(
         F.count(F.lit(1)).alias("hits"), F.max("landed_at").alias("last_landed")
-    ).select("method", "url", F.lit(day).cast("date").alias("day"), "hits", "last_landed")
+    )
+
+
+def merge_url_hits_day(table: KeyedTable, counts: DataFrame, day) -> None:
+    """Replace the stored counts of one landing date; a rerun of a date is a no-op.
+
+    ``counts`` holds per-day counts (see :func:`daily_counts`), for this date
+    or for many; only the rows of ``day`` are used.
+    """
+    fresh = counts.filter(F.col("day") == F.lit(day)).select("method", "url", "day", "hits", "last_landed")
     kept = table.read().filter(F.col("day") != F.lit(day))
     days = table.read("days").filter(F.col("day") != F.lit(day)).unionByName(
         table.spark.createDataFrame([(day,)], "day date")
     )
-    table.commit({"hits": kept.unionByName(counts), "days": days})
+    table.commit({"hits": kept.unionByName(fresh), "days": days})
 
 
 def url_hits_daily_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Fold each landing date into the stored hit table; dates may repeat."""
+    """Fold each landing date into the stored hit table; dates may repeat.
+
+    The log is scanned once into per-day counts (stored in the checkpoint
+    folder); each date is then merged from those counts.
+    """
     table = KeyedTable(spark, store_dir or work_dir(spark, "url_hits_daily_store"), DAILY_HITS)
     log = read_lines(spark, tables_dir, "access_log").select("value", "landed_at")
+    counts = save_result(daily_counts(log))
     # The set of landing dates is small (one row per calendar day).
-    days = [r.day for r in log.select(utc_date("landed_at").alias("day")).distinct().orderBy("day").collect()]
+    days = [r.day for r in counts.select("day").distinct().orderBy("day").collect()]
     for day in days:
-        merge_url_hits_day(table, log, day)
+        merge_url_hits_day(table, counts, day)
     if days:
-        merge_url_hits_day(table, log, days[0])
+        merge_url_hits_day(table, counts, days[0])
     return table.read().groupBy("method", "url").agg(
         F.sum("hits").cast("bigint").alias("hits"), F.max("last_landed").alias("last_landed")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linetally.functions.logs import client_of
@@ -157,3 +157,36 @@ LATE_LOG_LINES_SQL = f"""
 SELECT file, "offset", event_time, landed_at, (epoch_us(landed_at) - epoch_us(event_time)) // 1000000 AS delay_seconds
 FROM ({PARSE_ACCESS_LOG_SQL}) WHERE epoch_us(landed_at) - epoch_us(event_time) > 3600000000
 """
+
+
+def status_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per UTC event date and status class (``2xx``, ``4xx``, ...),
+    with the share of the day's requests, for error-rate reports."""
+    p = parsed_log(spark, tables_dir).filter("ok")
+    per = p.groupBy(utc_date("event_time").alias("event_date"), F.concat((F.col("status") / 100).cast("int").cast("string"), F.lit("xx")).alias("status_class")).agg(
+        F.count(F.lit(1)).alias("requests")
+    )
+    day_total = F.sum("requests").over(Window.partitionBy("event_date"))
+    return per.select("event_date", "status_class", "requests", (F.col("requests") / day_total).alias("share"))
+
+
+def bytes_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, total and mean response bytes per method and URL; ``-`` bytes are not counted."""
+    p = parsed_log(spark, tables_dir).filter("ok")
+    return p.groupBy("method", "url").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("bytes").cast("bigint").alias("total_bytes"),
+        F.avg("bytes").alias("mean_bytes"),
+    )
+
+
+STATUS_PER_DAY_SQL = f"""
+WITH per AS (SELECT CAST(event_time AS DATE) AS event_date, (status // 100)::VARCHAR || 'xx' AS status_class,
+                    count(*)::BIGINT AS requests FROM ({PARSE_ACCESS_LOG_SQL}) GROUP BY 1, 2)
+SELECT event_date, status_class, requests, requests / sum(requests) OVER (PARTITION BY event_date) AS share FROM per
+"""
+
+BYTES_PER_URL_SQL = f"""
+SELECT method, url, count(*)::BIGINT AS requests, sum(bytes)::BIGINT AS total_bytes, avg(bytes) AS mean_bytes
+FROM ({PARSE_ACCESS_LOG_SQL}) GROUP BY 1, 2
+"""

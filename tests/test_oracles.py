@@ -72,6 +72,8 @@ CASES = {
     "lookup_join": (staff.member_address_join, staff.MEMBER_ADDRESS_JOIN_SQL),
     "two_hop_join": (family.grandparent_pairs, family.GRANDPARENT_SQL),
     "filter_sum_filter": (records.price_totals, records.PRICE_FILTER_SUM_SQL),
+    "status_per_day": (weblog.status_per_day, weblog.STATUS_PER_DAY_SQL),
+    "bytes_per_url": (weblog.bytes_per_url, weblog.BYTES_PER_URL_SQL),
 }
 
 
