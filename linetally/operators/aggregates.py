@@ -71,41 +71,71 @@ def max_min_per_group(df: DataFrame, keys: Sequence[str], value: str) -> DataFra
     )
 
 
-def exact_median(df: DataFrame, key: str, value: str, accuracy: int = 10000) -> DataFrame:
+def exact_median(df: DataFrame, key: str, value: str, gather_cap: int = 100_000, buckets: int = 1024) -> DataFrame:
     """Exact ``(key, n, lo, hi, median)`` per key without holding a key's values.
 
-    Pass 1 sketches each key (bounded memory per key, partial aggregation)
-    and brackets the middle rank between two approximate quantiles whose rank
-    error is at most n/accuracy.  Pass 2 counts the values below the bracket
-    and gathers only the values inside it, so a hot key contributes about
-    4n/accuracy values instead of n.  The middle one or two values are then
-    picked exactly from the sorted bracket.
+    Each key starts with the bracket [lo, hi] around its middle ranks.  While
+    a bracket holds more than ``gather_cap`` values, one round histograms the
+    values inside it into ``buckets`` ranges (a grouped count with partial
+    aggregation, so a key with a third of all rows is spread over every
+    task) and narrows the bracket to the one or two buckets holding the
+    middle ranks.  Then only the values inside each bracket are gathered,
+    sorted and indexed.  Ranks are exact throughout.
     """
-    eps = 2.0 / accuracy
-    stats = df.groupBy(key).agg(
-        F.count(value).alias("n"),
-        F.min(value).alias("lo"),
-        F.max(value).alias("hi"),
-        F.percentile_approx(value, F.array(F.lit(max(0.0, 0.5 - eps)), F.lit(min(1.0, 0.5 + eps))), accuracy).alias("q"),
-    ).filter(F.col("n") > 0)
-    stats = stats.select(
-        key, "n", "lo", "hi",
-        F.when(F.col("n") <= accuracy, F.col("lo")).otherwise(F.col("q")[0]).alias("a"),
-        F.when(F.col("n") <= accuracy, F.col("hi")).otherwise(F.col("q")[1]).alias("b"),
+    v = F.col(value)
+    base = df.filter(v.isNotNull() & F.col(key).isNotNull()).select(key, value)
+    stats = base.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"))
+    state = stats.select(
+        key, "n", "lo", "hi", F.col("lo").alias("a"), F.col("hi").alias("b"),
+        F.lit(0).cast("bigint").alias("below"), F.col("n").alias("inside"),
     )
+    r1 = ((F.col("n") + 1) / 2).cast("bigint")  # 1-based rank of the lower middle
+    r2 = (F.col("n") / 2).cast("bigint") + 1    # 1-based rank of the upper middle
+    state = _persist_small(state)
+    while True:
+        wide = (F.col("inside") > gather_cap) & (F.col("a") < F.col("b"))
+        todo = state.filter(wide)
+        if todo.isEmpty():
+            break
+        state = _persist_small(state.filter(~wide).unionByName(_narrow(base, todo, key, value, buckets, r1, r2)))
+    # Brackets that hold one distinct value need no gathering.
+    single = state.filter(F.col("a") == F.col("b")).select(key, "n", "lo", "hi", F.col("a").cast("double").alias("median"))
+    rest = state.filter(F.col("a") < F.col("b"))
+    inside = base.join(rest.select(key, "a", "b"), key).filter((v >= F.col("a")) & (v <= F.col("b")))
+    gathered = inside.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias("vals"))
+    pick = lambda r: F.get(F.col("vals"), (r - F.col("below") - 1).cast("int")).cast("double")
+    picked = rest.join(gathered, key).select(key, "n", "lo", "hi", ((pick(r1) + pick(r2)) / 2).alias("median"))
+    return single.unionByName(picked)
+
+
+def _persist_small(df: DataFrame) -> DataFrame:
+    """Store a per-key state table in the checkpoint folder (one row per key)."""
+    from linetally.sources.workspace import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _narrow(base: DataFrame, todo: DataFrame, key: str, value: str, buckets: int, r1, r2) -> DataFrame:
+    """One histogram round: the new, smaller bracket of every key in ``todo``."""
+    from pyspark.sql import Window
+
     v = F.col(value)
-    joined = df.filter(v.isNotNull()).join(stats, key)
-    lo_rank = ((F.col("n") + 1) / 2).cast("bigint")  # 1-based rank of the lower middle
-    hi_rank = (F.col("n") / 2).cast("bigint") + 1    # 1-based rank of the upper middle
-    bracket = joined.groupBy(key).agg(
-        F.first("n").alias("n"),
-        F.first("lo").alias("lo"),
-        F.first("hi").alias("hi"),
-        F.count(F.when(v < F.col("a"), 1)).alias("below"),
-        F.sort_array(F.collect_list(F.when((v >= F.col("a")) & (v <= F.col("b")), v))).alias("vals"),
+    span = F.col("b").cast("double") - F.col("a").cast("double") + 1.0
+    bucket = F.least(F.lit(buckets - 1), F.floor((v.cast("double") - F.col("a").cast("double")) / span * buckets))
+    joined = base.join(todo.select(key, "a", "b"), key).filter((v >= F.col("a")) & (v <= F.col("b")))
+    hist = joined.groupBy(key, bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("c"), F.min(value).alias("mn"), F.max(value).alias("mx")
+    )
+    w = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0)))
+    h = hist.join(todo.select(key, "n", "below"), key)
+    t1, t2 = r1 - F.col("below"), r2 - F.col("below")
+    holds = lambda t: (F.col("before") < t) & (t <= F.col("before") + F.col("c"))
+    chosen = h.filter(holds(t1) | holds(t2)).groupBy(key).agg(
+        F.min("mn").alias("a"), F.max("mx").alias("b"), F.min("before").alias("skip"), F.sum("c").alias("inside")
     )
-    pick = lambda r: F.get(F.col("vals"), (r - F.col("below") - 1).cast("int"))
-    return bracket.select(
-        key, "n", "lo", "hi",
-        ((pick(lo_rank).cast("double") + pick(hi_rank).cast("double")) / 2).alias("median"),
+    return todo.drop("a", "b", "inside").join(chosen, key).select(
+        key, "n", "lo", "hi", "a", "b", (F.col("below") + F.col("skip")).cast("bigint").alias("below"),
+        F.col("inside").cast("bigint").alias("inside"),
     )
