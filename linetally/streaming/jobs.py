@@ -40,6 +40,29 @@ def _run(df: DataFrame, checkpoint: str, handler, trigger: dict | None, name: st
     return writer.start()
 
 
+def _run_updates(agg: DataFrame, checkpoint: str, handler, trigger: dict | None) -> StreamingQuery:
+    """Run a streaming aggregation in update mode: each micro-batch carries
+    the keys whose running result changed, kept by Spark's state store."""
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handler)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _replace(table: KeyedTable, keys: list[str], part: str):
+    """foreachBatch handler: replace the stored rows of the updated keys."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= table.last_batch():
+            return
+        cur = table.read(part)
+        if keys:
+            merged = cur.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*cur.columns))
+        else:
+            merged = batch.select(*cur.columns)
+        table.commit({part: merged}, batch=batch_id)
+
+    return handle
+
+
 def _quarantine_stream(bad: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     """Bad lines appended to parquet by the exactly-once file sink."""
     writer = bad.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
@@ -67,13 +90,9 @@ URL_HITS = {"hits": "method string, url string, hits bigint"}
 
 
 def start_url_hits(lines: DataFrame, store: KeyedTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running GET/POST hits per method and URL."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("method", "url").agg(F.count(F.lit(1)).alias("hits"))
-        _additive(store, ["method", "url"], ["hits"], "hits")(counts, batch_id)
-
-    return _run(logs.extract_requests(lines), checkpoint, handle, trigger)
+    """Running GET/POST hits per method and URL, kept in Spark's state store."""
+    counts = logs.extract_requests(lines).groupBy("method", "url").agg(F.count(F.lit(1)).alias("hits"))
+    return _run_updates(counts, checkpoint, _replace(store, ["method", "url"], "hits"), trigger)
 
 
 # ------------------------------------------------------- word counts -----
@@ -82,10 +101,9 @@ WORD_COUNTS = {"counts": "word string, n bigint"}
 
 
 def start_word_counts(lines: DataFrame, store: KeyedTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _additive(store, ["word"], ["n"], "counts")(text.word_count(batch), batch_id)
-
-    return _run(lines.select("value"), checkpoint, handle, trigger)
+    """Running token counts, kept in Spark's state store."""
+    counts = text.word_count(lines.select("value"))
+    return _run_updates(counts, checkpoint, _replace(store, ["word"], "counts"), trigger)
 
 
 # --------------------------------------------------------- max / min -----
@@ -150,19 +168,13 @@ SCORE_SUMS = {"sums": "name string, total double, n bigint"}
 def start_score_average(
     lines: DataFrame, store: KeyedTable, checkpoint: str, quarantine: str, trigger: dict | None = None
 ) -> list[StreamingQuery]:
+    """Running score sums and counts per name (state store); bad lines quarantined."""
     classified = records.classify_scores(lines)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.last_batch():
-            return
-        add = records.good(batch).groupBy("name").agg(F.sum("score").alias("total"), F.count(F.lit(1)).alias("n"))
-        merged = store.read().unionByName(add).groupBy("name").agg(
-            F.sum("total").alias("total"), F.sum("n").cast("bigint").alias("n")
-        )
-        store.commit({"sums": merged}, batch=batch_id)
-
+    sums = records.good(classified).groupBy("name").agg(
+        F.sum("score").alias("total"), F.count(F.lit(1)).alias("n")
+    )
     return [
-        _run(classified, checkpoint + "/agg", handle, trigger),
+        _run_updates(sums, checkpoint + "/agg", _replace(store, ["name"], "sums"), trigger),
         _quarantine_stream(records.rejected(classified), quarantine, checkpoint + "/bad", trigger),
     ]
 
@@ -177,15 +189,11 @@ PRICE_TOTALS = {"totals": "item string, total bigint"}
 
 
 def start_price_filter_sum(lines: DataFrame, store: KeyedTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Running totals of in-range prices per item (state store)."""
     classified = records.classify_keyed_ints(lines, "item", "price")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = records.good(batch).filter((F.col("price") > 100) & (F.col("price") < 10000))
-        _additive(store, ["item"], ["total"], "totals")(
-            kept.groupBy("item").agg(F.sum("price").alias("total")), batch_id
-        )
-
-    return _run(classified, checkpoint, handle, trigger)
+    kept = records.good(classified).filter((F.col("price") > 100) & (F.col("price") < 10000))
+    totals = kept.groupBy("item").agg(F.sum("price").cast("bigint").alias("total"))
+    return _run_updates(totals, checkpoint, _replace(store, ["item"], "totals"), trigger)
 
 
 def read_price_filter_sum(store: KeyedTable, total_gt: int = 5000) -> DataFrame:
