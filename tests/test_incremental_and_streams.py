@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from linetally.plans import incremental, records, staff, streams, weblog
 from tests.compare import diff, duckdb_rows, spark_rows
+from tests.conftest import data_dir
 
 CASES = {
     "word_count_merge": (incremental.word_count_merge, incremental.WORD_COUNT_MERGE_SQL),
@@ -31,9 +34,13 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_final_state_matches(spark, sf001, name):
+def test_final_state_matches(spark, name, scale):
+    folder = data_dir(scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
     fn, sql = CASES[name]
-    got = spark_rows(fn(spark, sf001))
-    want = duckdb_rows(sf001, sql)
+    got = spark_rows(fn(spark, folder))
+    want = duckdb_rows(folder, sql)
     assert got == want, diff(got, want)

@@ -60,3 +60,16 @@ def test_field_functions(spark):
     assert got == [70.0, 4.0, 0.5, 5.0, None, None, None, None, None, -0.0025]
     got = [r.v for r in spark.createDataFrame([("\t x \x01",)], "s string").select(strip_control("s").alias("v")).collect()]
     assert got == ["x"]
+
+
+def test_parse_delimited_fails_or_drops(spark):
+    import pytest
+
+    from linetally.operators.records import parse_delimited
+
+    lines = spark.createDataFrame([("ann 90",), ("",), ("bob abc",), ("cy",)], "value string")
+    fields = [("name", 0, "string"), ("score", 1, "double")]
+    kept = parse_delimited(lines, fields, " ", on_error="drop").collect()
+    assert [(r.name, r.score) for r in kept] == [("ann", 90.0)]
+    with pytest.raises(Exception, match="bad record line"):
+        parse_delimited(lines, fields, " ", on_error="fail").collect()
