@@ -23,11 +23,15 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_lines(spark, tables_dir, TABLE).select("file", "offset", "value"))
 
 
+def publish_word_count(lines: DataFrame, out: str) -> DataFrame:
+    """Count every token of ``lines``; write ``word<TAB>n`` lines sorted by word."""
+    return publish(text.word_count(lines).orderBy("word"), out, ["word", "n"])
+
+
 def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count every token over all lines; write ``word<TAB>n`` lines sorted by word."""
     out, _ = output_dirs(spark, "word_count", out_dir)
-    counts = text.word_count(_lines(spark, tables_dir)).orderBy("word")
-    return publish(counts, out, ["word", "n"])
+    return publish_word_count(_lines(spark, tables_dir), out)
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,11 +44,16 @@ def term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.term_frequency(text.with_document(_lines(spark, tables_dir)))
 
 
+def publish_inverted_index(lines: DataFrame, out: str) -> DataFrame:
+    """Index the tokens of ``lines`` by base-name document; write ``word<TAB>doc:tf;doc:tf``."""
+    index = text.inverted_index(text.term_frequency(text.with_document(lines)))
+    return publish(index, out, ["word", text.render_postings("postings")])
+
+
 def inverted_index_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Index tokens by document; write ``word<TAB>doc:tf;doc:tf`` lines."""
     out, _ = output_dirs(spark, "inverted_index", out_dir)
-    index = text.inverted_index(term_frequency(spark, tables_dir))
-    return publish(index, out, ["word", text.render_postings("postings")])
+    return publish_inverted_index(_lines(spark, tables_dir), out)
 
 
 def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:

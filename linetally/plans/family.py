@@ -27,8 +27,14 @@ def good_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grandparent_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every two-edge path; writes ``grandchild<TAB>grandparent`` lines."""
     out, bad_dir = output_dirs(spark, "grandparent", out_dir)
-    quarantine(records.rejected(edges(spark, tables_dir)), bad_dir)
-    return publish(joins.two_hop_join(good_edges(spark, tables_dir)), out, ["grandchild", "grandparent"])
+    return publish_grandparents(read_lines(spark, tables_dir, "family_lines").select("file", "offset", "value"), out, bad_dir)
+
+
+def publish_grandparents(raw: DataFrame, out: str, bad_dir: str) -> DataFrame:
+    """Every two-edge path of ``raw`` edge lines, as ``grandchild<TAB>grandparent``."""
+    quarantine(records.rejected(records.classify_edges(raw)), bad_dir)
+    good = records.good(records.classify_edges(raw.select("value"))).select("child", "parent")
+    return publish(joins.two_hop_join(good), out, ["grandchild", "grandparent"])
 
 
 def grandparent_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

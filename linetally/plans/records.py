@@ -53,7 +53,12 @@ def score_average_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Mean score per name; writes ``name<TAB>mean``, a quarantine and a
     per-reason count of rejected lines (``<out>-report``)."""
     out, bad_dir = output_dirs(spark, "score_average", out_dir)
-    lines = scores(spark, tables_dir)
+    return publish_score_average(read_lines(spark, tables_dir, "score_lines").select(*ALL), out, bad_dir)
+
+
+def publish_score_average(raw: DataFrame, out: str, bad_dir: str) -> DataFrame:
+    """Mean score per name of ``raw`` lines, with quarantine and report."""
+    lines = records.classify_scores(raw)
     bad = records.rejected(lines)
     quarantine(bad, bad_dir)
     report = bad.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
@@ -87,7 +92,12 @@ def approx_median_score_per_name(spark: SparkSession, tables_dir: str) -> DataFr
 def max_min_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Global max and min; writes ``MaxVal:<TAB>v`` and ``minVal:<TAB>v``."""
     out, bad_dir = output_dirs(spark, "max_min", out_dir)
-    lines = numbers(spark, tables_dir)
+    return publish_max_min(read_lines(spark, tables_dir, "number_lines").select(*ALL), out, bad_dir)
+
+
+def publish_max_min(raw: DataFrame, out: str, bad_dir: str) -> DataFrame:
+    """Global extremes of ``raw`` number lines, labelled text and quarantine."""
+    lines = records.classify_numbers(raw)
     quarantine(records.rejected(lines), bad_dir)
     result = aggregates.global_max_min(records.good(lines), "v")
     label = F.when(F.col("stat") == "max", F.lit("MaxVal:")).otherwise(F.lit("minVal:"))
@@ -118,7 +128,12 @@ def extreme_number_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_costs_job(spark: SparkSession, tables_dir: str, n: int = 3, out_dir: str | None = None) -> DataFrame:
     """The n largest distinct costs, ranked; writes ``rnk<TAB>v``."""
     out, bad_dir = output_dirs(spark, "top_costs", out_dir)
-    lines = costs(spark, tables_dir)
+    return publish_top_costs(read_lines(spark, tables_dir, "cost_lines").select(*ALL), out, bad_dir, n)
+
+
+def publish_top_costs(raw: DataFrame, out: str, bad_dir: str, n: int = 3) -> DataFrame:
+    """The n largest distinct costs of ``raw`` cost lines, ranked, as text."""
+    lines = records.classify_costs(raw)
     quarantine(records.rejected(lines).filter(F.col("reason") == records.NUMBER), bad_dir)
     return publish(ordering.top_n(records.good(lines), "cost", n, distinct=True), out, ["rnk", "v"])
 
@@ -147,7 +162,12 @@ def approx_cost_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sorted_values_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """All values of each key ascending; writes ``key<TAB>v1,v2,...`` by key."""
     out, bad_dir = output_dirs(spark, "sorted_values", out_dir)
-    lines = pairs(spark, tables_dir)
+    return publish_sorted_values(read_lines(spark, tables_dir, "pair_lines").select(*ALL), out, bad_dir)
+
+
+def publish_sorted_values(raw: DataFrame, out: str, bad_dir: str) -> DataFrame:
+    """Ascending values per key of ``raw`` pair lines, as ``key<TAB>v1,v2,...``."""
+    lines = records.classify_keyed_ints(raw)
     quarantine(records.rejected(lines), bad_dir)
     result = ordering.sorted_group_values(records.good(lines), ["k"], "v").withColumnRenamed("k", "key")
     return publish(result.orderBy("key"), out, ["key", ordering.render_list("vs")])
@@ -197,7 +217,15 @@ def price_filter_sum_job(
 ) -> DataFrame:
     """100 < price < 10000, sum per item, keep sums above 5000; ``item<TAB>total``."""
     out, bad_dir = output_dirs(spark, "price_filter_sum", out_dir)
-    lines = prices(spark, tables_dir)
+    raw = read_lines(spark, tables_dir, "price_lines").select(*ALL)
+    return publish_price_filter_sum(raw, out, bad_dir, gt, lt, total_gt)
+
+
+def publish_price_filter_sum(
+    raw: DataFrame, out: str, bad_dir: str, gt: int = 100, lt: int = 10000, total_gt: int | None = 5000
+) -> DataFrame:
+    """The price filter-sum-filter chain over ``raw`` price lines, as text."""
+    lines = records.classify_keyed_ints(raw, "item", "price")
     quarantine(records.rejected(lines), bad_dir)
     result = aggregates.filter_sum_filter(records.good(lines), ["item"], "price", gt, lt, total_gt)
     return publish(result, out, ["item", "total"])

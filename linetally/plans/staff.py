@@ -46,8 +46,22 @@ def worker_department_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def worker_department_join_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Inner join of workers and departments; writes tab-separated records."""
     out, bad_dir = output_dirs(spark, "worker_department_join", out_dir)
-    quarantine(records.rejected(staff_lines(spark, tables_dir)), bad_dir)
-    return publish(worker_department_join(spark, tables_dir), out, ["worker_no", "worker_name", "dept_no", "dept_name"])
+    both = read_lines(spark, tables_dir, "dept_lines").select(*ALL).unionByName(
+        read_lines(spark, tables_dir, "worker_lines").select(*ALL)
+    )
+    return publish_worker_department_join(both, out, bad_dir)
+
+
+def publish_worker_department_join(raw: DataFrame, out: str, bad_dir: str) -> DataFrame:
+    """Join workers to departments from one mixed bag of ``raw`` lines."""
+    quarantine(records.rejected(records.classify_staff(raw)), bad_dir)
+    staff = records.classify_staff(raw.select("value"))
+    joined = joins.equi_join(
+        records.workers(staff).select("worker_no", "worker_name", "dept_no"),
+        records.departments(staff).select("dept_no", "dept_name"),
+        "dept_no",
+    ).select("worker_no", "worker_name", "dept_no", "dept_name")
+    return publish(joined, out, ["worker_no", "worker_name", "dept_no", "dept_name"])
 
 
 def member_address_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,8 +76,18 @@ def member_address_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def member_address_join_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Left join of members to addresses; writes ``member_no<TAB>member_name<TAB>address_name``."""
     out, bad_dir = output_dirs(spark, "member_address_join", out_dir)
-    quarantine(records.rejected(addressing_lines(spark, tables_dir)), bad_dir)
-    return publish(member_address_join(spark, tables_dir), out, ["member_no", "member_name", "address_name"])
+    both = read_lines(spark, tables_dir, "address_lines").select(*ALL).unionByName(
+        read_lines(spark, tables_dir, "member_lines").select(*ALL)
+    )
+    return publish_member_address_join(both, out, bad_dir)
+
+
+def publish_member_address_join(raw: DataFrame, out: str, bad_dir: str) -> DataFrame:
+    """Give every member its address name, from one mixed bag of ``raw`` lines."""
+    quarantine(records.rejected(records.classify_addressing(raw)), bad_dir)
+    lines = records.classify_addressing(raw.select("value"))
+    joined = joins.lookup_join(records.members(lines), records.addresses(lines), "address_no", "address_no", ["address_name"])
+    return publish(joined.select("member_no", "member_name", "address_name"), out, ["member_no", "member_name", "address_name"])
 
 
 def route_staff_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

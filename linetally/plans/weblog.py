@@ -24,7 +24,12 @@ def url_hit_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_hit_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """GET and POST hits per method and URL; writes ``METHOD url<TAB>hits``."""
     out, _ = output_dirs(spark, "url_hit_count", out_dir)
-    hits = url_hit_count(spark, tables_dir).orderBy("method", "url")
+    return publish_url_hit_count(_log(spark, tables_dir), out)
+
+
+def publish_url_hit_count(lines: DataFrame, out: str) -> DataFrame:
+    """GET and POST hits of ``lines``; ``METHOD url<TAB>hits`` sorted by method, url."""
+    hits = logs.url_hit_count(lines).orderBy("method", "url")
     return publish(hits, out, [F.concat_ws(" ", "method", "url"), "hits"])
 
 

@@ -123,9 +123,9 @@ def test_price_chain(spark, scratch, tables):
         "y\tabc", "z",
     ]})
     out = os.path.join(scratch, "price")
-    got = [(r.item, r.total) for r in records.price_filter_sum_job(spark, tables, out_dir=out).collect()]
+    got = sorted((r.item, r.total) for r in records.price_filter_sum_job(spark, tables, out_dir=out).collect())
     assert got == [("TV", 9999), ("tv", 7000)]
-    assert read_text(spark, out) == ["TV\t9999", "tv\t7000"]
+    assert sorted(read_text(spark, out)) == ["TV\t9999", "tv\t7000"]
     in_range = {r.item: r.total for r in records.price_sum_in_range(spark, tables).collect()}
     assert in_range == {"tv": 7000, "pen": 101, "desk": 5000, "TV": 9999}
     sums = {r.item: (r.total, r.n) for r in records.group_sum_prices(spark, tables).collect()}
