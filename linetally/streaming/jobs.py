@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linetally.operators import logs, records, text
 from linetally.plans.weblog import PARSED_COLUMNS, utc_date
 from linetally.sources.store import KeyedTable
-from linetally.sources.tables import ACCESS_SCHEMA, LINE_SCHEMA
+from linetally.sources.tables import LINE_SCHEMA
 
 
 def line_stream(

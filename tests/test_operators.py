@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from pyspark.sql import functions as F
 
 from linetally.functions.fields import java_split, parse_decimal, parse_long, strip_control
 from linetally.operators.aggregates import exact_median
