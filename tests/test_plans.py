@@ -52,3 +52,11 @@ def test_scans_read_only_used_columns(spark, sf0001):
     for fn in (records.group_sum_prices, records.sorted_values, records.max_min, corpus.word_count):
         plan = _plan(fn(spark, sf0001))
         assert "ReadSchema: struct<value:string>" in plan, fn.__name__
+
+
+def test_competition_top_reuses_the_aggregate(spark, sf0001):
+    from linetally.plans import weblog
+
+    df = weblog.top_urls(spark, sf0001)
+    df.collect()
+    assert "ReusedExchange" in _plan(df)
