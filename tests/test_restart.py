@@ -95,3 +95,35 @@ def test_member_join_fills_late_addresses(spark, scratch):
     incremental.merge_member_lines(table, addr2)
     got = sorted((r.member_no, r.address_name or "") for r in table.read("joined").collect())
     assert got == [("m1", "Bergen"), ("m1", "Oslo"), ("m2", "Lima"), ("m3", "")]
+
+
+def test_watermarked_hours_drop_old_lines(spark, scratch):
+    import datetime as dt
+
+    src = os.path.join(scratch, "landing")
+    os.makedirs(src)
+    schema = "file string, offset bigint, value string, landed_at timestamp"
+    stamp = lambda h, m: f"[01/Jan/2024:{h:02d}:{m:02d}:00 +0000]"
+    line = lambda h, m: f'10.0.0.1 - - {stamp(h, m)} "GET /a HTTP/1.0" 200 1'
+    t0 = dt.datetime(2024, 1, 1, 12, 0)
+    first = [(f, o, v, t0) for f, o, v in landing_rows({"a.log": [line(5, 1), line(5, 2), line(9, 0), line(10, 30)]})]
+    late = [(f, o, v, t0) for f, o, v in landing_rows({"b.log": [line(5, 3), line(9, 30)]})]
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    _drop_file(spark, src, "f1", first, schema)
+    jobs.start_hits_per_hour_watermarked(jobs.line_stream(spark, src, "*.parquet", schema), out, ckpt, "2 hours").awaitTermination()
+    _drop_file(spark, src, "f2", late, schema)
+    jobs.start_hits_per_hour_watermarked(jobs.line_stream(spark, src, "*.parquet", schema), out, ckpt, "2 hours").awaitTermination()
+    got = {str(r.window_start): r.requests for r in spark.read.parquet(out).collect()}
+    # The watermark is 08:30 after the first file: the 05:00 window is final
+    # with two lines and the late 05:03 line is dropped; 09:30 is still open.
+    assert got == {"2024-01-01 05:00:00": 2}
+
+
+def test_watermarked_hours_match_exact_counts(spark, sf001):
+    from linetally.plans import streams, weblog
+    from tests.compare import duckdb_rows
+
+    got = {r.window_start: r.requests for r in streams.hits_per_hour_watermarked(spark, sf001).collect()}
+    sql = f"SELECT date_trunc('hour', event_time), count(*) FROM ({weblog.PARSE_ACCESS_LOG_SQL}) GROUP BY 1"
+    exact = dict(duckdb_rows(sf001, sql).elements())
+    assert got and all(got[w] == exact[w] for w in got)
