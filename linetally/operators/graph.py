@@ -1,7 +1,7 @@
 """Graph operators over child-to-parent edges: closure, depth, components.
 
 Each algorithm is a loop of joins and aggregates over whole tables.  The
-driver only counts the rows of each round's frontier to decide when to stop;
+Spark driver only counts the rows of each round's frontier to decide when to stop;
 every round's result is written to the session's checkpoint folder so the
 lineage stays short and a lost executor costs one round, not the whole loop.
 """

@@ -100,6 +100,7 @@ def publish_max_min(raw: DataFrame, out: str, bad_dir: str) -> DataFrame:
     lines = records.classify_numbers(raw)
     quarantine(records.rejected(lines), bad_dir)
     result = aggregates.global_max_min(records.good(lines), "v")
+    # Labels of the classic two-line output: "MaxVal:" for the maximum, "minVal:" for the minimum.
     label = F.when(F.col("stat") == "max", F.lit("MaxVal:")).otherwise(F.lit("minVal:"))
     return publish(result.orderBy(F.col("stat").desc()), out, [label, "v"])
 

@@ -4,7 +4,7 @@ A store is a folder of numbered versions.  Each commit writes a complete new
 snapshot of one or more named parts (``v=<n>/<part>``) and only then a commit
 marker (``_commits/v=<n>``), so a failed commit is never read.  Readers take
 the highest committed version.  Snapshots are written by Spark jobs in
-parallel; the driver only lists marker files.
+parallel; the Spark driver only lists marker files.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from linetally.sources.text import text_scan, text_scan_with_file
 
 
 def test_text_scan_labels_files(spark, scratch):
-    # Hadoop paths cannot hold a colon in a file name, so that case is left out.
+    # File-system paths in Spark cannot hold a colon in a file name, so that case is left out.
     names = ["a b.txt", "c+d.txt", "e%20f.txt", "ü-1.txt"]
     for i, name in enumerate(names):
         sub = os.path.join(scratch, f"dir{i % 2}")
