@@ -19,8 +19,10 @@ from linetally.sources.workspace import work_dir
 from linetally.streaming import jobs
 
 
-def _source(spark: SparkSession, tables_dir: str, table: str, schema: str = LINE_SCHEMA) -> DataFrame:
-    return jobs.line_stream(spark, tables_dir, f"{table}.parquet", schema, files_per_batch=1)
+def _source(
+    spark: SparkSession, tables_dir: str, table: str, schema: str = LINE_SCHEMA, files_per_batch: int | None = None
+) -> DataFrame:
+    return jobs.line_stream(spark, tables_dir, f"{table}.parquet", schema, files_per_batch=files_per_batch)
 
 
 def _finish(queries) -> None:
@@ -38,7 +40,8 @@ def url_hits_stream(spark: SparkSession, tables_dir: str, work: str | None = Non
 def word_count_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     root = work or work_dir(spark, "word_count_stream")
     store = KeyedTable(spark, f"{root}/table", jobs.WORD_COUNTS)
-    _finish(jobs.start_word_counts(_source(spark, tables_dir, "doc_lines"), store, f"{root}/checkpoint"))
+    # Text files are counted a file at a time.
+    _finish(jobs.start_word_counts(_source(spark, tables_dir, "doc_lines", files_per_batch=1), store, f"{root}/checkpoint"))
     return store.read()
 
 
