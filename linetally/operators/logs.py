@@ -96,3 +96,50 @@ def late_lines(parsed: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
     return parsed.filter(F.col("ok") & (diff > F.lit(lateness_seconds * 1_000_000))).select(
         "file", "offset", "event_time", "landed_at", F.floor(diff / 1_000_000).cast("bigint").alias("delay_seconds")
     )
+
+
+def sessions(
+    events: DataFrame, key: str = "client", ts: str = "event_time", gap_seconds: int = 1800, chunk_seconds: int = 60
+) -> DataFrame:
+    """``(key, session_start, session_end, requests)``: runs of events of one
+    key with no gap longer than ``gap_seconds``.
+
+    Events are cut into ``chunk_seconds`` chunks per key, and gaps are found
+    inside each chunk with a window, so a key holding a large share of all
+    events is sorted in many small pieces.  A small per-chunk summary (first
+    and last time, sessions started) then stitches sessions across chunks
+    with a window per key over its chunks, whose number is bounded by the
+    time span, not by the data.
+    """
+    from pyspark.sql import Window
+
+    us = F.unix_micros(F.col(ts))
+    gap = gap_seconds * 1_000_000
+    e = events.select(F.col(key).alias("k"), us.alias("t")).filter(F.col("k").isNotNull() & F.col("t").isNotNull())
+    e = e.withColumn("chunk", F.floor(F.col("t") / (chunk_seconds * 1_000_000)))
+    w = Window.partitionBy("k", "chunk").orderBy("t")
+    prev = F.lag("t").over(w)
+    starts = F.when(prev.isNull() | (F.col("t") - prev > gap), 1).otherwise(0)
+    e = e.withColumn("_start", starts).withColumn(
+        "local", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    chunks = e.groupBy("k", "chunk").agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.max("local").alias("n_local")
+    )
+    wc = Window.partitionBy("k").orderBy("chunk")
+    prev_last = F.lag("last_t").over(wc)
+    chunks = chunks.withColumn(
+        "cont", F.when(prev_last.isNotNull() & (F.col("first_t") - prev_last <= gap), 1).otherwise(0)
+    )
+    chunks = chunks.withColumn(
+        "before",
+        F.coalesce(F.sum(F.col("n_local") - F.col("cont")).over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    labelled = e.join(chunks.select("k", "chunk", "before", "cont"), ["k", "chunk"]).withColumn(
+        "session", F.col("before") + F.col("local") - F.col("cont")
+    )
+    return labelled.groupBy("k", "session").agg(
+        F.timestamp_micros(F.min("t")).alias("session_start"),
+        F.timestamp_micros(F.max("t")).alias("session_end"),
+        F.count(F.lit(1)).alias("requests"),
+    ).select(F.col("k").alias(key), "session_start", "session_end", "requests")

@@ -195,3 +195,19 @@ BYTES_PER_URL_SQL = f"""
 SELECT method, url, count(*)::BIGINT AS requests, sum(bytes)::BIGINT AS total_bytes, avg(bytes) AS mean_bytes
 FROM ({PARSE_ACCESS_LOG_SQL}) GROUP BY 1, 2
 """
+
+
+def sessions_per_client(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Client sessions of good log lines split by gaps above 30 minutes."""
+    return logs.sessions(parsed_log(spark, tables_dir).filter("ok"), "client", "event_time", gap_seconds)
+
+
+SESSIONS_PER_CLIENT_SQL = f"""
+WITH e AS (SELECT client, event_time FROM ({PARSE_ACCESS_LOG_SQL})),
+f AS (SELECT *, CASE WHEN lag(event_time) OVER (PARTITION BY client ORDER BY event_time) IS NULL
+                       OR epoch_us(event_time) - epoch_us(lag(event_time) OVER (PARTITION BY client ORDER BY event_time)) > 1800000000
+                     THEN 1 ELSE 0 END AS s FROM e),
+g AS (SELECT *, sum(s) OVER (PARTITION BY client ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT client, min(event_time) AS session_start, max(event_time) AS session_end, count(*)::BIGINT AS requests
+FROM g GROUP BY client, sid
+"""

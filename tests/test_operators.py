@@ -72,3 +72,22 @@ def test_parse_delimited_fails_or_drops(spark):
     assert [(r.name, r.score) for r in kept] == [("ann", 90.0)]
     with pytest.raises(Exception, match="bad record line"):
         parse_delimited(lines, fields, " ", on_error="fail").collect()
+
+
+def test_sessions_stitch_across_chunks(spark):
+    import datetime as dt
+
+    from linetally.operators.logs import sessions
+
+    base = dt.datetime(2024, 1, 1)
+    times = [i * 50 for i in range(200)]                 # one long session over many chunks
+    times += [times[-1] + 1801 + i * 7 for i in range(30)]  # a gap just above the limit, then a second one
+    times += [times[-1] + 1800]                          # exactly the limit: still the same session
+    times += [times[-1] + 5000, times[-1] + 5000]        # a new session of two equal stamps
+    rows = [("hot", base + dt.timedelta(seconds=s)) for s in times] + [("solo", base), (None, base)]
+    df = spark.createDataFrame(rows, "client string, event_time timestamp")
+    got = sorted((r.client, r.requests, (r.session_end - r.session_start).total_seconds())
+                 for r in sessions(df, chunk_seconds=60).collect())
+    assert got == sorted([
+        ("hot", 200, 199 * 50.0), ("hot", 31, 29 * 7 + 1800.0), ("hot", 2, 0.0), ("solo", 1, 0.0),
+    ])

@@ -74,6 +74,7 @@ CASES = {
     "filter_sum_filter": (records.price_totals, records.PRICE_FILTER_SUM_SQL),
     "status_per_day": (weblog.status_per_day, weblog.STATUS_PER_DAY_SQL),
     "bytes_per_url": (weblog.bytes_per_url, weblog.BYTES_PER_URL_SQL),
+    "sessions_per_client": (weblog.sessions_per_client, weblog.SESSIONS_PER_CLIENT_SQL),
 }
 
 
