@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linetally.plans import corpus as _corpus
 from linetally.plans import records as _records
 from linetally.plans import weblog as _weblog
-from linetally.sources.store import KeyedTable
+from linetally.sources.updates import UpdateLog
 from linetally.sources.tables import ACCESS_SCHEMA, LINE_SCHEMA
 from linetally.sources.workspace import work_dir
 from linetally.streaming import jobs
@@ -32,52 +32,52 @@ def _finish(queries) -> None:
 
 def url_hits_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     root = work or work_dir(spark, "url_hits_stream")
-    store = KeyedTable(spark, f"{root}/table", jobs.URL_HITS)
-    _finish(jobs.start_url_hits(_source(spark, tables_dir, "access_log", ACCESS_SCHEMA), store, f"{root}/checkpoint"))
-    return store.read()
+    log = UpdateLog(spark, f"{root}/table", jobs.URL_HITS)
+    _finish(jobs.start_url_hits(_source(spark, tables_dir, "access_log", ACCESS_SCHEMA), log, f"{root}/checkpoint"))
+    return jobs.read_url_hits(log)
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     root = work or work_dir(spark, "word_count_stream")
-    store = KeyedTable(spark, f"{root}/table", jobs.WORD_COUNTS)
+    log = UpdateLog(spark, f"{root}/table", jobs.WORD_COUNTS)
     # Text files are counted a file at a time.
-    _finish(jobs.start_word_counts(_source(spark, tables_dir, "doc_lines", files_per_batch=1), store, f"{root}/checkpoint"))
-    return store.read()
+    _finish(jobs.start_word_counts(_source(spark, tables_dir, "doc_lines", files_per_batch=1), log, f"{root}/checkpoint"))
+    return jobs.read_word_counts(log)
 
 
 def max_min_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     root = work or work_dir(spark, "max_min_stream")
-    store = KeyedTable(spark, f"{root}/table", jobs.EXTREMES)
-    _finish(jobs.start_max_min(_source(spark, tables_dir, "number_lines"), store, f"{root}/checkpoint", f"{root}/quarantine"))
-    return jobs.read_max_min(store)
+    log = UpdateLog(spark, f"{root}/table", jobs.EXTREMES)
+    _finish(jobs.start_max_min(_source(spark, tables_dir, "number_lines"), log, f"{root}/checkpoint", f"{root}/quarantine"))
+    return jobs.read_max_min(log)
 
 
 def top_costs_stream(spark: SparkSession, tables_dir: str, n: int = 3, work: str | None = None) -> DataFrame:
     root = work or work_dir(spark, "top_costs_stream")
-    store = KeyedTable(spark, f"{root}/table", jobs.TOP_COSTS)
-    _finish(jobs.start_top_costs(_source(spark, tables_dir, "cost_lines"), store, f"{root}/checkpoint", n))
-    return jobs.read_top_costs(store)
+    log = UpdateLog(spark, f"{root}/table", jobs.TOP_COSTS)
+    _finish(jobs.start_top_costs(_source(spark, tables_dir, "cost_lines"), log, f"{root}/checkpoint", n))
+    return jobs.read_top_costs(log, n)
 
 
 def score_average_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     root = work or work_dir(spark, "score_average_stream")
-    store = KeyedTable(spark, f"{root}/table", jobs.SCORE_SUMS)
-    _finish(jobs.start_score_average(_source(spark, tables_dir, "score_lines"), store, f"{root}/checkpoint", f"{root}/quarantine"))
-    return jobs.read_score_average(store)
+    log = UpdateLog(spark, f"{root}/table", jobs.SCORE_SUMS)
+    _finish(jobs.start_score_average(_source(spark, tables_dir, "score_lines"), log, f"{root}/checkpoint", f"{root}/quarantine"))
+    return jobs.read_score_average(log)
 
 
 def price_filter_sum_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     root = work or work_dir(spark, "price_filter_sum_stream")
-    store = KeyedTable(spark, f"{root}/table", jobs.PRICE_TOTALS)
-    _finish(jobs.start_price_filter_sum(_source(spark, tables_dir, "price_lines"), store, f"{root}/checkpoint"))
-    return jobs.read_price_filter_sum(store)
+    log = UpdateLog(spark, f"{root}/table", jobs.PRICE_TOTALS)
+    _finish(jobs.start_price_filter_sum(_source(spark, tables_dir, "price_lines"), log, f"{root}/checkpoint"))
+    return jobs.read_price_filter_sum(log)
 
 
 def hits_per_hour_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     root = work or work_dir(spark, "hits_per_hour_stream")
-    store = KeyedTable(spark, f"{root}/table", jobs.HOURLY)
-    _finish(jobs.start_hits_per_hour(_source(spark, tables_dir, "access_log", ACCESS_SCHEMA), store, f"{root}/checkpoint"))
-    return jobs.read_hits_per_hour(store)
+    log = UpdateLog(spark, f"{root}/table", jobs.HOURLY)
+    _finish(jobs.start_hits_per_hour(_source(spark, tables_dir, "access_log", ACCESS_SCHEMA), log, f"{root}/checkpoint"))
+    return jobs.read_hits_per_hour(log)
 
 
 def hits_per_hour_watermarked(spark: SparkSession, tables_dir: str, delay: str = "2 hours", work: str | None = None) -> DataFrame:
@@ -98,11 +98,11 @@ def log_ingest_stream(spark: SparkSession, tables_dir: str, work: str | None = N
 
 def first_seen_urls_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     root = work or work_dir(spark, "first_seen_urls_stream")
-    store = KeyedTable(spark, f"{root}/table", jobs.FIRST_SEEN)
+    log = UpdateLog(spark, f"{root}/table", jobs.FIRST_SEEN)
     _finish(jobs.start_first_seen(
-        _source(spark, tables_dir, "access_log", ACCESS_SCHEMA), store, f"{root}/alerts", f"{root}/checkpoint"
+        _source(spark, tables_dir, "access_log", ACCESS_SCHEMA), log, f"{root}/alerts", f"{root}/checkpoint"
     ))
-    return store.read()
+    return jobs.read_first_seen(log)
 
 
 # ------------------------------------------------------------------------

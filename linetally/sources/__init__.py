@@ -5,9 +5,11 @@ from linetally.sources.text import text_scan, text_scan_with_file
 from linetally.sources.sinks import clustered_sink, text_sink, write_quarantine, save_result
 from linetally.sources.workspace import work_dir
 from linetally.sources.store import KeyedTable, SnapshotStore
+from linetally.sources.updates import UpdateLog
 
 __all__ = [
     "KeyedTable",
+    "UpdateLog",
     "LINE_SCHEMA",
     "ACCESS_SCHEMA",
     "read_lines",

@@ -2,10 +2,10 @@
 
 Every ``start_*`` function takes a streaming DataFrame of landing rows and
 the folders to use, and returns the started :class:`StreamingQuery` (or
-queries).  Every ``read_*`` function returns the current result from the
-stored table.  The stored tables are :class:`KeyedTable` snapshots; each
-micro-batch merges into them under its batch number, so a replayed batch is
-skipped.
+queries).  Every ``read_*`` function returns the current result by folding
+the job's :class:`UpdateLog`: each micro-batch appends only its own updates
+under its batch number, so a replayed batch overwrites itself and a batch
+costs as much as its updates, not as much as the whole result.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linetally.operators import logs, records, text
 from linetally.plans.weblog import PARSED_COLUMNS, utc_date
-from linetally.sources.store import KeyedTable
+from linetally.sources.updates import UpdateLog
 from linetally.sources.tables import LINE_SCHEMA
 
 
@@ -47,18 +47,11 @@ def _run_updates(agg: DataFrame, checkpoint: str, handler, trigger: dict | None)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _replace(table: KeyedTable, keys: list[str], part: str):
-    """foreachBatch handler: replace the stored rows of the updated keys."""
+def _log_batches(log: UpdateLog):
+    """foreachBatch handler: append the batch's rows to the update log."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.last_batch():
-            return
-        cur = table.read(part)
-        if keys:
-            merged = cur.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*cur.columns))
-        else:
-            merged = batch.select(*cur.columns)
-        table.commit({part: merged}, batch=batch_id)
+        log.write(batch, batch_id)
 
     return handle
 
@@ -69,59 +62,49 @@ def _quarantine_stream(bad: DataFrame, path: str, checkpoint: str, trigger: dict
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _additive(table: KeyedTable, keys: list[str], sums: list[str], part: str):
-    """foreachBatch handler: add a batch's partial sums into the stored table."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.last_batch():
-            return
-        merged = (
-            table.read(part).unionByName(batch)
-            .groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
-        )
-        table.commit({part: merged}, batch=batch_id)
-
-    return handle
-
-
 # ------------------------------------------------------------ url hits --
 
-URL_HITS = {"hits": "method string, url string, hits bigint"}
+URL_HITS = "method string, url string, hits bigint"
 
 
-def start_url_hits(lines: DataFrame, store: KeyedTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_url_hits(lines: DataFrame, log: UpdateLog, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running GET/POST hits per method and URL, kept in Spark's state store."""
     counts = logs.extract_requests(lines).groupBy("method", "url").agg(F.count(F.lit(1)).alias("hits"))
-    return _run_updates(counts, checkpoint, _replace(store, ["method", "url"], "hits"), trigger)
+    return _run_updates(counts, checkpoint, _log_batches(log), trigger)
+
+
+def read_url_hits(log: UpdateLog) -> DataFrame:
+    return log.latest(["method", "url"])
 
 
 # ------------------------------------------------------- word counts -----
 
-WORD_COUNTS = {"counts": "word string, n bigint"}
+WORD_COUNTS = "word string, n bigint"
 
 
-def start_word_counts(lines: DataFrame, store: KeyedTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_word_counts(lines: DataFrame, log: UpdateLog, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running token counts, kept in Spark's state store."""
     counts = text.word_count(lines.select("value"))
-    return _run_updates(counts, checkpoint, _replace(store, ["word"], "counts"), trigger)
+    return _run_updates(counts, checkpoint, _log_batches(log), trigger)
+
+
+def read_word_counts(log: UpdateLog) -> DataFrame:
+    return log.latest(["word"])
 
 
 # --------------------------------------------------------- max / min -----
 
-EXTREMES = {"extremes": "hi bigint, lo bigint"}
+EXTREMES = "hi bigint, lo bigint"
 
 
 def start_max_min(
-    lines: DataFrame, store: KeyedTable, checkpoint: str, quarantine: str, trigger: dict | None = None
+    lines: DataFrame, log: UpdateLog, checkpoint: str, quarantine: str, trigger: dict | None = None
 ) -> list[StreamingQuery]:
+    """Per batch, the extremes of its good lines; bad lines quarantined."""
     classified = records.classify_numbers(lines)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.last_batch():
-            return
-        ext = records.good(batch).agg(F.max("v").alias("hi"), F.min("v").alias("lo"))
-        merged = store.read().unionByName(ext).agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
-        store.commit({"extremes": merged.filter(F.col("hi").isNotNull())}, batch=batch_id)
+        log.write(records.good(batch).agg(F.max("v").alias("hi"), F.min("v").alias("lo")), batch_id)
 
     return [
         _run(classified, checkpoint + "/agg", handle, trigger),
@@ -129,44 +112,41 @@ def start_max_min(
     ]
 
 
-def read_max_min(store: KeyedTable) -> DataFrame:
-    return store.read().select(F.lit("max").alias("stat"), F.col("hi").alias("v")).unionByName(
-        store.read().select(F.lit("min").alias("stat"), F.col("lo").alias("v"))
-    )
+def read_max_min(log: UpdateLog) -> DataFrame:
+    ext = log.read().agg(F.max("hi").alias("max"), F.min("lo").alias("min"))
+    return ext.unpivot([], ["max", "min"], "stat", "v").filter(F.col("v").isNotNull())
 
 
 # ------------------------------------------------------------ top costs ---
 
-TOP_COSTS = {"top": "v bigint"}
+TOP_COSTS = "v bigint"
 
 
-def start_top_costs(lines: DataFrame, store: KeyedTable, checkpoint: str, n: int = 3, trigger: dict | None = None) -> StreamingQuery:
-    """Keeps only the n largest distinct costs seen so far (bounded state)."""
+def start_top_costs(lines: DataFrame, log: UpdateLog, checkpoint: str, n: int = 3, trigger: dict | None = None) -> StreamingQuery:
+    """Per batch, its n largest distinct costs (a bounded candidate list)."""
     classified = records.classify_costs(lines)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.last_batch():
-            return
-        cand = records.good(batch).select(F.col("cost").alias("v")).distinct().orderBy(F.col("v").desc()).limit(n)
-        top = store.read().unionByName(cand).distinct().orderBy(F.col("v").desc()).limit(n)
-        store.commit({"top": top}, batch=batch_id)
+        top = records.good(batch).select(F.col("cost").alias("v")).distinct().orderBy(F.col("v").desc()).limit(n)
+        log.write(top, batch_id)
 
     return _run(classified, checkpoint, handle, trigger)
 
 
-def read_top_costs(store: KeyedTable) -> DataFrame:
+def read_top_costs(log: UpdateLog, n: int = 3) -> DataFrame:
     from pyspark.sql import Window
 
-    return store.read().select(F.row_number().over(Window.orderBy(F.col("v").desc())).cast("bigint").alias("rnk"), "v")
+    top = log.read().select("v").distinct().orderBy(F.col("v").desc()).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(F.col("v").desc())).cast("bigint").alias("rnk"), "v")
 
 
 # -------------------------------------------------------- score means -----
 
-SCORE_SUMS = {"sums": "name string, total double, n bigint"}
+SCORE_SUMS = "name string, total double, n bigint"
 
 
 def start_score_average(
-    lines: DataFrame, store: KeyedTable, checkpoint: str, quarantine: str, trigger: dict | None = None
+    lines: DataFrame, log: UpdateLog, checkpoint: str, quarantine: str, trigger: dict | None = None
 ) -> list[StreamingQuery]:
     """Running score sums and counts per name (state store); bad lines quarantined."""
     classified = records.classify_scores(lines)
@@ -174,53 +154,54 @@ def start_score_average(
         F.sum("score").alias("total"), F.count(F.lit(1)).alias("n")
     )
     return [
-        _run_updates(sums, checkpoint + "/agg", _replace(store, ["name"], "sums"), trigger),
+        _run_updates(sums, checkpoint + "/agg", _log_batches(log), trigger),
         _quarantine_stream(records.rejected(classified), quarantine, checkpoint + "/bad", trigger),
     ]
 
 
-def read_score_average(store: KeyedTable) -> DataFrame:
-    return store.read().select("name", (F.col("total") / F.col("n")).alias("mean"), "n")
+def read_score_average(log: UpdateLog) -> DataFrame:
+    return log.latest(["name"]).select("name", (F.col("total") / F.col("n")).alias("mean"), "n")
 
 
 # --------------------------------------------------- price filter-sum -----
 
-PRICE_TOTALS = {"totals": "item string, total bigint"}
+PRICE_TOTALS = "item string, total bigint"
 
 
-def start_price_filter_sum(lines: DataFrame, store: KeyedTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_price_filter_sum(lines: DataFrame, log: UpdateLog, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running totals of in-range prices per item (state store)."""
     classified = records.classify_keyed_ints(lines, "item", "price")
     kept = records.good(classified).filter((F.col("price") > 100) & (F.col("price") < 10000))
     totals = kept.groupBy("item").agg(F.sum("price").cast("bigint").alias("total"))
-    return _run_updates(totals, checkpoint, _replace(store, ["item"], "totals"), trigger)
+    return _run_updates(totals, checkpoint, _log_batches(log), trigger)
 
 
-def read_price_filter_sum(store: KeyedTable, total_gt: int = 5000) -> DataFrame:
-    return store.read().filter(F.col("total") > total_gt)
+def read_price_filter_sum(log: UpdateLog, total_gt: int = 5000) -> DataFrame:
+    return log.latest(["item"]).filter(F.col("total") > total_gt)
 
 
 # ------------------------------------------------------ hourly windows -----
 
-HOURLY = {"pairs": "window_start timestamp, client string, requests bigint"}
+HOURLY = "window_start timestamp, client string, requests bigint"
 
 
-def start_hits_per_hour(lines: DataFrame, store: KeyedTable, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Requests and distinct clients per event-time hour; late lines update
-    their own window.  The store keeps one row per (hour, client)."""
+def start_hits_per_hour(lines: DataFrame, log: UpdateLog, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Per batch, request counts per (event hour, client); late lines simply
+    add to their own hour when the log is folded."""
     parsed = logs.parse_access_log(lines).filter("ok")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         per = batch.groupBy(F.window("event_time", "1 hour").start.alias("window_start"), "client").agg(
             F.count(F.lit(1)).alias("requests")
         )
-        _additive(store, ["window_start", "client"], ["requests"], "pairs")(per, batch_id)
+        log.write(per, batch_id)
 
     return _run(parsed.select("event_time", "client"), checkpoint, handle, trigger)
 
 
-def read_hits_per_hour(store: KeyedTable) -> DataFrame:
-    return store.read().groupBy("window_start").agg(
+def read_hits_per_hour(log: UpdateLog) -> DataFrame:
+    pairs = log.totals(["window_start", "client"], ["requests"])
+    return pairs.groupBy("window_start").agg(
         F.sum("requests").cast("bigint").alias("requests"), F.count(F.lit(1)).alias("clients")
     ).select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "requests", "clients")
 
@@ -275,29 +256,28 @@ def read_log_ingest(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------- first-seen urls -----
 
-FIRST_SEEN = {"seen": "method string, url string, first_landed timestamp, first_event timestamp"}
+FIRST_SEEN = "method string, url string, first_landed timestamp, first_event timestamp"
 
 
-def start_first_seen(lines: DataFrame, store: KeyedTable, alerts: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Earliest landing and event time per method and URL; new pairs are
-    appended once to ``alerts`` when first seen."""
+def start_first_seen(lines: DataFrame, log: UpdateLog, alerts: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Earliest landing and event time per method and URL; pairs not seen in
+    any earlier batch are written once to ``alerts``."""
     req = logs.extract_requests(logs.parse_access_log(lines), keep=["landed_at", "event_time", "ok"])
     req = req.withColumn("event_time", F.when(F.col("ok"), F.col("event_time")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.last_batch():
-            return
         add = batch.groupBy("method", "url").agg(
             F.min("landed_at").alias("first_landed"), F.min("event_time").alias("first_event")
         )
-        cur = store.read()
-        new_pairs = add.join(cur.select("method", "url"), ["method", "url"], "left_anti")
-        new_pairs.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch").parquet(alerts)
-        merged = cur.unionByName(add).groupBy("method", "url").agg(
-            F.min("first_landed").alias("first_landed"), F.min("first_event").alias("first_event")
-        )
-        store.commit({"seen": merged}, batch=batch_id)
+        earlier = log.read().filter(F.col("batch") < batch_id).select("method", "url")
+        new_pairs = add.join(earlier, ["method", "url"], "left_anti")
+        new_pairs.write.mode("overwrite").parquet(f"{alerts.rstrip('/')}/batch={batch_id}")
+        log.write(add, batch_id)
 
     return _run(req.select("method", "url", "landed_at", "event_time"), checkpoint, handle, trigger)
+
+
+def read_first_seen(log: UpdateLog) -> DataFrame:
+    return log.read().groupBy("method", "url").agg(
+        F.min("first_landed").alias("first_landed"), F.min("first_event").alias("first_event")
+    )

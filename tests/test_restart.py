@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from linetally.operators import text
 from linetally.plans import incremental
 from linetally.sources.store import KeyedTable
+from linetally.sources.updates import UpdateLog
 from linetally.streaming import jobs
 from tests.fixtures import landing_rows
 
@@ -28,20 +29,29 @@ def test_url_hits_stream_restart(spark, scratch):
     src = os.path.join(scratch, "landing")
     os.makedirs(src)
     schema = "file string, offset bigint, value string"
-    store = KeyedTable(spark, os.path.join(scratch, "table"), jobs.URL_HITS)
+    store = UpdateLog(spark, os.path.join(scratch, "table"), jobs.URL_HITS)
     ckpt = os.path.join(scratch, "ckpt")
     _drop_file(spark, src, "f1", landing_rows({"a.log": ACCESS}), schema)
     jobs.start_url_hits(jobs.line_stream(spark, src, "*.parquet", schema), store, ckpt).awaitTermination()
-    first = {(r.method, r.url): r.hits for r in store.read().collect()}
+    first = {(r.method, r.url): r.hits for r in jobs.read_url_hits(store).collect()}
     assert first == {("GET", "/a"): 1, ("GET", "/b"): 1, ("POST", "/a"): 1}
     # A second file lands while the query is stopped; the restart reads only it.
     _drop_file(spark, src, "f2", landing_rows({"b.log": ACCESS[:2]}), schema)
     jobs.start_url_hits(jobs.line_stream(spark, src, "*.parquet", schema), store, ckpt).awaitTermination()
-    final = {(r.method, r.url): r.hits for r in store.read().collect()}
+    final = {(r.method, r.url): r.hits for r in jobs.read_url_hits(store).collect()}
     assert final == {("GET", "/a"): 2, ("GET", "/b"): 2, ("POST", "/a"): 1}
     # Restarting with nothing new changes nothing.
     jobs.start_url_hits(jobs.line_stream(spark, src, "*.parquet", schema), store, ckpt).awaitTermination()
-    assert {(r.method, r.url): r.hits for r in store.read().collect()} == final
+    assert {(r.method, r.url): r.hits for r in jobs.read_url_hits(store).collect()} == final
+
+
+def test_replayed_batch_overwrites_itself(spark, scratch):
+    log = UpdateLog(spark, os.path.join(scratch, "log"), "word string, n bigint")
+    log.write(spark.createDataFrame([("a", 1)], "word string, n bigint"), 0)
+    log.write(spark.createDataFrame([("a", 3), ("b", 1)], "word string, n bigint"), 1)
+    log.write(spark.createDataFrame([("a", 3), ("b", 1)], "word string, n bigint"), 1)
+    assert sorted((r.word, r.n) for r in log.latest(["word"]).collect()) == [("a", 3), ("b", 1)]
+    assert sorted((r.word, r.n) for r in log.totals(["word"], ["n"]).collect()) == [("a", 4), ("b", 1)]
 
 
 def test_replayed_batch_is_skipped(spark, scratch):
@@ -60,7 +70,7 @@ def test_hourly_windows_take_late_lines(spark, scratch):
 
     t0 = dt.datetime(2024, 1, 1, 3, 0)
     rows = [(f, o, v, t0) for f, o, v in landing_rows({"a.log": ACCESS})]
-    store = KeyedTable(spark, os.path.join(scratch, "table"), jobs.HOURLY)
+    store = UpdateLog(spark, os.path.join(scratch, "table"), jobs.HOURLY)
     ckpt = os.path.join(scratch, "ckpt")
     _drop_file(spark, src, "f1", rows[2:], schema)
     jobs.start_hits_per_hour(jobs.line_stream(spark, src, "*.parquet", schema), store, ckpt).awaitTermination()
