@@ -293,7 +293,7 @@ _STRIP = r"regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 _INT = r"'^[+-]?[0-9]+$'"
 _DEC = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 
-_SCORES_SQL = rf"""
+SCORE_LINES_SQL = rf"""
 SELECT file, "offset", value, f[1] AS name,
   CASE WHEN len(f) >= 2 AND regexp_matches(f[2], {_DEC}) AND isfinite(TRY_CAST(f[2] AS DOUBLE))
        THEN TRY_CAST(f[2] AS DOUBLE) END AS score,
@@ -303,7 +303,7 @@ SELECT file, "offset", value, f[1] AS name,
 FROM (SELECT *, regexp_extract_all(value, '[^ \t\n\r\f\x0B]+') AS f FROM score_lines)
 """
 
-_NUMBERS_SQL = rf"""
+NUMBER_LINES_SQL = rf"""
 SELECT file, "offset", value, CASE WHEN regexp_matches(s, {_INT}) THEN TRY_CAST(s AS BIGINT) END AS v,
   CASE WHEN value IS NULL THEN 'null' WHEN {_BLANK} THEN 'blank'
        WHEN NOT regexp_matches(s, {_INT}) OR TRY_CAST(s AS BIGINT) IS NULL THEN 'number' ELSE 'ok' END AS reason
@@ -318,7 +318,7 @@ def _split_sql(expr: str, sep: str) -> str:
     )
 
 
-_COSTS_SQL = rf"""
+COST_LINES_SQL = rf"""
 SELECT file, "offset", value, TRY_CAST(c AS BIGINT) AS cost,
   CASE WHEN value IS NULL THEN 'null' WHEN {_BLANK} THEN 'blank' WHEN len(f) <> 4 THEN 'fields'
        WHEN NOT regexp_matches(c, {_INT}) OR TRY_CAST(c AS BIGINT) IS NULL THEN 'number' ELSE 'ok' END AS reason
@@ -336,84 +336,84 @@ FROM (SELECT *, {_split_sql('s', chr(9))} AS f FROM (SELECT *, {_STRIP} AS s FRO
 """
 
 
-_PAIRS_SQL = _keyed_sql("pair_lines", "k", "v")
-_PRICES_SQL = _keyed_sql("price_lines", "item", "price")
+PAIR_LINES_SQL = _keyed_sql("pair_lines", "k", "v")
+PRICE_LINES_SQL = _keyed_sql("price_lines", "item", "price")
 
-SCORE_AVERAGE_SQL = f"SELECT name, avg(score) AS mean FROM ({_SCORES_SQL}) WHERE reason = 'ok' GROUP BY name"
+SCORE_AVERAGE_SQL = f"SELECT name, avg(score) AS mean FROM ({SCORE_LINES_SQL}) WHERE reason = 'ok' GROUP BY name"
 
 PARSE_SCORE_LINES_SQL = f"""
 SELECT file, "offset", name, CASE WHEN reason = 'ok' THEN score END AS score, reason = 'ok' AS ok
-FROM ({_SCORES_SQL}) WHERE reason NOT IN ('null', 'blank')
+FROM ({SCORE_LINES_SQL}) WHERE reason NOT IN ('null', 'blank')
 """
 
 SCORE_SUMMARY_SQL = f"""
 SELECT name, count(*)::BIGINT AS n, min(score) AS lo, max(score) AS hi, avg(score) AS mean,
        coalesce(stddev_pop(score), 0.0) AS sd
-FROM ({_SCORES_SQL}) WHERE reason = 'ok' GROUP BY name
+FROM ({SCORE_LINES_SQL}) WHERE reason = 'ok' GROUP BY name
 """
 
 MAX_MIN_SQL = f"""
 SELECT * FROM (
-  SELECT 'max' AS stat, max(v) AS v FROM ({_NUMBERS_SQL}) WHERE reason = 'ok'
-  UNION ALL SELECT 'min', min(v) FROM ({_NUMBERS_SQL}) WHERE reason = 'ok') WHERE v IS NOT NULL
+  SELECT 'max' AS stat, max(v) AS v FROM ({NUMBER_LINES_SQL}) WHERE reason = 'ok'
+  UNION ALL SELECT 'min', min(v) FROM ({NUMBER_LINES_SQL}) WHERE reason = 'ok') WHERE v IS NOT NULL
 """
 
 MAX_MIN_PER_FILE_SQL = f"""
-SELECT file, max(v) AS hi, min(v) AS lo, count(*)::BIGINT AS n FROM ({_NUMBERS_SQL}) WHERE reason = 'ok' GROUP BY file
+SELECT file, max(v) AS hi, min(v) AS lo, count(*)::BIGINT AS n FROM ({NUMBER_LINES_SQL}) WHERE reason = 'ok' GROUP BY file
 """
 
 EXTREME_NUMBER_LINES_SQL = f"""
-WITH g AS (SELECT * FROM ({_NUMBERS_SQL}) WHERE reason = 'ok')
+WITH g AS (SELECT * FROM ({NUMBER_LINES_SQL}) WHERE reason = 'ok')
 SELECT 'max' AS stat, file, "offset", v FROM g WHERE v = (SELECT max(v) FROM g)
 UNION ALL SELECT 'min', file, "offset", v FROM g WHERE v = (SELECT min(v) FROM g)
 """
 
 TOP_COSTS_SQL = f"""
 SELECT row_number() OVER (ORDER BY v DESC)::BIGINT AS rnk, v FROM (
-  SELECT DISTINCT cost AS v FROM ({_COSTS_SQL}) WHERE reason = 'ok' ORDER BY v DESC LIMIT 3)
+  SELECT DISTINCT cost AS v FROM ({COST_LINES_SQL}) WHERE reason = 'ok' ORDER BY v DESC LIMIT 3)
 """
 
 TOP_COSTS_WITH_REPEATS_SQL = f"""
 SELECT rnk, v FROM (SELECT row_number() OVER (ORDER BY cost DESC)::BIGINT AS rnk, cost AS v
-                    FROM ({_COSTS_SQL}) WHERE reason = 'ok') WHERE rnk <= 10
+                    FROM ({COST_LINES_SQL}) WHERE reason = 'ok') WHERE rnk <= 10
 """
 
 WELLFORMED_COST_LINES_SQL = f"""
-SELECT file, "offset", value FROM ({_COSTS_SQL}) WHERE reason IN ('ok', 'number')
+SELECT file, "offset", value FROM ({COST_LINES_SQL}) WHERE reason IN ('ok', 'number')
 """
 
 SORTED_VALUES_SQL = f"""
-SELECT k AS key, list(v ORDER BY v) AS vs FROM ({_PAIRS_SQL}) WHERE reason = 'ok' GROUP BY k
+SELECT k AS key, list(v ORDER BY v) AS vs FROM ({PAIR_LINES_SQL}) WHERE reason = 'ok' GROUP BY k
 """
 
-MULTI_KEY_SORT_PAIRS_SQL = f"SELECT k, v FROM ({_PAIRS_SQL}) WHERE reason = 'ok' ORDER BY k, v"
+MULTI_KEY_SORT_PAIRS_SQL = f"SELECT k, v FROM ({PAIR_LINES_SQL}) WHERE reason = 'ok' ORDER BY k, v"
 
 CLUSTERED_PAIRS_SQL = MULTI_KEY_SORT_PAIRS_SQL
 
 MEDIAN_VALUE_PER_KEY_SQL = f"""
 SELECT k, count(*)::BIGINT AS n, min(v) AS lo, max(v) AS hi, quantile_cont(v::DOUBLE, 0.5) AS median
-FROM ({_PAIRS_SQL}) WHERE reason = 'ok' GROUP BY k
+FROM ({PAIR_LINES_SQL}) WHERE reason = 'ok' GROUP BY k
 """
 
 TOP_VALUES_PER_KEY_SQL = f"""
 SELECT k, rnk, v FROM (
   SELECT k, v, row_number() OVER (PARTITION BY k ORDER BY v DESC)::BIGINT AS rnk
-  FROM (SELECT DISTINCT k, v FROM ({_PAIRS_SQL}) WHERE reason = 'ok')) WHERE rnk <= 3
+  FROM (SELECT DISTINCT k, v FROM ({PAIR_LINES_SQL}) WHERE reason = 'ok')) WHERE rnk <= 3
 """
 
 PRICE_SUM_IN_RANGE_SQL = f"""
-SELECT item, sum(price)::BIGINT AS total FROM ({_PRICES_SQL})
+SELECT item, sum(price)::BIGINT AS total FROM ({PRICE_LINES_SQL})
 WHERE reason = 'ok' AND price > 100 AND price < 10000 GROUP BY item
 """
 
 PRICE_FILTER_SUM_SQL = f"SELECT * FROM ({PRICE_SUM_IN_RANGE_SQL}) WHERE total > 5000"
 
 GROUP_SUM_PRICES_SQL = f"""
-SELECT item, sum(price)::BIGINT AS total, count(*)::BIGINT AS n FROM ({_PRICES_SQL}) WHERE reason = 'ok' GROUP BY item
+SELECT item, sum(price)::BIGINT AS total, count(*)::BIGINT AS n FROM ({PRICE_LINES_SQL}) WHERE reason = 'ok' GROUP BY item
 """
 
 RANGE_FILTER_PRICES_SQL = f"""
-SELECT file, "offset", item, price FROM ({_PRICES_SQL}) WHERE reason = 'ok' AND price > 100 AND price < 10000
+SELECT file, "offset", item, price FROM ({PRICE_LINES_SQL}) WHERE reason = 'ok' AND price > 100 AND price < 10000
 """
 
 TOP_ITEMS_BY_TOTAL_SQL = f"""

@@ -115,7 +115,7 @@ MAX_MIN_STREAM_SQL = _records.MAX_MIN_SQL
 TOP_COSTS_STREAM_SQL = _records.TOP_COSTS_SQL
 PRICE_FILTER_SUM_STREAM_SQL = _records.PRICE_FILTER_SUM_SQL
 SCORE_AVERAGE_STREAM_SQL = f"""
-SELECT name, avg(score) AS mean, count(*)::BIGINT AS n FROM ({_records._SCORES_SQL}) WHERE reason = 'ok' GROUP BY name
+SELECT name, avg(score) AS mean, count(*)::BIGINT AS n FROM ({_records.SCORE_LINES_SQL}) WHERE reason = 'ok' GROUP BY name
 """
 HITS_PER_HOUR_STREAM_SQL = f"""
 SELECT date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,

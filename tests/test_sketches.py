@@ -49,7 +49,7 @@ def test_heavy_urls(spark, sf001):
 
 def test_cost_quantiles_rank_error(spark, sf001):
     got = {r.p: r.v for r in records.approx_cost_quantiles(spark, sf001).collect()}
-    costs = sorted(v for (v,) in _exact(sf001, f"SELECT cost FROM ({records._COSTS_SQL}) WHERE reason = 'ok'"))
+    costs = sorted(v for (v,) in _exact(sf001, f"SELECT cost FROM ({records.COST_LINES_SQL}) WHERE reason = 'ok'"))
     n = len(costs)
     assert set(got) == {0.5, 0.9, 0.99, 0.999}
     for p, v in got.items():
@@ -60,7 +60,7 @@ def test_cost_quantiles_rank_error(spark, sf001):
 
 def test_median_score_rank_error(spark, sf001):
     got = {r.name: (r.n, r.median) for r in records.approx_median_score_per_name(spark, sf001).collect()}
-    rows = _exact(sf001, f"SELECT name, list(score ORDER BY score) FROM ({records._SCORES_SQL}) WHERE reason = 'ok' GROUP BY name")
+    rows = _exact(sf001, f"SELECT name, list(score ORDER BY score) FROM ({records.SCORE_LINES_SQL}) WHERE reason = 'ok' GROUP BY name")
     assert len(got) == len(rows)
     for name, scores in rows:
         n, med = got[name]
