@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from linetally.plans import corpus as _corpus
 from linetally.plans import records as _records
 from linetally.plans import weblog as _weblog
-from linetally.sources.updates import UpdateLog
 from linetally.sources.tables import ACCESS_SCHEMA, LINE_SCHEMA
 from linetally.sources.workspace import work_dir
 from linetally.streaming import jobs
@@ -32,14 +31,14 @@ def _finish(queries) -> None:
 
 def url_hits_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     root = work or work_dir(spark, "url_hits_stream")
-    log = UpdateLog(spark, f"{root}/table", jobs.URL_HITS)
+    log = jobs.url_hits_log(spark, f"{root}/table")
     _finish(jobs.start_url_hits(_source(spark, tables_dir, "access_log", ACCESS_SCHEMA), log, f"{root}/checkpoint"))
     return jobs.read_url_hits(log)
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     root = work or work_dir(spark, "word_count_stream")
-    log = UpdateLog(spark, f"{root}/table", jobs.WORD_COUNTS)
+    log = jobs.word_counts_log(spark, f"{root}/table")
     # Text files are counted a file at a time.
     _finish(jobs.start_word_counts(_source(spark, tables_dir, "doc_lines", files_per_batch=1), log, f"{root}/checkpoint"))
     return jobs.read_word_counts(log)
@@ -47,35 +46,35 @@ def word_count_stream(spark: SparkSession, tables_dir: str, work: str | None = N
 
 def max_min_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     root = work or work_dir(spark, "max_min_stream")
-    log = UpdateLog(spark, f"{root}/table", jobs.EXTREMES)
+    log = jobs.extremes_log(spark, f"{root}/table")
     _finish(jobs.start_max_min(_source(spark, tables_dir, "number_lines"), log, f"{root}/checkpoint", f"{root}/quarantine"))
     return jobs.read_max_min(log)
 
 
 def top_costs_stream(spark: SparkSession, tables_dir: str, n: int = 3, work: str | None = None) -> DataFrame:
     root = work or work_dir(spark, "top_costs_stream")
-    log = UpdateLog(spark, f"{root}/table", jobs.TOP_COSTS)
+    log = jobs.top_costs_log(spark, f"{root}/table", n)
     _finish(jobs.start_top_costs(_source(spark, tables_dir, "cost_lines"), log, f"{root}/checkpoint", n))
-    return jobs.read_top_costs(log, n)
+    return jobs.read_top_costs(log)
 
 
 def score_average_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     root = work or work_dir(spark, "score_average_stream")
-    log = UpdateLog(spark, f"{root}/table", jobs.SCORE_SUMS)
+    log = jobs.score_sums_log(spark, f"{root}/table")
     _finish(jobs.start_score_average(_source(spark, tables_dir, "score_lines"), log, f"{root}/checkpoint", f"{root}/quarantine"))
     return jobs.read_score_average(log)
 
 
 def price_filter_sum_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     root = work or work_dir(spark, "price_filter_sum_stream")
-    log = UpdateLog(spark, f"{root}/table", jobs.PRICE_TOTALS)
+    log = jobs.price_totals_log(spark, f"{root}/table")
     _finish(jobs.start_price_filter_sum(_source(spark, tables_dir, "price_lines"), log, f"{root}/checkpoint"))
     return jobs.read_price_filter_sum(log)
 
 
 def hits_per_hour_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     root = work or work_dir(spark, "hits_per_hour_stream")
-    log = UpdateLog(spark, f"{root}/table", jobs.HOURLY)
+    log = jobs.hourly_log(spark, f"{root}/table")
     _finish(jobs.start_hits_per_hour(_source(spark, tables_dir, "access_log", ACCESS_SCHEMA), log, f"{root}/checkpoint"))
     return jobs.read_hits_per_hour(log)
 
@@ -98,7 +97,7 @@ def log_ingest_stream(spark: SparkSession, tables_dir: str, work: str | None = N
 
 def first_seen_urls_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     root = work or work_dir(spark, "first_seen_urls_stream")
-    log = UpdateLog(spark, f"{root}/table", jobs.FIRST_SEEN)
+    log = jobs.first_seen_log(spark, f"{root}/table")
     _finish(jobs.start_first_seen(
         _source(spark, tables_dir, "access_log", ACCESS_SCHEMA), log, f"{root}/alerts", f"{root}/checkpoint"
     ))

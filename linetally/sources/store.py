@@ -31,6 +31,11 @@ class SnapshotStore:
         versions = [int(m.group(1)) for f in files if (m := _VERSION.search(f))]
         return max(versions) if versions else None
 
+    def meta(self, version: int) -> str:
+        """The text recorded with a committed version."""
+        row = self.spark.read.text(f"{self.path}/_commits/v={version}").first()
+        return row.value if row else ""
+
     def read(self, part: str, schema: str) -> DataFrame:
         """Latest snapshot of ``part``; an empty frame with ``schema`` if none."""
         v = self.latest()

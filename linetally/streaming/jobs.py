@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linetally.operators import logs, records, text
 from linetally.plans.weblog import PARSED_COLUMNS, utc_date
-from linetally.sources.updates import UpdateLog
+from linetally.sources.updates import UpdateLog, latest_per_key, sums_per_key
 from linetally.sources.tables import LINE_SCHEMA
 
 
@@ -47,11 +47,21 @@ def _run_updates(agg: DataFrame, checkpoint: str, handler, trigger: dict | None)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+# Fold the update log into a snapshot after this many micro-batches.
+COMPACT_EVERY = 50
+
+
+def _append(log: UpdateLog, rows: DataFrame, batch_id: int) -> None:
+    log.write(rows, batch_id)
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        log.compact(batch_id)
+
+
 def _log_batches(log: UpdateLog):
     """foreachBatch handler: append the batch's rows to the update log."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
+        _append(log, batch, batch_id)
 
     return handle
 
@@ -67,6 +77,10 @@ def _quarantine_stream(bad: DataFrame, path: str, checkpoint: str, trigger: dict
 URL_HITS = "method string, url string, hits bigint"
 
 
+def url_hits_log(spark: SparkSession, path: str) -> UpdateLog:
+    return UpdateLog(spark, path, URL_HITS, latest_per_key(["method", "url"]))
+
+
 def start_url_hits(lines: DataFrame, log: UpdateLog, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running GET/POST hits per method and URL, kept in Spark's state store."""
     counts = logs.extract_requests(lines).groupBy("method", "url").agg(F.count(F.lit(1)).alias("hits"))
@@ -74,7 +88,7 @@ def start_url_hits(lines: DataFrame, log: UpdateLog, checkpoint: str, trigger: d
 
 
 def read_url_hits(log: UpdateLog) -> DataFrame:
-    return log.latest(["method", "url"])
+    return log.current()
 
 
 # ------------------------------------------------------- word counts -----
@@ -82,6 +96,10 @@ def read_url_hits(log: UpdateLog) -> DataFrame:
 WORD_COUNTS = "word string, n bigint"
 
 
+def word_counts_log(spark: SparkSession, path: str) -> UpdateLog:
+    return UpdateLog(spark, path, WORD_COUNTS, latest_per_key(["word"]))
+
+
 def start_word_counts(lines: DataFrame, log: UpdateLog, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running token counts, kept in Spark's state store."""
     counts = text.word_count(lines.select("value"))
@@ -89,7 +107,7 @@ def start_word_counts(lines: DataFrame, log: UpdateLog, checkpoint: str, trigger
 
 
 def read_word_counts(log: UpdateLog) -> DataFrame:
-    return log.latest(["word"])
+    return log.current()
 
 
 # --------------------------------------------------------- max / min -----
@@ -97,6 +115,11 @@ def read_word_counts(log: UpdateLog) -> DataFrame:
 EXTREMES = "hi bigint, lo bigint"
 
 
+def extremes_log(spark: SparkSession, path: str) -> UpdateLog:
+    fold = lambda rows: rows.agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
+    return UpdateLog(spark, path, EXTREMES, fold)
+
+
 def start_max_min(
     lines: DataFrame, log: UpdateLog, checkpoint: str, quarantine: str, trigger: dict | None = None
 ) -> list[StreamingQuery]:
@@ -104,7 +127,7 @@ def start_max_min(
     classified = records.classify_numbers(lines)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(records.good(batch).agg(F.max("v").alias("hi"), F.min("v").alias("lo")), batch_id)
+        _append(log, records.good(batch).agg(F.max("v").alias("hi"), F.min("v").alias("lo")), batch_id)
 
     return [
         _run(classified, checkpoint + "/agg", handle, trigger),
@@ -113,7 +136,7 @@ def start_max_min(
 
 
 def read_max_min(log: UpdateLog) -> DataFrame:
-    ext = log.read().agg(F.max("hi").alias("max"), F.min("lo").alias("min"))
+    ext = log.current().select(F.col("hi").alias("max"), F.col("lo").alias("min"))
     return ext.unpivot([], ["max", "min"], "stat", "v").filter(F.col("v").isNotNull())
 
 
@@ -122,21 +145,26 @@ def read_max_min(log: UpdateLog) -> DataFrame:
 TOP_COSTS = "v bigint"
 
 
+def top_costs_log(spark: SparkSession, path: str, n: int = 3) -> UpdateLog:
+    fold = lambda rows: rows.select("v").distinct().orderBy(F.col("v").desc()).limit(n)
+    return UpdateLog(spark, path, TOP_COSTS, fold)
+
+
 def start_top_costs(lines: DataFrame, log: UpdateLog, checkpoint: str, n: int = 3, trigger: dict | None = None) -> StreamingQuery:
     """Per batch, its n largest distinct costs (a bounded candidate list)."""
     classified = records.classify_costs(lines)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         top = records.good(batch).select(F.col("cost").alias("v")).distinct().orderBy(F.col("v").desc()).limit(n)
-        log.write(top, batch_id)
+        _append(log, top, batch_id)
 
     return _run(classified, checkpoint, handle, trigger)
 
 
-def read_top_costs(log: UpdateLog, n: int = 3) -> DataFrame:
+def read_top_costs(log: UpdateLog) -> DataFrame:
     from pyspark.sql import Window
 
-    top = log.read().select("v").distinct().orderBy(F.col("v").desc()).limit(n)
+    top = log.current()
     return top.select(F.row_number().over(Window.orderBy(F.col("v").desc())).cast("bigint").alias("rnk"), "v")
 
 
@@ -145,6 +173,10 @@ def read_top_costs(log: UpdateLog, n: int = 3) -> DataFrame:
 SCORE_SUMS = "name string, total double, n bigint"
 
 
+def score_sums_log(spark: SparkSession, path: str) -> UpdateLog:
+    return UpdateLog(spark, path, SCORE_SUMS, latest_per_key(["name"]))
+
+
 def start_score_average(
     lines: DataFrame, log: UpdateLog, checkpoint: str, quarantine: str, trigger: dict | None = None
 ) -> list[StreamingQuery]:
@@ -160,7 +192,7 @@ def start_score_average(
 
 
 def read_score_average(log: UpdateLog) -> DataFrame:
-    return log.latest(["name"]).select("name", (F.col("total") / F.col("n")).alias("mean"), "n")
+    return log.current().select("name", (F.col("total") / F.col("n")).alias("mean"), "n")
 
 
 # --------------------------------------------------- price filter-sum -----
@@ -168,6 +200,10 @@ def read_score_average(log: UpdateLog) -> DataFrame:
 PRICE_TOTALS = "item string, total bigint"
 
 
+def price_totals_log(spark: SparkSession, path: str) -> UpdateLog:
+    return UpdateLog(spark, path, PRICE_TOTALS, latest_per_key(["item"]))
+
+
 def start_price_filter_sum(lines: DataFrame, log: UpdateLog, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running totals of in-range prices per item (state store)."""
     classified = records.classify_keyed_ints(lines, "item", "price")
@@ -177,7 +213,7 @@ def start_price_filter_sum(lines: DataFrame, log: UpdateLog, checkpoint: str, tr
 
 
 def read_price_filter_sum(log: UpdateLog, total_gt: int = 5000) -> DataFrame:
-    return log.latest(["item"]).filter(F.col("total") > total_gt)
+    return log.current().filter(F.col("total") > total_gt)
 
 
 # ------------------------------------------------------ hourly windows -----
@@ -185,6 +221,10 @@ def read_price_filter_sum(log: UpdateLog, total_gt: int = 5000) -> DataFrame:
 HOURLY = "window_start timestamp, client string, requests bigint"
 
 
+def hourly_log(spark: SparkSession, path: str) -> UpdateLog:
+    return UpdateLog(spark, path, HOURLY, sums_per_key(["window_start", "client"], ["requests"]))
+
+
 def start_hits_per_hour(lines: DataFrame, log: UpdateLog, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per batch, request counts per (event hour, client); late lines simply
     add to their own hour when the log is folded."""
@@ -194,13 +234,13 @@ def start_hits_per_hour(lines: DataFrame, log: UpdateLog, checkpoint: str, trigg
         per = batch.groupBy(F.window("event_time", "1 hour").start.alias("window_start"), "client").agg(
             F.count(F.lit(1)).alias("requests")
         )
-        log.write(per, batch_id)
+        _append(log, per, batch_id)
 
     return _run(parsed.select("event_time", "client"), checkpoint, handle, trigger)
 
 
 def read_hits_per_hour(log: UpdateLog) -> DataFrame:
-    pairs = log.totals(["window_start", "client"], ["requests"])
+    pairs = log.current()
     return pairs.groupBy("window_start").agg(
         F.sum("requests").cast("bigint").alias("requests"), F.count(F.lit(1)).alias("clients")
     ).select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "requests", "clients")
@@ -256,28 +296,36 @@ def read_log_ingest(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------- first-seen urls -----
 
-FIRST_SEEN = "method string, url string, first_landed timestamp, first_event timestamp"
+FIRST_SEEN = "method string, url string, first_landed timestamp, first_event timestamp, first_batch bigint"
+
+
+def first_seen_log(spark: SparkSession, path: str) -> UpdateLog:
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("method", "url").agg(
+            F.min("first_landed").alias("first_landed"), F.min("first_event").alias("first_event"),
+            F.min("first_batch").alias("first_batch"),
+        )
+
+    return UpdateLog(spark, path, FIRST_SEEN, fold)
 
 
 def start_first_seen(lines: DataFrame, log: UpdateLog, alerts: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Earliest landing and event time per method and URL; pairs not seen in
-    any earlier batch are written once to ``alerts``."""
+    """Earliest landing and event time per method and URL.  Pairs whose first
+    batch is this one are written once to ``alerts``; a replay rewrites the
+    same alerts because the first batch of a pair never changes."""
     req = logs.extract_requests(logs.parse_access_log(lines), keep=["landed_at", "event_time", "ok"])
     req = req.withColumn("event_time", F.when(F.col("ok"), F.col("event_time")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         add = batch.groupBy("method", "url").agg(
             F.min("landed_at").alias("first_landed"), F.min("event_time").alias("first_event")
-        )
-        earlier = log.read().filter(F.col("batch") < batch_id).select("method", "url")
-        new_pairs = add.join(earlier, ["method", "url"], "left_anti")
+        ).withColumn("first_batch", F.lit(batch_id).cast("bigint"))
+        _append(log, add, batch_id)
+        new_pairs = log.current().filter(F.col("first_batch") == batch_id).drop("first_batch")
         new_pairs.write.mode("overwrite").parquet(f"{alerts.rstrip('/')}/batch={batch_id}")
-        log.write(add, batch_id)
 
     return _run(req.select("method", "url", "landed_at", "event_time"), checkpoint, handle, trigger)
 
 
 def read_first_seen(log: UpdateLog) -> DataFrame:
-    return log.read().groupBy("method", "url").agg(
-        F.min("first_landed").alias("first_landed"), F.min("first_event").alias("first_event")
-    )
+    return log.current().drop("first_batch")

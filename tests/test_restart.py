@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from linetally.operators import text
@@ -25,11 +26,13 @@ def _drop_file(spark, folder, name, rows, schema):
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, name))
 
 
-def test_url_hits_stream_restart(spark, scratch):
+@pytest.mark.parametrize("compact_every", [50, 1])
+def test_url_hits_stream_restart(spark, scratch, monkeypatch, compact_every):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", compact_every)
     src = os.path.join(scratch, "landing")
     os.makedirs(src)
     schema = "file string, offset bigint, value string"
-    store = UpdateLog(spark, os.path.join(scratch, "table"), jobs.URL_HITS)
+    store = jobs.url_hits_log(spark, os.path.join(scratch, "table"))
     ckpt = os.path.join(scratch, "ckpt")
     _drop_file(spark, src, "f1", landing_rows({"a.log": ACCESS}), schema)
     jobs.start_url_hits(jobs.line_stream(spark, src, "*.parquet", schema), store, ckpt).awaitTermination()
@@ -54,6 +57,22 @@ def test_replayed_batch_overwrites_itself(spark, scratch):
     assert sorted((r.word, r.n) for r in log.totals(["word"], ["n"]).collect()) == [("a", 4), ("b", 1)]
 
 
+def test_compaction_keeps_results(spark, scratch):
+    from linetally.sources.updates import latest_per_key, sums_per_key
+
+    schema = "word string, n bigint"
+    latest = UpdateLog(spark, os.path.join(scratch, "latest"), schema, latest_per_key(["word"]))
+    summed = UpdateLog(spark, os.path.join(scratch, "summed"), schema, sums_per_key(["word"], ["n"]))
+    batches = [[("a", 1), ("b", 2)], [("a", 5)], [("c", 1)], [("a", 7), ("c", 2)]]
+    for b, rows in enumerate(batches):
+        for log in (latest, summed):
+            log.write(spark.createDataFrame(rows, schema), b)
+            if b in (1, 2):
+                log.compact(b)
+    assert sorted(tuple(r) for r in latest.current().collect()) == [("a", 7), ("b", 2), ("c", 2)]
+    assert sorted(tuple(r) for r in summed.current().collect()) == [("a", 13), ("b", 2), ("c", 3)]
+
+
 def test_replayed_batch_is_skipped(spark, scratch):
     table = KeyedTable(spark, os.path.join(scratch, "t"), {"counts": "word string, n bigint"})
     batch = spark.createDataFrame([("a", 1)], "word string, n bigint")
@@ -70,7 +89,7 @@ def test_hourly_windows_take_late_lines(spark, scratch):
 
     t0 = dt.datetime(2024, 1, 1, 3, 0)
     rows = [(f, o, v, t0) for f, o, v in landing_rows({"a.log": ACCESS})]
-    store = UpdateLog(spark, os.path.join(scratch, "table"), jobs.HOURLY)
+    store = jobs.hourly_log(spark, os.path.join(scratch, "table"))
     ckpt = os.path.join(scratch, "ckpt")
     _drop_file(spark, src, "f1", rows[2:], schema)
     jobs.start_hits_per_hour(jobs.line_stream(spark, src, "*.parquet", schema), store, ckpt).awaitTermination()
