@@ -120,3 +120,20 @@ def test_generation_depth_matches_brute_force(spark, sf001, small_edges):
     assert got["x"] is None and got["s"] is None
     got = {r.name: r.depth for r in family.generation_depth(spark, sf001).collect()}
     assert got == _depths(_edges(spark, sf001))
+
+
+def test_graph_jobs_on_odd_tables(spark):
+    import os
+
+    from tests.conftest import data_dir
+
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables")
+    edges = _edges(spark, folder)
+    got = {(r.person, r.ancestor): r.steps for r in family.ancestor_closure(spark, folder).collect()}
+    assert got == _closure(edges)
+    got = {r.name: (r.family, r.size) for r in family.family_components(spark, folder).collect()}
+    assert got == _components(edges)
+    got = {r.name: r.depth for r in family.generation_depth(spark, folder).collect()}
+    assert got == _depths(edges)
