@@ -156,3 +156,23 @@ def test_watermarked_hours_match_exact_counts(spark, sf001):
     sql = f"SELECT date_trunc('hour', event_time), count(*) FROM ({weblog.PARSE_ACCESS_LOG_SQL}) GROUP BY 1"
     exact = dict(duckdb_rows(sf001, sql).elements())
     assert got and all(got[w] == exact[w] for w in got)
+
+
+def test_log_ingest_restart_has_no_duplicates(spark, scratch):
+    import datetime as dt
+
+    src = os.path.join(scratch, "landing")
+    os.makedirs(src)
+    schema = "file string, offset bigint, value string, landed_at timestamp"
+    t0 = dt.datetime(2024, 1, 2)
+    rows = [(f, o, v, t0) for f, o, v in landing_rows({"a.log": ACCESS})]
+    out, bad, ckpt = (os.path.join(scratch, d) for d in ("out", "bad", "ckpt"))
+    _drop_file(spark, src, "f1", rows[:2], schema)
+    jobs.start_log_ingest(jobs.line_stream(spark, src, "*.parquet", schema), out, bad, ckpt).awaitTermination()
+    _drop_file(spark, src, "f2", rows[2:], schema)
+    for _ in range(2):
+        jobs.start_log_ingest(jobs.line_stream(spark, src, "*.parquet", schema), out, bad, ckpt).awaitTermination()
+    got = jobs.read_log_ingest(spark, out).collect()
+    assert sorted(r.offset for r in got) == sorted(o for _, o, v, _ in rows[:3])
+    assert {str(r.event_date) for r in got} == {"2024-01-01"}
+    assert [r.value for r in spark.read.parquet(bad).collect()] == ["junk line"]
