@@ -83,3 +83,12 @@ def test_url_hits_from_files(spark, scratch):
     out = os.path.join(scratch, "hits")
     files.url_hit_count(spark, log, out)
     assert read_text(spark, out) == ["GET /a\t2", "GET /a?x=1\t1", "POST /WIDGET/1\t1", "POST /a\t1"]
+
+
+def test_command_line(spark, scratch):
+    from linetally.__main__ import main
+
+    src = _write(os.path.join(scratch, "in"), "a.txt", ["b a b"])
+    out = os.path.join(scratch, "out")
+    assert main(["word_count", src, out]) == 0
+    assert read_text(spark, out) == ["a\t1", "b\t2"]
