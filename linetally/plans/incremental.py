@@ -1,14 +1,20 @@
 """Stored tables kept current by merges as new lines or files arrive.
 
-Each job keeps a :class:`~linetally.sources.store.KeyedTable` in a folder.
-A merge reads the current snapshot, combines it with the new input using
-joins and grouped aggregates, and commits a complete new snapshot, so a
-crash mid-merge leaves the previous snapshot in place.  Jobs that take whole
-files also store the set of merged paths and ignore a path offered again.
+Jobs that add whole files (word counts, price totals, value lists) keep
+append-only update logs of per-merge partial results plus the merged paths
+(:class:`FileMerges`), so a merge costs as much as its new files.  Jobs
+that replace earlier content (re-delivered files, landing dates, latest
+lines per key) keep a :class:`~linetally.sources.store.KeyedTable`: a merge
+reads the current snapshot, combines it with the new input using joins and
+grouped aggregates, and commits a complete new snapshot, so a crash
+mid-merge leaves the previous snapshot in place.
 """
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,97 +23,137 @@ from linetally.operators.ordering import sorted_group_values
 from linetally.plans.weblog import utc_date
 from linetally.sources.sinks import save_result
 from linetally.sources.store import KeyedTable
+from linetally.sources.updates import UpdateLog, sums_per_key
 from linetally.sources.tables import read_lines
 from linetally.sources.workspace import work_dir
 
 PATHS = "file string"
+# Fold a merge log into a snapshot after this many merges.
+COMPACT_EVERY = 50
+
+
+class FileMerges:
+    """A result kept current by merging batches of whole files.
+
+    Two update logs: the partial result of every merge, and the file paths
+    each merge took.  The path log is written last, so its batches are the
+    committed merges; a merge that failed half-way is redone under the same
+    batch number and overwrites its partial result.  A path offered again is
+    skipped.  A merge costs as much as its new files, not the whole result.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold):
+        self.spark = spark
+        self.result = UpdateLog(spark, f"{path.rstrip('/')}/result", schema, fold)
+        self.paths = UpdateLog(spark, f"{path.rstrip('/')}/paths", PATHS, lambda rows: rows.select("file").distinct())
+
+    def _next_batch(self) -> int:
+        try:
+            files = self.spark.read.parquet(self.paths.path).inputFiles()
+        except AnalysisException:
+            return 0
+        done = [int(m.group(1)) for f in files if (m := _BATCH.search(f))]
+        return max(done) + 1 if done else 0
 
+    def merge(self, lines: DataFrame, partial) -> None:
+        """Add ``partial(new_lines)`` for the lines of paths not merged before."""
+        batch = self._next_batch()
+        fresh = lines.join(self.paths.current(), "file", "left_anti")
+        self.result.write(partial(fresh), batch)
+        self.paths.write(fresh.select("file").distinct(), batch)
+        if (batch + 1) % COMPACT_EVERY == 0:
+            self.result.compact(batch)
+            self.paths.compact(batch)
 
-def _new_files(table: KeyedTable, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Lines of paths not merged before, and the updated path set."""
-    done = table.read("paths")
-    fresh = lines.join(done, "file", "left_anti")
-    paths = done.unionByName(fresh.select("file").distinct())
-    return fresh, paths
+    def current(self) -> DataFrame:
+        return self.result.current()
+
+
+_BATCH = re.compile(r"/batch=(\d+)/")
 
 
 # ------------------------------------------------------- word counts ----
 
-WORD_COUNTS = {"counts": "word string, n bigint, files bigint", "paths": PATHS}
+WORD_COUNTS = "word string, n bigint, files bigint"
 
 
-def merge_word_counts(table: KeyedTable, lines: DataFrame) -> None:
-    """Add the token counts of files not merged before."""
-    fresh, paths = _new_files(table, lines.select("file", "value"))
+def word_count_store(spark: SparkSession, path: str) -> FileMerges:
+    return FileMerges(spark, path, WORD_COUNTS, sums_per_key(["word"], ["n", "files"]))
+
+
+def _word_partial(fresh: DataFrame) -> DataFrame:
     per_file = text.tokenize(fresh, keep=["file"]).groupBy("word", "file").agg(F.count(F.lit(1)).alias("c"))
-    add = per_file.groupBy("word").agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("files"))
-    merged = (
-        table.read("counts").unionByName(add)
-        .groupBy("word").agg(F.sum("n").cast("bigint").alias("n"), F.sum("files").cast("bigint").alias("files"))
-    )
-    table.commit({"counts": merged, "paths": paths})
+    return per_file.groupBy("word").agg(F.sum("c").cast("bigint").alias("n"), F.count(F.lit(1)).alias("files"))
+
+
+def merge_word_counts(store: FileMerges, lines: DataFrame) -> None:
+    """Add the token counts of files not merged before."""
+    store.merge(lines.select("file", "value"), _word_partial)
 
 
 def word_count_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Word counts kept by merging file batches; a re-offered batch changes nothing."""
-    table = KeyedTable(spark, store_dir or work_dir(spark, "word_count_store"), WORD_COUNTS)
+    store = word_count_store(spark, store_dir or work_dir(spark, "word_count_store"))
     lines = read_lines(spark, tables_dir, "doc_lines")
-    merge_word_counts(table, lines)
-    merge_word_counts(table, lines)
-    return table.read("counts")
+    merge_word_counts(store, lines)
+    merge_word_counts(store, lines)
+    return store.current()
 
 
 # ------------------------------------------------------- price totals ---
 
-PRICE_TOTALS = {"totals": "item string, total bigint, n bigint", "paths": PATHS}
+PRICE_TOTALS = "item string, total bigint, n bigint"
+
+
+def price_totals_store(spark: SparkSession, path: str) -> FileMerges:
+    return FileMerges(spark, path, PRICE_TOTALS, sums_per_key(["item"], ["total", "n"]))
 
 
-def merge_price_totals(table: KeyedTable, lines: DataFrame) -> None:
-    fresh, paths = _new_files(table, lines.select("file", "offset", "value"))
+def _price_partial(fresh: DataFrame) -> DataFrame:
     good = records.good(records.classify_keyed_ints(fresh, "item", "price"))
-    add = good.groupBy("item").agg(F.sum("price").alias("total"), F.count(F.lit(1)).alias("n"))
-    merged = (
-        table.read("totals").unionByName(add)
-        .groupBy("item").agg(F.sum("total").cast("bigint").alias("total"), F.sum("n").cast("bigint").alias("n"))
-    )
-    table.commit({"totals": merged, "paths": paths})
+    return good.groupBy("item").agg(F.sum("price").cast("bigint").alias("total"), F.count(F.lit(1)).alias("n"))
+
+
+def merge_price_totals(store: FileMerges, lines: DataFrame) -> None:
+    store.merge(lines.select("file", "offset", "value"), _price_partial)
 
 
 def price_totals_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    table = KeyedTable(spark, store_dir or work_dir(spark, "price_totals_store"), PRICE_TOTALS)
+    store = price_totals_store(spark, store_dir or work_dir(spark, "price_totals_store"))
     lines = read_lines(spark, tables_dir, "price_lines")
-    merge_price_totals(table, lines)
-    merge_price_totals(table, lines)
-    return table.read("totals")
+    merge_price_totals(store, lines)
+    merge_price_totals(store, lines)
+    return store.current()
 
 
 # ----------------------------------------------------- sorted values ----
 
-SORTED_VALUES = {"lists": "key string, vs array<bigint>", "paths": PATHS}
+SORTED_VALUES = "key string, vs array<bigint>"
 
 
-def merge_sorted_values(table: KeyedTable, lines: DataFrame) -> None:
-    fresh, paths = _new_files(table, lines.select("file", "offset", "value"))
+def _concat_lists(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("key").agg(F.array_sort(F.flatten(F.collect_list("vs"))).alias("vs"))
+
+
+def sorted_values_store(spark: SparkSession, path: str) -> FileMerges:
+    return FileMerges(spark, path, SORTED_VALUES, _concat_lists)
+
+
+def _values_partial(fresh: DataFrame) -> DataFrame:
     good = records.good(records.classify_keyed_ints(fresh)).select(F.col("k").alias("key"), "v")
-    add = sorted_group_values(good, ["key"], "v")
-    cur = table.read("lists")
-    both = cur.join(add.withColumnRenamed("vs", "add"), "key", "full")
-    merged = both.select(
-        "key",
-        F.when(F.col("vs").isNull(), F.col("add"))
-        .when(F.col("add").isNull(), F.col("vs"))
-        .otherwise(F.array_sort(F.concat("vs", "add")))
-        .alias("vs"),
-    )
-    table.commit({"lists": merged, "paths": paths})
+    return sorted_group_values(good, ["key"], "v")
+
+
+def merge_sorted_values(store: FileMerges, lines: DataFrame) -> None:
+    store.merge(lines.select("file", "offset", "value"), _values_partial)
 
 
 def sorted_values_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    table = KeyedTable(spark, store_dir or work_dir(spark, "sorted_values_store"), SORTED_VALUES)
+    store = sorted_values_store(spark, store_dir or work_dir(spark, "sorted_values_store"))
     lines = read_lines(spark, tables_dir, "pair_lines")
-    merge_sorted_values(table, lines)
-    merge_sorted_values(table, lines)
-    return table.read("lists")
+    merge_sorted_values(store, lines)
+    merge_sorted_values(store, lines)
+    return store.current()
 
 
 # --------------------------------------------------- inverted index -----

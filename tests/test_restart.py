@@ -102,11 +102,11 @@ def test_hourly_windows_take_late_lines(spark, scratch):
 def test_word_count_merge_in_batches(spark, scratch):
     files = {"x/a.txt": ["red fox", "fox"], "y/a.txt": ["red"], "b.txt": ["blue red", None]}
     lines = spark.createDataFrame(landing_rows(files), "file string, offset bigint, value string")
-    table = KeyedTable(spark, os.path.join(scratch, "wc"), incremental.WORD_COUNTS)
-    incremental.merge_word_counts(table, lines.filter(F.col("file") == "x/a.txt"))
-    incremental.merge_word_counts(table, lines)             # x/a.txt offered again: ignored
-    incremental.merge_word_counts(table, lines.filter(F.col("file") == "b.txt"))
-    got = {r.word: (r.n, r.files) for r in table.read().collect()}
+    store = incremental.word_count_store(spark, os.path.join(scratch, "wc"))
+    incremental.merge_word_counts(store, lines.filter(F.col("file") == "x/a.txt"))
+    incremental.merge_word_counts(store, lines)             # x/a.txt offered again: ignored
+    incremental.merge_word_counts(store, lines.filter(F.col("file") == "b.txt"))
+    got = {r.word: (r.n, r.files) for r in store.current().collect()}
     want = {r.word: r.n for r in text.word_count(lines).collect()}
     assert {w: n for w, (n, _) in got.items()} == want
     assert got["red"] == (3, 3) and got["fox"] == (2, 1)
@@ -176,3 +176,17 @@ def test_log_ingest_restart_has_no_duplicates(spark, scratch):
     assert sorted(r.offset for r in got) == sorted(o for _, o, v, _ in rows[:3])
     assert {str(r.event_date) for r in got} == {"2024-01-01"}
     assert [r.value for r in spark.read.parquet(bad).collect()] == ["junk line"]
+
+
+def test_interrupted_merge_is_redone_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_EVERY", 1)
+    files = {"a.txt": ["red fox"], "b.txt": ["red"]}
+    lines = spark.createDataFrame(landing_rows(files), "file string, offset bigint, value string")
+    store = incremental.word_count_store(spark, os.path.join(scratch, "wc"))
+    # A merge that stopped after writing its counts but before recording its paths.
+    store.result.write(spark.createDataFrame([("red", 9, 9)], incremental.WORD_COUNTS), 0)
+    incremental.merge_word_counts(store, lines.filter(F.col("file") == "a.txt"))
+    incremental.merge_word_counts(store, lines)
+    incremental.merge_word_counts(store, lines)
+    got = {r.word: (r.n, r.files) for r in store.current().collect()}
+    assert got == {"red": (2, 2), "fox": (1, 1)}
