@@ -3,8 +3,10 @@
 Jobs that add whole files (word counts, price totals, value lists) keep
 append-only update logs of per-merge partial results plus the merged paths
 (:class:`FileMerges`), so a merge costs as much as its new files.  Jobs
-that replace earlier content (re-delivered files, landing dates, latest
-lines per key) keep a :class:`~linetally.sources.store.KeyedTable`: a merge
+that replace content per file or per date keep update logs of deliveries
+(:class:`Deliveries`): folding keeps each unit's latest delivery.  Jobs that
+keep the latest line per key, and the member join, keep a
+:class:`~linetally.sources.store.KeyedTable`: a merge
 reads the current snapshot, combines it with the new input using joins and
 grouped aggregates, and commits a complete new snapshot, so a crash
 mid-merge leaves the previous snapshot in place.
@@ -23,7 +25,7 @@ from linetally.operators.ordering import sorted_group_values
 from linetally.plans.weblog import utc_date
 from linetally.sources.sinks import save_result
 from linetally.sources.store import KeyedTable
-from linetally.sources.updates import UpdateLog, sums_per_key
+from linetally.sources.updates import UpdateLog, latest_per_key, sums_per_key
 from linetally.sources.tables import read_lines
 from linetally.sources.workspace import work_dir
 
@@ -156,31 +158,78 @@ def sorted_values_merge(spark: SparkSession, tables_dir: str, store_dir: str | N
     return store.current()
 
 
-# --------------------------------------------------- inverted index -----
+# ------------------------------------------------ replaced deliveries ---
 
-POSTINGS = {"postings": "word string, doc string, tf bigint"}
+class Deliveries:
+    """A result whose parts are replaced whole when their unit is delivered again.
+
+    A unit is a file path or a landing date.  Two update logs: the rows of
+    every delivery, tagged with their unit, and the units each delivery
+    covered (written last, as the commit record).  Folding keeps, per unit,
+    only the rows of its latest delivery, so a unit delivered again with
+    less or no content replaces the old rows; delivering the same content
+    again changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, unit: str, unit_type: str):
+        self.spark = spark
+        self.unit = unit
+        root = path.rstrip("/")
+        self.rows = UpdateLog(spark, f"{root}/rows", schema, self._keep_latest)
+        self.units = UpdateLog(spark, f"{root}/units", f"{unit} {unit_type}", latest_per_key([unit]))
+
+    def _keep_latest(self, rows: DataFrame) -> DataFrame:
+        latest = self.units.read().groupBy(self.unit).agg(F.max("batch").alias("batch"))
+        kept = rows.join(latest, [self.unit, "batch"], "left_semi")
+        return kept.select(*[c for c in rows.columns if c != "batch"])
+
+    def _next_batch(self) -> int:
+        try:
+            files = self.spark.read.parquet(self.units.path).inputFiles()
+        except AnalysisException:
+            return 0
+        done = [int(m.group(1)) for f in files if (m := _BATCH.search(f))]
+        return max(done) + 1 if done else 0
+
+    def deliver(self, rows: DataFrame, units: DataFrame) -> None:
+        """Replace the rows of every unit in ``units`` with ``rows``."""
+        batch = self._next_batch()
+        self.rows.write(rows, batch)
+        self.units.write(units.select(self.unit).distinct(), batch)
+
+    def current(self) -> DataFrame:
+        return self.rows.current()
+
+
+POSTINGS = "word string, doc string, tf bigint"
 
 
-def upsert_postings(table: KeyedTable, lines: DataFrame) -> None:
+def postings_store(spark: SparkSession, path: str) -> Deliveries:
+    return Deliveries(spark, path, POSTINGS, "doc", "string")
+
+
+def upsert_postings(store: Deliveries, lines: DataFrame) -> None:
     """Replace the postings of every path in ``lines`` with its new content."""
     batch = lines.select("file", "value")
-    tf = text.term_frequency(text.with_document(batch, full_path=True))
-    delivered = batch.select(F.col("file").alias("doc")).distinct()
-    kept = table.read().join(delivered, "doc", "left_anti")
-    table.commit({"postings": kept.unionByName(tf.select("word", "doc", "tf"))})
+    tf = text.term_frequency(text.with_document(batch, full_path=True)).select("word", "doc", "tf")
+    store.deliver(tf, batch.select(F.col("file").alias("doc")))
 
 
 def inverted_index_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    table = KeyedTable(spark, store_dir or work_dir(spark, "inverted_index_store"), POSTINGS)
+    store = postings_store(spark, store_dir or work_dir(spark, "inverted_index_store"))
     lines = read_lines(spark, tables_dir, "doc_lines")
-    upsert_postings(table, lines)
-    upsert_postings(table, lines)
-    return table.read()
+    upsert_postings(store, lines)
+    upsert_postings(store, lines)
+    return store.current()
 
 
 # ---------------------------------------------------- daily url hits ----
 
-DAILY_HITS = {"hits": "method string, url string, day date, hits bigint, last_landed timestamp", "days": "day date"}
+DAILY_HITS = "method string, url string, day date, hits bigint, last_landed timestamp"
+
+
+def daily_hits_store(spark: SparkSession, path: str) -> Deliveries:
+    return Deliveries(spark, path, DAILY_HITS, "day", "date")
 
 
 def daily_counts(log: DataFrame) -> DataFrame:
@@ -191,18 +240,14 @@ def daily_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def merge_url_hits_day(table: KeyedTable, counts: DataFrame, day) -> None:
+def merge_url_hits_day(store: Deliveries, counts: DataFrame, day) -> None:
     """Replace the stored counts of one landing date; a rerun of a date is a no-op.
 
     ``counts`` holds per-day counts (see :func:`daily_counts`), for this date
     or for many; only the rows of ``day`` are used.
     """
     fresh = counts.filter(F.col("day") == F.lit(day)).select("method", "url", "day", "hits", "last_landed")
-    kept = table.read().filter(F.col("day") != F.lit(day))
-    days = table.read("days").filter(F.col("day") != F.lit(day)).unionByName(
-        table.spark.createDataFrame([(day,)], "day date")
-    )
-    table.commit({"hits": kept.unionByName(fresh), "days": days})
+    store.deliver(fresh, store.spark.createDataFrame([(day,)], "day date"))
 
 
 def url_hits_daily_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -211,16 +256,16 @@ def url_hits_daily_merge(spark: SparkSession, tables_dir: str, store_dir: str |
     The log is scanned once into per-day counts (stored in the checkpoint
     folder); each date is then merged from those counts.
     """
-    table = KeyedTable(spark, store_dir or work_dir(spark, "url_hits_daily_store"), DAILY_HITS)
+    store = daily_hits_store(spark, store_dir or work_dir(spark, "url_hits_daily_store"))
     log = read_lines(spark, tables_dir, "access_log").select("value", "landed_at")
     counts = save_result(daily_counts(log))
     # The set of landing dates is small (one row per calendar day).
     days = [r.day for r in counts.select("day").distinct().orderBy("day").collect()]
     for day in days:
-        merge_url_hits_day(table, counts, day)
+        merge_url_hits_day(store, counts, day)
     if days:
-        merge_url_hits_day(table, counts, days[0])
-    return table.read().groupBy("method", "url").agg(
+        merge_url_hits_day(store, counts, days[0])
+    return store.current().groupBy("method", "url").agg(
         F.sum("hits").cast("bigint").alias("hits"), F.max("last_landed").alias("last_landed")
     )
 

@@ -190,3 +190,17 @@ def test_interrupted_merge_is_redone_once(spark, scratch, monkeypatch):
     incremental.merge_word_counts(store, lines)
     got = {r.word: (r.n, r.files) for r in store.current().collect()}
     assert got == {"red": (2, 2), "fox": (1, 1)}
+
+
+def test_redelivered_file_replaces_postings(spark, scratch):
+    schema = "file string, offset bigint, value string"
+    store = incremental.postings_store(spark, os.path.join(scratch, "idx"))
+    first = spark.createDataFrame(landing_rows({"a.txt": ["red fox"], "b.txt": ["blue"]}), schema)
+    again = spark.createDataFrame(landing_rows({"a.txt": ["red red"]}), schema)
+    empty = spark.createDataFrame(landing_rows({"b.txt": [None]}), schema)
+    incremental.upsert_postings(store, first)
+    incremental.upsert_postings(store, again)
+    incremental.upsert_postings(store, empty)
+    incremental.upsert_postings(store, again)
+    got = sorted(tuple(r) for r in store.current().collect())
+    assert got == [("red", "a.txt", 2)]
