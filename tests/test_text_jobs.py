@@ -92,3 +92,12 @@ def test_command_line(spark, scratch):
     out = os.path.join(scratch, "out")
     assert main(["word_count", src, out]) == 0
     assert read_text(spark, out) == ["a\t1", "b\t2"]
+
+
+def test_text_input_quarantine(spark, scratch):
+    src = _write(os.path.join(scratch, "in"), "scores.txt", ["ann 90", "bob abc", "", "cy"])
+    out = os.path.join(scratch, "avg")
+    files.score_average(spark, src, out)
+    bad = spark.read.parquet(out + "-quarantine").collect()
+    assert sorted((r.value, r.reason) for r in bad) == [("bob abc", "number"), ("cy", "fields")]
+    assert all(r.file.endswith("/in/scores.txt") and r.offset is None for r in bad)
