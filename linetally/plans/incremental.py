@@ -4,9 +4,9 @@ Jobs that add whole files (word counts, price totals, value lists) keep
 append-only update logs of per-merge partial results plus the merged paths
 (:class:`FileMerges`), so a merge costs as much as its new files.  Jobs
 that replace content per file or per date keep update logs of deliveries
-(:class:`Deliveries`): folding keeps each unit's latest delivery.  Jobs that
-keep the latest line per key, and the member join, keep a
-:class:`~linetally.sources.store.KeyedTable`: a merge
+(:class:`Deliveries`): folding keeps each unit's latest delivery.  The
+latest-line tables log their good lines and fold to the last line per key.
+The member join keeps a :class:`~linetally.sources.store.KeyedTable`: a merge
 reads the current snapshot, combines it with the new input using joins and
 grouped aggregates, and commits a complete new snapshot, so a crash
 mid-merge leaves the previous snapshot in place.
@@ -272,54 +272,76 @@ def url_hits_daily_merge(spark: SparkSession, tables_dir: str, store_dir: str |
 
 # ------------------------------------------------ latest-wins tables ----
 
-ADDRESS_BOOK = {"book": "address_no bigint, address_name string, versions bigint, file string, offset bigint"}
+def _latest_line(key: str, cols: list[str]):
+    """Fold: per key, ``cols`` of the line with the largest (file, offset),
+    and ``lines`` the number of logged lines of the key."""
 
+    def fold(rows: DataFrame) -> DataFrame:
+        last = dedup.latest_by_key(rows, key, ["file", "offset"], [*cols, "file", "offset"], "_n")
+        total = rows.groupBy(key).agg(F.sum("lines").cast("bigint").alias("lines"))
+        return last.join(total, key).select(key, *cols, "lines", "file", "offset")
 
-def upsert_addresses(table: KeyedTable, lines: DataFrame, quarantine_dir: str | None = None) -> None:
+    return fold
+
+
+ADDRESS_BOOK = "address_no bigint, address_name string, lines bigint, file string, offset bigint"
+
+
+def address_book_store(spark: SparkSession, path: str) -> UpdateLog:
+    return UpdateLog(spark, path, ADDRESS_BOOK, _latest_line("address_no", ["address_name"]))
+
+
+def _next_log_batch(log: UpdateLog) -> int:
+    try:
+        files = log.spark.read.parquet(log.path).inputFiles()
+    except AnalysisException:
+        return 0
+    done = [int(m.group(1)) for f in files if (m := _BATCH.search(f))]
+    return max(done) + 1 if done else 0
+
+
+def upsert_addresses(log: UpdateLog, lines: DataFrame, quarantine_dir: str | None = None) -> None:
+    """Append a batch of address lines; the last line of a number wins when read."""
     classified = records.classify_addressing(lines.select("file", "offset", "value"))
-    is_addr = F.col("kind") == "address"
     if quarantine_dir:
         bad = classified.filter((F.col("reason") != records.OK) & ~F.col("reason").isin(records.NULL, records.BLANK))
         bad = bad.unionByName(classified.filter(F.col("kind") == "member"))
         bad.select("file", "offset", "value", "reason").write.mode("append").parquet(quarantine_dir)
-    new = records.addresses(classified.filter(is_addr)).withColumn("versions", F.lit(1).cast("bigint"))
-    cur = table.read()
-    both = cur.unionByName(new.select(*cur.columns))
-    latest = dedup.latest_by_key(both, "address_no", ["file", "offset"], ["address_name", "file", "offset"], "n")
-    total = both.groupBy("address_no").agg(F.sum("versions").cast("bigint").alias("versions"))
-    table.commit({"book": latest.join(total, "address_no").select(*cur.columns)})
+    new = records.addresses(classified).withColumn("lines", F.lit(1).cast("bigint"))
+    log.write(new, _next_log_batch(log))
 
 
 def address_book_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Current name per address number: the last line by (file, offset) wins."""
     root = store_dir or work_dir(spark, "address_book")
-    table = KeyedTable(spark, root, ADDRESS_BOOK)
-    upsert_addresses(table, read_lines(spark, tables_dir, "address_lines"), root.rstrip("/") + "-quarantine")
-    return table.read().select("address_no", "address_name", "versions")
+    log = address_book_store(spark, root)
+    upsert_addresses(log, read_lines(spark, tables_dir, "address_lines"), root.rstrip("/") + "-quarantine")
+    return log.current().select("address_no", "address_name", F.col("lines").alias("versions"))
+
+
+WORKER_TABLE = "worker_no string, worker_name string, dept_no bigint, lines bigint, file string, offset bigint"
 
 
-WORKER_TABLE = {"workers": "worker_no string, worker_name string, dept_no bigint, lines bigint, file string, offset bigint"}
+def worker_table_store(spark: SparkSession, path: str) -> UpdateLog:
+    return UpdateLog(spark, path, WORKER_TABLE, _latest_line("worker_no", ["worker_name", "dept_no"]))
 
 
-def upsert_workers(table: KeyedTable, lines: DataFrame, quarantine_dir: str | None = None) -> None:
+def upsert_workers(log: UpdateLog, lines: DataFrame, quarantine_dir: str | None = None) -> None:
+    """Append a batch of worker lines; the last good line per worker wins when read."""
     staff = records.classify_staff(lines.select("file", "offset", "value"))
     if quarantine_dir:
         bad = staff.filter((F.col("kind") != "worker") & ~F.col("reason").isin(records.NULL, records.BLANK))
         bad.select("file", "offset", "value", "reason").write.mode("append").parquet(quarantine_dir)
     new = records.workers(staff).withColumn("lines", F.lit(1).cast("bigint"))
-    cur = table.read()
-    both = cur.unionByName(new.select(*cur.columns))
-    latest = dedup.latest_by_key(both, "worker_no", ["file", "offset"], ["worker_name", "dept_no", "file", "offset"], "n")
-    total = both.groupBy("worker_no").agg(F.sum("lines").cast("bigint").alias("lines"))
-    table.commit({"workers": latest.join(total, "worker_no").select(*cur.columns)})
+    log.write(new, _next_log_batch(log))
 
 
 def worker_table_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Worker table keyed by worker number: the last good line wins."""
     root = store_dir or work_dir(spark, "worker_table")
-    table = KeyedTable(spark, root, WORKER_TABLE)
-    upsert_workers(table, read_lines(spark, tables_dir, "worker_lines"), root.rstrip("/") + "-quarantine")
-    return table.read().select("worker_no", "worker_name", "dept_no", "lines")
+    log = worker_table_store(spark, root)
+    upsert_workers(log, read_lines(spark, tables_dir, "worker_lines"), root.rstrip("/") + "-quarantine")
+    return log.current().select("worker_no", "worker_name", "dept_no", "lines")
 
 
 # --------------------------------------- member-address join, any order --
