@@ -77,3 +77,19 @@ def test_word_count_estimates_never_low(spark, sf001):
     assert all(got[w] >= n for w, n in exact.items())
     close = sum(1 for w, n in exact.items() if got[w] <= n + 0.0005 * total)
     assert close >= 0.99 * len(exact)
+
+
+def test_bounds_hold_on_odd_tables(spark):
+    import os
+
+    from tests.conftest import data_dir
+
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        import pytest
+
+        pytest.skip("no odd tables")
+    test_distinct_clients_per_url(spark, folder)
+    test_heavy_urls(spark, folder)
+    test_word_count_estimates_never_low(spark, folder)
+    test_median_score_rank_error(spark, folder)
