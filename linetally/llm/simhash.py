@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from linetally.llm.frames import read_table, stored
-from linetally.operators.graph import connected_components
 
 TILE = 1024
 HASH_SEED = 42
@@ -117,7 +116,9 @@ def near_links(values: DataFrame, radius: int = 3, tile: int = TILE) -> DataFram
         for batch in batches:
             found = []
             for a, b in zip(batch["a"], batch["b"], strict=True):
-                i, j = np.nonzero(np.bitwise_count(a[:, None] ^ b[None, :]) <= radius)
+                # As signed numbers, numpy would count the bits of their absolute value.
+                apart = a.view(np.uint64)[:, None] ^ b.view(np.uint64)[None, :]
+                i, j = np.nonzero(np.bitwise_count(apart) <= radius)
                 apart = a[i] != b[j]
                 if apart.any():
                     found.append(_spanning(a[i[apart]], b[j[apart]]))
@@ -127,6 +128,28 @@ def near_links(values: DataFrame, radius: int = 3, tile: int = TILE) -> DataFram
     return met.select("a", "b").mapInPandas(compare, "child long, parent long")
 
 
+def component_labels(links: DataFrame) -> DataFrame:
+    """``(fingerprint, family)``: for each linked value the smallest one it reaches.
+
+    Each round merges every value into its smallest neighbour and keeps only
+    the links between values that are still apart, so both shrink quickly.
+    """
+    links = stored(links.distinct())
+    labels = None
+    while not links.isEmpty():
+        ends = links.union(links.select("parent", "child")).toDF("value", "next")
+        merged = stored(ends.groupBy("value").agg(F.least("value", F.min("next")).alias("target")))
+        if labels is None:
+            labels = merged.toDF("fingerprint", "family")
+        else:
+            moved = labels.join(merged, F.col("family") == F.col("value"), "left")
+            labels = stored(moved.select("fingerprint", F.coalesce("target", "family").alias("family")))
+        a, b = merged.toDF("child", "a"), merged.toDF("parent", "b")
+        links = links.join(a, "child").join(b, "parent").filter("a != b")
+        links = stored(links.select(F.least("a", "b").alias("child"), F.greatest("a", "b").alias("parent")).distinct())
+    return labels if labels is not None else links.toDF("fingerprint", "family")
+
+
 def near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, radius: int = 3
 ) -> DataFrame:
@@ -139,7 +162,7 @@ def near_copies(
     """
     marks = stored(fingerprints(docs, id_col, text_col, shingle))
     values = marks.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    families = connected_components(stored(near_links(values, radius))).select(F.col("name").alias("fingerprint"), "family")
+    families = component_labels(near_links(values, radius))
     placed = values.join(families, "fingerprint", "left").withColumn("family", F.coalesce("family", "fingerprint"))
     lowest = placed.groupBy("family").agg(F.min("first").alias("component_id"))
     return marks.join(placed.join(lowest, "family").select("fingerprint", "component_id"), "fingerprint").select(
