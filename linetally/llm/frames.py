@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linetally.sources.tables import table_path
 from linetally.sources.workspace import checkpoint_root
@@ -28,3 +29,15 @@ def spare_names(df: DataFrame, *names: str) -> list[str]:
         taken.add(name.lower())
         found.append(name)
     return found
+
+
+def bounded_sample(df: DataFrame, rows: int, id_col: str) -> DataFrame:
+    """Up to ``rows`` rows of ``df``, the same ones on every run.
+
+    Rows are taken in the order of a hash of their id.  Most are left out by
+    that hash before any sorting, so the work doesn't grow with the sample's source.
+    """
+    order = F.xxhash64(F.col(id_col))
+    share = 2 * rows / max(df.count(), 1)
+    likely = df.filter(F.pmod(order, F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))) if share < 1 else df
+    return likely.orderBy(order, id_col).limit(rows)
