@@ -7,7 +7,7 @@ the copy that stays, and each compares full texts, never digests alone:
 1. every task keeps the first copy among the rows it has read;
 2. the rows that are left meet by digest and salt, so one text that fills a
    third of the table is dealt to many tasks;
-3. the first copies of each salt, at most ``salts`` for a text, meet by digest.
+3. the first copies of each salt, at most ``SALTS`` for a text, meet by digest.
 
 Spark plans the first step itself: it limits each window group to its first
 row before the shuffle.
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from linetally.llm.frames import read_table, spare_names
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+SALTS = 32
 
 
 def normalised(text: Column) -> Column:
@@ -32,9 +33,20 @@ def text_digest(text: Column) -> Column:
     return F.sha2(normalised(text), 256)
 
 
-def first_copies(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int = 32, digest=text_digest
-) -> DataFrame:
+def _first_rows(rows: DataFrame, first: Column, key: str, salt: str, content: str) -> DataFrame:
+    """The first row of each content, reduced by key and salt, and then by key."""
+    (rank,) = spare_names(rows, "rank")
+    for group in ([key, salt, content], [key, content]):
+        rows = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(first)))
+        rows = rows.filter(F.col(rank) == 1).drop(rank)
+    return rows
+
+
+def _salt(id_col: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(id_col)), F.lit(SALTS))
+
+
+def first_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", digest=text_digest) -> DataFrame:
     """The rows of ``docs`` that stay: of equal texts, the one with the smallest id.
 
     All columns are returned as they came.  Exactly one row of each text stays,
@@ -42,18 +54,10 @@ def first_copies(
     no copy has one.  An empty table gives an empty result.  ``digest`` only
     deals the rows out, so texts whose digests collide are still told apart.
     """
-    content, key, salt, rank = spare_names(docs, "content", "key", "salt", "rank")
-    rows = docs.withColumns(
-        {
-            content: normalised(F.col(text_col)),
-            key: digest(F.col(text_col)),
-            salt: F.pmod(F.xxhash64(F.col(id_col)), F.lit(salts)),
-        }
-    )
-    first = F.col(id_col).asc_nulls_last()
-    for group in ([key, salt, content], [key, content]):
-        rows = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(first)))
-        rows = rows.filter(F.col(rank) == 1).drop(rank)
+    content, key, salt = spare_names(docs, "content", "key", "salt")
+    text = F.col(text_col)
+    rows = docs.withColumns({content: normalised(text), key: digest(text), salt: _salt(id_col)})
+    rows = _first_rows(rows, F.col(id_col).asc_nulls_last(), key, salt, content)
     return rows.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
@@ -66,9 +70,14 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     because the full texts behind each digest have been compared: two
     different texts with one digest stop the job with an error.
     """
-    narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    keys = narrow.select("id", digest(F.col("text")).alias("text_sha256"))
-    kept = first_copies(narrow, "id", "text", digest=digest).select("id", digest(F.col("text")).alias("text_sha256"))
+    keys = docs.select(F.col(id_col).alias("id"), digest(F.col(text_col)).alias("text_sha256"))
+    rows = docs.select(
+        F.col(id_col).alias("id"),
+        digest(F.col(text_col)).alias("text_sha256"),
+        normalised(F.col(text_col)).alias("content"),
+        _salt(id_col).alias("salt"),
+    )
+    kept = _first_rows(rows, F.col("id").asc_nulls_last(), "text_sha256", "salt", "content")
     kept = kept.groupBy("text_sha256").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("texts"))
     sizes = keys.groupBy("text_sha256").agg(F.count(F.lit(1)).alias("group_size"))
     collision = F.raise_error(F.concat(F.lit("different texts share the digest "), F.col("text_sha256")))
