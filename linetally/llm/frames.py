@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linetally.sources.tables import table_path
-from linetally.sources.workspace import checkpoint_root
+from linetally.sources.workspace import checkpoint_root, work_dir
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -19,6 +19,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new shared folder and read from there.
+
+    Unlike a checkpoint, this also resets Spark's size estimates.  In loops of
+    joins those would multiply from round to round.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spare_names(df: DataFrame, *names: str) -> list[str]:
     """Column names like ``names`` that ``df`` doesn't have yet, whatever its case."""
     taken = {c.lower() for c in df.columns}

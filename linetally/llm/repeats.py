@@ -28,8 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from linetally.llm.frames import read_table
-from linetally.sources.workspace import work_dir
+from linetally.llm.frames import read_table, saved
 
 LENGTH = 400
 GRAM = 64
@@ -188,7 +187,6 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``id``, ``text`` and the two halves ``a``, ``b`` of a digest of both.
     """
-    spark = docs.sparkSession
     columns = "a long, b long, start long, size int, before int, key long, span long"
 
     def list_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,17 +194,18 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
             rows = [(a, b, *r) for a, b, t in zip(batch["a"], batch["b"], batch["text"], strict=True) for r in runs((t or "").encode())]
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in columns.split(", ")])
 
-    path = work_dir(spark, "passage-runs")
-    docs.select("a", "b", "text").mapInPandas(list_runs, columns).write.parquet(path)
-    found = spark.read.parquet(path).withColumn("rank", F.xxhash64("a", "b", "start"))
+    found = saved(docs.select("a", "b", "text").mapInPandas(list_runs, columns), "passage-runs")
+    found = found.withColumn("rank", F.xxhash64("a", "b", "start"))
 
     spans = found.groupBy("key", "span").agg(F.count(F.lit(1)).alias("times"), F.min("rank").alias("first"))
     classes = spans.groupBy("key").agg(F.count(F.lit(1)).alias("spans"), F.sum("times").alias("runs")).filter("runs > 1")
-    marked = found.join(spans.join(classes, "key"), ["key", "span"])
+    # A run that has no equal is the first of its kind, so all that repeat or may do so are here.
+    marked = found.join(spans.join(classes, "key"), ["key", "span"]).withColumn("stands", F.col("rank") == F.col("first"))
+    marked = saved(marked.filter("times > 1 or stands").drop("span", "rank", "first", "runs"), "passage-candidates")
     whole = marked.filter("times > 1").select("a", "b", F.col("start").alias("low"), (F.col("start") + F.col("size")).alias("high"))
 
     # Of equal runs, one stands for all when the others of its class look for partners.
-    open_runs = marked.filter("spans > 1 and rank = first")
+    open_runs = marked.filter("spans > 1 and stands")
     fields = ["start", "size", "before", "key", "times", "spans"]
     lists = open_runs.groupBy("a", "b").agg(F.collect_list(F.struct(*fields)).alias("runs"))
 
