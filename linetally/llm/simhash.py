@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from linetally.llm.frames import read_table, stored
+from linetally.llm.frames import read_table, saved, stored
 
 TILE = 1024
 HASH_SEED = 42
@@ -129,24 +129,28 @@ def near_links(values: DataFrame, radius: int = 3, tile: int = TILE) -> DataFram
 
 
 def component_labels(links: DataFrame) -> DataFrame:
-    """``(fingerprint, family)``: for each linked value the smallest one it reaches.
+    """``(fingerprint, family)``: one value of its component for each linked value.
 
-    Each round merges every value into its smallest neighbour and keeps only
-    the links between values that are still apart, so both shrink quickly.
+    Each round puts the values in a new random order, merges each into the
+    first of its neighbours and itself, and keeps the links between values that
+    are still apart.  About half of the values go in a round, in chains too.
     """
-    links = stored(links.distinct())
-    labels = None
+    links, labels, turn = saved(links.distinct(), "near-links"), None, 0
     while not links.isEmpty():
+        turn += 1
         ends = links.union(links.select("parent", "child")).toDF("value", "next")
-        merged = stored(ends.groupBy("value").agg(F.least("value", F.min("next")).alias("target")))
+        place = F.xxhash64(F.lit(turn), F.col("next"))
+        ahead = ends.groupBy("value").agg(F.min(place).alias("place"), F.min_by("next", place).alias("next"))
+        stays = F.xxhash64(F.lit(turn), F.col("value")) <= F.col("place")
+        merged = saved(ahead.select("value", F.when(stays, F.col("value")).otherwise(F.col("next")).alias("target")), "near-merges")
         if labels is None:
             labels = merged.toDF("fingerprint", "family")
         else:
             moved = labels.join(merged, F.col("family") == F.col("value"), "left")
-            labels = stored(moved.select("fingerprint", F.coalesce("target", "family").alias("family")))
+            labels = saved(moved.select("fingerprint", F.coalesce("target", "family").alias("family")), "near-labels")
         a, b = merged.toDF("child", "a"), merged.toDF("parent", "b")
         links = links.join(a, "child").join(b, "parent").filter("a != b")
-        links = stored(links.select(F.least("a", "b").alias("child"), F.greatest("a", "b").alias("parent")).distinct())
+        links = saved(links.select(F.least("a", "b").alias("child"), F.greatest("a", "b").alias("parent")).distinct(), "near-links")
     return labels if labels is not None else links.toDF("fingerprint", "family")
 
 
