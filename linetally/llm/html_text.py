@@ -61,6 +61,13 @@ BLOCKS = pd.DataFrame(
         (5, 1.00, 80, 0.0, 70, 0.00, 1, 0, 1),
         (40, 0.10, 1, 0.0, 12, 0.00, 1, 0, 1),
         (70, 0.00, 0, 0.0, 0, 0.00, 1, 0, 1),
+        (1, 0.00, 9, 0.0, 1, 0.00, 1, 0, 1),
+        (1, 0.00, 2, 0.0, 6, 1.00, 1, 0, 1),
+        (3, 0.00, 40, 0.0, 2, 0.00, 1, 0, 1),
+        (2, 1.00, 1, 1.0, 1, 1.00, 1, 0, 1),
+        (9, 0.00, 1, 1.0, 2, 0.00, 1, 0, 1),
+        (1, 0.00, 0, 0.0, 0, 0.00, 1, 0, 1),
+        (6, 0.00, 6, 0.2, 1, 0.00, 1, 0, 1),
         (80, 0.00, 7, 0.0, 66, 0.00, 0, 0, 1),
         (66, 0.05, 80, 0.0, 30, 0.00, 0, 0, 1),
         (30, 0.00, 66, 0.0, 90, 0.00, 0, 0, 1),
@@ -78,6 +85,10 @@ BLOCKS = pd.DataFrame(
         (18, 0.90, 4, 1.0, 22, 0.80, 0, 0, 0),
         (3, 0.00, 2, 1.0, 2, 1.00, 0, 0, 0),
         (5, 0.00, 2, 1.0, 0, 0.00, 0, 0, 0),
+        (1, 1.00, 0, 0.0, 1, 1.00, 0, 0, 0),
+        (1, 1.00, 1, 1.0, 2, 1.00, 0, 0, 0),
+        (2, 1.00, 1, 1.0, 57, 0.00, 0, 0, 0),
+        (60, 0.00, 57, 0.0, 60, 0.00, 1, 1, 0),
     ],
     columns="words links words_before links_before words_after links_after in_article in_surrounding main".split(),
 )
