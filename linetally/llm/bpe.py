@@ -32,8 +32,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p
 SPACES = regex.compile(r"\p{White_Space}+")
 SUFFIX = "</w>"
 NO_RANK = np.iinfo(np.int64).max
-SLICE_CHARS = 1_000_000
-KNOWN_WORDS = 150_000
+SLICE_CHARS = 500_000
+KNOWN_WORDS = 50_000
 
 
 def byte_characters() -> list[str]:
