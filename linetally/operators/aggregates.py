@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linetally.sources.sinks import save_result
+
 
 def range_filter(df: DataFrame, col: str, gt=None, lt=None) -> DataFrame:
     """Rows with ``gt < col < lt`` (both bounds exclusive; None means open)."""
@@ -71,71 +73,33 @@ def max_min_per_group(df: DataFrame, keys: Sequence[str], value: str) -> DataFra
     )
 
 
-def exact_median(df: DataFrame, key: str, value: str, gather_cap: int = 100_000, buckets: int = 1024) -> DataFrame:
+def exact_median(df: DataFrame, key: str, value: str) -> DataFrame:
     """Exact ``(key, n, lo, hi, median)`` per key without holding a key's values.
 
-    Each key starts with the bracket [lo, hi] around its middle ranks.  While
-    a bracket holds more than ``gather_cap`` values, one round histograms the
-    values inside it into ``buckets`` ranges (a grouped count with partial
-    aggregation, so a key with a third of all rows is spread over every
-    task) and narrows the bracket to the one or two buckets holding the
-    middle ranks.  Then only the values inside each bracket are gathered,
-    sorted and indexed.  Ranks are exact throughout.
+    Values are counted per key and dealt out by ranges of (key, value), so a hot
+    key is spread over many parts.  Adding up the parts' counts shows in which
+    of them the middle ranks lie, and only those are ranked value by value.
     """
-    v = F.col(value)
-    base = df.filter(v.isNotNull() & F.col(key).isNotNull()).select(key, value)
-    stats = base.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi"))
-    state = stats.select(
-        key, "n", "lo", "hi", F.col("lo").alias("a"), F.col("hi").alias("b"),
-        F.lit(0).cast("bigint").alias("below"), F.col("n").alias("inside"),
-    )
-    r1 = ((F.col("n") + 1) / 2).cast("bigint")  # 1-based rank of the lower middle
-    r2 = (F.col("n") / 2).cast("bigint") + 1    # 1-based rank of the upper middle
-    state = _persist_small(state)
-    while True:
-        wide = (F.col("inside") > gather_cap) & (F.col("a") < F.col("b"))
-        todo = state.filter(wide)
-        if todo.isEmpty():
-            break
-        state = _persist_small(state.filter(~wide).unionByName(_narrow(base, todo, key, value, buckets, r1, r2)))
-    # Brackets that hold one distinct value need no gathering.
-    single = state.filter(F.col("a") == F.col("b")).select(key, "n", "lo", "hi", F.col("a").cast("double").alias("median"))
-    rest = state.filter(F.col("a") < F.col("b"))
-    inside = base.join(rest.select(key, "a", "b"), key).filter((v >= F.col("a")) & (v <= F.col("b")))
-    gathered = inside.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias("vals"))
-    pick = lambda r: F.get(F.col("vals"), (r - F.col("below") - 1).cast("int")).cast("double")
-    picked = rest.join(gathered, key).select(key, "n", "lo", "hi", ((pick(r1) + pick(r2)) / 2).alias("median"))
-    return single.unionByName(picked)
-
-
-def _persist_small(df: DataFrame) -> DataFrame:
-    """Store a per-key state table in the checkpoint folder (one row per key)."""
-    from linetally.sources.workspace import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def _narrow(base: DataFrame, todo: DataFrame, key: str, value: str, buckets: int, r1, r2) -> DataFrame:
-    """One histogram round: the new, smaller bracket of every key in ``todo``."""
-    from pyspark.sql import Window
-
-    v = F.col(value)
-    span = F.col("b").cast("double") - F.col("a").cast("double") + 1.0
-    bucket = F.least(F.lit(buckets - 1), F.floor((v.cast("double") - F.col("a").cast("double")) / span * buckets))
-    joined = base.join(todo.select(key, "a", "b"), key).filter((v >= F.col("a")) & (v <= F.col("b")))
-    hist = joined.groupBy(key, bucket.alias("bucket")).agg(
-        F.count(F.lit(1)).alias("c"), F.min(value).alias("mn"), F.max(value).alias("mx")
-    )
-    w = Window.partitionBy(key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0)))
-    h = hist.join(todo.select(key, "n", "below"), key)
-    t1, t2 = r1 - F.col("below"), r2 - F.col("below")
-    holds = lambda t: (F.col("before") < t) & (t <= F.col("before") + F.col("c"))
-    chosen = h.filter(holds(t1) | holds(t2)).groupBy(key).agg(
-        F.min("mn").alias("a"), F.max("mx").alias("b"), F.min("before").alias("skip"), F.sum("c").alias("inside")
-    )
-    return todo.drop("a", "b", "inside").join(chosen, key).select(
-        key, "n", "lo", "hi", "a", "b", (F.col("below") + F.col("skip")).cast("bigint").alias("below"),
-        F.col("inside").cast("bigint").alias("inside"),
+    rows = df.filter(F.col(value).isNotNull() & F.col(key).isNotNull()).select(F.col(key).alias("k"), F.col(value).alias("v"))
+    counts = rows.groupBy("k", "v").agg(F.count(F.lit(1)).alias("c"))
+    # The parts are stored with their number, so that a lost task can't change them.
+    dealt = save_result(counts.repartitionByRange("k", "v").withColumn("part", F.spark_partition_id()))
+    whole = Window.partitionBy("k")
+    earlier = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = dealt.groupBy("k", "part").agg(F.sum("c").alias("held"), F.min("v").alias("low"), F.max("v").alias("high"))
+    parts = parts.select(
+        "k", "part", "held",
+        F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"),
+        F.sum("held").over(whole).alias("n"),
+        F.min("low").over(whole).alias("lo"),
+        F.max("high").over(whole).alias("hi"),
     )
+    first, second = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    middle = parts.filter((F.col("before") < second) & (F.col("before") + F.col("held") >= first))
+    running = Window.partitionBy("k", "part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = dealt.join(middle, ["k", "part"]).withColumn("upto", F.col("before") + F.sum("c").over(running))
+
+    def at(rank):
+        return F.max(F.when((F.col("upto") - F.col("c") < rank) & (rank <= F.col("upto")), F.col("v").cast("double")))
+
+    return ranked.groupBy("k", "n", "lo", "hi").agg(((at(first) + at(second)) / 2).alias("median")).withColumnRenamed("k", key)

@@ -4,28 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def file_fingerprints(lines: DataFrame, file: str = "file", offset: str = "offset", value: str = "value") -> DataFrame:
     """``(file, lines, h1, h2)``: an order-aware fingerprint of each file's content.
 
-    A line's byte offset is fixed by the lines before it, so two files hold
-    the same sequence of values exactly when they hold the same set of
-    ``(offset, value)`` pairs.  Each pair is hashed with two seeds (null kept
-    distinct from every string) and the hashes are summed per file: a plain
-    grouped sum with partial aggregation, even for a file with a third of
-    all lines.
+    Each line is hashed with its position in the file, with two seeds and null
+    distinct from every string, and the hashes are summed per file.  Positions
+    are numbered over hashes of the lines, so no text is shuffled.
     """
-    tag = F.when(F.col(value).isNull(), F.lit(0)).otherwise(F.lit(1))
-    h1 = F.xxhash64(F.lit(17), F.col(offset), tag, F.col(value))
-    h2 = F.xxhash64(F.lit(91), F.col(value), tag, F.col(offset))
+    tag = F.col(value).isNull()
+    hashed = lines.select(F.col(file), F.col(offset).alias("_at"), F.xxhash64(F.lit(17), tag, value).alias("_a"), F.xxhash64(F.lit(91), value, tag).alias("_b"))
+    placed = hashed.withColumn("_line", F.row_number().over(Window.partitionBy(file).orderBy("_at")))
     # Hashes are summed as exact decimals, so the sums never overflow.
-    return lines.groupBy(file).agg(
+    return placed.groupBy(file).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(h1.cast("decimal(20,0)")).alias("h1"),
-        F.sum(h2.cast("decimal(20,0)")).alias("h2"),
+        F.sum(F.xxhash64("_line", "_a").cast("decimal(20,0)")).alias("h1"),
+        F.sum(F.xxhash64("_b", "_line").cast("decimal(20,0)")).alias("h2"),
     )
 
 
@@ -42,12 +39,10 @@ def duplicate_files(lines: DataFrame, file: str = "file", offset: str = "offset"
     return fp.join(groups, ["lines", "h1", "h2"]).select(F.col(file).alias("file"), "group_file")
 
 
-def drop_copied_files(lines: DataFrame, file: str = "file", offset: str = "offset", value: str = "value") -> DataFrame:
-    """Lines of all files except the later copies of a repeated file."""
-    dups = duplicate_files(lines, file, offset, value).filter(F.col("file") != F.col("group_file")).select(
-        F.col("file").alias("_dup")
-    )
-    return lines.join(dups, lines[file] == dups["_dup"], "left_anti")
+def drop_copied_files(lines: DataFrame, rows: DataFrame | None = None, file: str = "file", offset: str = "offset", value: str = "value") -> DataFrame:
+    """``rows`` (or the lines) of all files except the later copies of a repeated file."""
+    copies = duplicate_files(lines, file, offset, value).filter(F.col("file") != F.col("group_file"))
+    return (lines if rows is None else rows).join(copies.select(F.col("file").alias(file)), file, "left_anti")
 
 
 def first_occurrences(df: DataFrame, key: str, order: Sequence[str], copies: str = "copies") -> DataFrame:

@@ -61,7 +61,7 @@ def parse_access_log(df: DataFrame, line: str = "value") -> DataFrame:
     )
     g = lambda i: F.get(F.col("_g"), i - 1)
     dash_null = lambda c: F.when(c != "-", c)
-    quoted = lambda c: F.when((c != "") & (c != '"-"'), F.regexp_extract(c, r'^"(.*)"\z', 1))
+    quoted = lambda c: F.when((c != "") & (c != '"-"'), F.regexp_extract(c, r'(?s)^"(.*)"\z', 1))
     d = c.select(
         *df.columns,
         g(1).alias("client"),

@@ -54,13 +54,16 @@ def competition_top(df: DataFrame, order: str, n: int, rank: str = "rnk") -> Dat
     """Rows whose competition rank by ``order`` descending is at most ``n``.
 
     The n-th largest value is found first with a bounded take-ordered step;
-    every row at or above it is kept (ties at the cut included) and only
-    those rows are ranked.
+    every row at or above it is kept (ties at the cut included).  Only the at
+    most ``n`` distinct values among them are ranked, however many rows tie.
     """
     cut = df.select(F.col(order).alias("_o")).orderBy(F.col("_o").desc()).limit(n).agg(F.min("_o").alias("_cut"))
     # The cut is a single row, so broadcasting it is bounded by construction.
     kept = df.join(F.broadcast(cut), F.col(order) >= F.col("_cut")).drop("_cut")
-    return kept.withColumn(rank, F.rank().over(Window.orderBy(F.col(order).desc())).cast("bigint"))
+    better = Window.orderBy(F.col("_value").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    values = kept.groupBy(F.col(order).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    ranks = values.select("_value", (F.coalesce(F.sum("_rows").over(better), F.lit(0)) + 1).cast("bigint").alias(rank))
+    return kept.join(F.broadcast(ranks), F.col(order) == F.col("_value")).drop("_value")
 
 
 def top_n_per_key(

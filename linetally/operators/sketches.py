@@ -2,9 +2,8 @@
 
 * Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), merged by
   Spark's partial aggregation; a sketch has a fixed size whatever the input.
-* Quantiles use Spark's Greenwald-Khanna based ``percentile_approx``.
-* Heavy hitters use mergeable Misra-Gries summaries: each task keeps at most
-  ``k`` counters, so the shuffle carries at most ``k`` rows per task.
+* Quantiles of integers use KLL sketches, medians per key ``percentile_approx``.
+* Heavy hitters use ``approx_top_k``, which tracks a fixed number of groups.
 * Per-token counts use a count-min sketch of ``depth x width`` cells built as
   a grouped count over cell coordinates; the sketch table has a fixed size.
 """
@@ -12,9 +11,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,14 +34,16 @@ def approx_distinct_by(df: DataFrame, keys: Sequence[str], col: str, out: str, l
     )
 
 
-def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float], accuracy: int = 10000) -> DataFrame:
-    """``(p, v)`` per probability; rank error at most n/accuracy; no rows if empty."""
-    q = df.agg(
-        F.percentile_approx(col, F.array(*[F.lit(float(p)) for p in probs]), accuracy).alias("q"),
-        F.count(col).alias("n"),
-    ).filter(F.col("n") > 0)
-    arr = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("q").alias("v"))
-    return q.select(F.inline(arr)).select(F.col("p").cast("double"), F.col("v"))
+def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float], k: int = 16_000) -> DataFrame:
+    """``(p, v)`` per probability for 64-bit integers; no rows if empty.
+
+    Each ``v`` is a value of ``col``, found with a KLL sketch.  At this ``k``
+    its rank is off by less than 0.0005 of all rows.
+    """
+    sketch = df.agg(F.kll_sketch_agg_bigint(col, k).alias("sketch"), F.count(col).alias("n")).filter(F.col("n") > 0)
+    ranks = F.array(*[F.lit(float(p)) for p in probs])
+    values = F.kll_sketch_get_quantile_bigint("sketch", ranks)
+    return sketch.select(F.inline(F.arrays_zip(ranks.alias("p"), values.alias("v"))))
 
 
 def approx_median_by(df: DataFrame, key: str, col: str, accuracy: int = 1000) -> DataFrame:
@@ -52,54 +52,19 @@ def approx_median_by(df: DataFrame, key: str, col: str, accuracy: int = 1000) ->
     )
 
 
-def _misra_gries(key_cols: list[str], k: int):
-    """Per-task Misra-Gries summary; also emits the task's row count."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: pd.Series | None = None
-        seen = 0
-        for pdf in batches:
-            seen += len(pdf)
-            counts = pdf.groupby(key_cols, dropna=False, sort=False).size()
-            counters = counts if counters is None else counters.add(counts, fill_value=0)
-            if len(counters) > k:
-                # Subtract the (k+1)-th largest count from every counter and
-                # drop those left at zero or below: the Misra-Gries reduction.
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        if counters is not None and len(counters):
-            out = counters.reset_index()
-            out.columns = [*key_cols, "count"]
-            out["count"] = out["count"].astype("int64")
-            out["is_total"] = False
-            yield out
-        yield pd.DataFrame({**{c: [None] for c in key_cols}, "count": [seen], "is_total": [True]})
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, keys: Sequence[str], share: float, error: float = 0.0005) -> DataFrame:
-    """Key groups holding at least ``share`` of all rows, with estimated counts.
-
-    Each task summarizes its rows with at most k = ceil(1/error) counters and
-    reports its row count; summaries are summed per key.  Every estimate is
-    at most the true count and at least the true count minus error*N, so
-    reporting estimates of at least (share - error)*N returns every group at
-    or above ``share`` and none below ``share - 2*error``.
+def heavy_hitters(df: DataFrame, keys: Sequence[str], share: float, tracked: int = 20_000) -> DataFrame:
+    """String key groups holding at least ``share`` of all rows, with estimated counts.
+
+    ``approx_top_k`` tracks ``tracked`` groups, whatever the input's size.  Its
+    estimates are then off by a small part of ``share``, so all groups of at
+    least ``share`` are returned, and none below half of it.
     """
-    key_cols = list(keys)
-    k = int(math.ceil(1.0 / error))
-    schema = ", ".join(f"{c} string" for c in key_cols) + ", count bigint, is_total boolean"
-    summaries = df.select(*key_cols).mapInPandas(_misra_gries(key_cols, k), schema)
-    summed = summaries.groupBy("is_total", *key_cols).agg(F.sum("count").alias("est"))
-    total = summed.filter(F.col("is_total")).agg(F.sum("est").alias("N"))
-    # ``total`` is one row, so broadcasting it is bounded by construction.
-    return (
-        summed.filter(~F.col("is_total"))
-        .join(F.broadcast(total), F.col("est") >= (F.lit(share) - F.lit(error)) * F.col("N"))
-        .select(*key_cols, F.col("est").cast("bigint").alias("est_hits"))
-    )
+    joined = F.to_json(F.struct(*keys))
+    # No more than 2 / share groups can hold half of ``share`` each.
+    found = df.agg(F.call_function("approx_top_k", joined, F.lit(math.ceil(2 / share)), F.lit(tracked)).alias("top"), F.count(F.lit(1)).alias("n"))
+    rows = found.select("n", F.inline("top")).filter(F.col("count") >= 0.75 * share * F.col("n"))
+    parts = F.from_json("item", ", ".join(f"{k} string" for k in keys))
+    return rows.select(parts.alias("item"), F.col("count").alias("est_hits")).select("item.*", "est_hits")
 
 
 def count_min_counts(items: DataFrame, col: str, eps: float = 0.0005, delta: float = 0.01) -> DataFrame:

@@ -201,10 +201,9 @@ WHERE word IN ('tho', 'fi') GROUP BY doc HAVING count(*) = 2
 
 DUPLICATE_FILES_SQL = r"""
 WITH c AS (
-  SELECT file, string_agg(CASE WHEN value IS NULL THEN 'N' ELSE 'S' || value END, chr(10) ORDER BY "offset") AS body,
-         list("offset" ORDER BY "offset") AS offs
+  SELECT file, string_agg(CASE WHEN value IS NULL THEN 'N' ELSE 'S' || value END, chr(10) ORDER BY "offset") AS body
   FROM doc_lines GROUP BY file),
-g AS (SELECT file, min(file) OVER (PARTITION BY body, offs) AS group_file,
-             count(*) OVER (PARTITION BY body, offs) AS k FROM c)
+g AS (SELECT file, min(file) OVER (PARTITION BY body) AS group_file,
+             count(*) OVER (PARTITION BY body) AS k FROM c)
 SELECT file, group_file FROM g WHERE k > 1
 """

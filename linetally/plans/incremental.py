@@ -24,7 +24,7 @@ from linetally.operators import dedup, joins, logs, records, text
 from linetally.operators.ordering import sorted_group_values
 from linetally.plans.weblog import utc_date
 from linetally.sources.sinks import save_result
-from linetally.sources.store import KeyedTable
+from linetally.sources.store import KeyedTable, is_missing
 from linetally.sources.updates import UpdateLog, latest_per_key, sums_per_key
 from linetally.sources.tables import read_lines
 from linetally.sources.workspace import work_dir
@@ -52,7 +52,9 @@ class FileMerges:
     def _next_batch(self) -> int:
         try:
             files = self.spark.read.parquet(self.paths.path).inputFiles()
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return 0
         done = [int(m.group(1)) for f in files if (m := _BATCH.search(f))]
         return max(done) + 1 if done else 0
@@ -186,7 +188,9 @@ class Deliveries:
     def _next_batch(self) -> int:
         try:
             files = self.spark.read.parquet(self.units.path).inputFiles()
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return 0
         done = [int(m.group(1)) for f in files if (m := _BATCH.search(f))]
         return max(done) + 1 if done else 0
@@ -260,7 +264,7 @@ def url_hits_daily_merge(spark: SparkSession, tables_dir: str, store_dir: str |
     log = read_lines(spark, tables_dir, "access_log").select("value", "landed_at")
     counts = save_result(daily_counts(log))
     # The set of landing dates is small (one row per calendar day).
-    days = [r.day for r in counts.select("day").distinct().orderBy("day").collect()]
+    days = [r.day for r in log.select(utc_date("landed_at").alias("day")).distinct().orderBy("day").collect()]
     for day in days:
         merge_url_hits_day(store, counts, day)
     if days:
@@ -294,7 +298,9 @@ def address_book_store(spark: SparkSession, path: str) -> UpdateLog:
 def _next_log_batch(log: UpdateLog) -> int:
     try:
         files = log.spark.read.parquet(log.path).inputFiles()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return 0
     done = [int(m.group(1)) for f in files if (m := _BATCH.search(f))]
     return max(done) + 1 if done else 0
@@ -353,14 +359,19 @@ MEMBER_JOIN = {
 }
 
 
-def merge_member_lines(table: KeyedTable, lines: DataFrame) -> None:
+def merge_member_lines(table: KeyedTable, lines: DataFrame, batch: int | None = None) -> None:
     """Add a batch of address and/or member lines in any order.
 
+    A ``batch`` number at or below the last merged one is skipped, so a batch
+    can be offered again after a failure.
+
     Joined rows are recomputed only for the address numbers the batch
     touches: their members are joined with all their address lines, the
     rest of the stored join is kept as it is.  A member that arrived before
     its address thus gets the name when the address comes.
     """
+    if batch is not None and batch <= table.last_batch():
+        return
     routed = records.classify_addressing(lines.select("file", "offset", "value"))
     new_m = records.members(routed).select("member_no", "member_name", "address_no")
     new_a = records.addresses(routed).select("address_no", "address_name")
@@ -373,14 +384,14 @@ def merge_member_lines(table: KeyedTable, lines: DataFrame) -> None:
         "joined": kept.unionByName(redo.select("member_no", "member_name", "address_no", "address_name")),
         "members": all_m,
         "addresses": all_a,
-    })
+    }, batch)
 
 
 def member_address_join_incremental(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Member lines first, address lines later: names are filled when they come."""
     table = KeyedTable(spark, store_dir or work_dir(spark, "member_join_store"), MEMBER_JOIN)
-    merge_member_lines(table, read_lines(spark, tables_dir, "member_lines"))
-    merge_member_lines(table, read_lines(spark, tables_dir, "address_lines"))
+    merge_member_lines(table, read_lines(spark, tables_dir, "member_lines"), 0)
+    merge_member_lines(table, read_lines(spark, tables_dir, "address_lines"), 1)
     return table.read("joined").select("member_no", "member_name", "address_name")
 
 

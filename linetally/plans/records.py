@@ -205,7 +205,7 @@ def clustered_pairs_write(
     out = out_dir or work_dir(spark, "clustered_pairs")
     good = records.good(pairs(spark, tables_dir, VALUE)).select("k", "v")
     clustered_sink(good, out, ["k"], ["v"], num_files)
-    back = spark.read.text(out)
+    back = spark.read.text(out, lineSep="\n")
     parts = F.split(F.col("value"), "\t", 2)
     return back.select(F.get(parts, 0).alias("k"), F.get(parts, 1).cast("bigint").alias("v"))
 

@@ -96,9 +96,13 @@ def route_staff_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def department_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return worker_department_join(spark, tables_dir).groupBy("dept_no").agg(
-        F.count(F.lit(1)).alias("workers"), F.count_distinct("dept_name").alias("names")
+    """Joined workers per department, from counts of both sides, so that no hot department is joined row by row."""
+    staff = staff_lines(spark, tables_dir, VALUE)
+    workers = records.workers(staff).groupBy("dept_no").agg(F.count(F.lit(1)).alias("workers"))
+    departments = records.departments(staff).groupBy("dept_no").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("dept_name").alias("names")
     )
+    return workers.join(departments, "dept_no").select("dept_no", (F.col("workers") * F.col("lines")).alias("workers"), "names")
 
 
 def members_per_address(spark: SparkSession, tables_dir: str) -> DataFrame:

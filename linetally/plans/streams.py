@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linetally.plans import corpus as _corpus
 from linetally.plans import records as _records
 from linetally.plans import weblog as _weblog
-from linetally.sources.tables import ACCESS_SCHEMA, LINE_SCHEMA
+from linetally.sources.tables import ACCESS_SCHEMA, LINE_SCHEMA, table_path
 from linetally.sources.workspace import work_dir
 from linetally.streaming import jobs
 
@@ -21,7 +21,13 @@ from linetally.streaming import jobs
 def _source(
     spark: SparkSession, tables_dir: str, table: str, schema: str = LINE_SCHEMA, files_per_batch: int | None = None
 ) -> DataFrame:
-    return jobs.line_stream(spark, tables_dir, f"{table}.parquet", schema, files_per_batch=files_per_batch)
+    """A stream of one table, stored as a single file or as a folder of part files.
+
+    Spark streams a folder or a glob but no single file, so the path is a glob
+    that matches the table alone.
+    """
+    path = table_path(tables_dir, table)
+    return jobs.line_stream(spark, f"{path[:-1]}[{path[-1]}]", "*", schema, files_per_batch=files_per_batch)
 
 
 def _finish(queries) -> None:

@@ -9,6 +9,7 @@ from linetally.functions.logs import client_of
 from linetally.operators import dedup, logs, ordering, sketches
 from linetally.plans._common import output_dirs, publish, quarantine
 from linetally.sources.tables import read_lines, spread
+from linetally.sources.workspace import work_dir
 
 TABLE = "access_log"
 
@@ -49,11 +50,13 @@ def parsed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_access_log(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Typed request records of the good lines; optionally quarantines the rest."""
+    """Typed request records of the good lines; other lines with content are quarantined.
+
+    The quarantine goes to ``quarantine_dir`` or a new working folder.
+    """
     parsed = parsed_log(spark, tables_dir)
-    if quarantine_dir:
-        bad = parsed.filter(~F.col("ok") & F.col("value").isNotNull() & ~F.col("value").rlike(r"^[\x00-\x20]*\z"))
-        quarantine(bad.select("file", "offset", "value"), quarantine_dir)
+    bad = parsed.filter(~F.col("ok") & F.col("value").isNotNull() & ~F.col("value").rlike(r"^[\x00-\x20]*\z"))
+    quarantine(bad.select("file", "offset", "value"), quarantine_dir or work_dir(spark, "access_log-quarantine"))
     return parsed.filter("ok").select(*PARSED_COLUMNS)
 
 
@@ -84,8 +87,11 @@ def late_log_lines(spark: SparkSession, tables_dir: str, lateness_seconds: int =
 
 def url_hit_count_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hit counts with later copies of re-delivered files left out."""
-    kept = dedup.drop_copied_files(_log(spark, tables_dir).select("file", "offset", "value"))
-    return logs.url_hit_count(kept)
+    log = _log(spark, tables_dir).select("file", "offset", "value")
+    # Hits are counted per file first, so that no raw line is shuffled.
+    per_file = logs.extract_requests(log, keep=["file"]).groupBy("file", "method", "url").agg(F.count(F.lit(1)).alias("hits"))
+    kept = dedup.drop_copied_files(log, per_file)
+    return kept.groupBy("method", "url").agg(F.sum("hits").cast("bigint").alias("hits"))
 
 
 def approx_distinct_clients_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:

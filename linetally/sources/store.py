@@ -17,6 +17,11 @@ from pyspark.errors import AnalysisException
 _VERSION = re.compile(r"/_commits/v=(\d+)(?:/|$)")
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written yet; other errors must not pass for an empty table."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class SnapshotStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -26,7 +31,9 @@ class SnapshotStore:
         """Highest committed version, or None for an empty store."""
         try:
             files = self.spark.read.text(f"{self.path}/_commits").inputFiles()
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return None
         versions = [int(m.group(1)) for f in files if (m := _VERSION.search(f))]
         return max(versions) if versions else None

@@ -21,15 +21,14 @@ def read_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+SCAN_PARTITIONS = "spark.linetally.scanPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it arrives in fewer splits than cores.
+    """``df`` dealt to as many partitions as the setting ``spark.linetally.scanPartitions`` says.
 
-    A landing table stored as one or two large row groups is read by one or
-    two tasks; for CPU-heavy parsing a round-robin repartition to the
-    session's default parallelism pays for its shuffle.  A scan that already
-    has at least that many splits (any large input) is returned unchanged.
+    It is unset by default, and the scan stays as it is.  Setting it pays only
+    for tables of a few large row groups, which few tasks could read otherwise.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = int(df.sparkSession.conf.get(SCAN_PARTITIONS, "0"))
+    return df.repartition(partitions) if partitions else df

@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.sources.store import SnapshotStore
+from linetally.sources.store import SnapshotStore, is_missing
 
 
 def latest_per_key(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -62,7 +62,9 @@ class UpdateLog:
     def _batches(self) -> DataFrame:
         try:
             return self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return self.spark.createDataFrame([], f"{self.schema}, batch bigint")
 
     def read(self) -> DataFrame:

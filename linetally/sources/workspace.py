@@ -1,7 +1,7 @@
 """Shared working folders for jobs that write intermediate or final tables.
 
 Jobs write under the session's checkpoint folder (``spark.checkpoint.dir``),
-which a cluster points at shared storage.  When the session has none, a folder
+which a cluster must point at shared storage.  When a local session has none, a folder
 under the session's warehouse directory is used and registered as the
 checkpoint folder, so ``DataFrame.checkpoint`` works too.
 """
@@ -20,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

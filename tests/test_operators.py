@@ -11,13 +11,15 @@ from linetally.operators.aggregates import exact_median
 from linetally.operators.ordering import sorted_group_values, top_n_per_key
 
 
-def test_exact_median_narrows_hot_keys(spark):
+def test_exact_median(spark):
     rng = random.Random(3)
     rows = [("hot", rng.randint(-2**62, 2**62)) for _ in range(3000)] + [("hot", 7)] * 200
     rows += [("dup", 5)] * 50 + [("one", 1)] + [("two", 1), ("two", 4)]
+    rows += [("halves", 1)] * 30 + [("halves", 2)] * 30 + [("apart", x) for x in (*range(20), *range(10**9, 10**9 + 20))]
+    rows += [("close", 2**62 + x) for x in range(8)]
     rows += [("edge", x) for x in [3, 3, 3, 9, 9, -2**63, 2**63 - 1]] + [(None, 1), ("nul", None)]
     df = spark.createDataFrame(rows, "k string, v long")
-    got = {r.k: (r.n, r.median) for r in exact_median(df, "k", "v", gather_cap=40, buckets=8).collect()}
+    got = {r.k: (r.n, r.median) for r in exact_median(df, "k", "v").collect()}
     groups = defaultdict(list)
     for k, v in rows:
         if k is not None and v is not None:
