@@ -23,7 +23,7 @@ from linetally.llm.frames import read_table
 # A comment or element that never ends runs to the end of the page.
 MARKUP = regex.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|iframe|object|head)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|svg|iframe|object|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
     r"""|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*+)>""",
     regex.IGNORECASE | regex.DOTALL,
@@ -42,9 +42,9 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 # Elements around a page's article, and words in class names or ids of such elements.
 SURROUNDING = set("nav header footer aside form button select menu dialog textarea".split())
 SURROUNDING_WORDS = set(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent "
-    "disclaimer footer header login masthead menu nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies disclaimer footer header login masthead menu nav navbar navigation newsletter notice "
+    "pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE = {"article", "main"}
 

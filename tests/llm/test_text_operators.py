@@ -172,6 +172,12 @@ def test_page_without_an_article_element():
     assert html_text.main_text(page, html_text.train()) == f"{long.strip()}\n{long.strip()}"
 
 
+def test_page_whose_head_never_ends():
+    body = "This article has a good number of words in its only paragraph. " * 5
+    page = f"<html><head><title>Shop</title><meta charset=utf-8><body><article><p>{body}</article>"
+    assert html_text.main_text(page, html_text.train()) == body.strip()
+
+
 def test_poisson_distribution():
     for rate in (0.3, 2.5, 900.0):
         cdf = mixing.poisson_cdf(rate)
