@@ -6,17 +6,12 @@ append-only update logs of per-merge partial results plus the merged paths
 that replace content per file or per date keep update logs of deliveries
 (:class:`Deliveries`): folding keeps each unit's latest delivery.  The
 latest-line tables log their good lines and fold to the last line per key.
-The member join keeps a :class:`~linetally.sources.store.KeyedTable`: a merge
-reads the current snapshot, combines it with the new input using joins and
-grouped aggregates, and commits a complete new snapshot, so a crash
-mid-merge leaves the previous snapshot in place.
+The member join (:class:`MemberJoin`) logs members, addresses and joined rows,
+and joins anew only the address numbers that a merge touches.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +19,7 @@ from linetally.operators import dedup, joins, logs, records, text
 from linetally.operators.ordering import sorted_group_values
 from linetally.plans.weblog import utc_date
 from linetally.sources.sinks import save_result
-from linetally.sources.store import KeyedTable, is_missing
-from linetally.sources.updates import UpdateLog, latest_per_key, sums_per_key
+from linetally.sources.updates import UpdateLog, sums_per_key
 from linetally.sources.tables import read_lines
 from linetally.sources.workspace import work_dir
 
@@ -49,19 +43,9 @@ class FileMerges:
         self.result = UpdateLog(spark, f"{path.rstrip('/')}/result", schema, fold)
         self.paths = UpdateLog(spark, f"{path.rstrip('/')}/paths", PATHS, lambda rows: rows.select("file").distinct())
 
-    def _next_batch(self) -> int:
-        try:
-            files = self.spark.read.parquet(self.paths.path).inputFiles()
-        except AnalysisException as error:
-            if not is_missing(error):
-                raise
-            return 0
-        done = [int(m.group(1)) for f in files if (m := _BATCH.search(f))]
-        return max(done) + 1 if done else 0
-
     def merge(self, lines: DataFrame, partial) -> None:
         """Add ``partial(new_lines)`` for the lines of paths not merged before."""
-        batch = self._next_batch()
+        batch = self.paths.next_batch()
         fresh = lines.join(self.paths.current(), "file", "left_anti")
         self.result.write(partial(fresh), batch)
         self.paths.write(fresh.select("file").distinct(), batch)
@@ -73,9 +57,6 @@ class FileMerges:
         return self.result.current()
 
 
-_BATCH = re.compile(r"/batch=(\d+)/")
-
-
 # ------------------------------------------------------- word counts ----
 
 WORD_COUNTS = "word string, n bigint, files bigint"
@@ -166,8 +147,8 @@ class Deliveries:
     """A result whose parts are replaced whole when their unit is delivered again.
 
     A unit is a file path or a landing date.  Two update logs: the rows of
-    every delivery, tagged with their unit, and the units each delivery
-    covered (written last, as the commit record).  Folding keeps, per unit,
+    every delivery, and the units each delivery covered (written last, as the
+    commit record).  Both carry the delivery's number.  Folding keeps, per unit,
     only the rows of its latest delivery, so a unit delivered again with
     less or no content replaces the old rows; delivering the same content
     again changes nothing.
@@ -177,32 +158,27 @@ class Deliveries:
         self.spark = spark
         self.unit = unit
         root = path.rstrip("/")
-        self.rows = UpdateLog(spark, f"{root}/rows", schema, self._keep_latest)
-        self.units = UpdateLog(spark, f"{root}/units", f"{unit} {unit_type}", latest_per_key([unit]))
+        self.rows = UpdateLog(spark, f"{root}/rows", f"{schema}, delivery bigint", self._keep_latest)
+        self.units = UpdateLog(spark, f"{root}/units", f"{unit} {unit_type}, delivery bigint", self._last_deliveries)
+
+    def _last_deliveries(self, units: DataFrame) -> DataFrame:
+        return units.groupBy(self.unit).agg(F.max("delivery").alias("delivery"))
 
     def _keep_latest(self, rows: DataFrame) -> DataFrame:
-        latest = self.units.read().groupBy(self.unit).agg(F.max("batch").alias("batch"))
-        kept = rows.join(latest, [self.unit, "batch"], "left_semi")
-        return kept.select(*[c for c in rows.columns if c != "batch"])
-
-    def _next_batch(self) -> int:
-        try:
-            files = self.spark.read.parquet(self.units.path).inputFiles()
-        except AnalysisException as error:
-            if not is_missing(error):
-                raise
-            return 0
-        done = [int(m.group(1)) for f in files if (m := _BATCH.search(f))]
-        return max(done) + 1 if done else 0
+        return rows.drop("batch").join(self.units.current(), [self.unit, "delivery"], "left_semi").select(*rows.drop("batch").columns)
 
     def deliver(self, rows: DataFrame, units: DataFrame) -> None:
         """Replace the rows of every unit in ``units`` with ``rows``."""
-        batch = self._next_batch()
-        self.rows.write(rows, batch)
-        self.units.write(units.select(self.unit).distinct(), batch)
+        batch = self.units.next_batch()
+        number = F.lit(batch).cast("bigint")
+        self.rows.write(rows.withColumn("delivery", number), batch)
+        self.units.write(units.select(self.unit).distinct().withColumn("delivery", number), batch)
+        if (batch + 1) % COMPACT_EVERY == 0:
+            self.rows.compact(batch)
+            self.units.compact(batch)
 
     def current(self) -> DataFrame:
-        return self.rows.current()
+        return self.rows.current().drop("delivery")
 
 
 POSTINGS = "word string, doc string, tf bigint"
@@ -295,26 +271,28 @@ def address_book_store(spark: SparkSession, path: str) -> UpdateLog:
     return UpdateLog(spark, path, ADDRESS_BOOK, _latest_line("address_no", ["address_name"]))
 
 
-def _next_log_batch(log: UpdateLog) -> int:
-    try:
-        files = log.spark.read.parquet(log.path).inputFiles()
-    except AnalysisException as error:
-        if not is_missing(error):
-            raise
-        return 0
-    done = [int(m.group(1)) for f in files if (m := _BATCH.search(f))]
-    return max(done) + 1 if done else 0
+def _log_lines(log: UpdateLog, good: DataFrame, bad: DataFrame, quarantine_dir: str | None, batch: int | None) -> None:
+    """Log a batch's good lines and quarantine its bad ones.
+
+    A batch that is offered again under its number replaces itself.
+    """
+    batch = log.next_batch() if batch is None else batch
+    if quarantine_dir:
+        bad.select("file", "offset", "value", "reason").write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch}")
+    log.write(good.withColumn("lines", F.lit(1).cast("bigint")), batch)
+    if (batch + 1) % COMPACT_EVERY == 0:
+        log.compact(batch)
+
 
+def upsert_addresses(log: UpdateLog, lines: DataFrame, quarantine_dir: str | None = None, batch: int | None = None) -> None:
+    """Append a batch of address lines; the last line of a number wins when read.
 
-def upsert_addresses(log: UpdateLog, lines: DataFrame, quarantine_dir: str | None = None) -> None:
-    """Append a batch of address lines; the last line of a number wins when read."""
+    With a ``batch`` number, the same batch can be offered again after a failure.
+    """
     classified = records.classify_addressing(lines.select("file", "offset", "value"))
-    if quarantine_dir:
-        bad = classified.filter((F.col("reason") != records.OK) & ~F.col("reason").isin(records.NULL, records.BLANK))
-        bad = bad.unionByName(classified.filter(F.col("kind") == "member"))
-        bad.select("file", "offset", "value", "reason").write.mode("append").parquet(quarantine_dir)
-    new = records.addresses(classified).withColumn("lines", F.lit(1).cast("bigint"))
-    log.write(new, _next_log_batch(log))
+    bad = classified.filter((F.col("reason") != records.OK) & ~F.col("reason").isin(records.NULL, records.BLANK))
+    bad = bad.unionByName(classified.filter(F.col("kind") == "member"))
+    _log_lines(log, records.addresses(classified), bad, quarantine_dir, batch)
 
 
 def address_book_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -332,14 +310,14 @@ def worker_table_store(spark: SparkSession, path: str) -> UpdateLog:
     return UpdateLog(spark, path, WORKER_TABLE, _latest_line("worker_no", ["worker_name", "dept_no"]))
 
 
-def upsert_workers(log: UpdateLog, lines: DataFrame, quarantine_dir: str | None = None) -> None:
-    """Append a batch of worker lines; the last good line per worker wins when read."""
+def upsert_workers(log: UpdateLog, lines: DataFrame, quarantine_dir: str | None = None, batch: int | None = None) -> None:
+    """Append a batch of worker lines; the last good line per worker wins when read.
+
+    With a ``batch`` number, the same batch can be offered again after a failure.
+    """
     staff = records.classify_staff(lines.select("file", "offset", "value"))
-    if quarantine_dir:
-        bad = staff.filter((F.col("kind") != "worker") & ~F.col("reason").isin(records.NULL, records.BLANK))
-        bad.select("file", "offset", "value", "reason").write.mode("append").parquet(quarantine_dir)
-    new = records.workers(staff).withColumn("lines", F.lit(1).cast("bigint"))
-    log.write(new, _next_log_batch(log))
+    bad = staff.filter((F.col("kind") != "worker") & ~F.col("reason").isin(records.NULL, records.BLANK))
+    _log_lines(log, records.workers(staff), bad, quarantine_dir, batch)
 
 
 def worker_table_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -352,47 +330,59 @@ def worker_table_upsert(spark: SparkSession, tables_dir: str, store_dir: str | N
 
 # --------------------------------------- member-address join, any order --
 
-MEMBER_JOIN = {
-    "joined": "member_no string, member_name string, address_no bigint, address_name string",
-    "members": "member_no string, member_name string, address_no bigint",
-    "addresses": "address_no bigint, address_name string",
-}
+class MemberJoin:
+    """Members with their address names, kept current as lines arrive in any order.
 
+    Three update logs hold all members, all addresses, and the joined rows.  A
+    merge joins only the address numbers that its lines touch and logs their
+    rows anew; of each number, the newest batch counts.  A member that arrived
+    before its address thus gets the name when the address comes.
+    """
 
-def merge_member_lines(table: KeyedTable, lines: DataFrame, batch: int | None = None) -> None:
-    """Add a batch of address and/or member lines in any order.
-
-    A ``batch`` number at or below the last merged one is skipped, so a batch
-    can be offered again after a failure.
+    def __init__(self, spark: SparkSession, path: str):
+        root, member = path.rstrip("/"), "member_no string, member_name string, address_no bigint"
+        self.members = UpdateLog(spark, f"{root}/members", member, lambda rows: rows)
+        self.addresses = UpdateLog(spark, f"{root}/addresses", "address_no bigint, address_name string", lambda rows: rows)
+        self.joined = UpdateLog(spark, f"{root}/joined", f"{member}, address_name string", self._newest)
+
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy("address_no").agg(F.max("batch").alias("batch"))
+        return rows.join(newest, ["address_no", "batch"], "left_semi")
+
+    def merge(self, lines: DataFrame, batch: int | None = None) -> None:
+        """Add a batch of address lines, member lines or both.
+
+        Batch numbers rise from merge to merge.  A number that was merged
+        before is skipped, so a batch can be offered again after a failure.
+        """
+        following = self.joined.next_batch()
+        if batch is not None and batch < following:
+            return
+        batch = following if batch is None else batch
+        routed = records.classify_addressing(lines.select("file", "offset", "value"))
+        self.members.write(records.members(routed), batch)
+        self.addresses.write(records.addresses(routed), batch)
+        members, addresses = self.members.read(), self.addresses.read()
+        new = F.col("batch") == batch
+        touched = members.filter(new).select("address_no").union(addresses.filter(new).select("address_no")).distinct()
+        redo, names = (x.drop("batch").join(touched, "address_no", "left_semi") for x in (members, addresses))
+        # Written last, the joined rows mark the batch as merged.
+        self.joined.write(joins.lookup_join(redo, names, "address_no", "address_no", ["address_name"]), batch)
+        if (batch + 1) % COMPACT_EVERY == 0:
+            for log in (self.members, self.addresses, self.joined):
+                log.compact(batch)
 
-    Joined rows are recomputed only for the address numbers the batch
-    touches: their members are joined with all their address lines, the
-    rest of the stored join is kept as it is.  A member that arrived before
-    its address thus gets the name when the address comes.
-    """
-    if batch is not None and batch <= table.last_batch():
-        return
-    routed = records.classify_addressing(lines.select("file", "offset", "value"))
-    new_m = records.members(routed).select("member_no", "member_name", "address_no")
-    new_a = records.addresses(routed).select("address_no", "address_name")
-    all_m = table.read("members").unionByName(new_m)
-    all_a = table.read("addresses").unionByName(new_a)
-    touched = new_m.select("address_no").unionByName(new_a.select("address_no")).distinct()
-    redo = joins.lookup_join(all_m.join(touched, "address_no", "left_semi"), all_a, "address_no", "address_no", ["address_name"])
-    kept = table.read("joined").join(touched, "address_no", "left_anti")
-    table.commit({
-        "joined": kept.unionByName(redo.select("member_no", "member_name", "address_no", "address_name")),
-        "members": all_m,
-        "addresses": all_a,
-    }, batch)
+    def current(self) -> DataFrame:
+        return self.joined.current().select("member_no", "member_name", "address_no", "address_name")
 
 
 def member_address_join_incremental(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Member lines first, address lines later: names are filled when they come."""
-    table = KeyedTable(spark, store_dir or work_dir(spark, "member_join_store"), MEMBER_JOIN)
-    merge_member_lines(table, read_lines(spark, tables_dir, "member_lines"), 0)
-    merge_member_lines(table, read_lines(spark, tables_dir, "address_lines"), 1)
-    return table.read("joined").select("member_no", "member_name", "address_name")
+    table = MemberJoin(spark, store_dir or work_dir(spark, "member_join_store"))
+    table.merge(read_lines(spark, tables_dir, "member_lines"), 0)
+    table.merge(read_lines(spark, tables_dir, "address_lines"), 1)
+    return table.current().select("member_no", "member_name", "address_name")
 
 
 # ------------------------------------------------------------------------

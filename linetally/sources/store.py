@@ -58,38 +58,3 @@ class SnapshotStore:
         marker = self.spark.createDataFrame([(meta,)], "value string").coalesce(1)
         marker.write.mode("overwrite").text(f"{self.path}/_commits/v={v}")
         return v
-
-
-class KeyedTable:
-    """A stored table maintained by merges, with one snapshot per merge.
-
-    ``parts`` maps part names to DDL schemas; the first part is the table
-    itself, further parts hold bookkeeping (for example the set of merged
-    file paths).  A merge may carry a batch number: a batch at or below the
-    last merged one is skipped, so replaying a micro-batch after a failure
-    never counts anything twice.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, parts: dict[str, str]):
-        self.spark = spark
-        self.store = SnapshotStore(spark, path)
-        self.parts = parts
-
-    def read(self, part: str | None = None) -> DataFrame:
-        name = part or next(iter(self.parts))
-        return self.store.read(name, self.parts[name])
-
-    def last_batch(self) -> int:
-        v = self.store.latest()
-        if v is None:
-            return -1
-        meta = self.spark.read.text(f"{self.store.path}/_commits/v={v}").first()
-        return int(meta.value) if meta and meta.value.strip().lstrip("-").isdigit() else -1
-
-    def commit(self, parts: dict[str, DataFrame], batch: int | None = None) -> bool:
-        """Write a full new snapshot of ``parts`` (others are carried over)."""
-        if batch is not None and batch <= self.last_batch():
-            return False
-        full = {name: parts[name] if name in parts else self.read(name) for name in self.parts}
-        self.store.commit(full, meta="" if batch is None else str(batch))
-        return True

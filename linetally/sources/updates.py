@@ -16,6 +16,7 @@ grows.  Nothing is deleted.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 
 from linetally.sources.store import SnapshotStore, is_missing
 
+_BATCH = re.compile(r"/batch=(\d+)/")
+
 
 def latest_per_key(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """Fold keeping, per key, the row of the highest batch (running results)."""
@@ -59,6 +62,16 @@ class UpdateLog:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.select(*self._columns()).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
+    def next_batch(self) -> int:
+        """One more than the highest batch written so far."""
+        try:
+            files = self.spark.read.parquet(self.path).inputFiles()
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
+            return 0
+        return max((int(m.group(1)) + 1 for f in files if (m := _BATCH.search(f))), default=0)
+
     def _batches(self) -> DataFrame:
         try:
             return self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.path)
@@ -82,7 +95,10 @@ class UpdateLog:
         return self.fold(self.read())
 
     def compact(self, upto: int) -> None:
-        """Fold every row up to batch ``upto`` into a new snapshot."""
+        """Fold every row up to batch ``upto`` into a new snapshot, unless one covers them already."""
+        v = self.snapshots.latest()
+        if v is not None and upto <= int(self.snapshots.meta(v)):
+            return
         rows = self.read().filter(F.col("batch") <= upto)
         self.snapshots.commit({"rows": self.fold(rows).select(*self._columns())}, meta=str(upto))
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from linetally.operators import text
 from linetally.plans import incremental
-from linetally.sources.store import KeyedTable
 from linetally.sources.updates import UpdateLog
 from linetally.streaming import jobs
 from tests.fixtures import landing_rows
@@ -73,12 +72,32 @@ def test_compaction_keeps_results(spark, scratch):
     assert sorted(tuple(r) for r in summed.current().collect()) == [("a", 13), ("b", 2), ("c", 3)]
 
 
-def test_replayed_batch_is_skipped(spark, scratch):
-    table = KeyedTable(spark, os.path.join(scratch, "t"), {"counts": "word string, n bigint"})
-    batch = spark.createDataFrame([("a", 1)], "word string, n bigint")
-    assert table.commit({"counts": batch}, batch=0)
-    assert not table.commit({"counts": batch.withColumn("n", F.lit(5).cast("bigint"))}, batch=0)
-    assert [(r.word, r.n) for r in table.read().collect()] == [("a", 1)]
+@pytest.mark.parametrize("compact_every", [50, 1])
+def test_repeated_address_and_worker_batches_change_nothing(spark, scratch, monkeypatch, compact_every):
+    monkeypatch.setattr(incremental, "COMPACT_EVERY", compact_every)
+    schema = "file string, offset bigint, value string"
+    batches = [["1\tOslo", "2\tLima", "x"], ["1\tBergen"]]
+    lines = [spark.createDataFrame(landing_rows({f"{i}.txt": b}), schema) for i, b in enumerate(batches)]
+    log, bad = incremental.address_book_store(spark, os.path.join(scratch, "book")), os.path.join(scratch, "bad")
+    for i in (0, 0, 1, 1, 0):
+        incremental.upsert_addresses(log, lines[i], bad, batch=i)
+    assert sorted((r.address_no, r.address_name, r.lines) for r in log.current().collect()) == [(1, "Bergen", 2), (2, "Lima", 1)]
+    assert [r.value for r in spark.read.parquet(bad).collect()] == ["x"]
+
+    worker = spark.createDataFrame(landing_rows({"w.txt": ["7\tann\ta\tb\tc\td\te\t10"]}), schema)
+    log = incremental.worker_table_store(spark, os.path.join(scratch, "workers"))
+    for _ in range(2):
+        incremental.upsert_workers(log, worker, batch=0)
+    assert [(r.worker_no, r.dept_no, r.lines) for r in log.current().collect()] == [("7", 10, 1)]
+
+
+def test_deliveries_survive_compaction(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_EVERY", 2)
+    schema = "file string, offset bigint, value string"
+    store = incremental.postings_store(spark, os.path.join(scratch, "postings"))
+    for files in ({"a": ["red fox"], "b": ["red"]}, {"a": ["blue"]}, {"b": [None]}, {"c": ["fox"]}, {"c": ["fox fox"]}):
+        incremental.upsert_postings(store, spark.createDataFrame(landing_rows(files), schema))
+    assert sorted(tuple(r) for r in store.current().collect()) == [("blue", "a", 1), ("fox", "c", 2)]
 
 
 def test_hourly_windows_take_late_lines(spark, scratch):
@@ -112,17 +131,23 @@ def test_word_count_merge_in_batches(spark, scratch):
     assert got["red"] == (3, 3) and got["fox"] == (2, 1)
 
 
-def test_member_join_fills_late_addresses(spark, scratch):
+@pytest.mark.parametrize("compact_every", [50, 1])
+def test_member_join_fills_late_addresses(spark, scratch, monkeypatch, compact_every):
+    monkeypatch.setattr(incremental, "COMPACT_EVERY", compact_every)
     schema = "file string, offset bigint, value string"
     members = spark.createDataFrame(landing_rows({"m.txt": ["m1\tann\t1", "m2\tbob\t2", "m3\tcy\t3"]}), schema)
     addr1 = spark.createDataFrame(landing_rows({"a1.txt": ["1\tOslo"]}), schema)
     addr2 = spark.createDataFrame(landing_rows({"a2.txt": ["2\tLima", "1\tBergen"]}), schema)
-    table = KeyedTable(spark, os.path.join(scratch, "mj"), incremental.MEMBER_JOIN)
-    incremental.merge_member_lines(table, members)
-    assert {r.address_name for r in table.read("joined").collect()} == {None}
-    incremental.merge_member_lines(table, addr1)
-    incremental.merge_member_lines(table, addr2)
-    got = sorted((r.member_no, r.address_name or "") for r in table.read("joined").collect())
+    table = incremental.MemberJoin(spark, os.path.join(scratch, "mj"))
+    table.merge(members, 0)
+    assert {r.address_name for r in table.current().collect()} == {None}
+    table.merge(addr1, 1)
+    # Only the one touched address number is written again.
+    assert [r.member_no for r in spark.read.parquet(f"{table.joined.path}/batch=1").collect()] == ["m1"]
+    table.merge(addr2)
+    for batch, lines in enumerate([members, addr1, addr2]):
+        table.merge(lines, batch)
+    got = sorted((r.member_no, r.address_name or "") for r in table.current().collect())
     assert got == [("m1", "Bergen"), ("m1", "Oslo"), ("m2", "Lima"), ("m3", "")]
 
 
