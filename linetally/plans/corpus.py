@@ -98,10 +98,14 @@ DEFAULT_SEARCH_TERMS = ("tho", "fi")
 
 
 def conjunctive_word_search(
-    spark: SparkSession, tables_dir: str, terms: Sequence[str] = DEFAULT_SEARCH_TERMS
+    spark: SparkSession, tables_dir: str, terms: Sequence[str] = DEFAULT_SEARCH_TERMS, index: DataFrame | None = None
 ) -> DataFrame:
-    """Documents holding every term, scored by the summed term counts."""
-    return text.conjunctive_search(term_frequency(spark, tables_dir), terms)
+    """Documents holding every term, scored by the summed term counts.
+
+    ``index`` is a stored ``(word, doc, tf)`` table, such as a saved
+    ``term_frequency``, for repeated searches without reading the corpus again.
+    """
+    return text.conjunctive_search(term_frequency(spark, tables_dir) if index is None else index, terms)
 
 
 def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from linetally.operators import dedup, joins, logs, records, text
 from linetally.operators.ordering import sorted_group_values
 from linetally.plans.weblog import utc_date
-from linetally.sources.sinks import save_result
 from linetally.sources.updates import UpdateLog, sums_per_key
 from linetally.sources.tables import read_lines
 from linetally.sources.workspace import work_dir
@@ -220,31 +219,23 @@ def daily_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def merge_url_hits_day(store: Deliveries, counts: DataFrame, day) -> None:
-    """Replace the stored counts of one landing date; a rerun of a date is a no-op.
+def merge_url_hits(store: Deliveries, log: DataFrame) -> None:
+    """Replace the stored counts of every landing date in ``log``; a rerun of a date is a no-op.
 
-    ``counts`` holds per-day counts (see :func:`daily_counts`), for this date
-    or for many; only the rows of ``day`` are used.
+    ``log`` holds all lines of one or more dates.
     """
-    fresh = counts.filter(F.col("day") == F.lit(day)).select("method", "url", "day", "hits", "last_landed")
-    store.deliver(fresh, store.spark.createDataFrame([(day,)], "day date"))
+    dates = log.select(utc_date("landed_at").alias("day")).distinct()
+    store.deliver(daily_counts(log), dates)
 
 
 def url_hits_daily_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Fold each landing date into the stored hit table; dates may repeat.
+    """Fold the log's landing dates into the stored hit table; dates may repeat.
 
-    The log is scanned once into per-day counts (stored in the checkpoint
-    folder); each date is then merged from those counts.
+    Counts are kept per date, so any number of dates merge in one pass over
+    their lines.
     """
     store = daily_hits_store(spark, store_dir or work_dir(spark, "url_hits_daily_store"))
-    log = read_lines(spark, tables_dir, "access_log").select("value", "landed_at")
-    counts = save_result(daily_counts(log))
-    # The set of landing dates is small (one row per calendar day).
-    days = [r.day for r in log.select(utc_date("landed_at").alias("day")).distinct().orderBy("day").collect()]
-    for day in days:
-        merge_url_hits_day(store, counts, day)
-    if days:
-        merge_url_hits_day(store, counts, days[0])
+    merge_url_hits(store, read_lines(spark, tables_dir, "access_log").select("value", "landed_at"))
     return store.current().groupBy("method", "url").agg(
         F.sum("hits").cast("bigint").alias("hits"), F.max("last_landed").alias("last_landed")
     )

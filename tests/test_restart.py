@@ -131,6 +131,18 @@ def test_word_count_merge_in_batches(spark, scratch):
     assert got["red"] == (3, 3) and got["fox"] == (2, 1)
 
 
+def test_landing_dates_merge_in_any_order_and_again(spark, scratch):
+    # Made-up requests; the third date has a line without any.
+    rows = [("GET /a HTTP/1.0", "2024-01-01"), ("GET /a HTTP/1.0", "2024-01-02"), ("none", "2024-01-03")]
+    log = spark.createDataFrame(rows, "value string, at string").select("value", F.to_timestamp("at").alias("landed_at"))
+    store = incremental.daily_hits_store(spark, os.path.join(scratch, "hits"))
+    late = log.filter("landed_at >= '2024-01-02'")
+    for part in (late, log.filter("landed_at < '2024-01-02'"), late):
+        incremental.merge_url_hits(store, part)
+    assert [r.hits for r in store.current().collect()] == [1, 1]
+    assert store.units.current().count() == 3
+
+
 @pytest.mark.parametrize("compact_every", [50, 1])
 def test_member_join_fills_late_addresses(spark, scratch, monkeypatch, compact_every):
     monkeypatch.setattr(incremental, "COMPACT_EVERY", compact_every)

@@ -101,3 +101,13 @@ def test_text_input_quarantine(spark, scratch):
     bad = spark.read.parquet(out + "-quarantine").collect()
     assert sorted((r.value, r.reason) for r in bad) == [("bob abc", "number"), ("cy", "fields")]
     assert all(r.file.endswith("/in/scores.txt") and r.offset is None for r in bad)
+
+
+def test_search_in_a_stored_index(spark, sf0001, monkeypatch):
+    from linetally.plans import corpus
+    from linetally.sources.sinks import save_result
+
+    want = sorted(tuple(r) for r in corpus.conjunctive_word_search(spark, sf0001).collect())
+    index = save_result(corpus.term_frequency(spark, sf0001))
+    monkeypatch.setattr(corpus, "term_frequency", None)
+    assert sorted(tuple(r) for r in corpus.conjunctive_word_search(spark, sf0001, index=index).collect()) == want
