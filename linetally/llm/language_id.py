@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 PIECE = 1 << 20
 BATCH = 256
 SLOT_BITS = 20
+PARTS = 64
 
 
 def gram_codes(text: str) -> list[np.ndarray]:
@@ -136,8 +137,12 @@ def fit(
     usable = F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & ~is_held_out(F.col(id_col))
     order = F.xxhash64(F.col("id"))
     ids = docs.filter(usable).select(F.col(id_col).alias("id"), F.col(lang_col).alias("label"))
-    ranked = ids.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(order, "id")))
-    chosen = ranked.filter(F.col("rank") <= per_language).orderBy("rank", order, "label").limit(max_rows)
+    # A language may hold most of the table, so parts of it are cut down before they meet.
+    chosen = ids.withColumn("part", F.pmod(order, F.lit(PARTS)))
+    for group in (["label", "part"], ["label"]):
+        chosen = chosen.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(order, "id")))
+        chosen = chosen.filter(F.col("rank") <= per_language)
+    chosen = chosen.drop("part").orderBy("rank", order, "label").limit(max_rows)
 
     @F.pandas_udf("array<long>")
     def grams(texts: pd.Series) -> pd.Series:
