@@ -26,7 +26,6 @@ UNDETERMINED = "und"
 PIECE = 1 << 20
 BATCH = 256
 SLOT_BITS = 20
-PARTS = 64
 
 
 def gram_codes(text: str) -> list[np.ndarray]:
@@ -131,18 +130,20 @@ def fit(
 ) -> LanguageModel:
     """Train on up to ``per_language`` documents of each language, ``max_rows`` in all.
 
+    Of more than ``max_rows`` languages, the largest take part.
+
     The sample takes labelled documents outside the held-out quarter, in the
     order of a hash of their id.  Only their n-gram sets reach the driver.
     """
     usable = F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & ~is_held_out(F.col(id_col))
     order = F.xxhash64(F.col("id"))
     ids = docs.filter(usable).select(F.col(id_col).alias("id"), F.col(lang_col).alias("label"))
-    # A language may hold most of the table, so parts of it are cut down before they meet.
-    chosen = ids.withColumn("part", F.pmod(order, F.lit(PARTS)))
-    for group in (["label", "part"], ["label"]):
-        chosen = chosen.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(order, "id")))
-        chosen = chosen.filter(F.col("rank") <= per_language)
-    chosen = chosen.drop("part").orderBy("rank", order, "label").limit(max_rows)
+    # Ranking takes about twice the rows it needs of each language, however large the language is.
+    sizes = ids.groupBy("label").agg(F.count(F.lit(1)).alias("size")).orderBy(F.desc("size"), "label").limit(max_rows)
+    share = F.pmod(order, F.lit(1 << 30)) / F.lit(1 << 30)
+    likely = ids.join(F.broadcast(sizes), "label").filter(share < 2 * per_language / F.col("size"))
+    ranked = likely.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(order, "id")))
+    chosen = ranked.filter(F.col("rank") <= per_language).select("id", "label", "rank").orderBy("rank", order, "label").limit(max_rows)
 
     @F.pandas_udf("array<long>")
     def grams(texts: pd.Series) -> pd.Series:
