@@ -130,8 +130,9 @@ def fit(
 ) -> LanguageModel:
     """Train on up to ``per_language`` documents of each language, ``max_rows`` in all.
 
-    Of more than ``max_rows`` languages, the largest take part.  The sample takes labelled documents outside the held-out quarter, in the
-    order of a hash of their id.  Only their n-gram sets reach the driver.
+    Of more than ``max_rows`` languages, the largest take part.  The sample
+    takes labelled documents outside the held-out quarter, in the order of a
+    hash of their id.  Only their n-gram sets reach the driver.
     """
     usable = F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & ~is_held_out(F.col(id_col))
     order = F.xxhash64(F.col("id"))
