@@ -11,6 +11,8 @@ threshold are generalised, and above a second one removed.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,7 +24,8 @@ from linetally.llm.frames import read_table, stored
 
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-DOMAIN = regex.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# This one is matched at given places.  There, ``regex`` would first search all of the text for a dot.
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DIGIT = regex.compile(r"[0-9]")
 # A match never starts inside a run of digits, and saying so keeps long runs cheap.
 ADDRESS = regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -78,7 +81,15 @@ def nearby_terms(text: str, spans: list[tuple[int, int, int]], reach: int = REAC
     """``(entity, window, term, start, end)`` for each word within ``reach`` characters of an entity.
 
     ``window`` is the text around the entity, so that copies can count once.
+    Words that overlap an entity are left out.
     """
+    # Starts and ends of the stretches that entities cover, in turn.
+    edges: list[int] = []
+    for start, _, end in spans:
+        if edges and start <= edges[-1]:
+            edges[-1] = max(edges[-1], end)
+        else:
+            edges += [start, end]
     for start, kind, end in spans:
         low, high = max(start - reach, 0), min(end + reach, len(text))
         while 0 < low < start and text[low - 1].isalnum():
@@ -87,7 +98,8 @@ def nearby_terms(text: str, spans: list[tuple[int, int, int]], reach: int = REAC
             high -= 1
         entity = f"{KINDS[kind]}:{text[start:end].lower()}"
         for m in TERMS.finditer(text, low, high):
-            if not any(m.start() < b and a < m.end() for a, _, b in spans):
+            at = bisect_right(edges, m.start())
+            if at % 2 == 0 and (at == len(edges) or edges[at] >= m.end()):
                 yield entity, text[low:high], m[0], m.start(), m.end()
 
 
