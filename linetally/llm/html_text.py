@@ -10,6 +10,7 @@ from what surrounds it.
 from __future__ import annotations
 
 import html
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -20,12 +21,12 @@ from pyspark.sql import functions as F
 from linetally.llm.frames import read_table
 
 # Comments, declarations, elements whose content is never text, and single tags.
-# A comment or element that never ends runs to the end of the page.
+# A comment, element, tag or quoted value that never ends runs to the end of the page.
 MARKUP = regex.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|svg|iframe|object|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
-    r"""|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*+)>""",
+    r"""|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attrs>(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+)?+)*+)>?+""",
     regex.IGNORECASE | regex.DOTALL,
 )
 NAMES = regex.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", regex.IGNORECASE)
@@ -109,6 +110,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     blocks, parts = [], []
     linked = articles = around = 0
     opened: list[tuple[str, int, int]] = []
+    names: Counter[str] = Counter()  # of the elements in ``opened``
     in_link = False
 
     def close_block() -> None:
@@ -132,8 +134,6 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
         at = m.end()
         name = (m["name"] or "").lower()
         if not name:
-            if m["raw"]:
-                close_block()
             continue
         if name == "a":
             in_link = not m["end"]
@@ -141,12 +141,11 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
             close_block()
         if m["end"]:
             # An end tag closes its element and all that is still open inside it.
-            if any(o[0] == name for o in opened):
-                while True:
-                    last, article, surrounding = opened.pop()
-                    articles, around = articles - article, around - surrounding
-                    if last == name:
-                        break
+            last = None
+            while names[name] and last != name:
+                last, article, surrounding = opened.pop()
+                names[last] -= 1
+                articles, around = articles - article, around - surrounding
         elif name not in VOID and not m["attrs"].endswith("/"):
             article, surrounding = int(name in ARTICLE), int(surrounds(name, m["attrs"]))
             # Only elements that matter are kept, so unclosed paragraphs don't pile up.
@@ -154,6 +153,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
                 if surrounding and name in INLINE:
                     close_block()
                 opened.append((name, article, surrounding))
+                names[name] += 1
                 articles, around = articles + article, around + surrounding
     add(page[at:])
     close_block()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -125,6 +126,22 @@ def test_private_spans():
         assert pii.private_spans(text) == slow_private(text), text[:50]
 
 
+def test_terms_near_entities_leave_entities_out():
+    text = "ring Quill at +378282246310005 or mail quill.feather@example.com, Quill"
+    found = [(entity.split(":")[0], term) for entity, _, term, *_ in pii.nearby_terms(text, pii.private_spans(text))]
+    words = ["ring", "Quill", "mail", "Quill"]
+    assert Counter(found) == Counter((kind, w) for kind in ("card", "phone", "email") for w in words)
+
+
+def test_long_texts_full_of_entities_take_linear_time():
+    """Each of these took minutes when the work grew with the square of the text."""
+    start = time.monotonic()
+    many = " ".join(f"user{i}@example.com word{i}" for i in range(20_000))
+    assert sum(1 for _ in pii.nearby_terms(many, pii.private_spans(many))) > 20_000
+    assert pii.private_spans("a@" * 500_000) == []
+    assert time.monotonic() - start < 30
+
+
 def test_words_that_reveal_an_entity(spark):
     """A surname that occurs only beside one number goes; ordinary words stay."""
     rows = [(i, f"Report {i * 7919}: please ring Quillfeather at +1 212 555 0187 about order {i}") for i in range(8)]
@@ -172,6 +189,20 @@ def test_page_without_an_article_element():
     assert html_text.main_text(page, html_text.train()) == f"{long.strip()}\n{long.strip()}"
 
 
+def test_scripts_and_stray_quotes_inside_a_paragraph():
+    tree = html_text.train()
+    page = """<article><p>One para<script>track("<p>")</script>graph with <a href="x"">a link</a> inside.<p>It's 5" wide.</article>"""
+    assert html_text.main_text(page, tree) == "One paragraph with a link inside.\nIt's 5\" wide."
+    assert html_text.main_text("<article><p>Cut off <a href='x", tree) == "Cut off"
+
+
+def test_broken_markup_takes_linear_time():
+    start, tree = time.monotonic(), html_text.train()
+    for page in ("<a " * 300_000, "<a b='\"" * 200_001, "<span>" * 100_000 + "</b>" * 100_000, "<div " * 100_000 + "</div>"):
+        assert html_text.main_text(page, tree) == ""
+    assert time.monotonic() - start < 30
+
+
 def test_page_whose_head_never_ends():
     body = "This article has a good number of words in its only paragraph. " * 5
     page = f"<html><head><title>Shop</title><meta charset=utf-8><body><article><p>{body}</article>"
