@@ -14,11 +14,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.llm.frames import read_table
-
 CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{16,}+"
 # Words before a finding that speak for a secret, and for something else.
 SECRET_WORDS = "token secret key apikey password passwd pwd auth bearer credential credentials private access"
@@ -68,38 +66,6 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     return findings.withColumns({name: value.cast("double") for name, value in values.items()})
 
 
-def starter_findings(spark: SparkSession, rows: int = 4000) -> DataFrame:
-    """Labelled findings made by rule, for use until a team has labelled its own.
-
-    Hashed numbers give keys in hexadecimal and base 64.  They are secrets after
-    a word like ``token``, unless the path holds examples.  After a word like
-    ``commit`` they are none, nor are serial numbers and identifiers that are
-    put together from words.
-    """
-    def pick(words: str, salt: int) -> Column:
-        choices = F.array(*[F.lit(w) for w in words.split()])
-        return F.get(choices, F.pmod(F.xxhash64("id", F.lit(salt)), F.size(choices)).cast("int"))
-
-    digest = F.sha2(F.col("id").cast("string"), 256)
-    length = F.lit(20) + F.pmod(F.xxhash64("id", F.lit(1)), F.lit(44))
-    as_hex = F.substring(digest, F.lit(1), length.cast("int"))
-    as_base64 = F.substring(F.base64(F.unhex(digest)), F.lit(1), F.least(length, F.lit(43)).cast("int"))
-    number = F.translate(F.substring(digest, 1, 18), "abcdef", "012345")
-    name = F.concat_ws("_", pick("user account order total value index", 2), pick("table record price column field", 3), F.pmod("id", F.lit(100)))
-    kind = F.col("id") % 10
-    key = F.when(kind % 2 == 0, as_hex).otherwise(as_base64)
-    return spark.range(rows).select(
-        F.when(kind < 7, key).when(kind == 7, number).otherwise(name).alias("candidate"),
-        F.when(kind < 4, F.concat(pick(SECRET_WORDS, 4), F.lit(' = "')))
-        .when(kind == 4, F.concat(pick(SECRET_WORDS, 4), F.lit(": ")))
-        .when(kind < 7, F.concat(pick(OTHER_WORDS, 5), F.lit(" ")))
-        .otherwise("of the ")
-        .alias("before"),
-        F.when(kind == 4, F.concat(F.lit("src/"), pick(HARMLESS_PATHS, 6), F.lit("/a"))).otherwise("src/main").alias("path"),
-        (kind < 4).cast("double").alias("label"),
-    )
-
-
 def train(labelled: DataFrame, dictionary: list[str], trees: int = 50, seed: int = 0) -> PipelineModel:
     """A random forest for findings with a ``label`` of 1 (secret) or 0."""
     forest = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=seed, featuresCol="features", labelCol="label")
@@ -126,14 +92,15 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
 
 
-def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source", threshold: float = 0.5) -> DataFrame:
+def find_secrets(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source", threshold: float = 0.5) -> DataFrame:
     """``(id, finding, candidate, before, score, is_secret)`` for every candidate in ``docs``.
 
-    ``labelled`` has ``candidate``, ``before``, ``path`` and ``label``, and
-    defaults to ``starter_findings``.  Repeated rows give repeated findings.
+    ``labelled`` holds findings that people or rules have judged: ``candidate``,
+    ``before``, ``path`` and a ``label`` of 1 for secrets and 0 for others.
+    Repeated rows of ``docs`` give repeated findings.
     """
     dictionary = frequent_words(docs, text_col)
-    model = train(labelled if labelled is not None else starter_findings(docs.sparkSession), dictionary)
+    model = train(labelled, dictionary)
     scored = model.transform(with_features(candidates(docs, id_col, text_col, path_col), dictionary))
     score = vector_to_array("probability")[1]
     return scored.select(
@@ -141,14 +108,13 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
     )
 
 
-def documents_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every candidate in the corpus with the forest's verdict.
+def report(docs: DataFrame, labelled: DataFrame, **options) -> DataFrame:
+    """The findings of ``find_secrets`` in a form that can be shared.
 
-    Secrets are shown by their first four characters and a digest, so that the
-    report can be shared.
+    Secrets are shown by their first four characters, length and digest.
     """
-    found = find_secrets(read_table(spark, tables_dir, "documents"))
+    found = find_secrets(docs, labelled, **options)
     return found.select(
-        "doc_id", "finding", F.left("candidate", F.lit(4)).alias("starts_with"), F.length("candidate").alias("length"),
+        found.columns[0], "finding", F.left("candidate", F.lit(4)).alias("starts_with"), F.length("candidate").alias("length"),
         F.sha2("candidate", 256).alias("candidate_sha256"), "score", "is_secret",
     )

@@ -6,7 +6,9 @@ import math
 import os
 import re
 import time
+from base64 import b64encode
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -155,17 +157,31 @@ def test_words_that_reveal_an_entity(spark):
     assert Counter(r.doc_id for r in found.collect()) == Counter(r[0] for r in rows)
 
 
+def judged_findings(spark, rows=1000):
+    """Findings made up for these tests: hashed keys after words that speak for or against a secret, and plain numbers."""
+    out = []
+    for i in range(rows):
+        digest = sha256(str(i).encode())
+        key = digest.hexdigest()[: 20 + i % 40] if i % 2 else b64encode(digest.digest()).decode()[: 20 + i % 23]
+        word = (secrets.SECRET_WORDS if i % 5 < 2 else secrets.OTHER_WORDS).split()[i % 11]
+        out.append((key, f'{word} = "' if i % 5 < 2 else f"{word} ", "src", float(i % 5 < 2)) if i % 5 < 4 else (str(10**15 + i * 7919**3), "of the ", "src", 0.0))
+    return spark.createDataFrame(out, "candidate string, before string, path string, label double")
+
+
 def test_secrets_among_look_alikes(spark):
     """The keys are made up for this test."""
+    judged = judged_findings(spark)
     rows = [
         (1, 'token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"', "src/app"), (2, "commit 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", "src/app"),
         (3, "see order_record_17 and 4111111111111111", "src/app"), (4, None, None), (5, "", "x"), (5, 'é\n\nsecret = "Zm9vYmFyYmF6cXV4MTIzNDU2Nzg5MGFi"', None),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    found = {(r.doc_id, r.candidate[:5]): r for r in secrets.find_secrets(docs).collect()}
+    found = {(r.doc_id, r.candidate[:5]): r for r in secrets.find_secrets(docs, judged).collect()}
     assert {k for k, r in found.items() if r.is_secret} == {(1, "9f86d"), (5, "Zm9vY")}
     assert (2, "9f86d") in found and found[5, "Zm9vY"].before == 'secret = "'
-    assert secrets.find_secrets(docs.limit(0)).count() == 0
+    shared = secrets.report(docs, judged).filter("is_secret").collect()
+    assert {(r.doc_id, r.starts_with, r.length) for r in shared} == {(1, "9f86", 40), (5, "Zm9v", 32)}
+    assert secrets.find_secrets(docs.limit(0), judged).count() == 0
 
 
 PAGE = """<!DOCTYPE html><html><head><title>Not this</title><script>if (a < b) "<p>no</p>"</script></head><body>
