@@ -106,7 +106,7 @@ def nearby_terms(text: str, spans: list[tuple[int, int, int]], reach: int = REAC
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document, with a ``row`` number of its own: its entities and the words near them.
 
-    Null and empty texts have none.
+    Null and empty texts have none.  Rows with equal texts have the same ``copy``.
     """
     near = "entities array<string>, windows array<string>, terms array<string>, term_starts array<int>, term_ends array<int>"
 
@@ -119,24 +119,27 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
             rows.append([[s[i] for s in spans] for i in range(3)] + [[t[i] for t in around] for i in range(5)])
         return pd.DataFrame(rows, columns=["starts", "kinds", "ends", "entities", "windows", "terms", "term_starts", "term_ends"])
 
-    found = docs.select(F.col(id_col).alias("id"), find(F.col(text_col)).alias("found"))
-    return stored(found.select(F.monotonically_increasing_id().alias("row"), "id", "found.*"))
+    found = docs.select(F.col(id_col).alias("id"), F.md5(F.col(text_col)).alias("copy"), find(F.col(text_col)).alias("found"))
+    found = found.select(F.monotonically_increasing_id().alias("row"), "id", "copy", "found.*")
+    return stored(found.withColumn("windows", F.transform("windows", lambda w: F.xxhash64(w))))
 
 
 def disclosures(docs: DataFrame, near: DataFrame, text_col: str = "text", support: int = 3) -> DataFrame:
     """``(entity, term, disclosure)`` for words seen near an entity in at least ``support`` different texts.
 
-    Words are compared in lower case and counted over all of ``docs``.
+    Words are compared in lower case.  All counts are of places in the different
+    texts of ``docs``, so copies of a document change nothing.
     """
-    near = near.select("entity", F.lower("term").alias("term"), F.xxhash64("window").alias("window")).distinct()
-    joint = near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).filter(F.col("together") >= support)
-    joint = stored(joint)
+    near = near.select("entity", F.lower("term").alias("term"), "window", "copy", "start")
+    places = F.count_distinct("copy", "start")
+    joint = near.groupBy("entity", "term").agg(places.alias("together"), F.count_distinct("window").alias("windows"))
+    joint = stored(joint.filter(F.col("windows") >= support).drop("windows"))
     if joint.isEmpty():
         return joint.select("entity", "term", F.lit(0.0).alias("disclosure"))
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(TERM), F.lit(0))).alias("term"))
-    counts = stored(words.groupBy("term").agg(F.count(F.lit(1)).alias("times")))
+    words = docs.select(F.col(text_col).alias("text")).distinct().select(F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term"))
+    counts = stored(words.groupBy(F.lower("term").alias("term")).agg(F.count(F.lit(1)).alias("times")))
     total = counts.agg(F.sum("times").alias("total"))
-    alone = near.groupBy("entity").agg(F.count(F.lit(1)).alias("beside"))
+    alone = near.groupBy("entity").agg(places.alias("beside"))
     rows = joint.join(counts, "term").join(alone, "entity").join(F.broadcast(total), F.lit(True))
     carried = F.log(F.col("total") / F.col("beside"))
     lost = F.log(F.greatest(F.col("times") / F.col("together"), F.lit(1.0)))
@@ -153,8 +156,8 @@ def find_private(
     generalised) or ``removed``.  Repeated rows each get their own result.
     """
     rows = scan(docs, id_col, text_col)
-    near = rows.select("row", F.inline(F.arrays_zip("entities", "windows", "terms", "term_starts", "term_ends")))
-    near = near.toDF("row", "entity", "window", "term", "start", "end")
+    near = rows.select("row", "copy", F.inline(F.arrays_zip("entities", "windows", "terms", "term_starts", "term_ends")))
+    near = near.toDF("row", "copy", "entity", "window", "term", "start", "end")
     telling = disclosures(docs, near, text_col, support).filter(F.col("disclosure") >= generalise_at)
     gone = F.col("disclosure") >= remove_at
     extra = (

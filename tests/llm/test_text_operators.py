@@ -157,6 +157,16 @@ def test_words_that_reveal_an_entity(spark):
     assert Counter(r.doc_id for r in found.collect()) == Counter(r[0] for r in rows)
 
 
+def test_copies_of_documents_hide_no_telling_word(spark):
+    rows = [(i, f"Report {i * 7919}: please ring Quillfeather at +1 212 555 0187 about order {i}") for i in range(8)]
+    rows += [(100 + i, f"please ring about order {i} and the report at noon " * 5) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = {r.doc_id: r.spans for r in pii.find_private(docs).collect()}
+    copied = pii.find_private(docs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100))))).collect()
+    assert "removed" in {s.kind for s in once[3]} and len(copied) == 4800
+    assert all(r.spans == once[r.doc_id] for r in copied)
+
+
 def judged_findings(spark, rows=1000):
     """Findings made up for these tests: hashed keys after words that speak for or against a secret, and plain numbers."""
     out = []
