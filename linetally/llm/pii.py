@@ -6,7 +6,7 @@ the entity itself is gone, as a rare surname reveals its owner's number.  How
 strongly it does is estimated from the whole corpus: the pointwise mutual
 information of word and entity, as a share of all the information that the
 entity carries.  At 1, the word occurs nowhere else.  Words above a first
-threshold are generalised, and above a second one removed.
+threshold are generalised, and above a second one removed, wherever they stand.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.frames import read_table, stored
+from linetally.llm.frames import read_table, saved, stored
 
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -35,6 +36,7 @@ NOT_DIGITS = regex.compile(r"[^0-9]+")
 TERM = r"[\p{L}\p{N}]{4,}"
 TERMS = regex.compile(TERM)
 REACH = 60
+SLOTS = 1 << 23
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -77,19 +79,33 @@ def private_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def nearby_terms(text: str, spans: list[tuple[int, int, int]], reach: int = REACH) -> Iterator[tuple]:
-    """``(entity, window, term, start, end)`` for each word within ``reach`` characters of an entity.
-
-    ``window`` is the text around the entity, so that copies can count once.
-    Words that overlap an entity are left out.
-    """
-    # Starts and ends of the stretches that entities cover, in turn.
+def covered(spans: list[tuple[int, int, int]]) -> list[int]:
+    """Starts and ends of the stretches that entities cover, in turn."""
     edges: list[int] = []
     for start, _, end in spans:
         if edges and start <= edges[-1]:
             edges[-1] = max(edges[-1], end)
         else:
             edges += [start, end]
+    return edges
+
+
+def terms_outside(text: str, edges: list[int], low: int, high: int) -> Iterator[tuple[str, int, int]]:
+    """``(term, start, end)`` for each word from ``low`` to ``high`` that overlaps no entity."""
+    for m in TERMS.finditer(text, low, high):
+        start, end = m.span()
+        at = bisect_right(edges, start)
+        if at % 2 == 0 and (at == len(edges) or edges[at] >= end):
+            yield m[0], start, end
+
+
+def nearby_terms(text: str, spans: list[tuple[int, int, int]], reach: int = REACH) -> Iterator[tuple]:
+    """``(entity, window, term, start)`` for each word within ``reach`` characters of an entity.
+
+    ``window`` is the text around the entity, so that copies can count once.
+    Words that overlap an entity are left out.
+    """
+    edges = covered(spans)
     for start, kind, end in spans:
         low, high = max(start - reach, 0), min(end + reach, len(text))
         while 0 < low < start and text[low - 1].isalnum():
@@ -97,18 +113,16 @@ def nearby_terms(text: str, spans: list[tuple[int, int, int]], reach: int = REAC
         while end < high < len(text) and text[high].isalnum():
             high -= 1
         entity = f"{KINDS[kind]}:{text[start:end].lower()}"
-        for m in TERMS.finditer(text, low, high):
-            at = bisect_right(edges, m.start())
-            if at % 2 == 0 and (at == len(edges) or edges[at] >= m.end()):
-                yield entity, text[low:high], m[0], m.start(), m.end()
+        for term, at, _ in terms_outside(text, edges, low, high):
+            yield entity, text[low:high], term, at
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document, with a ``row`` number of its own: its entities and the words near them.
+    """One row per document: its entities and the words near them.
 
     Null and empty texts have none.  Rows with equal texts have the same ``copy``.
     """
-    near = "entities array<string>, windows array<string>, terms array<string>, term_starts array<int>, term_ends array<int>"
+    near = "entities array<string>, windows array<string>, terms array<string>, term_starts array<int>"
 
     @F.pandas_udf(f"starts array<int>, kinds array<int>, ends array<int>, {near}")
     def find(texts: pd.Series) -> pd.DataFrame:
@@ -116,12 +130,35 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
         for text in texts:
             spans = private_spans(text or "")
             around = [*nearby_terms(text, spans)] if spans else []
-            rows.append([[s[i] for s in spans] for i in range(3)] + [[t[i] for t in around] for i in range(5)])
-        return pd.DataFrame(rows, columns=["starts", "kinds", "ends", "entities", "windows", "terms", "term_starts", "term_ends"])
+            rows.append([[s[i] for s in spans] for i in range(3)] + [[t[i] for t in around] for i in range(4)])
+        return pd.DataFrame(rows, columns=["starts", "kinds", "ends", "entities", "windows", "terms", "term_starts"])
 
     found = docs.select(F.col(id_col).alias("id"), F.md5(F.col(text_col)).alias("copy"), find(F.col(text_col)).alias("found"))
-    found = found.select(F.monotonically_increasing_id().alias("row"), "id", "copy", "found.*")
-    return stored(found.withColumn("windows", F.transform("windows", lambda w: F.xxhash64(w))))
+    return stored(found.select("id", "copy", "found.*").withColumn("windows", F.transform("windows", lambda w: F.xxhash64(w))))
+
+
+def different_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``text``: each text of ``docs`` once.
+
+    Slots of a bitmap are set for hashes that occur more than once.  Texts whose
+    slot is free have no copy and stay where they are; only the others are
+    shuffled and compared.
+    """
+    texts = docs.select(F.col(text_col).alias("text"), F.xxhash64(F.col(text_col)).alias("hash")).filter(F.col("text").isNotNull())
+    repeated = texts.groupBy("hash").count().filter("count > 1").select((F.pmod("hash", F.lit(SLOTS)) + 1).alias("slot"))
+    parts = repeated.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    taken = np.zeros((SLOTS >> 15, 1 << 12), np.uint8)
+    for r in parts.collect():
+        taken[r["part"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    taken = taken.ravel()
+
+    @F.pandas_udf("boolean")
+    def may_repeat(hashes: pd.Series) -> pd.Series:
+        slots = hashes.to_numpy() % SLOTS
+        return pd.Series((taken[slots >> 3] >> (slots & 7) & 1).astype(bool))
+
+    marked = texts.select("text", may_repeat("hash").alias("again"))
+    return marked.filter(~F.col("again")).select("text").union(marked.filter("again").select("text").distinct())
 
 
 def disclosures(docs: DataFrame, near: DataFrame, text_col: str = "text", support: int = 3) -> DataFrame:
@@ -136,7 +173,7 @@ def disclosures(docs: DataFrame, near: DataFrame, text_col: str = "text", suppor
     joint = stored(joint.filter(F.col("windows") >= support).drop("windows"))
     if joint.isEmpty():
         return joint.select("entity", "term", F.lit(0.0).alias("disclosure"))
-    words = docs.select(F.col(text_col).alias("text")).distinct().select(F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term"))
+    words = different_texts(docs, text_col).select(F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term"))
     counts = stored(words.groupBy(F.lower("term").alias("term")).agg(F.count(F.lit(1)).alias("times")))
     total = counts.agg(F.sum("times").alias("total"))
     alone = near.groupBy("entity").agg(places.alias("beside"))
@@ -146,43 +183,57 @@ def disclosures(docs: DataFrame, near: DataFrame, text_col: str = "text", suppor
     return rows.select("entity", "term", (1 - lost / carried).alias("disclosure"))
 
 
+def occurrences(docs: DataFrame, telling: DataFrame, text_col: str = "text") -> DataFrame:
+    """``(copy, extra)``: all places of the words in ``telling`` in each different text, outside entities.
+
+    ``telling`` has each ``term`` once, in lower case, and whether it is ``gone`` from the text.
+    """
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            # The words of a whole batch would take a gigabyte.
+            for low in range(0, len(batch), 256):
+                rows = []
+                for copy, text in batch.iloc[low : low + 256].itertuples(index=False):
+                    words = [*terms_outside(text, covered(private_spans(text)), 0, len(text))]
+                    if words:
+                        rows.append((copy, *zip(*words, strict=True)))
+                yield pd.DataFrame(rows, columns=["copy", "terms", "starts", "ends"])
+
+    texts = docs.filter(F.col(text_col).isNotNull()).select(F.md5(F.col(text_col)).alias("copy"), F.col(text_col).alias("text"))
+    found = texts.mapInPandas(find, "copy string, terms array<string>, starts array<int>, ends array<int>")
+    words = found.select("copy", F.inline(F.arrays_zip("terms", "starts", "ends"))).toDF("copy", "term", "start", "end")
+    span = F.struct(
+        "start",
+        F.when(F.col("gone"), 5).otherwise(4).alias("rank"),
+        F.when(F.col("gone"), "removed").otherwise("term").alias("kind"),
+        "end",
+    )
+    # As a set, the places of equal texts are one.
+    return words.withColumn("term", F.lower("term")).join(telling, "term").groupBy("copy").agg(F.collect_set(span).alias("extra"))
+
+
 def find_private(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", generalise_at: float = 0.8, remove_at: float = 0.95, support: int = 3
 ) -> DataFrame:
     """``(id, spans)`` for every row of ``docs``.
 
     ``spans`` lists ``(start, rank, kind, end)`` in code points, by start and
-    then kind: the entities, and words near them of kind ``term`` (to be
-    generalised) or ``removed``.  Repeated rows each get their own result.
+    then kind: the entities, and all words that give one away, be it in another
+    document, of kind ``term`` (to be generalised) or ``removed``.  Repeated rows each get their own result.
     """
     rows = scan(docs, id_col, text_col)
-    near = rows.select("row", "copy", F.inline(F.arrays_zip("entities", "windows", "terms", "term_starts", "term_ends")))
-    near = near.toDF("row", "copy", "entity", "window", "term", "start", "end")
-    telling = disclosures(docs, near, text_col, support).filter(F.col("disclosure") >= generalise_at)
-    gone = F.col("disclosure") >= remove_at
-    extra = (
-        near.withColumn("term", F.lower("term"))
-        .join(telling, ["entity", "term"])
-        .groupBy("row", "start", "end")
-        .agg(F.max(gone).alias("gone"))
-        .select(
-            "row",
-            F.struct(
-                "start",
-                F.when(F.col("gone"), 5).otherwise(4).alias("rank"),
-                F.when(F.col("gone"), "removed").otherwise("term").alias("kind"),
-                "end",
-            ).alias("span"),
-        )
-        .groupBy("row")
-        .agg(F.collect_list("span").alias("extra"))
-    )
+    near = rows.select("copy", F.inline(F.arrays_zip("entities", "windows", "terms", "term_starts"))).toDF("copy", "entity", "window", "term", "start")
+    highest = disclosures(docs, near, text_col, support).groupBy("term").agg(F.max("disclosure").alias("highest"))
+    telling = highest.filter(F.col("highest") >= generalise_at).select("term", (F.col("highest") >= remove_at).alias("gone"))
+    # Saved, its true size is known, and a short list goes to the words instead of the words to it.
+    extra = occurrences(docs, saved(telling, "telling-terms"), text_col)
     names = F.array(*[F.lit(k) for k in KINDS])
     base = F.transform(
         F.arrays_zip("starts", "kinds", "ends"),
         lambda s: F.struct(s["starts"].alias("start"), s["kinds"].alias("rank"), F.get(names, s["kinds"]).alias("kind"), s["ends"].alias("end")),
     )
-    rows = rows.select("row", "id", base.alias("base")).join(extra, "row", "left")
+    rows = rows.select("copy", "id", base.alias("base")).join(extra, "copy", "left")
     both = F.when(F.col("extra").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "extra")))
     return rows.select(F.col("id").alias(id_col), both.alias("spans"))
 

@@ -157,6 +157,12 @@ def test_words_that_reveal_an_entity(spark):
     assert Counter(r.doc_id for r in found.collect()) == Counter(r[0] for r in rows)
 
 
+def test_each_text_once(spark):
+    texts = [f"text {i % 700}" for i in range(1000)] + ["", "", None, None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert Counter(r.text for r in pii.different_texts(docs).collect()) == Counter({*texts} - {None})
+
+
 def test_copies_of_documents_hide_no_telling_word(spark):
     rows = [(i, f"Report {i * 7919}: please ring Quillfeather at +1 212 555 0187 about order {i}") for i in range(8)]
     rows += [(100 + i, f"please ring about order {i} and the report at noon " * 5) for i in range(40)]
@@ -167,6 +173,17 @@ def test_copies_of_documents_hide_no_telling_word(spark):
     assert all(r.spans == once[r.doc_id] for r in copied)
 
 
+def test_telling_words_go_wherever_they_stand(spark):
+    rows = [(i, f"Report {i * 7919}: please ring Quillfeather at +1 212 555 0187 about order {i}. " + "and so on " * 20 + "Yours, QUILLFEATHER") for i in range(8)]
+    rows += [(100 + i, f"please ring about order {i} and the report at noon " * 20) for i in range(40)]
+    rows += [(200, "Nobody but Quillfeather knows."), (201, "Nobody but Quillfeather knows."), (202, "quillfeather@example.com")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = pii.find_private(docs)
+    texts = {r.doc_id: r.text for r in pii.sanitise(docs, found).collect()}
+    assert not any("quillfeather" in t.lower() for t in texts.values())
+    assert texts[200] == texts[201] and texts[200].startswith("Nobody but ") and texts[202] == "<email>"
+
+
 def judged_findings(spark, rows=1000):
     """Findings made up for these tests: hashed keys after words that speak for or against a secret, and plain numbers."""
     out = []
