@@ -50,15 +50,21 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return (hashes ^ (hashes >> np.uint64(29))) * FACTORS[0]
 
 
-def runs(data: bytes) -> Iterator[tuple[int, int, int, int, int]]:
+def runs(data: bytes, piece: int = PIECE) -> Iterator[tuple[int, int, int, int, int]]:
     """``(start, size, before, key, span)`` of the windows of ``data``.
 
     A run has ``size`` windows from ``start`` on.  Its anchor lies ``before``
     bytes behind the first one's start and has the hash ``key``; ``span`` is the
-    hash of all bytes of the run.
+    hash of all bytes of the run.  Long texts are worked on in pieces of
+    ``piece`` windows, which don't show in the runs.
     """
-    for low in range(0, len(data) - LENGTH + 1, PIECE):
-        part = data[low : low + PIECE + LENGTH - 1]
+
+    def described(start: int, size: int, at: int, key: int) -> tuple[int, int, int, int, int]:
+        return start, size, at - start, key, xxh3_64_intdigest(data[start : start + size + LENGTH - 1], at - start) - (1 << 63)
+
+    last = None
+    for low in range(0, len(data) - LENGTH + 1, piece):
+        part = data[low : low + piece + LENGTH - 1]
         hashes = gram_hashes(np.frombuffer(part, np.uint8))
         windows = len(part) - LENGTH + 1
         # The upper bits of the hash decide; of equal ones, the first place.
@@ -72,9 +78,15 @@ def runs(data: bytes) -> Iterator[tuple[int, int, int, int, int]]:
         starts = np.flatnonzero(np.diff(anchor, prepend=-1))
         sizes = np.diff(starts, append=windows)
         keys = hashes[anchor[starts]].view(np.int64)
-        for start, size, at, key in zip(starts.tolist(), sizes.tolist(), anchor[starts].tolist(), keys.tolist(), strict=True):
-            span = xxh3_64_intdigest(part[start : start + size + LENGTH - 1], at - start) - (1 << 63)
-            yield low + start, size, at - start, key, span
+        for start, size, at, key in zip((low + starts).tolist(), sizes.tolist(), (low + anchor[starts]).tolist(), keys.tolist(), strict=True):
+            if last and last[2] == at:
+                # The run began in the piece before.
+                start, size = last[0], last[1] + size
+            elif last:
+                yield described(*last)
+            last = start, size, at, key
+    if last:
+        yield described(*last)
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -191,7 +203,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
     def list_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(a, b, *r) for a, b, t in zip(batch["a"], batch["b"], batch["text"], strict=True) for r in runs((t or "").encode())]
+            rows = [(a, b, *r) for a, b, t in zip(batch["a"], batch["b"], batch["text"], strict=True) for r in runs((t or "").encode(), PIECE)]
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in columns.split(", ")])
 
     found = saved(docs.select("a", "b", "text").mapInPandas(list_runs, columns), "passage-runs")

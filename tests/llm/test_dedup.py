@@ -130,10 +130,11 @@ def slow_repeats(texts: list[str | None]) -> Counter:
     return out
 
 
-@pytest.mark.parametrize("limit", [repeats.CLASS_LIMIT, 1])
-def test_repeated_passages(spark, monkeypatch, limit):
+@pytest.mark.parametrize(("limit", "piece"), [(repeats.CLASS_LIMIT, repeats.PIECE), (1, repeats.PIECE), (repeats.CLASS_LIMIT, 150)])
+def test_repeated_passages(spark, monkeypatch, limit, piece):
     """Whole copies, quotes at any place, periodic text, and quotes just below and at the length."""
     monkeypatch.setattr(repeats, "CLASS_LIMIT", limit)
+    monkeypatch.setattr(repeats, "PIECE", piece)
     rng = random.Random(3)
     shared = prose(rng, 200)
     texts = [f"{prose(rng, rng.randrange(60))} {shared[rng.randrange(300) :][: rng.randrange(350, 1200)]} {prose(rng, 30)}" for _ in range(40)]
@@ -146,6 +147,12 @@ def test_repeated_passages(spark, monkeypatch, limit):
     assert Counter((bytes(r.kept), r.n_bytes) for r in found) == slow_repeats([*texts, copied[:500]])
 
 
+def test_pieces_do_not_show_in_the_runs():
+    data = random.Random(5).randbytes(5000)
+    whole = [*repeats.runs(data)]
+    assert all([*repeats.runs(data, piece)] == whole for piece in (1, 7, 150, 1000, 4601))
+
+
 def test_blind_tries_sort():
     rng = random.Random(4)
     strings = [bytes(rng.choice(b"ab") for _ in range(16)) for _ in range(300)] + [b"a" * 16] * 3
