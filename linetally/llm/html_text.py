@@ -105,10 +105,38 @@ def surrounds(name: str, attrs: str) -> bool:
     return any(w.lower() in SURROUNDING_WORDS for v in values for w in WORD_IN_NAME.findall(v))
 
 
+def inside_surrounding(blocks: list[tuple[int, bool, int]], parents: list[int]) -> list[bool]:
+    """Whether each block, ``(length, in article, innermost element)``, stands in a surrounding element.
+
+    ``parents`` has the next surrounding element around each one; number 0 is
+    the page.  An element that holds most of the text and an article, if the page has
+    any, with hardly any free text beside it, wraps the page and doesn't count.  Nor do those around an article
+    if all articles stand in some and have more text than is free.
+    """
+    direct, articles = [0] * len(parents), [0] * len(parents)
+    for length, article, element in blocks:
+        direct[element] += length
+        articles[element] += article
+    held = direct[:]
+    for i in range(len(parents) - 1, 0, -1):
+        held[parents[i]] += held[i]
+        articles[parents[i]] += articles[i]
+    free, depth = direct[0], [0] * len(parents)
+    for i in range(1, len(parents)):
+        wraps = depth[parents[i]] == 0 and 2 * held[i] > held[0] and 10 * free < held[i] and (articles[i] > 0 or articles[0] == 0)
+        free += direct[i] * wraps
+        depth[i] = depth[parents[i]] + (not wraps)
+    least = min((depth[e] for _, article, e in blocks if article), default=0)
+    if least and sum(n for n, article, e in blocks if article and depth[e] == least) <= free:
+        least = 0
+    return [depth[e] > least * article for _, article, e in blocks]
+
+
 def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     """``(text, words, link share, in article, in surrounding)`` of each block with text."""
     blocks, parts = [], []
     linked = articles = around = 0
+    parents = [0]  # of the surrounding elements; ``around`` is the innermost open one
     opened: list[tuple[str, int, int]] = []
     names: Counter[str] = Counter()  # of the elements in ``opened``
     in_link = False
@@ -118,7 +146,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
         text = SPACES.sub(" ", html.unescape("".join(parts))).strip()
         if text:
             words = text.count(" ") + 1
-            blocks.append((text, words, min(linked / words, 1.0), articles > 0, around > 0))
+            blocks.append((text, words, min(linked / words, 1.0), articles > 0, around))
         parts.clear()
         linked = 0
 
@@ -145,7 +173,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
             while names[name] and last != name:
                 last, article, surrounding = opened.pop()
                 names[last] -= 1
-                articles, around = articles - article, around - surrounding
+                articles, around = articles - article, parents[around] if surrounding else around
         elif name not in VOID and not m["attrs"].endswith("/"):
             article, surrounding = int(name in ARTICLE), int(surrounds(name, m["attrs"]))
             # Only elements that matter are kept, so unclosed paragraphs don't pile up.
@@ -154,10 +182,14 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
                     close_block()
                 opened.append((name, article, surrounding))
                 names[name] += 1
-                articles, around = articles + article, around + surrounding
+                articles += article
+                if surrounding:
+                    parents.append(around)
+                    around = len(parents) - 1
     add(page[at:])
     close_block()
-    return blocks
+    inside = inside_surrounding([(len(b[0]), *b[3:]) for b in blocks], parents)
+    return [(*b[:4], i) for b, i in zip(blocks, inside, strict=True)]
 
 
 class DecisionTree:

@@ -232,6 +232,19 @@ def test_page_without_an_article_element():
     assert html_text.main_text(page, html_text.train()) == f"{long.strip()}\n{long.strip()}"
 
 
+def test_wrappers_around_the_whole_page():
+    tree, text = html_text.train(), "This article has a good number of words in its only paragraph. " * 3
+    comments = "<div id='comments'><p>" + "A reader writes a long comment about it. " * 20 + "</p></div>"
+    menu = "<nav><a>Home</a></nav>"
+    for start, end in (("<form>", "</form>"), ("<div class='has-sidebar'>", "</div>"), ("<form><div class='no-comments'>", "</div></form>")):
+        for article in (f"<article><p>{text}</p><aside>Related</aside></article>", f"<div><p>{text}</p></div>"):
+            assert html_text.main_text(f"<body>{start}{menu}{article}{end}<footer>Imprint</footer>", tree) == text.strip()
+    assert html_text.main_text(f"<div class='has-sidebar'><article><p>{text}</p></article></div>{comments}", tree) == text.strip()
+    for article in (f"<article><p>{text}</p></article>", f"<div><p>{text}</p></div>"):
+        related = "<div class='related'><article><p>Another article that readers of this one have liked.</p></article></div>"
+        assert html_text.main_text(menu + article + related + comments, tree) == text.strip()
+
+
 def test_scripts_and_stray_quotes_inside_a_paragraph():
     tree = html_text.train()
     page = """<article><p>One para<script>track("<p>")</script>graph with <a href="x"">a link</a> inside.<p>It's 5" wide.</article>"""
