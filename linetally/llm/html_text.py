@@ -32,6 +32,8 @@ MARKUP = regex.compile(
 NAMES = regex.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", regex.IGNORECASE)
 WORD_IN_NAME = regex.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SPACES = regex.compile(r"\s+")
+# In scripts without spaces between words, each character counts as a word.
+WORDS = regex.compile(r"(?V1)[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]|[^\s\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]+")
 
 # Elements that stand inside a line and don't end a block.
 INLINE = set(
@@ -69,11 +71,30 @@ BLOCKS = pd.DataFrame(
         (9, 0.00, 1, 1.0, 2, 0.00, 1, 0, 1),
         (1, 0.00, 0, 0.0, 0, 0.00, 1, 0, 1),
         (6, 0.00, 6, 0.2, 1, 0.00, 1, 0, 1),
+        (3, 0.00, 1, 1.0, 2, 0.00, 1, 0, 1),
+        (2, 0.00, 2, 1.0, 0, 0.00, 1, 0, 1),
+        (5, 0.00, 3, 1.0, 2, 1.00, 1, 0, 1),
         (80, 0.00, 7, 0.0, 66, 0.00, 0, 0, 1),
         (66, 0.05, 80, 0.0, 30, 0.00, 0, 0, 1),
         (30, 0.00, 66, 0.0, 90, 0.00, 0, 0, 1),
         (14, 0.00, 45, 0.0, 52, 0.10, 0, 0, 1),
         (7, 0.00, 3, 1.0, 80, 0.00, 0, 0, 1),
+        (3, 0.00, 45, 0.0, 80, 0.00, 0, 0, 1),
+        (5, 0.00, 2, 1.0, 70, 0.00, 0, 0, 1),
+        (2, 0.00, 0, 0.0, 90, 0.00, 0, 0, 1),
+        (3, 0.00, 2, 1.0, 18, 0.00, 0, 0, 1),
+        (1, 0.00, 1, 1.0, 25, 0.00, 0, 0, 1),
+        (3, 0.00, 18, 0.0, 1, 1.00, 0, 0, 1),
+        (9, 0.00, 2, 1.0, 1, 1.00, 0, 0, 1),
+        (40, 0.00, 1, 1.0, 2, 0.00, 0, 0, 1),
+        (25, 0.00, 3, 1.0, 0, 0.00, 0, 0, 1),
+        (1, 0.00, 25, 0.0, 2, 1.00, 0, 0, 1),
+        (4, 0.00, 60, 0.0, 5, 0.00, 0, 0, 1),
+        (5, 0.00, 4, 0.0, 3, 0.00, 0, 0, 1),
+        (3, 0.00, 5, 0.0, 1, 0.00, 0, 0, 1),
+        (1, 0.00, 3, 0.0, 40, 0.00, 0, 0, 1),
+        (6, 0.00, 30, 0.0, 0, 0.00, 0, 0, 1),
+        (4, 0.00, 50, 0.0, 2, 1.00, 0, 0, 1),
         (1, 1.00, 0, 0.0, 1, 1.00, 0, 1, 0),
         (1, 1.00, 1, 1.0, 8, 0.00, 0, 1, 0),
         (8, 0.00, 1, 1.0, 12, 0.00, 0, 1, 0),
@@ -105,6 +126,10 @@ def surrounds(name: str, attrs: str) -> bool:
     return any(w.lower() in SURROUNDING_WORDS for v in values for w in WORD_IN_NAME.findall(v))
 
 
+def count_words(text: str) -> int:
+    return len(text.split()) if text.isascii() else len(WORDS.findall(text))
+
+
 def inside_surrounding(blocks: list[tuple[int, bool, int]], parents: list[int]) -> list[bool]:
     """Whether each block, ``(length, in article, innermost element)``, stands in a surrounding element.
 
@@ -145,7 +170,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
         nonlocal linked
         text = SPACES.sub(" ", html.unescape("".join(parts))).strip()
         if text:
-            words = text.count(" ") + 1
+            words = count_words(text)
             blocks.append((text, words, min(linked / words, 1.0), articles > 0, around))
         parts.clear()
         linked = 0
@@ -154,7 +179,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
         nonlocal linked
         if text:
             parts.append(text)
-            linked += in_link * len(text.split())
+            linked += count_words(text) if in_link else 0
 
     at = 0
     for m in MARKUP.finditer(page):

@@ -232,6 +232,21 @@ def test_page_without_an_article_element():
     assert html_text.main_text(page, html_text.train()) == f"{long.strip()}\n{long.strip()}"
 
 
+def test_short_blocks_without_an_article_element():
+    tree, menu = html_text.train(), "<ul><li><a>Home</a><li><a>News</a><li><a>Contact us</a></ul>"
+    prose = "Plain prose with enough words to be the main text of this page, as any reader would agree."
+    want = ["How to bake", prose, "What you need", "Flour", "Two fresh eggs", "A little salt", "Steps", prose, "Enjoy your meal!"]
+    page = "<h1>{}</h1><p>{}</p><h2>{}</h2><ul><li>{}<li>{}<li>{}</ul><h2>{}</h2><p>{}</p><p>{}</p>".format(*want)
+    assert html_text.main_text(f"<body>{menu}<div>{page}</div>{menu}", tree).split("\n") == want
+    for text in ("这是一个没有空格的段落，它是这个页面的正文。", "これは空白のない段落で、このページの本文です。", "นี่คือย่อหน้าที่ไม่มีช่องว่างและเป็นเนื้อหาหลัก"):
+        assert html_text.main_text(f"<body>{menu}<p>{text}</p>{menu}", tree) == text
+
+
+def test_short_blocks_after_links_in_an_article():
+    page = "<article><ul><li><a>Butter</a><li>Salt<li><a>Fine flour</a><li>Two eggs</ul></article>"
+    assert html_text.main_text(page, html_text.train()) == "Butter\nSalt\nFine flour\nTwo eggs"
+
+
 def test_wrappers_around_the_whole_page():
     tree, text = html_text.train(), "This article has a good number of words in its only paragraph. " * 3
     comments = "<div id='comments'><p>" + "A reader writes a long comment about it. " * 20 + "</p></div>"
