@@ -10,6 +10,7 @@ products.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,7 +55,8 @@ class LanguageModel:
     def __post_init__(self):
         # Each n-gram gets a slot of its own: the first odd factor that spreads them without a clash.
         self.factor = np.uint64(0x9E3779B97F4A7C15)
-        self.slots = np.zeros(1 << SLOT_BITS, np.int32)
+        self.bits = max(SLOT_BITS, len(self.grams).bit_length() + 4)
+        self.slots = np.zeros(1 << self.bits, np.int32)
         at = self._slot(self.grams)
         self.slots[at] = np.arange(len(self.grams))
         lost = self.slots[at] != np.arange(len(self.grams))
@@ -62,7 +64,7 @@ class LanguageModel:
         self.slots[self._slot(self.grams)] = np.arange(len(self.grams))
 
     def _slot(self, codes: np.ndarray) -> np.ndarray:
-        return (codes.view(np.uint64) * self.factor) >> np.uint64(64 - SLOT_BITS)
+        return (codes.view(np.uint64) * self.factor) >> np.uint64(64 - self.bits)
 
     def presence(self, text: str, row: np.ndarray) -> None:
         """Set ``row`` to 1 for each n-gram that ``text`` has."""
@@ -94,29 +96,49 @@ class LanguageModel:
 def train(sets: list[np.ndarray], labels: list[str], landmarks: int = 256, ridge: float = 1e-3, min_texts: int = 3) -> LanguageModel:
     """Fit on n-gram sets and their languages.
 
-    The kernel looks at n-grams of at least ``min_texts`` landmarks.  As it is
-    linear in the presence of n-grams, the landmarks and their weights are
-    multiplied once into one weight per n-gram and language.
+    The first ``landmarks`` sets serve as landmarks, or more if there are many
+    languages: up to ``min_texts`` of each always do.  The kernel looks at n-grams
+    of at least ``min_texts`` landmarks of one language, or of all that it has.
+    As it is linear in the presence of n-grams, the landmarks and their weights
+    are multiplied once into one weight per n-gram and language.
     """
     languages = sorted(set(labels))
-    marks = sets[:landmarks]
-    grams, counts = np.unique(np.concatenate([*marks, np.array([], np.int64)]), return_counts=True)
-    grams = grams[counts >= min(min_texts, len(marks))].astype(np.int64)
+    seen: Counter[str] = Counter()
+    first, rest = [], []
+    for i, label in enumerate(labels):
+        (first if i < landmarks or seen[label] < min_texts else rest).append(i)
+        seen[label] += 1
+    sets, labels = [sets[i] for i in first + rest], [labels[i] for i in first + rest]
+    marks = sets[: len(first)]
+    own: dict[str, list[np.ndarray]] = {}
+    for grams, label in zip(marks, labels, strict=False):
+        own.setdefault(label, []).append(grams)
+    kept = [np.array([], np.int64)]
+    for members in own.values():
+        grams, counts = np.unique(np.concatenate(members), return_counts=True)
+        kept.append(grams[counts >= min(min_texts, len(members))])
+    grams = np.unique(np.concatenate(kept)).astype(np.int64)
     if not languages or not len(grams):
         return LanguageModel([], np.array([], np.int64), np.zeros((0, 0), np.float32), np.zeros(0, np.float32))
-    x = np.stack([np.isin(grams, s, assume_unique=True) for s in sets]).astype(np.float64)
-    x /= np.sqrt(np.maximum(x.sum(axis=1, keepdims=True), 1))
-    z = x[: len(marks)]
-    size, axes = np.linalg.eigh(z @ z.T)
-    good = size > 1e-8 * size.max()
+
+    def presence(part: list[np.ndarray]) -> np.ndarray:
+        x = np.zeros((len(part), len(grams)), np.float32)
+        for row, codes in zip(x, part, strict=True):
+            row[np.searchsorted(grams, np.intersect1d(grams, codes, assume_unique=True))] = 1
+        return x / np.sqrt(np.maximum(x.sum(axis=1, keepdims=True), 1))
+
+    z = presence(marks)
+    kernel = np.vstack([presence(sets[i : i + BATCH]) @ z.T for i in range(0, len(sets), BATCH)]).astype(np.float64)
+    size, axes = np.linalg.eigh(kernel[: len(marks)])
+    good = size > 1e-6 * size.max()
     to_features = axes[:, good] / np.sqrt(size[good])
-    features = x @ z.T @ to_features
+    features = kernel @ to_features
     targets = (np.array(labels)[:, None] == np.array(languages)).astype(np.float64)
     centre, offset = features.mean(axis=0), targets.mean(axis=0)
     a, y = features - centre, targets - offset
     weights = np.linalg.solve(a.T @ a + ridge * len(sets) * np.eye(a.shape[1]), a.T @ y)
-    coefs = z.T @ (to_features @ weights)
-    return LanguageModel(languages, grams, coefs.astype(np.float32), (offset - centre @ weights).astype(np.float32))
+    coefs = z.T @ (to_features @ weights).astype(np.float32)
+    return LanguageModel(languages, grams, coefs, (offset - centre @ weights).astype(np.float32))
 
 
 def is_held_out(doc_id: Column) -> Column:

@@ -62,6 +62,18 @@ def test_language_of_odd_rows(spark):
     assert {r.lang_pred for r in language_id.predict(odd, untrained).collect()} == {"und"}
 
 
+def test_many_languages_with_few_documents():
+    """Each made-up language has letters of its own and one or two documents."""
+
+    def text(language: int, seed: int) -> str:
+        letters = [chr(0x4E00 + 12 * language + k) for k in range(12)]
+        return " ".join("".join(letters[(seed + i * k) % 12] for k in range(1, 5)) for i in range(1, 30))
+
+    labels = [f"l{i:03}" for i in range(300)] + [f"l{i:03}" for i in range(0, 300, 2)]
+    model = language_id.train([language_id.gram_set(text(int(x[1:]), i)) for i, x in enumerate(labels)], labels)
+    assert model.predict([text(i, 5) for i in range(300)])["language"].tolist() == labels[:300]
+
+
 def slow_statistics(text: str | None) -> tuple[int, ...]:
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
