@@ -1,7 +1,8 @@
 """Secrets in documents, told from look-alikes by a random forest.
 
 Any long run of key characters with a digit in it is a candidate: an access
-token, but also a serial number, a checksum or a long identifier.  A random
+token, but also a serial number, a checksum or a long identifier.  So is any
+value of six characters or more that is assigned to a word like ``password``.  A random
 forest trained on labelled findings removes these false positives.  It looks at
 the candidate's length, at changes between letters and digits, at how much of
 it frequent words cover, at where the document comes from, and at the words
@@ -17,16 +18,26 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{16,}+"
 # Words before a finding that speak for a secret, and for something else.
 SECRET_WORDS = "token secret key apikey password passwd pwd auth bearer credential credentials private access"
 OTHER_WORDS = "commit sha sha1 sha256 md5 checksum digest hash uuid guid id etag order invoice serial isbn phone tel card version build"
+# A value assigned to a secret word.  The first look behind is cheap and rules out most places.
+ASSIGNED = (
+    r"""(?<=[=:>][ \t"']{0,3})(?<![^\s"'=:>])(?<=(?:^|[^A-Za-z0-9])(?i:""" + "|".join(SECRET_WORDS.split())
+    + r""")["']?[ \t]{0,3}(?:=|:|:=|=>)[ \t]{0,2}["']?)[^\s"'=:>][^\s"'<>&]{5,}(?<![.,;:)])"""
+)
+# An equals sign ends a name.  Only as padding, with no value behind it, is it part of a key.
+LONG_KEY = (
+    r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+"
+    r"""(?:(?![ \t]*+=)|={1,2}+(?!["']?[A-Za-z0-9_+/=-]))"""
+)
+CANDIDATE = f"{ASSIGNED}|{LONG_KEY}"
 # Parts of paths that hold examples and generated files.
 HARMLESS_PATHS = "test tests example examples sample samples fixture fixtures docs lock vendor node_modules"
 
 FEATURES = [
     "length", "class_changes", "digit_share", "upper_share", "hex_only", "distinct_share",
-    "dictionary_share", "harmless_path", "secret_word", "other_word",
+    "dictionary_share", "harmless_path", "secret_word", "other_word", "assigned",
 ]
 
 
@@ -62,6 +73,7 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
         "harmless_path": F.coalesce(F.col("path"), F.lit("")).rlike(_any_of(HARMLESS_PATHS)),
         "secret_word": F.col("before").rlike(_any_of(SECRET_WORDS)),
         "other_word": F.col("before").rlike(_any_of(OTHER_WORDS)),
+        "assigned": F.col("before").rlike(r"""=[ \t]*["']?$|[:>][ \t]*["']$"""),
     }
     return findings.withColumns({name: value.cast("double") for name, value in values.items()})
 
