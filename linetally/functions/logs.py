@@ -38,3 +38,23 @@ def request_url(c: Column | str) -> Column:
 def client_of(c: Column | str) -> Column:
     """Text before the first space; the whole line when it has no space."""
     return F.substring_index(_col(c), " ", 1)
+
+
+def query_parameter(url: Column | str, name: str) -> Column:
+    """Value of the first parameter ``name`` behind the ``?`` of a URL, still encoded; null if there is none."""
+    parameters = F.split(F.regexp_extract(_col(url), r"(?s)\?(.*)", 1), "&")
+    first = F.get(F.filter(parameters, lambda p: F.substring_index(p, "=", 1) == name), 0)
+    return F.substring(first, F.lit(len(name) + 2), F.length(first))
+
+
+def form_text(c: Column | str) -> Column:
+    """Text of a form-encoded value: ``+`` is a space and ``%XX`` a byte of UTF-8.
+
+    Null if an escape is broken or the bytes are no valid text, where Spark's
+    own decoding would put in replacement characters.
+    """
+    col = F.replace(_col(c), F.lit("+"), F.lit(" "))
+    pieces = F.regexp_extract_all(col, F.lit("%..|[^%]+"), F.lit(0))
+    as_hex = F.transform(pieces, lambda p: F.when(p.startswith("%"), F.substring(p, 2, 2)).otherwise(F.hex(p)))
+    text = F.try_validate_utf8(F.unhex(F.array_join(as_hex, "")).cast("string"))
+    return F.when(~col.rlike("%(?![0-9A-Fa-f]{2})"), text)

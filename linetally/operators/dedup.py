@@ -4,20 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.operators.ordering import number_rows
+
+SLICE_BYTES = 1 << 20
+
 
 def file_fingerprints(lines: DataFrame, file: str = "file", offset: str = "offset", value: str = "value") -> DataFrame:
     """``(file, lines, h1, h2)``: an order-aware fingerprint of each file's content.
 
     Each line is hashed with its position in the file, with two seeds and null
     distinct from every string, and the hashes are summed per file.  Positions
-    are numbered over hashes of the lines, so no text is shuffled.
+    are numbered over hashes of the lines, so no text is shuffled.  Every
+    ``SLICE_BYTES`` of a file are numbered by themselves, so a large file is
+    spread over many tasks.
     """
     tag = F.col(value).isNull()
     hashed = lines.select(F.col(file), F.col(offset).alias("_at"), F.xxhash64(F.lit(17), tag, value).alias("_a"), F.xxhash64(F.lit(91), value, tag).alias("_b"))
-    placed = hashed.withColumn("_line", F.row_number().over(Window.partitionBy(file).orderBy("_at")))
+    placed = number_rows(hashed, [file], F.floor(F.col("_at") / SLICE_BYTES), ["_at"], "_line")
     # Hashes are summed as exact decimals, so the sums never overflow.
     return placed.groupBy(file).agg(
         F.count(F.lit(1)).alias("lines"),

@@ -30,30 +30,25 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def ancestor_closure(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def ancestor_closure(edges: DataFrame) -> DataFrame:
     """``(person, ancestor, steps)`` for every pair joined by a parent path.
 
-    Breadth-first and semi-naive: each round extends only the pairs found in
-    the previous round by one edge and keeps those not seen before, so the
-    first time a pair appears is its shortest path.  Cycles end the loop
+    ``steps`` is the length of the shortest path.  Once all pairs of up to k steps
+    are known, those of up to 2k are a pair of exactly k steps followed by another
+    known one, so a tree of any depth takes few rounds.  Cycles end the loop
     because no new pair can be found once every reachable pair is known.
     Each round's new pairs are stored once; the result is their union.
     """
-    e = _persist(distinct_edges(edges))
-    frontier = _persist(e.select(F.col("child").alias("person"), F.col("parent").alias("ancestor"), F.lit(1).alias("steps")))
-    rounds = [frontier]
-    step = 1
-    while not frontier.isEmpty() and (max_rounds is None or step < max_rounds):
-        step += 1
-        grown = (
-            frontier.join(e, frontier["ancestor"] == e["child"])
-            .select(frontier["person"], e["parent"].alias("ancestor"))
-            .distinct()
-        )
-        seen = _union_all([r.select("person", "ancestor") for r in rounds])
-        new = grown.join(seen, ["person", "ancestor"], "left_anti")
-        frontier = _persist(new.withColumn("steps", F.lit(step)))
-        rounds.append(frontier)
+    found = _persist(distinct_edges(edges).select(F.col("child").alias("person"), F.col("parent").alias("ancestor"), F.lit(1).alias("steps")))
+    rounds, reach = [found], 1
+    while not found.isEmpty():
+        known = _union_all(rounds)
+        onward = known.select(F.col("person").alias("ancestor"), F.col("ancestor").alias("further"), F.col("steps").alias("more"))
+        grown = known.filter(F.col("steps") == reach).join(onward, "ancestor").groupBy("person", F.col("further").alias("ancestor"))
+        shortest = grown.agg((F.min("more") + reach).alias("steps"))
+        found = _persist(shortest.join(known.select("person", "ancestor"), ["person", "ancestor"], "left_anti"))
+        rounds.append(found)
+        reach *= 2
     return _union_all(rounds).select("person", "ancestor", F.col("steps").cast("int").alias("steps"))
 
 
@@ -122,3 +117,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("name", F.col("label").alias("family"), "size")
+
+
+def related_parents(edges: DataFrame) -> DataFrame:
+    """``(parent_a, parent_b, children, distance, ancestor)``: couples who share an ancestor.
+
+    A couple are two names that are parents of the same child, the smaller one
+    first.  Everyone counts as their own ancestor at a distance of 0, so
+    ``distance`` is 1 if one is a parent of the other.  ``ancestor`` is the shared
+    one with the smallest sum of steps, then the smallest name.
+    """
+    e = distinct_edges(edges)
+    one, other = e.select("child", F.col("parent").alias("parent_a")), e.select("child", F.col("parent").alias("parent_b"))
+    couples = one.join(other, "child").filter("parent_a < parent_b").groupBy("parent_a", "parent_b").agg(F.count(F.lit(1)).alias("children"))
+    couples = _persist(couples)
+    names = couples.select(F.explode(F.array("parent_a", "parent_b")).alias("person")).distinct()
+    themselves = names.select("person", F.col("person").alias("ancestor"), F.lit(0).alias("steps"))
+    lines = _persist(ancestor_closure(edges).filter("person != ancestor").join(names, "person", "left_semi").union(themselves))
+    of_a = lines.select(F.col("person").alias("parent_a"), "ancestor", F.col("steps").alias("steps_a"))
+    of_b = lines.select(F.col("person").alias("parent_b"), "ancestor", F.col("steps").alias("steps_b"))
+    shared = couples.join(of_a, "parent_a").join(of_b, ["parent_b", "ancestor"])
+    nearest = F.min(F.struct((F.col("steps_a") + F.col("steps_b")).alias("distance"), "ancestor")).alias("nearest")
+    found = shared.groupBy("parent_a", "parent_b", "children").agg(nearest)
+    return found.select("parent_a", "parent_b", "children", F.col("nearest.distance").cast("int").alias("distance"), "nearest.ancestor")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.operators.ordering import next_rows
 from linetally.operators.records import seal
 from linetally.functions.logs import (
     ACCESS_LINE_PATTERN,
@@ -14,6 +15,7 @@ from linetally.functions.logs import (
     REQUEST_PATTERN,
     client_of,
 )
+from linetally.sources.sinks import save_table
 
 
 def extract_requests(df: DataFrame, line: str = "value", keep: Sequence[str] = ()) -> DataFrame:
@@ -143,3 +145,38 @@ def sessions(
         F.timestamp_micros(F.max("t")).alias("session_end"),
         F.count(F.lit(1)).alias("requests"),
     ).select(F.col("k").alias(key), "session_start", "session_end", "requests")
+
+
+def page_moves(requests: DataFrame, gap_seconds: int = 1800, slice_seconds: int = 60) -> DataFrame:
+    """``(from_url, to_url, moves, clients)``: pages that clients request right after each other.
+
+    ``requests`` has ``client``, ``event_time``, ``file``, ``offset`` and ``url``.
+    A client's next request counts if it comes within ``gap_seconds``.  Clients are
+    followed in slices of time, so a crawler is spread over many tasks.
+    """
+    at = requests.select("client", F.unix_micros("event_time").alias("at"), "file", "offset", "url")
+    seen = next_rows(at, ["client"], F.floor(F.col("at") / (slice_seconds * 1_000_000)), ["at", "file", "offset"], "next")
+    moves = seen.filter(F.col("next.at") - F.col("at") <= gap_seconds * 1_000_000)
+    # Counted per client first, so a very common move doesn't gather its clients in one task.
+    per_client = moves.groupBy(F.col("url").alias("from_url"), F.col("next.url").alias("to_url"), "client").agg(F.count(F.lit(1)).alias("n"))
+    return per_client.groupBy("from_url", "to_url").agg(F.sum("n").cast("bigint").alias("moves"), F.count(F.lit(1)).alias("clients"))
+
+
+def broken_links(requests: DataFrame) -> DataFrame:
+    """``(referer, url, misses, last_missing, last_ok)``: links that led to a missing page.
+
+    ``last_ok`` is when the page last answered with a status from 200 to 399,
+    from wherever it was requested.  It may be later than ``last_missing``.
+    """
+    missing = F.when(F.col("status") == 404, F.col("referer"))
+    works = F.col("status").between(200, 399)
+    # One pass over the log gives both sides of the join.
+    seen = requests.groupBy("url", missing.alias("referer")).agg(
+        F.count(F.lit(1)).alias("misses"),
+        F.max("event_time").alias("last_missing"),
+        F.max(F.when(works, F.col("event_time"))).alias("last_ok"),
+    )
+    seen = save_table(seen, "links")
+    answered = seen.filter("last_ok is not null").select("url", "last_ok")
+    misses = seen.filter("referer is not null").drop("last_ok")
+    return misses.join(answered, "url", "left").select("referer", "url", "misses", "last_missing", "last_ok")

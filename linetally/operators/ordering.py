@@ -87,3 +87,38 @@ def top_n_per_key(
     )
     ranked = local.withColumn("rnk", F.row_number().over(Window.partitionBy(key).orderBy(F.col(value).desc())).cast("bigint"))
     return ranked.filter(F.col("rnk") <= n).select(key, "rnk", value)
+
+
+def number_rows(df: DataFrame, group: Sequence[str], slice_of: Column, order: Sequence[Column | str], number: str) -> DataFrame:
+    """``df`` with ``number``: each row's place in its group, from 0, by ``order``.
+
+    A window over the group alone would sort a group of any size in one task.
+    ``slice_of`` cuts groups into slices, such as a stretch of a file or of time,
+    and has to rise with ``order``.  Each slice is sorted by itself and adds the
+    rows that earlier slices of its group hold.  Rows with a null in ``group``
+    or their slice are left out.
+    """
+    keys = [*group, "_slice"]
+    cut = df.withColumn("_slice", slice_of)
+    held = cut.groupBy(*keys).agg(F.count(F.lit(1)).alias("_held"))
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = held.select(*keys, F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    placed = cut.withColumn("_place", place).join(before, keys)
+    return placed.select(*df.columns, (F.col("_before") + F.col("_place")).alias(number))
+
+
+def next_rows(df: DataFrame, group: Sequence[str], slice_of: Column, order: Sequence[str], following: str) -> DataFrame:
+    """``df`` with ``following``: the next row of the group by ``order`` as a struct, null behind the last.
+
+    Groups are cut into slices as in ``number_rows``.  The last row of a slice is
+    followed by the first one of the next slice that its group has.
+    """
+    keys = [*group, "_slice"]
+    row = F.struct(*order, *[c for c in df.columns if c not in [*group, *order]])
+    cut = df.withColumn("_slice", slice_of).withColumn("_row", row)
+    firsts = cut.groupBy(*keys).agg(F.min("_row").alias("_first"))
+    onward = firsts.select(*keys, F.lead("_first").over(Window.partitionBy(*group).orderBy("_slice")).alias("_onward"))
+    inside = F.lead("_row").over(Window.partitionBy(*keys).orderBy("_row"))
+    placed = cut.withColumn("_inside", inside).join(onward, keys)
+    return placed.select(*df.columns, F.coalesce("_inside", "_onward").alias(following))

@@ -132,3 +132,23 @@ def conjunctive_search(tf: DataFrame, terms: Sequence[str]) -> DataFrame:
         .filter(F.col("hits") == len(wanted))
         .select("doc", F.col("score").cast("bigint").alias("score"))
     )
+
+
+def neighbours(df: DataFrame, text: str = "value") -> DataFrame:
+    """``(word, next_word, n)``: how often each token directly follows another on a line."""
+    toks = df.select(tokens(text).alias("toks")).filter(F.size("toks") > 1)
+    pairs = F.transform(F.slice("toks", F.lit(2), F.size("toks") - 1), lambda following, i: F.struct(F.get("toks", i).alias("word"), following.alias("next_word")))
+    return toks.select(F.inline(pairs)).groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def with_lift(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with ``lift``: how many times more often a pair occurs than chance would have it.
+
+    Chance pairs words by how often each stands first and second.  ``pairs`` is
+    read four times, so it should be a stored table.
+    """
+    total = pairs.agg(F.sum("n")).first()[0]
+    first = pairs.groupBy("word").agg(F.sum("n").alias("_a"))
+    second = pairs.groupBy("next_word").agg(F.sum("n").alias("_b"))
+    lift = F.col("n").cast("double") * F.lit(total) / (F.col("_a").cast("double") * F.col("_b"))
+    return pairs.join(first, "word").join(second, "next_word").select("word", "next_word", "n", lift.alias("lift"))

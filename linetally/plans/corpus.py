@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.operators import dedup, ordering, sketches, text
+from linetally.operators import dedup, ordering, search, sketches, text
 from linetally.plans._common import output_dirs, publish
+from linetally.sources.sinks import save_table
 from linetally.sources.tables import read_lines, spread
 
 TABLE = "doc_lines"
@@ -127,6 +128,20 @@ def approx_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.count_min_counts(text.tokenize(_lines(spark, tables_dir)), "word")
 
 
+def document_keywords_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n: int = 10) -> DataFrame:
+    """The ``n`` words that set each document apart; writes ``doc<TAB>rnk<TAB>word<TAB>tf<TAB>weight``."""
+    out, _ = output_dirs(spark, "document_keywords", out_dir)
+    found = search.keywords(save_table(term_frequency(spark, tables_dir), "index"), n)
+    return publish(found, out, found.columns)
+
+
+def word_pairs_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Neighbouring words, counted and compared with chance; writes ``word<TAB>next_word<TAB>n<TAB>lift``."""
+    out, _ = output_dirs(spark, "word_pairs", out_dir)
+    found = text.with_lift(save_table(text.neighbours(_lines(spark, tables_dir)), "pairs"))
+    return publish(found, out, found.columns)
+
+
 # ------------------------------------------------------------------------
 # DuckDB SQL stating the same results over the landing tables, used by the
 # tests as an independent check of the Spark plans.
@@ -211,3 +226,20 @@ g AS (SELECT file, min(file) OVER (PARTITION BY body) AS group_file,
              count(*) OVER (PARTITION BY body) AS k FROM c)
 SELECT file, group_file FROM g WHERE k > 1
 """
+
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH tf AS MATERIALIZED ({TERM_FREQUENCY_SQL}),
+w AS (SELECT doc, word, tf, tf * ln((SELECT count(DISTINCT doc) FROM tf) / count(*) OVER (PARTITION BY word)) AS weight FROM tf)
+SELECT doc, rnk, word, tf, weight FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc ORDER BY round(weight, 9) DESC, word)::BIGINT AS rnk FROM w)
+WHERE rnk <= 10
+"""
+
+WORD_PAIRS_SQL = f"""
+WITH p AS (
+  SELECT word, next_word, count(*) AS n FROM (
+    SELECT unnest(toks[:-2]) AS word, unnest(toks[2:]) AS next_word FROM ({_TOKENS_SQL}) WHERE len(toks) > 1)
+  GROUP BY 1, 2)
+SELECT word, next_word, n, n::DOUBLE * sum(n) OVER () / (sum(n) OVER (PARTITION BY word) * sum(n) OVER (PARTITION BY next_word)) AS lift
+FROM p
+"""

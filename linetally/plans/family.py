@@ -67,6 +67,13 @@ def family_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.connected_components(good_edges(spark, tables_dir))
 
 
+def related_parents_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parents of a common child who are related; writes ``parent_a<TAB>parent_b<TAB>children<TAB>distance<TAB>ancestor``."""
+    out, _ = output_dirs(spark, "related_parents", out_dir)
+    found = graph.related_parents(good_edges(spark, tables_dir))
+    return publish(found, out, found.columns)
+
+
 # ------------------------------------------------------------------------
 # DuckDB SQL stating the same results over the landing tables, used by the
 # tests as an independent check of the Spark plans.
@@ -92,3 +99,20 @@ GRANDCHILDREN_PER_GRANDPARENT_SQL = f"""
 SELECT grandparent, count(*)::BIGINT AS paths, count(DISTINCT grandchild)::BIGINT AS grandchildren
 FROM ({GRANDPARENT_SQL}) GROUP BY grandparent
 """
+
+RELATED_PARENTS_SQL = f"""
+WITH RECURSIVE e AS MATERIALIZED (SELECT DISTINCT child, parent FROM ({_EDGES_SQL})),
+walk AS (
+  SELECT child AS person, parent AS ancestor, 1 AS steps FROM e
+  UNION
+  SELECT person, parent, steps + 1 FROM walk JOIN e ON ancestor = child WHERE steps < 40),
+line AS MATERIALIZED (
+  SELECT person, ancestor, min(steps) AS steps FROM (SELECT * FROM walk UNION ALL SELECT DISTINCT parent, parent, 0 FROM e) GROUP BY 1, 2),
+couple AS (
+  SELECT a.parent AS parent_a, b.parent AS parent_b, count(*)::BIGINT AS children
+  FROM e a JOIN e b ON a.child = b.child AND a.parent < b.parent GROUP BY 1, 2)
+SELECT parent_a, parent_b, any_value(children) AS children, min(x.steps + y.steps)::INTEGER AS distance,
+       arg_min(x.ancestor, (x.steps + y.steps, x.ancestor)) AS ancestor
+FROM couple JOIN line x ON x.person = parent_a JOIN line y ON y.person = parent_b AND y.ancestor = x.ancestor
+GROUP BY parent_a, parent_b
+"""

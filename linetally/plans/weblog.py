@@ -107,6 +107,25 @@ def approx_top_urls(spark: SparkSession, tables_dir: str, share: float = 0.01) -
     return sketches.heavy_hitters(req, ["method", "url"], share)
 
 
+def page_moves_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, gap_seconds: int = 1800) -> DataFrame:
+    """Which page visitors request next; writes ``from_url<TAB>to_url<TAB>moves<TAB>clients``.
+
+    Only GET and POST requests count, and later copies of a file are left out.
+    """
+    out, _ = output_dirs(spark, "page_moves", out_dir)
+    requests = parsed_log(spark, tables_dir).filter(F.col("ok") & F.col("method").isin("GET", "POST"))
+    originals = dedup.drop_copied_files(_log(spark, tables_dir), requests.select("file", "offset", "client", "event_time", "url"))
+    found = logs.page_moves(originals, gap_seconds)
+    return publish(found, out, found.columns)
+
+
+def broken_links_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Links to missing pages; writes ``referer<TAB>url<TAB>misses<TAB>last_missing<TAB>last_ok``."""
+    out, _ = output_dirs(spark, "broken_links", out_dir)
+    found = logs.broken_links(parsed_log(spark, tables_dir).filter("ok and method = 'GET'"))
+    return publish(found, out, found.columns)
+
+
 # ------------------------------------------------------------------------
 # DuckDB SQL stating the same results over the landing tables, used by the
 # tests as an independent check of the Spark plans.
@@ -135,10 +154,9 @@ FROM access_log WHERE value IS NOT NULL AND split_part(value, ' ', 1) <> '' GROU
 
 URL_HIT_COUNT_DEDUP_SQL = rf"""
 WITH c AS (
-  SELECT file, string_agg(CASE WHEN value IS NULL THEN 'N' ELSE 'S' || value END, chr(10) ORDER BY "offset") AS body,
-         list("offset" ORDER BY "offset") AS offs
+  SELECT file, string_agg(CASE WHEN value IS NULL THEN 'N' ELSE 'S' || value END, chr(10) ORDER BY "offset") AS body
   FROM access_log GROUP BY file),
-keep AS (SELECT file FROM (SELECT file, min(file) OVER (PARTITION BY body, offs) AS g FROM c) WHERE file = g)
+keep AS (SELECT file FROM (SELECT file, min(file) OVER (PARTITION BY body) AS g FROM c) WHERE file = g)
 SELECT regexp_extract(value, {_REQ}, 1) AS method, regexp_extract(value, {_REQ}, 2) AS url, count(*)::BIGINT AS hits
 FROM access_log WHERE file IN (SELECT file FROM keep) AND regexp_matches(value, {_REQ}) GROUP BY 1, 2
 """
@@ -217,3 +235,23 @@ g AS (SELECT *, sum(s) OVER (PARTITION BY client ORDER BY event_time ROWS UNBOUN
 SELECT client, min(event_time) AS session_start, max(event_time) AS session_end, count(*)::BIGINT AS requests
 FROM g GROUP BY client, sid
 """
+
+PAGE_MOVES_SQL = f"""
+WITH c AS (
+  SELECT file, string_agg(CASE WHEN value IS NULL THEN 'N' ELSE 'S' || value END, chr(10) ORDER BY "offset") AS body
+  FROM access_log GROUP BY file),
+keep AS (SELECT min(file) AS file FROM c GROUP BY body),
+r AS (
+  SELECT client, url, event_time, lead(url) OVER w AS next_url, lead(event_time) OVER w AS next_time
+  FROM ({PARSE_ACCESS_LOG_SQL}) SEMI JOIN keep USING (file) WHERE method IN ('GET', 'POST')
+  WINDOW w AS (PARTITION BY client ORDER BY event_time, file, "offset"))
+SELECT url AS from_url, next_url AS to_url, count(*)::BIGINT AS moves, count(DISTINCT client)::BIGINT AS clients
+FROM r WHERE next_time - event_time <= INTERVAL 30 MINUTE GROUP BY 1, 2
+"""
+
+BROKEN_LINKS_SQL = f"""
+WITH g AS MATERIALIZED (SELECT * FROM ({PARSE_ACCESS_LOG_SQL}) WHERE method = 'GET'),
+ok AS (SELECT url, max(event_time) AS last_ok FROM g WHERE status BETWEEN 200 AND 399 GROUP BY url)
+SELECT referer, url, count(*)::BIGINT AS misses, max(event_time) AS last_missing, any_value(last_ok) AS last_ok
+FROM g LEFT JOIN ok USING (url) WHERE status = 404 AND referer IS NOT NULL GROUP BY referer, url
+"""

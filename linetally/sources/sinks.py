@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linetally.sources.workspace import checkpoint_root
+from linetally.sources.workspace import checkpoint_root, work_dir
 
 
 def _text(c: Column | str) -> Column:
@@ -64,3 +64,13 @@ def save_result(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new shared folder and read from there.
+
+    It takes less disk than ``save_result``, and later steps read only the columns they use.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -62,6 +62,28 @@ def test_closure_and_descendants_match_brute_force(spark, sf001):
     assert desc == {a: (len(ds), max(ds)) for a, ds in per.items()}
 
 
+def test_related_parents(spark, small_edges):
+    """Also with children who are their own parent, parents in a cycle and long chains."""
+    edges = [*small_edges, ("s", "q"), ("q", "s"), ("w", "x"), ("w", "y"), ("u", "lone"), ("u", "tom"), ("v", "a0"), ("v", "a9")]
+    edges += [(f"a{i}", f"a{i + 1}") for i in range(12)]
+    line = _closure(edges)
+    names = {x for e in edges for x in e}
+    steps = {n: {n: 0} | {a: d for (p, a), d in line.items() if p == n and a != n} for n in names}
+    parents = defaultdict(set)
+    for c, p in edges:
+        parents[c].add(p)
+    want = {}
+    for a in names:
+        for b in names:
+            children = sum({a, b} <= ps for ps in parents.values())
+            shared = [(steps[a][x] + steps[b][x], x) for x in steps[a].keys() & steps[b].keys()]
+            if a < b and children and shared:
+                want[a, b] = (children, *min(shared))
+    df = spark.createDataFrame(edges, "child string, parent string")
+    got = {(r.parent_a, r.parent_b): (r.children, r.distance, r.ancestor) for r in graph.related_parents(df).collect()}
+    assert got == want and ("a0", "a9") in got and ("lone", "tom") not in got
+
+
 def _components(edges):
     parent = {}
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from linetally.plans import corpus, family, records, staff, weblog
+from linetally.plans import corpus, family, records, search, staff, weblog
 from tests.compare import diff, duckdb_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -74,6 +74,12 @@ CASES = {
     "filter_sum_filter": (records.price_totals, records.PRICE_FILTER_SUM_SQL),
     "status_per_day": (weblog.status_per_day, weblog.STATUS_PER_DAY_SQL),
     "bytes_per_url": (weblog.bytes_per_url, weblog.BYTES_PER_URL_SQL),
+    "document_keywords_job": (corpus.document_keywords_job, corpus.DOCUMENT_KEYWORDS_SQL),
+    "word_pairs_job": (corpus.word_pairs_job, corpus.WORD_PAIRS_SQL),
+    "search_results_job": (search.search_results_job, search.SEARCH_RESULTS_SQL),
+    "page_moves_job": (weblog.page_moves_job, weblog.PAGE_MOVES_SQL),
+    "broken_links_job": (weblog.broken_links_job, weblog.BROKEN_LINKS_SQL),
+    "related_parents_job": (family.related_parents_job, family.RELATED_PARENTS_SQL),
     "sessions_per_client": (weblog.sessions_per_client, weblog.SESSIONS_PER_CLIENT_SQL),
 }
 
