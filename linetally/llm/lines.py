@@ -8,8 +8,8 @@
    What is left of each text is put together again by position.
 
 Only hashes and positions are shuffled for this.  A line that stands in a third
-of all documents is counted within tasks first, and adaptive execution splits it
-where its places are looked up.
+of all documents is counted within tasks first, and its places are looked up in
+``SALTS`` groups.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from linetally.llm.frames import read_table, spare_names
 
 LENGTH = 40
 DOCUMENTS = 5
+SALTS = 32
 WHITE_SPACE = "\t\n\x0b\f\r "
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -44,7 +45,9 @@ def common_lines(docs: DataFrame, id_col: str, text_col: str, length: int, docum
     # Two hashes of 64 bits make it certain enough that equal ones mean equal keys.
     hashed = keyed.select("id", "digest", "at", F.xxhash64("key").alias("x"), F.xxhash64(F.lit(1), "key").alias("y"))
     holders = hashed.select("x", "y", "id").distinct().groupBy("x", "y").agg(F.count(F.lit(1)).alias("held"), F.max("id").alias("keeper"))
-    dropped = hashed.join(holders.filter(F.col("held") >= documents), ["x", "y"]).filter(~F.col("id").eqNullSafe(F.col("keeper")))
+    common = holders.filter(F.col("held") >= documents).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    places = hashed.withColumn("salt", F.pmod(F.xxhash64("id", "digest"), F.lit(SALTS)).cast("int"))
+    dropped = places.join(common, ["x", "y", "salt"]).filter(~F.col("id").eqNullSafe(F.col("keeper")))
     return dropped.groupBy("id", "digest").agg(F.array_sort(F.collect_set("at")).alias("drops"))
 
 
