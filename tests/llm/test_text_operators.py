@@ -196,31 +196,69 @@ def test_telling_words_go_wherever_they_stand(spark):
     assert texts[200] == texts[201] and texts[200].startswith("Nobody but ") and texts[202] == "<email>"
 
 
-def judged_findings(spark, rows=1000):
-    """Findings made up for these tests: hashed keys after words that speak for or against a secret, and plain numbers."""
-    out = []
+def reviews(spark, rows=1500):
+    """Lines of reviewed findings made up for these tests: hashed keys, passwords of letters only, checksums, placeholders and sentences."""
+    lines = ["", "secret\tx", "unsure\tabc\tabc", "secret\tmissing\tfrom this passage", None]
     for i in range(rows):
         digest = sha256(str(i).encode())
         key = digest.hexdigest()[: 20 + i % 40] if i % 2 else b64encode(digest.digest()).decode()[: 20 + i % 23]
-        word = (secrets.SECRET_WORDS if i % 5 < 2 else secrets.OTHER_WORDS).split()[i % 11]
-        out.append((key, f'{word} = "' if i % 5 < 2 else f"{word} ", "src", float(i % 5 < 2)) if i % 5 < 4 else (str(10**15 + i * 7919**3), "of the ", "src", 0.0))
-    return spark.createDataFrame(out, "candidate string, before string, path string, label double")
-
-
-def test_secrets_among_look_alikes(spark):
-    """The keys are made up for this test."""
-    judged = judged_findings(spark)
-    rows = [
-        (1, 'token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"', "src/app"), (2, "commit 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", "src/app"),
-        (3, "see order_record_17 and 4111111111111111", "src/app"), (4, None, None), (5, "", "x"), (5, 'é\n\nsecret = "Zm9vYmFyYmF6cXV4MTIzNDU2Nzg5MGFi"', None),
-    ]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    found = {(r.doc_id, r.candidate[:5]): r for r in secrets.find_secrets(docs, judged).collect()}
-    assert {k for k, r in found.items() if r.is_secret} == {(1, "9f86d"), (5, "Zm9vY")}
-    assert (2, "9f86d") in found and found[5, "Zm9vY"].before == 'secret = "'
-    shared = secrets.report(docs, judged).filter("is_secret").collect()
-    assert {(r.doc_id, r.starts_with, r.length) for r in shared} == {(1, "9f86", 40), (5, "Zm9v", 32)}
-    assert secrets.find_secrets(docs.limit(0), judged).count() == 0
+        letters = re.sub("[^a-z]", "", b64encode(digest.digest()).decode())[: 5 + i // 5 % 6] + "qx"
+        form = ("{} = '{}'", "{}={}", '{{"{}": "{}"}}', "--{} {}", '{}: "{}"')[i // 7 % 5]
+        name = ("token", "api_key", "password", "client_secret")[i % 4] if i % 5 < 3 else ("commit", "sha1", "order", "etag")[i % 4]
+        value = letters if i % 5 == 2 else key
+        if i % 25 == 0:
+            value = "changeme"
+        if i % 25 == 1:
+            form, name, value = "the {}: {} them", "password", ("always", "please", "nobody", "written")[i // 25 % 4]
+        lines.append(f"{'secret' if i % 5 < 3 and i % 25 > 1 else 'harmless'}\t{value}\tsome words {form.format(name, value)} and more of them")
+    return secrets.judged_passages(spark.createDataFrame([(x,) for x in lines], "value string"))
+
+
+def test_forms_of_secrets(spark):
+    """The keys and passwords are made up for this test."""
+    key, code = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", "Zm9vYmFyYmF6cXV4MTIzNDU2Nzg5MA=="
+    texts = {
+        f"API_KEY={key}": key, f"run --token={key} now": key, f"SERVICE_2_ACCESS_TOKEN={key}": key, f'SERVICE_2_ACCESS_TOKEN = "{key}"': key,
+        "password = 'hunterxq'": "hunterxq", f'\u00e9\U0001f600\n\nsecret="{code}"': code, f"https://a.example.org/p?token={key}&page=2": key,
+        "the password: please ask": None, f"commit {key}": None, "monkey = bananas": None, "see order_record_17 and 4111111111111111": None,
+        "password = 'changeme'": None, "": None,
+    }
+    docs = spark.createDataFrame([(t, "src/main") for t in texts] + [(None, None), (f"API_KEY={key}", "x")], "text string, source string")
+    judged = reviews(spark)
+    found = secrets.find_secrets(docs, judged, id_col="text").filter("is_secret").collect()
+    assert {r.text: r.candidate for r in found} == {t: k for t, k in texts.items() if k} and len(found) == 8
+    assert all(r.text[r.start : r.start + r.length] == r.candidate for r in found)
+    assert secrets.find_secrets(docs.limit(0), judged, id_col="text").count() == 0
+
+
+def test_verdicts(spark):
+    """Disagreeing reviewers; the findings are made up."""
+    lines = ["secret\ta1\tp a1", "secret\ta1\tp a1", "harmless\ta1\tp a1", "secret\tb\tp b", "harmless\tb\tp b", "Secret\tc\tp c", "harmless\td\\ne\tp\td\\ne"]
+    found = secrets.judged_passages(spark.createDataFrame([(x,) for x in lines], "value string")).collect()
+    assert {tuple(r) for r in found} == {("p a1", "a1", True), ("p\td\ne", "d\ne", False)}
+
+
+def test_secrets_in_unseen_passages(spark, sf001):
+    """A fifth of the reviewed passages is kept from learning; its secrets are found, and little else."""
+    judged = secrets.judged_passages(spark.read.parquet(f"{sf001}/finding_lines.parquet"))
+    unseen = F.crc32(F.col("passage").cast("binary")) % 5 == 2
+    held_out = judged.filter(unseen)
+    rows = secrets.find_secrets(held_out, judged.filter(~unseen), id_col="passage", text_col="passage", path_col=None).filter("is_secret").collect()
+    found = {(r.passage, r.start, r.length) for r in rows}
+    want = {(r.passage, r.passage.index(r.finding), len(r.finding)) for r in held_out.filter("is_secret").collect()}
+    assert len(want) > 100 and len(found & want) >= 0.9 * max(len(want), len(found))
+
+
+def test_secret_scan_of_long_texts_takes_linear_time():
+    """Texts made to lead the pattern astray, through the same pattern in Spark's regular expressions."""
+    from pyspark.sql import SparkSession
+
+    session = SparkSession.getActiveSession()
+    texts = ["a&" * 150_000, "a1b2" * 80_000, "-----BEGIN A-----" * 20_000, "key:" * 80_000, "a=b-" * 80_000, "x." * 150_000, "://a:" * 60_000]
+    docs = session.createDataFrame([(i, t, "") for i, t in enumerate(texts)], "doc_id long, text string, source string").coalesce(1)
+    began = time.monotonic()
+    secrets.candidates(docs).count()
+    assert time.monotonic() - began < 60
 
 
 PAGE = """<!DOCTYPE html><html><head><title>Not this</title><script>if (a < b) "<p>no</p>"</script></head><body>
