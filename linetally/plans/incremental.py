@@ -35,6 +35,8 @@ class FileMerges:
     committed merges; a merge that failed half-way is redone under the same
     batch number and overwrites its partial result.  A path offered again is
     skipped.  A merge costs as much as its new files, not the whole result.
+    Lines are counted for each file before known paths are left out, so no line
+    is shuffled, however long the list of paths grows.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, fold):
@@ -42,12 +44,12 @@ class FileMerges:
         self.result = UpdateLog(spark, f"{path.rstrip('/')}/result", schema, fold)
         self.paths = UpdateLog(spark, f"{path.rstrip('/')}/paths", PATHS, lambda rows: rows.select("file").distinct())
 
-    def merge(self, lines: DataFrame, partial) -> None:
-        """Add ``partial(new_lines)`` for the lines of paths not merged before."""
+    def merge(self, lines: DataFrame, per_file: DataFrame, partial) -> None:
+        """Add ``partial(new)``, where ``new`` are the rows ``per_file`` of those paths in ``lines`` not merged before."""
         batch = self.paths.next_batch()
-        fresh = lines.join(self.paths.current(), "file", "left_anti")
-        self.result.write(partial(fresh), batch)
-        self.paths.write(fresh.select("file").distinct(), batch)
+        merged = self.paths.current()
+        self.result.write(partial(per_file.join(merged, "file", "left_anti")), batch)
+        self.paths.write(lines.select("file").distinct().join(merged, "file", "left_anti"), batch)
         if (batch + 1) % COMPACT_EVERY == 0:
             self.result.compact(batch)
             self.paths.compact(batch)
@@ -65,14 +67,14 @@ def word_count_store(spark: SparkSession, path: str) -> FileMerges:
     return FileMerges(spark, path, WORD_COUNTS, sums_per_key(["word"], ["n", "files"]))
 
 
-def _word_partial(fresh: DataFrame) -> DataFrame:
-    per_file = text.tokenize(fresh, keep=["file"]).groupBy("word", "file").agg(F.count(F.lit(1)).alias("c"))
-    return per_file.groupBy("word").agg(F.sum("c").cast("bigint").alias("n"), F.count(F.lit(1)).alias("files"))
+def _word_partial(new: DataFrame) -> DataFrame:
+    return new.groupBy("word").agg(F.sum("c").cast("bigint").alias("n"), F.count(F.lit(1)).alias("files"))
 
 
 def merge_word_counts(store: FileMerges, lines: DataFrame) -> None:
     """Add the token counts of files not merged before."""
-    store.merge(lines.select("file", "value"), _word_partial)
+    per_file = text.tokenize(lines, keep=["file"]).groupBy("word", "file").agg(F.count(F.lit(1)).alias("c"))
+    store.merge(lines, per_file, _word_partial)
 
 
 def word_count_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -93,13 +95,14 @@ def price_totals_store(spark: SparkSession, path: str) -> FileMerges:
     return FileMerges(spark, path, PRICE_TOTALS, sums_per_key(["item"], ["total", "n"]))
 
 
-def _price_partial(fresh: DataFrame) -> DataFrame:
-    good = records.good(records.classify_keyed_ints(fresh, "item", "price"))
-    return good.groupBy("item").agg(F.sum("price").cast("bigint").alias("total"), F.count(F.lit(1)).alias("n"))
+def _price_partial(new: DataFrame) -> DataFrame:
+    return new.groupBy("item").agg(F.sum("total").cast("bigint").alias("total"), F.sum("n").cast("bigint").alias("n"))
 
 
 def merge_price_totals(store: FileMerges, lines: DataFrame) -> None:
-    store.merge(lines.select("file", "offset", "value"), _price_partial)
+    good = records.good(records.classify_keyed_ints(lines.select("file", "offset", "value"), "item", "price"))
+    per_file = good.groupBy("file", "item").agg(F.sum("price").alias("total"), F.count(F.lit(1)).alias("n"))
+    store.merge(lines, per_file, _price_partial)
 
 
 def price_totals_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -123,13 +126,15 @@ def sorted_values_store(spark: SparkSession, path: str) -> FileMerges:
     return FileMerges(spark, path, SORTED_VALUES, _concat_lists)
 
 
-def _values_partial(fresh: DataFrame) -> DataFrame:
-    good = records.good(records.classify_keyed_ints(fresh)).select(F.col("k").alias("key"), "v")
-    return sorted_group_values(good, ["key"], "v")
+def _values_partial(new: DataFrame) -> DataFrame:
+    repeated = F.explode(F.array_repeat("v", F.col("c").cast("int"))).alias("v")
+    return sorted_group_values(new.select("key", repeated), ["key"], "v")
 
 
 def merge_sorted_values(store: FileMerges, lines: DataFrame) -> None:
-    store.merge(lines.select("file", "offset", "value"), _values_partial)
+    good = records.good(records.classify_keyed_ints(lines.select("file", "offset", "value")))
+    per_file = good.groupBy("file", F.col("k").alias("key"), "v").agg(F.count(F.lit(1)).alias("c"))
+    store.merge(lines, per_file, _values_partial)
 
 
 def sorted_values_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -62,6 +62,10 @@ class UpdateLog:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows.select(*self._columns()).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch has written."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={batch_id}")
+
     def next_batch(self) -> int:
         """One more than the highest batch written so far."""
         try:

@@ -264,6 +264,9 @@ def start_hits_per_hour_watermarked(
 
 # ------------------------------------------------------- log ingestion -----
 
+WRITERS_PER_DATE = 8
+
+
 def start_log_ingest(lines: DataFrame, out_dir: str, quarantine: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Parsed requests appended by event date; bad non-blank lines quarantined.
 
@@ -274,7 +277,8 @@ def start_log_ingest(lines: DataFrame, out_dir: str, quarantine: str, checkpoint
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good = batch.filter("ok").select(*PARSED_COLUMNS).withColumn("event_date", utc_date("event_time"))
-        good = good.withColumn("batch", F.lit(batch_id))
+        # Dealt out by date first, so that a batch writes few files for each date and a busy date has several tasks.
+        good = good.repartition("event_date", F.pmod(F.xxhash64("file", "offset"), F.lit(WRITERS_PER_DATE))).withColumn("batch", F.lit(batch_id))
         (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date", "batch").parquet(out_dir))
         blank = F.col("value").isNull() | F.col("value").rlike(r"^[\x00-\x20]*\z")
@@ -296,36 +300,40 @@ def read_log_ingest(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------- first-seen urls -----
 
-FIRST_SEEN = "method string, url string, first_landed timestamp, first_event timestamp, first_batch bigint"
+FIRST_SEEN = "method string, url string, first_landed timestamp, first_event timestamp, is_new boolean"
 
 
 def first_seen_log(spark: SparkSession, path: str) -> UpdateLog:
     def fold(rows: DataFrame) -> DataFrame:
         return rows.groupBy("method", "url").agg(
             F.min("first_landed").alias("first_landed"), F.min("first_event").alias("first_event"),
-            F.min("first_batch").alias("first_batch"),
+            F.every("is_new").alias("is_new"),
         )
 
     return UpdateLog(spark, path, FIRST_SEEN, fold)
 
 
 def start_first_seen(lines: DataFrame, log: UpdateLog, alerts: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Earliest landing and event time per method and URL.  Pairs whose first
-    batch is this one are written once to ``alerts``; a replay rewrites the
-    same alerts because the first batch of a pair never changes."""
+    """Earliest landing and event time per method and URL, kept in Spark's state store.
+
+    Pairs that no earlier batch has seen are also written to ``alerts``, once.  The
+    time of a batch, which a replay keeps, tells them: it is both the first and the
+    last one at which they were seen.  No batch reads what was logged before.
+    """
     req = logs.extract_requests(logs.parse_access_log(lines), keep=["landed_at", "event_time", "ok"])
-    req = req.withColumn("event_time", F.when(F.col("ok"), F.col("event_time")))
+    seen = req.withColumn("batch_time", F.current_timestamp()).groupBy("method", "url").agg(
+        F.min("landed_at").alias("first_landed"),
+        F.min(F.when(F.col("ok"), F.col("event_time"))).alias("first_event"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        add = batch.groupBy("method", "url").agg(
-            F.min("landed_at").alias("first_landed"), F.min("event_time").alias("first_event")
-        ).withColumn("first_batch", F.lit(batch_id).cast("bigint"))
-        _append(log, add, batch_id)
-        new_pairs = log.current().filter(F.col("first_batch") == batch_id).drop("first_batch")
+        _append(log, batch, batch_id)
+        new_pairs = log.batch(batch_id).filter("is_new").drop("is_new")
         new_pairs.write.mode("overwrite").parquet(f"{alerts.rstrip('/')}/batch={batch_id}")
 
-    return _run(req.select("method", "url", "landed_at", "event_time"), checkpoint, handle, trigger)
+    return _run_updates(seen, checkpoint, handle, trigger)
 
 
 def read_first_seen(log: UpdateLog) -> DataFrame:
-    return log.current().drop("first_batch")
+    return log.current().drop("is_new")

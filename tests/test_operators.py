@@ -93,3 +93,13 @@ def test_sessions_stitch_across_chunks(spark):
     assert got == sorted([
         ("hot", 200, 199 * 50.0), ("hot", 31, 29 * 7 + 1800.0), ("hot", 2, 0.0), ("solo", 1, 0.0),
     ])
+
+
+def test_lines_are_routed_by_their_number_of_fields(spark):
+    from linetally.operators.records import route_by_arity
+
+    lines = spark.createDataFrame([("a|b",), ("a|b|c|",), ("a",), ("a|b|c|d",), ("",), (" \t",), (None,)], "value string")
+    match, rest = route_by_arity(lines, "|", 2, 3)
+    assert {r.value for r in match.collect()} == {"a|b", "a|b|c|"} and {r.value for r in rest.collect()} == {"a", "a|b|c|d"}
+    match, rest = route_by_arity(lines, "|", 2)
+    assert match.count() == 3 and rest.count() == 1

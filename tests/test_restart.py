@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -241,3 +242,40 @@ def test_redelivered_file_replaces_postings(spark, scratch):
     incremental.upsert_postings(store, again)
     got = sorted(tuple(r) for r in store.current().collect())
     assert got == [("red", "a.txt", 2)]
+
+
+def test_new_pages_are_announced_once(spark, scratch):
+    """Over three runs, also when a page comes back, and when a later file holds an earlier request."""
+    src, alerts = os.path.join(scratch, "landing"), os.path.join(scratch, "alerts")
+    os.makedirs(src)
+    schema = "file string, offset bigint, value string, landed_at timestamp"
+    log = jobs.first_seen_log(spark, os.path.join(scratch, "table"))
+    early = '10.0.0.9 - - [01/Jan/2024:00:00:00 +0000] "GET /b HTTP/1.1" 200 1'
+    late = '10.0.0.9 - - [02/Jan/2024:00:00:00 +0000] "GET /c HTTP/1.1" 200 1'
+    announced = []
+    for i, lines in enumerate([ACCESS, [ACCESS[0], early], [late, ACCESS[1]]]):
+        landed = dt.datetime(2024, 1, 3 + i, tzinfo=dt.timezone.utc)
+        _drop_file(spark, src, f"f{i}", [(*r, landed) for r in landing_rows({f"{i}.log": lines})], schema)
+        jobs.start_first_seen(jobs.line_stream(spark, src, "*.parquet", schema), log, alerts, os.path.join(scratch, "ckpt")).awaitTermination()
+        announced.append(sorted((r.method, r.url) for r in spark.read.option("recursiveFileLookup", "true").parquet(alerts).collect()))
+    assert announced[0] == announced[1] == [("GET", "/a"), ("GET", "/b"), ("POST", "/a")]
+    assert announced[2] == sorted([*announced[0], ("GET", "/c")])
+    seen = {(r.method, r.url): (r.first_landed.day, r.first_event) for r in jobs.read_first_seen(log).select(
+        "method", "url", "first_landed", F.date_format("first_event", "dd HH:mm:ss").alias("first_event")).collect()}
+    assert seen["GET", "/b"] == (3, "01 00:00:00") and seen["GET", "/c"] == (5, "02 00:00:00") and len(seen) == 4
+
+
+def test_file_merges_count_before_they_join(spark, scratch):
+    """Prices and value lists merged in two batches that share a file, without shuffling lines by file."""
+    one = landing_rows({"a": ["x\t5", "x\t5", "y\t-1", "bad"], "b": ["x\t7"]})
+    both = one + landing_rows({"c": ["x\t5", "z\t9"], "empty": [None]})
+    schema = "file string, offset bigint, value string"
+    prices = incremental.price_totals_store(spark, os.path.join(scratch, "prices"))
+    values = incremental.sorted_values_store(spark, os.path.join(scratch, "values"))
+    for rows in (one, both, both):
+        lines = spark.createDataFrame(rows, schema)
+        incremental.merge_price_totals(prices, lines)
+        incremental.merge_sorted_values(values, lines)
+    assert {tuple(r) for r in prices.current().collect()} == {("x", 22, 4), ("y", -1, 1), ("z", 9, 1)}
+    assert {r.key: r.vs for r in values.current().collect()} == {"x": [5, 5, 5, 7], "y": [-1], "z": [9]}
+    assert {r.file for r in values.paths.current().collect()} == {"a", "b", "c", "empty"}
