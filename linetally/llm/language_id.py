@@ -194,11 +194,15 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
     )
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has a language; their columns stay as they are."""
-    columns = docs.columns
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text has a language, which fills a null in ``lang_col``.
+
+    Other columns stay as they are, and so do languages that are already known.
+    """
     found = predict(docs, model, text_col)
-    return found.filter(F.col(found.columns[-2]) != UNDETERMINED).select(*[F.col(f"`{c}`") for c in columns])
+    language = F.col(found.columns[-2])
+    known = [F.coalesce(F.col(f"`{c}`"), language).alias(c) if c == lang_col else F.col(f"`{c}`") for c in docs.columns]
+    return found.filter(language != UNDETERMINED).select(*known)
 
 
 def documents_language(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -18,6 +20,17 @@ def test_stages_keep_columns_and_drop_copies(spark, sf0001):
             assert len(ids) == len(set(ids)) and 9003 in ids and not {9001, 9002} & set(ids)
 
 
+def test_unknown_languages_are_filled_in(spark, sf001):
+    """Documents whose language was taken away for the test mostly get it back."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").filter("lang is not null and length(text) > 200")
+    hidden = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    kept = corpus_pipeline.identify_language(spark, docs.withColumn("lang", F.when(~hidden, F.col("lang"))), sf001)
+    pairs = docs.select("doc_id", F.col("lang").alias("own"), hidden.alias("hidden")).join(kept, "doc_id").collect()
+    assert all(r.own == r.lang for r in pairs if not r.hidden)
+    unknown = [r.own == r.lang for r in pairs if r.hidden]
+    assert len(unknown) > 100 and sum(unknown) >= 0.95 * len(unknown)
+
+
 def test_run(spark, sf0001):
     found = corpus_pipeline.run(spark, sf0001)
     assert found.columns == ["doc_id", "source", "token_ids"]
