@@ -18,7 +18,7 @@ from linetally.sources.workspace import work_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that have a language; texts without any letter go."""
+    """Documents that have a language, which is filled in where it was unknown; texts without any letter go."""
     return language_id.keep_identified(docs, language_id.fit(docs))
 
 
