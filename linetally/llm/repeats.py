@@ -35,7 +35,7 @@ GRAM = 64
 SIDE = LENGTH - GRAM  # bytes on either side of the anchor's that its windows can reach
 PIECE = 1 << 22
 SHALLOW = 32
-CLASS_LIMIT = 500
+CLASS_LIMIT = 5000
 # A byte that never occurs in UTF-8 stands for what lies beyond a document.
 BEYOND = b"\xff"
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
