@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from linetally.llm import bpe, exact_dedup, language_id, mixing, simhash
-from linetally.llm.frames import read_table
+from linetally.llm.frames import read_table, small_batches
 from linetally.sources.workspace import work_dir
 
 
@@ -56,6 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = work_dir(spark, f"corpus-{name}")
-        stage(spark, docs, sf_dir).write.parquet(path)
+        with small_batches(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

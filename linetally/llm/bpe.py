@@ -21,6 +21,7 @@ from hashlib import sha256
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p
 SPACES = regex.compile(r"\p{White_Space}+")
 SUFFIX = "</w>"
 NO_RANK = np.iinfo(np.int64).max
-SLICE_CHARS = 500_000
+SLICE_CHARS = 100_000
 KNOWN_WORDS = 50_000
 
 
@@ -167,9 +168,10 @@ class WordBpe:
 def encode_documents(docs: DataFrame, bpe: WordBpe, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of the whole text, an empty list for null or blank text."""
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([ids.view("<i4") for ids in bpe.encode(texts.tolist())], dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        found = [np.zeros(0, "<u4"), *bpe.encode(texts.to_pylist())]
+        return pa.ListArray.from_arrays(np.cumsum([len(ids) for ids in found], dtype=np.int32), np.concatenate(found).view("<i4"))
 
     return docs.withColumn(ids_col, encode(F.col(text_col)))
 
