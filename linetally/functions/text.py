@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,3 +26,23 @@ def tokens(c: Column | str) -> Column:
 def base_name(c: Column | str) -> Column:
     """The text after the last ``/`` of a path."""
     return F.substring_index(_col(c), "/", -1)
+
+
+# The characters with the Unicode property White_Space.
+WHITE_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
+
+
+def caseless(text: str) -> str:
+    """A form that two texts share if they differ only in case, composition of letters or white space."""
+    folded = unicodedata.normalize("NFD", unicodedata.normalize("NFD", text).casefold())
+    return WHITE_SPACE.sub(" ", folded).strip(" ")
+
+
+def caseless_form(c: Column | str) -> Column:
+    """``caseless`` of each text; null stays null.  Spark has no function for composed letters."""
+
+    @F.pandas_udf("string")
+    def of_texts(texts: pd.Series) -> pd.Series:
+        return texts.map(caseless, na_action="ignore")
+
+    return of_texts(_col(c))

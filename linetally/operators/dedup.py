@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linetally.functions.text import caseless_form
 from linetally.operators.ordering import number_rows
+from linetally.sources.sinks import save_table
 
 SLICE_BYTES = 1 << 20
 
@@ -69,3 +71,17 @@ def latest_by_key(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[
     last = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols if c not in order]))
     out = df.groupBy(key).agg(last.alias("_last"), F.count(F.lit(1)).alias(versions))
     return out.select(key, *[F.col(f"_last.{c}").alias(c) for c in cols], versions)
+
+
+def split_keys(rows: DataFrame, source: str = "source", spelling: str = "spelling") -> DataFrame:
+    """``(source, spelling, lines, usual)``: keys of a source that other spellings of it stand for too.
+
+    Spellings mean the same if they differ only in case, composition of letters
+    or white space.  ``usual`` is the one on most lines, then the first in code-point order.
+    """
+    counted = rows.groupBy(source, spelling).agg(F.count(F.lit(1)).alias("lines")).withColumn("form", caseless_form(spelling))
+    counted = save_table(counted, "spellings")
+    groups = counted.groupBy(source, "form").agg(
+        F.min(F.struct(-F.col("lines"), F.col(spelling).alias("usual"))).getField("usual").alias("usual"), F.count(F.lit(1)).alias("spellings")
+    )
+    return counted.join(groups.filter("spellings > 1"), [source, "form"]).select(source, spelling, "lines", "usual")

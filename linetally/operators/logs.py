@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linetally.operators.ordering import next_rows
@@ -180,3 +180,27 @@ def broken_links(requests: DataFrame) -> DataFrame:
     answered = seen.filter("last_ok is not null").select("url", "last_ok")
     misses = seen.filter("referer is not null").drop("last_ok")
     return misses.join(answered, "url", "left").select("referer", "url", "misses", "last_missing", "last_ok")
+
+
+def outages(requests: DataFrame, slice_seconds: int = 60) -> DataFrame:
+    """``(method, url, started, ended, failures, clients)``: unbroken runs of requests that a server error answered.
+
+    ``requests`` has ``method``, ``url``, ``event_time``, ``client`` and ``status``.
+    Of requests in the same second, the failed ones count as the last.  ``ended``
+    is when the page next answered, null if it never did.  It tells the outages
+    of a page apart, so failures are grouped by it.  Pages are followed in slices
+    of time, so a busy one is spread over many tasks.
+    """
+    page = ["method", "url"]
+    failed = F.when(F.col("status").between(500, 599), F.col("client"))
+    seen = requests.groupBy(*page, F.unix_seconds("event_time").alias("at"), failed.alias("client")).agg(F.count(F.lit(1)).alias("n"))
+    cut = seen.withColumn("slice", F.floor(F.col("at") / slice_seconds)).withColumn("answered", F.when(F.col("client").isNull(), F.col("at")))
+    # From the latest to the earliest, all that came before in a window is later in time.
+    slices = Window.partitionBy(*page).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    onward = cut.groupBy(*page, "slice").agg(F.min("answered").alias("first")).select(*page, "slice", F.min("first").over(slices).alias("onward"))
+    inside = Window.partitionBy(*page, "slice").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    failures = cut.withColumn("inside", F.min("answered").over(inside)).filter("client is not null").join(onward, [*page, "slice"])
+    # Counted per client first, so a long outage doesn't gather its requests in one task.
+    per_client = failures.groupBy(*page, F.coalesce("inside", "onward").alias("ended"), "client").agg(F.min("at").alias("started"), F.sum("n").alias("n"))
+    found = per_client.groupBy(*page, "ended").agg(F.min("started").alias("started"), F.sum("n").alias("failures"), F.count(F.lit(1)).alias("clients"))
+    return found.select(*page, F.timestamp_seconds("started").alias("started"), F.timestamp_seconds("ended").alias("ended"), "failures", "clients")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.operators import aggregates, ordering, records, sketches
+from linetally.operators import aggregates, dedup, ordering, records, sketches
 from linetally.plans._common import output_dirs, publish, quarantine
 from linetally.sources.sinks import clustered_sink, text_sink
 from linetally.sources.tables import read_lines
@@ -260,6 +260,21 @@ def top_items_by_total(spark: SparkSession, tables_dir: str, n: int = 20) -> Dat
 
 # ---------------------------------------------------------------- reports ---
 
+def split_keys_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Names, items and keys in several spellings, which split averages, sums and lists.
+
+    Writes ``source<TAB>spelling<TAB>lines<TAB>usual``.
+    """
+    out, _ = output_dirs(spark, "split_keys", out_dir)
+    feeds = {"score_lines": (scores, "name"), "price_lines": (prices, "item"), "pair_lines": (pairs, "k")}
+    keys = [
+        records.good(read(spark, tables_dir, VALUE)).select(F.lit(table).alias("source"), F.col(key).alias("spelling"))
+        for table, (read, key) in feeds.items()
+    ]
+    found = dedup.split_keys(keys[0].union(keys[1]).union(keys[2]))
+    return publish(found, out, found.columns)
+
+
 def bad_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per table and reason (null, blank, fields, number, ok)."""
     from linetally.plans import family

@@ -113,9 +113,24 @@ def page_moves_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     Only GET and POST requests count, and later copies of a file are left out.
     """
     out, _ = output_dirs(spark, "page_moves", out_dir)
+    found = logs.page_moves(_original_requests(spark, tables_dir, "offset", "client", "event_time", "url"), gap_seconds)
+    return publish(found, out, found.columns)
+
+
+def _original_requests(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+    """``file`` and ``cols`` of the good GET and POST requests, without later copies of a file."""
     requests = parsed_log(spark, tables_dir).filter(F.col("ok") & F.col("method").isin("GET", "POST"))
-    originals = dedup.drop_copied_files(_log(spark, tables_dir), requests.select("file", "offset", "client", "event_time", "url"))
-    found = logs.page_moves(originals, gap_seconds)
+    return dedup.drop_copied_files(_log(spark, tables_dir), requests.select("file", *cols))
+
+
+def outages_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """When pages answered with server errors, until when, and how many clients met them.
+
+    Writes ``method<TAB>url<TAB>started<TAB>ended<TAB>failures<TAB>clients``.  Only
+    GET and POST requests count, and later copies of a file are left out.
+    """
+    out, _ = output_dirs(spark, "outages", out_dir)
+    found = logs.outages(_original_requests(spark, tables_dir, "method", "url", "event_time", "client", "status"))
     return publish(found, out, found.columns)
 
 
@@ -255,3 +270,17 @@ ok AS (SELECT url, max(event_time) AS last_ok FROM g WHERE status BETWEEN 200 AN
 SELECT referer, url, count(*)::BIGINT AS misses, max(event_time) AS last_missing, any_value(last_ok) AS last_ok
 FROM g LEFT JOIN ok USING (url) WHERE status = 404 AND referer IS NOT NULL GROUP BY referer, url
 """
+
+OUTAGES_SQL = f"""
+WITH c AS (
+  SELECT file, string_agg(CASE WHEN value IS NULL THEN 'N' ELSE 'S' || value END, chr(10) ORDER BY "offset") AS body
+  FROM access_log GROUP BY file),
+keep AS (SELECT min(file) AS file FROM c GROUP BY body),
+r AS (SELECT *, status BETWEEN 500 AND 599 AS failed FROM ({PARSE_ACCESS_LOG_SQL}) SEMI JOIN keep USING (file) WHERE method IN ('GET', 'POST')),
+s AS MATERIALIZED (
+  SELECT *, count(*) FILTER (WHERE NOT failed) OVER (
+    PARTITION BY method, url ORDER BY event_time, failed ROWS UNBOUNDED PRECEDING) AS answers FROM r)
+SELECT f.method, f.url, min(f.event_time) AS started, min(a.event_time) AS ended, count(*)::BIGINT AS failures, count(DISTINCT f.client)::BIGINT AS clients
+FROM s f LEFT JOIN (SELECT * FROM s WHERE NOT failed) a ON a.method = f.method AND a.url = f.url AND a.answers = f.answers + 1
+WHERE f.failed GROUP BY f.method, f.url, f.answers
+"""

@@ -79,6 +79,7 @@ CASES = {
     "search_results_job": (search.search_results_job, search.SEARCH_RESULTS_SQL),
     "page_moves_job": (weblog.page_moves_job, weblog.PAGE_MOVES_SQL),
     "broken_links_job": (weblog.broken_links_job, weblog.BROKEN_LINKS_SQL),
+    "outages_job": (weblog.outages_job, weblog.OUTAGES_SQL),
     "related_parents_job": (family.related_parents_job, family.RELATED_PARENTS_SQL),
     "sessions_per_client": (weblog.sessions_per_client, weblog.SESSIONS_PER_CLIENT_SQL),
 }

@@ -9,7 +9,7 @@ import random
 from collections import Counter, defaultdict
 
 from linetally.functions.logs import form_text, query_parameter
-from linetally.operators import logs, ordering, search, text
+from linetally.operators import dedup, logs, ordering, search, text
 from linetally.plans import search as search_jobs
 from tests.fixtures import land, read_text
 
@@ -108,3 +108,46 @@ def test_rows_are_numbered_across_slices(spark):
     assert {(r.g, r.x): r.n for r in numbered} == {
         (g, x): i for g in ("hot", "cold") for i, x in enumerate(sorted(v for k, v in rows if k == g))
     }
+
+
+def test_outages_of_a_busy_page(spark):
+    """One page has most requests, with failures and answers in the same second and stretches without any."""
+    rng = random.Random(4)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for url, n in (("/", 600), ("/a", 40), ("/b", 1), ("/c", 0)):
+        for _ in range(n):
+            second = rng.choice([rng.randrange(400), 5000, 5001, 9000])
+            status = rng.choice([500, 503, 599]) if second % 90 < 60 and rng.random() < 0.9 else rng.choice([200, 404, 499])
+            rows.append(("GET", url, start + dt.timedelta(seconds=second), f"c{rng.randrange(5)}", status))
+    want, current, page = [], None, None
+    for method, url, at, client, status in sorted(rows, key=lambda r: (r[:3], r[4] >= 500)):
+        if (method, url) != page:
+            page, current = (method, url), None
+        if status < 500:
+            if current:
+                current[3] = at
+            current = None
+        else:
+            if not current:
+                current = [method, url, at, None, 0, set()]
+                want.append(current)
+            current[4] += 1
+            current[5].add(client)
+    df = spark.createDataFrame(rows, "method string, url string, event_time timestamp, client string, status int").repartition(4)
+    found = {(r.method, r.url, r.started.timestamp(), r.ended and r.ended.timestamp(), r.failures, r.clients) for r in logs.outages(df).collect()}
+    assert len(want) > 5 and found == {(m, u, s.timestamp(), e and e.timestamp(), n, len(c)) for m, u, s, e, n, c in want}
+
+
+def test_split_keys(spark):
+    rows = {
+        ("a", "caf\u00e9"): 2, ("a", "cafe\u0301"): 2, ("a", "CAF\u00c9"): 1, ("a", "cafe"): 9, ("b", "CAFE"): 1,
+        ("a", "x\u3000 y"): 1, ("a", "\u00a0X Y"): 3, ("a", "xy"): 1, ("a", "stra\u00dfe"): 1, ("a", "STRASSE"): 1, ("a", "x\x1cy"): 1, ("b", ""): 1,
+    }
+    df = spark.createDataFrame([k for k, n in rows.items() for _ in range(n)], "source string, spelling string")
+    usual = {
+        "caf\u00e9": "cafe\u0301", "cafe\u0301": "cafe\u0301", "CAF\u00c9": "cafe\u0301",
+        "x\u3000 y": "\u00a0X Y", "\u00a0X Y": "\u00a0X Y", "stra\u00dfe": "STRASSE", "STRASSE": "STRASSE",
+    }
+    found = {(r.source, r.spelling, r.lines, r.usual) for r in dedup.split_keys(df).collect()}
+    assert found == {("a", s, rows["a", s], u) for s, u in usual.items()}
