@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from linetally.llm.frames import small_batches
 
 
 def test_stages_keep_columns_and_drop_copies(spark, sf0001):
@@ -41,3 +44,20 @@ def test_empty_table(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf0001).count() == 0
+
+
+def test_small_batches(spark):
+    """Python workers get less at a time within it, and the setting returns after an error."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+
+    @F.pandas_udf("long")
+    def size(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(texts)] * len(texts))
+
+    largest = spark.range(2000).coalesce(1).select(size(F.repeat(F.lit("x"), 1000)).alias("n")).agg(F.max("n"))
+    assert largest.first()[0] == 2000
+    with pytest.raises(KeyError), small_batches(spark, 100_000):
+        assert largest.select("*").first()[0] < 300
+        raise KeyError
+    assert spark.conf.get(name) == before
