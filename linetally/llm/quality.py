@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linetally.llm.frames import bounded_sample, read_table, spare_names, stored
+from linetally.llm.frames import read_table, spare_names, stored
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
@@ -98,97 +98,157 @@ def features(rules: pd.DataFrame) -> np.ndarray:
 
 
 class IsolationForest:
-    """Trees of random splits, held as arrays over all trees' nodes."""
-
-    def __init__(self, rows: np.ndarray, trees: int = 200, sample: int = 256, seed: int = 0):
-        rng = np.random.default_rng(seed)
-        self.column, self.split, self.child, self.depth = [], [], [], []
-        sample = min(sample, len(rows))
-        limit = int(np.ceil(np.log2(max(sample, 2))))
-        self.roots = [self._grow(rows[rng.choice(len(rows), sample, replace=False)], 0, limit, rng) for _ in range(trees)]
-        self.column, self.split, self.child, self.depth = map(np.array, (self.column, self.split, self.child, self.depth))
-        self.limit = limit
-        self.usual = self._expected(sample)
+    """Trees of random splits, held as arrays over all trees' nodes.
+
+    The trees grow by one level at a time.  For that, ``grow`` is told how many
+    documents reach each of the newest nodes and in which ranges they lie there.
+    """
+
+    def __init__(self, trees: int = 200, levels: int = 8, seed: int = 0):
+        self.rng = np.random.default_rng(seed)
+        self.roots = range(trees)
+        self.levels, self.level = levels, 0
+        self.column, self.split, self.depth = np.zeros(0, int), np.zeros(0), np.zeros(0)
+        self.child = np.zeros((0, 2), int)
+        self._add(trees)
+
+    def _add(self, nodes: int) -> np.ndarray:
+        """Numbers of new nodes, which don't split their rows yet."""
+        self.newest = len(self.column)
+        new = np.arange(self.newest, self.newest + nodes)
+        self.column = np.append(self.column, np.zeros(nodes, int))
+        self.split = np.append(self.split, np.full(nodes, np.inf))
+        self.depth = np.append(self.depth, np.full(nodes, float(self.level)))
+        self.child = np.vstack([self.child, np.column_stack([new, new])])
+        return new
 
     @staticmethod
-    def _expected(n: int) -> float:
+    def _expected(n: np.ndarray) -> np.ndarray:
         """Mean path length of an unsuccessful search among ``n`` rows."""
-        return 0.0 if n < 2 else 1.0 if n == 2 else 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n
-
-    def _grow(self, rows: np.ndarray, depth: int, limit: int, rng: np.random.Generator) -> int:
-        node = len(self.column)
-        low, high = (rows.min(axis=0), rows.max(axis=0)) if len(rows) else (np.zeros(0), np.zeros(0))
-        varied = np.flatnonzero(high > low)
-        self.column.append(0)
-        self.split.append(np.inf)
-        self.child.append((node, node))
-        self.depth.append(depth + self._expected(len(rows)))
-        if depth < limit and len(varied):
-            c = rng.choice(varied)
-            at = rng.uniform(low[c], high[c])
-            self.column[node], self.split[node] = c, at
-            below = rows[:, c] <= at
-            self.child[node] = (self._grow(rows[below], depth + 1, limit, rng), self._grow(rows[~below], depth + 1, limit, rng))
+        many = np.maximum(n, 3)
+        return np.where(n < 2, 0.0, np.where(n == 2, 1.0, 2 * (np.log(many - 1) + np.euler_gamma) - 2 * (many - 1) / many))
+
+    def grow(self, node: np.ndarray, times: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+        """Split the newest nodes, which ``times`` documents between ``low`` and ``high`` reach."""
+        self.depth[node] = self.level + self._expected(times)
+        if not self.level:
+            self.usual = float(self._expected(times[0]))
+        self.level += 1
+        varied = high > low
+        open_ = varied.any(axis=1) & (self.level <= self.levels)
+        node, varied, low, high = node[open_], varied[open_], low[open_], high[open_]
+        column = np.argmax(varied * (1 - self.rng.random(varied.shape)), axis=1)
+        each = np.arange(len(node))
+        self.column[node] = column
+        self.split[node] = self.rng.uniform(low[each, column], high[each, column])
+        self.child[node] = self._add(2 * len(node)).reshape(-1, 2)
+
+    def leaves(self, root: int, rows: np.ndarray) -> np.ndarray:
+        """The node of one tree in which each row ends."""
+        node, each = np.full(len(rows), root), np.arange(len(rows))
+        for _ in range(self.level):
+            node = self.child[node, (rows[each, self.column[node]] > self.split[node]).astype(int)]
         return node
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
-        """Between 0 and 1 per row; the higher, the shorter its paths."""
+        """Between 0 and 1 per row, to four decimals; the higher, the shorter its paths."""
         rows, back = np.unique(rows, axis=0, return_inverse=True)
-        total, each = np.zeros(len(rows)), np.arange(len(rows))
-        for root in self.roots:
-            node = np.full(len(rows), root)
-            for _ in range(self.limit):
-                node = self.child[node, (rows[each, self.column[node]] > self.split[node]).astype(int)]
-            total += self.depth[node]
-        return 2.0 ** (-total[back] / len(self.roots) / max(self.usual, 1e-9))
+        total = sum(self.depth[self.leaves(root, rows)] for root in self.roots)
+        return np.round(2.0 ** (-total / len(self.roots) / max(self.usual, 1e-9)), 4)[back]
 
 
-def calibrate(scores: np.ndarray, good: np.ndarray, care: float = 20.0) -> float:
+def grow_forest(passed: DataFrame, trees: int) -> IsolationForest | None:
+    """A forest grown on all rows of ``passed``; None if there are none.
+
+    Documents with equal features are counted together first.  Each level of
+    the trees then takes one aggregation, whose result has a row per new node.
+    """
+    inputs = [f"f{i}" for i in range(len(STEPS))]
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame(features(batch), columns=inputs)
+
+    kinds = passed.mapInPandas(describe, ", ".join(f"{c} double" for c in inputs))
+    kinds = stored(kinds.groupBy(*inputs).agg(F.count(F.lit(1)).alias("times")))
+    lows, highs = [f"low{i}" for i in range(len(STEPS))], [f"high{i}" for i in range(len(STEPS))]
+    forest = IsolationForest(trees)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows, times = batch[inputs].to_numpy(), batch["times"].to_numpy()
+            for root in forest.roots:
+                node = forest.leaves(root, rows)
+                order = np.argsort(node)
+                order = order[np.searchsorted(node[order], forest.newest) :]
+                starts = np.flatnonzero(np.diff(node[order], prepend=-1))
+                if len(starts):
+                    found = pd.DataFrame({"node": node[order][starts], "times": np.add.reduceat(times[order], starts)})
+                    found[lows] = np.minimum.reduceat(rows[order], starts)
+                    found[highs] = np.maximum.reduceat(rows[order], starts)
+                    yield found
+
+    schema = "node long, times long, " + ", ".join(f"{c} double" for c in lows + highs)
+    while forest.level <= forest.levels:
+        parts = kinds.mapInPandas(measure, schema).groupBy("node")
+        sums = parts.agg(F.sum("times").alias("times"), *[F.min(c).alias(c) for c in lows], *[F.max(c).alias(c) for c in highs])
+        nodes = sums.toPandas().sort_values("node")
+        if nodes.empty:
+            break
+        forest.grow(nodes["node"].to_numpy(), nodes["times"].to_numpy(), nodes[lows].to_numpy(), nodes[highs].to_numpy())
+    return forest if forest.level else None
+
+
+def calibrate(scores: np.ndarray, good: np.ndarray, bad: np.ndarray, care: float = 20.0) -> float:
     """The score above which documents go.
 
+    ``good`` and ``bad`` count the labelled rows with each of the ascending ``scores``.
     A share of good rows lost weighs ``care`` times as much as the same share
     of bad rows left.  Among equally good cuts, the one in the widest gap wins.
     Without labelled rows of both kinds, or if no cut helps, nothing goes.
     """
-    if not good.any() or good.all():
+    if not good.sum() or not bad.sum():
         return 1.0
-    values = np.unique(scores)
-    above = lambda s: 1 - np.searchsorted(np.sort(s), values, side="right") / len(s)
-    gain = np.round(above(scores[~good]) - care * above(scores[good]), 9)
+    above = lambda n: 1 - np.cumsum(n) / n.sum()
+    gain = np.round(above(bad) - care * above(good), 9)
     if gain.max() <= 0:
         return 1.0
-    gap = np.diff(values, append=values[-1])
+    gap = np.diff(scores, append=scores[-1])
     best = max(np.flatnonzero(gain == gain.max()), key=lambda i: gap[i])
-    return float(values[best] + gap[best] / 2)
+    return float(scores[best] + gap[best] / 2)
 
 
 def judge(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-    train_rows: int = 5000, label_rows: int = 5000, trees: int = 200,
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", trees: int = 200
 ) -> DataFrame:
     """``(id, statistics..., base_failed, score, kept)`` for every row of ``docs``.
 
     ``labels`` gives some ids a quality of 1 (good) or 0.  The forest grows on
-    ``train_rows`` documents and its threshold is set on ``label_rows`` labelled
-    ones, both taken in the order of a hash of their id.  Every document is
-    scored.  Without documents that pass the fixed rules, the forest says nothing.
+    all documents that pass the fixed rules, and its threshold is set on all
+    labelled ones among them.  Every document is scored.  Without documents
+    that pass the fixed rules, the forest says nothing.
     """
     ids = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rules = stored(with_statistics(ids, "text").select("id", "rules.*"))
     passed = rules.filter(~base_failed())
-    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("good")).dropna()
-    grown_on = bounded_sample(passed, train_rows, "id").toPandas()
-    known = bounded_sample(passed.join(marks, "id"), label_rows, "id").toPandas()
-    forest = IsolationForest(features(grown_on), trees) if len(grown_on) else None
-    cut = calibrate(forest.scores(features(known)), known["good"].to_numpy() > 0) if forest and len(known) else 1.0
+    forest = grow_forest(passed, trees)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch.assign(score=forest.scores(features(batch)) if forest else 0.0)
 
-    scored = rules.mapInPandas(score, rules.schema.simpleString()[7:-1].replace(":", " ") + ", score double")
+    def scored(rows: DataFrame) -> DataFrame:
+        return rows.mapInPandas(score, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema) + ", score double")
+
+    cut = 1.0
+    if forest:
+        marks = labels.select(F.col(id_col).alias("id"), (F.col(label_col) > 0).alias("good")).dropna()
+        # Scores have four decimals, so there are at most 10,001 of them to compare.
+        known = scored(passed.join(marks, "id")).groupBy("score").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+        known = known.toPandas().sort_values("score")
+        cut = calibrate(known["score"].to_numpy(), known["good"].to_numpy(), known["bad"].to_numpy())
     return (
-        scored.withColumn("base_failed", base_failed())
+        scored(rules).withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") <= cut))
         .select(F.col("id").alias(id_col), *RULES, "base_failed", "kept", "score")
     )

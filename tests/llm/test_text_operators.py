@@ -105,6 +105,15 @@ def test_quality_without_labels_or_documents(spark):
     assert quality.judge(docs.limit(0), labels).count() == 0
 
 
+def test_quality_learns_from_every_label(spark):
+    """Two of 12,000 made-up documents are full of symbols, and only their labels say that this is bad."""
+    words = "array_join(transform(sequence(1, 60), x -> concat(IF(id IN (5000, 11999), '#$', ''), x * 97 + id)), ' ')"
+    docs = spark.range(12000).selectExpr("id AS doc_id", f"{words} AS text")
+    labels = spark.range(12000).selectExpr("id AS doc_id", "IF(id IN (5000, 11999), 0, 1) AS quality")
+    dropped = quality.judge(docs, labels).filter("not kept").collect()
+    assert sorted(r.doc_id for r in dropped) == [5000, 11999]
+
+
 # The addresses and numbers below are made up for these tests.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
