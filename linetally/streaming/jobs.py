@@ -97,13 +97,20 @@ WORD_COUNTS = "word string, n bigint"
 
 
 def word_counts_log(spark: SparkSession, path: str) -> UpdateLog:
-    return UpdateLog(spark, path, WORD_COUNTS, latest_per_key(["word"]))
+    return UpdateLog(spark, path, WORD_COUNTS, sums_per_key(["word"], ["n"]))
 
 
 def start_word_counts(lines: DataFrame, log: UpdateLog, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running token counts, kept in Spark's state store."""
-    counts = text.word_count(lines.select("value"))
-    return _run_updates(counts, checkpoint, _log_batches(log), trigger)
+    """Per batch, the counts of its own tokens; they add up when the log is folded.
+
+    Batches of a single file are many and small, so none of them touches what
+    was counted before, as a state store would with each of its partitions.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _append(log, text.word_count(batch), batch_id)
+
+    return _run(lines.select("value"), checkpoint, handle, trigger)
 
 
 def read_word_counts(log: UpdateLog) -> DataFrame:

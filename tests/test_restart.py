@@ -48,6 +48,22 @@ def test_url_hits_stream_restart(spark, scratch, monkeypatch, compact_every):
     assert {(r.method, r.url): r.hits for r in jobs.read_url_hits(store).collect()} == final
 
 
+def test_word_counts_stream_restart(spark, scratch):
+    """Each batch holds one file's own counts, so its cost doesn't depend on what came before."""
+    src, ckpt = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
+    os.makedirs(src)
+    schema = "file string, offset bigint, value string"
+    log = jobs.word_counts_log(spark, os.path.join(scratch, "table"))
+    for name, line in [("f1", "a b a"), ("f2", "a c"), ("f3", "a c")]:
+        _drop_file(spark, src, name, [(name, 0, line), (name, 9, None)], schema)
+        # The second start finds nothing new and changes nothing.
+        for _ in range(2):
+            jobs.start_word_counts(jobs.line_stream(spark, src, "*.parquet", schema, files_per_batch=1), log, ckpt).awaitTermination()
+    assert [{r.word: r.n for r in log.batch(i).collect()} for i in range(3)] == [{"a": 2, "b": 1}, {"a": 1, "c": 1}, {"a": 1, "c": 1}]
+    assert {r.word: r.n for r in jobs.read_word_counts(log).collect()} == {"a": 4, "b": 1, "c": 2}
+    assert not os.path.exists(os.path.join(ckpt, "state"))
+
+
 def test_replayed_batch_overwrites_itself(spark, scratch):
     log = UpdateLog(spark, os.path.join(scratch, "log"), "word string, n bigint")
     log.write(spark.createDataFrame([("a", 1)], "word string, n bigint"), 0)
