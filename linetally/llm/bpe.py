op4_bpe_round_trip: encode words with less Python work

Symptom: Encoding took 543 seconds of Python CPU per GB of documents, almost all of the query's cost.
Evidence: A profile showed a regular expression that folded white space before words were split at it anyway, and one small numpy array made, converted and copied for every new word.
Fix: White space is no longer folded, the ids of all new words are converted at once and then cut, and ASCII text is split with the faster re module.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 650 -> 552 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 53 -> 43 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6818 -> 4731 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 151 -> 114 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 325 -> 254 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding of documents with a given word vocabulary.
 
 The tokenizer file is the JSON of a BPE model whose words end in a suffix
-(``</w>``): text is composed (NFC), white space is folded, letters are lowered,
-and words are split from digits and punctuation.  Strings of special tokens
+(``</w>``): text is composed (NFC), letters are lowered, and words are split
+at white space and from digits and punctuation.  Strings of special tokens
 that occur in a text become those tokens.
 
 Words a task hasn't met before are encoded together.  Their symbols lie in one
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -30,7 +31,8 @@ from linetally.llm.frames import read_table, spare_names
 
 # Contractions, letters, one digit at a time, and runs of anything else but white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
-SPACES = regex.compile(r"\p{White_Space}+")
+# The same in lower-case ASCII text, where ``re`` takes half the time.
+ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
 SUFFIX = "</w>"
 NO_RANK = np.iinfo(np.int64).max
 SLICE_CHARS = 100_000
@@ -92,17 +94,18 @@ class WordBpe:
 
     @staticmethod
     def _plain_words(text: str) -> list[str]:
-        text = SPACES.sub(" ", unicodedata.normalize("NFC", text))
+        if text.isascii():
+            return ASCII_WORDS.findall(text.lower())
         # Each letter is lowered by itself, so a final sigma isn't special.
-        return WORDS.findall(text.replace("Σ", "σ").lower())
+        return WORDS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
         return np.where(self.pairs[at] == keys, self.ranks[at], NO_RANK)
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word; all words are merged in the same rounds."""
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, four bytes each; all words are merged in the same rounds."""
         data = [w.encode("utf-8", "replace") for w in words]
         sizes = np.fromiter(map(len, data), np.int64, len(data))
         flat = np.frombuffer(b"".join(data), np.uint8)
@@ -139,7 +142,10 @@ class WordBpe:
             return []
         owner, ids = (np.concatenate(x) for x in zip(*done, strict=True))
         order = np.argsort(owner, kind="stable")
-        return np.split(ids[order], np.cumsum(np.bincount(owner, minlength=len(words)))[:-1])
+        # Cutting one string of bytes is far cheaper than making an array for each word.
+        joined = ids[order].astype("<u4").tobytes()
+        stops = (4 * np.cumsum(np.bincount(owner, minlength=len(words)))).tolist()
+        return [joined[start:stop] for start, stop in zip([0, *stops], stops, strict=False)]
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text; a null text is empty."""
@@ -153,9 +159,9 @@ class WordBpe:
             split = [self.words(t or "") for t in texts[start:stop]]
             if len(self.known) > KNOWN_WORDS:
                 self.known.clear()
-            new = list({w for words in split for w in words} - self.known.keys() - self.specials.keys())
+            new = list(set().union(*split) - self.known.keys() - self.specials.keys())
             self.known.update((s, np.uint32(i).tobytes()) for s, i in self.specials.items())
-            self.known.update(zip(new, (ids.astype("<u4").tobytes() for ids in self.encode_words(new)), strict=True))
+            self.known.update(zip(new, self.encode_words(new), strict=True))
             for words in split:
                 yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
             start = stop

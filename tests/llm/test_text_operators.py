@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 import time
 from base64 import b64encode
@@ -40,6 +41,13 @@ def test_tokens_match_the_tokenizers_library(spark, tokenizer_file, sf0001):
         assert row.decoded == known.decode(ids, skip_special_tokens=False)
 
 
+def test_ascii_text_is_split_like_any_other():
+    rng = random.Random(5)
+    for _ in range(2000):
+        text = "".join(rng.choices([*map(chr, range(128)), *"  ''sStTreveLl9"], k=40))
+        assert bpe.WordBpe._plain_words(text) == bpe.WORDS.findall(text.lower())
+
+
 def test_language_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = language_id.predict(docs, language_id.fit(docs)).filter(language_id.is_held_out(F.col("doc_id"))).collect()
