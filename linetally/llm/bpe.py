op4_bpe_round_trip: encode and digest in one Python step

Symptom: Each task ran two Python workers, and all token ids went from one through the JVM to the other.
Evidence: The plan had two ArrowEvalPython nodes, since Spark doesn't join an Arrow function with a pandas function.
Fix: The digests are an Arrow function too, so Spark runs both in one step if the ids themselves aren't kept.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 650 -> 552 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 53 -> 43 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6818 -> 4731 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 151 -> 114 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 325 -> 254 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -198,10 +198,13 @@ def round_trip_digests(docs: DataFrame, bpe: WordBpe, ids_col: str = "token_ids"
     They show whether two runs or versions encode alike without keeping the ids.
     """
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digests(ids: pd.Series) -> pd.DataFrame:
-        rows = [(len(x), sha256(x.tobytes()).hexdigest(), sha256(bpe.decode(x).encode()).hexdigest()) for x in ids]
-        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+    kind = pa.struct({"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()})
+
+    # An Arrow function like the encoder, so that Spark runs both in one Python step when the ids themselves aren't kept.
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(ids: pa.Array) -> pa.Array:
+        rows = [(len(x), sha256(x.tobytes()).hexdigest(), sha256(bpe.decode(x).encode()).hexdigest()) for x in ids.to_pandas()]
+        return pa.array(rows, kind)
 
     (found,) = spare_names(docs, "found")
     return docs.withColumn(found, digests(F.col(ids_col))).select(*[F.col(f"`{c}`") for c in docs.columns], f"{found}.*")

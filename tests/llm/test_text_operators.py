@@ -48,6 +48,18 @@ def test_ascii_text_is_split_like_any_other():
         assert bpe.WordBpe._plain_words(text) == bpe.WORDS.findall(text.lower())
 
 
+def test_digests_take_one_python_step(spark, tokenizer_file):
+    own = bpe.WordBpe.load(tokenizer_file)
+    texts = [*ODD_TEXTS, "twice", "twice"]
+    docs = spark.createDataFrame([(i % 10, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    encoded = bpe.encode_documents(docs, own)
+    digests = bpe.round_trip_digests(encoded.select("doc_id", "token_ids"), own).drop("token_ids")
+    assert digests._jdf.queryExecution().executedPlan().toString().count("EvalPython") == 1
+    ids = [np.array(r.token_ids, "<i4") for r in encoded.collect()]
+    expected = [(i % 10, len(x), sha256(x.tobytes()).hexdigest(), sha256(own.decode(x).encode()).hexdigest()) for i, x in enumerate(ids)]
+    assert sorted(map(tuple, digests.collect())) == sorted(expected)
+
+
 def test_language_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = language_id.predict(docs, language_id.fit(docs)).filter(language_id.is_held_out(F.col("doc_id"))).collect()
