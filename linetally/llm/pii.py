@@ -37,6 +37,7 @@ TERM = r"[\p{L}\p{N}]{4,}"
 TERMS = regex.compile(TERM)
 REACH = 60
 SLOTS = 1 << 23
+TERM_SLOTS = 1 << 18
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -161,6 +162,20 @@ def different_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return marked.filter(~F.col("again")).select("text").union(marked.filter("again").select("text").distinct())
 
 
+def word_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(term, times)`` over ``texts``, in lower case, for at least each ``term`` of ``wanted``.
+
+    Other words only matter for the total.  Most of them are counted together in a
+    row without a term, so they aren't shuffled.  A hash decides which, as the list
+    of hash slots stays short however long ``wanted`` gets.
+    """
+    slot = F.pmod(F.xxhash64("term"), F.lit(TERM_SLOTS))
+    slots = wanted.select(slot.alias("slot")).distinct()
+    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term")).select(F.lower("term").alias("term"))
+    marked = words.join(F.broadcast(slots), slot == F.col("slot"), "left")
+    return marked.groupBy(F.when(F.col("slot").isNotNull(), F.col("term")).alias("term")).agg(F.count(F.lit(1)).alias("times"))
+
+
 def disclosures(docs: DataFrame, near: DataFrame, text_col: str = "text", support: int = 3) -> DataFrame:
     """``(entity, term, disclosure)`` for words seen near an entity in at least ``support`` different texts.
 
@@ -173,8 +188,7 @@ def disclosures(docs: DataFrame, near: DataFrame, text_col: str = "text", suppor
     joint = stored(joint.filter(F.col("windows") >= support).drop("windows"))
     if joint.isEmpty():
         return joint.select("entity", "term", F.lit(0.0).alias("disclosure"))
-    words = different_texts(docs, text_col).select(F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term"))
-    counts = stored(words.groupBy(F.lower("term").alias("term")).agg(F.count(F.lit(1)).alias("times")))
+    counts = stored(word_counts(different_texts(docs, text_col), joint))
     total = counts.agg(F.sum("times").alias("total"))
     alone = near.groupBy("entity").agg(places.alias("beside"))
     rows = joint.join(counts, "term").join(alone, "entity").join(F.broadcast(total), F.lit(True))

@@ -204,6 +204,16 @@ def test_each_text_once(spark):
     assert Counter(r.text for r in pii.different_texts(docs).collect()) == Counter({*texts} - {None})
 
 
+def test_words_away_from_entities_are_counted_without_a_name(spark):
+    texts = [*(f"Straße word{i} WORD{i} an ox" for i in range(500)), "", "---"]
+    wanted = spark.createDataFrame([("e1", "straße"), ("e2", "straße"), ("e2", "word7"), ("e3", "absent")], "entity string, term string")
+    found = pii.word_counts(spark.createDataFrame([(t,) for t in texts], "text string"), wanted).collect()
+    times = {r.term: r.times for r in found}
+    assert times["straße"] == 500 and times["word7"] == 2 and "absent" not in times
+    assert sum(times.values()) == 1500 and len(found) == len(times) < 10
+    assert pii.word_counts(spark.createDataFrame([("",)], "text string"), wanted).count() == 0
+
+
 def test_copies_of_documents_hide_no_telling_word(spark):
     rows = [(i, f"Report {i * 7919}: please ring Quillfeather at +1 212 555 0187 about order {i}") for i in range(8)]
     rows += [(100 + i, f"please ring about order {i} and the report at noon " * 5) for i in range(40)]
