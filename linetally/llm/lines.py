op11_common_lines: hash and split each text only once

Symptom: The query took 327 seconds of JVM CPU per GB of documents, most of it while lines were read, trimmed and hashed.
Evidence: The plan hashed the whole text again for each of its lines and split it again for each line that goes. It also made each line's key twice, once only to measure it.
Fix: Texts are hashed before they are split, the lines are a column of their own when texts are put together again, and lines are measured before keys are made.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 342 -> 291 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2218 -> 1446 s, shuffle 9.18 -> 9.18 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 213 -> 175 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -40,8 +40,12 @@ def common_lines(docs: DataFrame, id_col: str, text_col: str, length: int, docum
 
     ``digest`` is a hash of the text, so that rows which share an id are told apart.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.posexplode(lines_of(F.col(text_col))).alias("at", "line"))
-    keyed = rows.select("id", "digest", "at", line_key(F.col("line")).alias("key")).filter(F.length("key") >= length)
+    # Texts are hashed before they are split, or Spark would hash the whole text again for each line.
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
+    rows = texts.select("id", "digest", F.posexplode(lines_of(F.col("text"))).alias("at", "line"))
+    # A key is as long as its trimmed line, so short lines need no key.
+    long = rows.filter(F.length(F.btrim("line", F.lit(WHITE_SPACE))) >= length)
+    keyed = long.select("id", "digest", "at", line_key(F.col("line")).alias("key"))
     # Two hashes of 64 bits make it certain enough that equal ones mean equal keys.
     hashed = keyed.select("id", "digest", "at", F.xxhash64("key").alias("x"), F.xxhash64(F.lit(1), "key").alias("y"))
     holders = hashed.select("x", "y", "id").distinct().groupBy("x", "y").agg(F.count(F.lit(1)).alias("held"), F.max("id").alias("keeper"))
@@ -72,12 +76,12 @@ def drop_common_lines(
     taken = {c.lower() for c in docs.columns} & {"n_lines", "n_dropped"}
     if taken:
         raise ValueError(f"the table already has a column {taken.pop()}")
-    key, digest, drops = spare_names(docs, "id", "digest", "drops")
+    key, digest, drops, lines = spare_names(docs, "id", "digest", "drops", "lines")
     found = common_lines(docs, id_col, text_col, length, documents).toDF(key, digest, drops)
     marked = docs.join(found, F.col(id_col).eqNullSafe(F.col(key)) & (F.xxhash64(text_col) == F.col(digest)), "left")
-    text, lines = F.coalesce(F.col(text_col), F.lit("")), lines_of(F.col(text_col))
-    kept = F.when(F.col(drops).isNull(), text).otherwise(F.array_join(without(lines, F.col(drops)), "\n"))
-    return marked.select(
+    kept = F.when(F.col(drops).isNull(), F.coalesce(F.col(text_col), F.lit(""))).otherwise(F.array_join(without(F.col(lines), F.col(drops)), "\n"))
+    # As a column, the lines are split once for each text and not once for each line that goes.
+    return marked.withColumn(lines, lines_of(F.col(text_col))).select(
         *[kept.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns],
         F.size(lines).cast("long").alias("n_lines"),
         F.coalesce(F.size(drops), F.lit(0)).cast("long").alias("n_dropped"),

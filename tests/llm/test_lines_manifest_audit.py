@@ -69,6 +69,16 @@ def test_lines_of_rows_that_share_an_id(spark):
         lines.drop_common_lines(docs.withColumnRenamed("Drops", "N_lines"))
 
 
+def test_texts_are_split_and_hashed_once(spark):
+    """Neither happens again for each line, nor are keys made of lines that are too short."""
+    docs = spark.createDataFrame([(1, "a\nb")], "doc_id long, text string")
+    plan = lines.drop_common_lines(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "slice(lines" in plan and "slice(split(" not in plan
+    assert "length(translate(" not in plan
+    above_lines = [x for x in plan.split("\n") if "Project" in x and "translate(" in x]
+    assert above_lines and not any("xxhash64(text" in x for x in above_lines)
+
+
 def digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
