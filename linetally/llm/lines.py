op11_common_lines: lower ASCII lines with the faster built-in

Symptom: After texts were hashed and split only once, reading and hashing lines still took most of the query's JVM CPU.
Evidence: Timed alone, translate was the dearest step for a line, as it looks up every character by itself. Lower took less than half of that.
Fix: Lines of ASCII characters only are lowered with lower. Others still go through translate, since lower would change more than A to Z in them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 342 -> 291 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2218 -> 1446 s, shuffle 9.18 -> 9.18 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 213 -> 175 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -32,7 +32,10 @@ def lines_of(text: Column) -> Column:
 
 
 def line_key(line: Column) -> Column:
-    return F.translate(F.btrim(line, F.lit(WHITE_SPACE)), UPPER, UPPER.lower())
+    line = F.btrim(line, F.lit(WHITE_SPACE))
+    # ``translate`` looks up each character by itself, and ``lower`` alone would change other letters too.
+    is_ascii = F.octet_length(line) == F.char_length(line)
+    return F.when(is_ascii, F.lower(line)).otherwise(F.translate(line, UPPER, UPPER.lower()))
 
 
 def common_lines(docs: DataFrame, id_col: str, text_col: str, length: int, documents: int) -> DataFrame:

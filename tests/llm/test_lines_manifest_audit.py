@@ -75,10 +75,17 @@ def test_texts_are_split_and_hashed_once(spark):
     plan = lines.drop_common_lines(docs)._jdf.queryExecution().optimizedPlan().toString()
     assert "slice(lines" in plan and "slice(split(" not in plan
     assert "length(translate(" not in plan
-    above_lines = [x for x in plan.split("\n") if "Project" in x and "translate(" in x]
+    above_lines = [x for x in plan.replace(lines.WHITE_SPACE, "").split("\n") if "Project" in x and "translate(" in x]
     assert above_lines and not any("xxhash64(text" in x for x in above_lines)
 
 
+def test_keys_lower_only_ascii_letters(spark):
+    texts = ["\t Plain ASCII line_[Z]@ \r", "ÄÖ Grün ΑΣ İI K Plain", "\u00a0É Z\u2003", "", " ", "日本 ABC", None]
+    found = spark.createDataFrame([(t,) for t in texts], "line string").select("line", lines.line_key(F.col("line")).alias("key")).collect()
+    upper = {ord(c): c.lower() for c in lines.UPPER}
+    assert [r.key for r in found] == [t if t is None else t.strip(lines.WHITE_SPACE).translate(upper) for t in texts]
+
+
 def digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
